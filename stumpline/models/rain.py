@@ -1,4 +1,4 @@
-"""Fair par scores for chases that were cut short, after Duckworth and Lewis (1998).
+"""Fair par scores for interrupted chases, after Duckworth and Lewis (1998).
 
 A batting side has two resources, balls and wickets. What they are worth together is learned from
 complete first innings. A chase that stops early should have scored the same share of the first
@@ -6,6 +6,7 @@ innings' total as the share of its resources that it has used.
 """
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from stumpline.functions.cricket import (
 from stumpline.functions.nulls import all_present
 from stumpline.functions.numeric import clamp
 from stumpline.functions.text import folded
-from stumpline.plans.innings import over_progression
+from stumpline.plans.innings import chase_states, over_progression
 from stumpline.sources.archive import Archive
 
 # The outcomes, lower-cased, of a match that was not played to its end.
@@ -91,30 +92,51 @@ def learn_resources(deliveries: DataFrame) -> ResourceCurve:
     return ResourceCurve(decay[best].item(), power[best].item())
 
 
-def interrupted_chases(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The last state of the chases that stopped with runs to get, and balls and wickets in hand.
+def interruptions(deliveries: DataFrame, matches: DataFrame, pause: timedelta) -> DataFrame:
+    """The state of every open chase at each point where play stopped.
 
-    The match must be recorded as unfinished, since lost deliveries alone look just the same.
+    ``kind`` is ``stoppage`` if the next ball came more than ``pause`` later, and ``abandonment``
+    if none came. The latter needs the match to be recorded as unfinished, because lost
+    deliveries alone look just the same.
     """
-    is_first, is_chase = F.col("innings_no") == 1, F.col("innings_no") == 2
-    chases = deliveries.groupBy("match_id").agg(
-        F.sum(F.when(is_first, cricket.team_runs())).alias("first_total"),
-        F.sum(F.when(is_chase, cricket.team_runs())).alias("chase_runs"),
-        F.count_if(is_chase & cricket.is_dismissal()).alias("wickets_down"),
-        (BALLS_PER_INNINGS - F.count_if(is_chase & cricket.is_legal())).alias("balls_left"),
+    step = ["match_id", "over_id", "ball_id"]
+    in_order = Window.partitionBy("match_id").orderBy("over_id", "ball_id")
+    stops = (
+        deliveries.filter((F.col("innings_no") == 2) & all_present(*step))
+        .groupBy(*step)
+        .agg(F.min("bowled_at").alias("stopped_at"))
+        .withColumn("resumed_at", F.lead("stopped_at").over(in_order))
+        .withColumn("is_last", F.lead("ball_id").over(in_order).isNull())
+        .filter(F.col("is_last") | (F.col("resumed_at") > F.col("stopped_at") + F.lit(pause)))
     )
+    is_unfinished = F.bool_or(folded("outcome_type").isin(*UNFINISHED_OUTCOMES))
+    outcomes = matches.groupBy("match_id").agg(is_unfinished.alias("is_unfinished"))
     is_open = (
-        (F.col("chase_runs") <= F.col("first_total"))
-        & (F.col("wickets_down") < WICKETS_PER_INNINGS)
+        (F.col("runs_needed") > 0)
         & (F.col("balls_left") > 0)
+        & (F.col("wickets_down") < WICKETS_PER_INNINGS)
+    )
+    return (
+        stops.join(outcomes, "match_id", "left")
+        .filter(~F.col("is_last") | F.col("is_unfinished"))
+        .join(chase_states(deliveries, "over_id", "ball_id").filter(is_open), step)
+        .select(
+            *step,
+            F.when(F.col("is_last"), "abandonment").otherwise("stoppage").alias("kind"),
+            "stopped_at",
+            "resumed_at",
+            (F.col("target") - 1).alias("first_total"),
+            (F.col("target") - F.col("runs_needed")).alias("chase_runs"),
+            "wickets_down",
+            "balls_left",
+        )
     )
-    unfinished = matches.filter(folded("outcome_type").isin(*UNFINISHED_OUTCOMES))
-    ids = unfinished.filter(all_present("match_id")).select("match_id").distinct()
-    return chases.filter(is_open).join(ids, "match_id")
 
 
-def rain_adjusted_targets(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each interrupted chase with its ``par_score`` and where it stood against it.
+def rain_adjusted_targets(
+    deliveries: DataFrame, matches: DataFrame, pause: timedelta = timedelta(minutes=10)
+) -> DataFrame:
+    """Each interruption of a chase with the ``par_score`` that applies if play does not resume.
 
     The chasing side is ``ahead`` with ``revised_target`` runs or more, ``level`` with exactly the
     par score and otherwise ``behind``.
@@ -123,7 +145,7 @@ def rain_adjusted_targets(deliveries: DataFrame, matches: DataFrame) -> DataFram
     lead = F.col("chase_runs") - F.col("par_score")
     standing = F.when(lead > 0, "ahead").when(lead == 0, "level").otherwise("behind")
     return (
-        interrupted_chases(deliveries, matches)
+        interruptions(deliveries, matches, pause)
         .withColumn("resources_used", 1 - left)
         .withColumn("par_score", F.floor(F.col("first_total") * F.col("resources_used")))
         .withColumns({"revised_target": F.col("par_score") + 1, "standing": standing})
@@ -143,7 +165,7 @@ def resource_table(deliveries: DataFrame) -> DataFrame:
 
 
 def rain_adjusted_targets_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fair par score for every chase that was cut short."""
+    """A fair par score at every stoppage or abandonment of a chase."""
     data = Archive(spark, data_dir)
     return rain_adjusted_targets(data.deliveries, data.matches)
 

@@ -10,6 +10,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.functions.planning import computed_once
+
 MAX_EDITS = 2
 # Deletion signatures grow with the square of the length, so longer names use letter groups.
 _SHORT_NAME = 40
@@ -65,10 +67,11 @@ def close_names(names: DataFrame, block: str) -> DataFrame:
         .hint("merge")
     )
     left, right = (signed.withColumnRenamed("name", f"name_{side}") for side in "ab")
-    edits = F.levenshtein("name_a", "name_b", MAX_EDITS)
-    return (
+    candidates = (
         left.join(right, ["signature", block])
-        .filter((F.col("name_a") < F.col("name_b")) & (edits >= 0))
-        .select(block, "name_a", "name_b", edits.alias("edits"))
+        .filter(F.col("name_a") < F.col("name_b"))
+        .select(block, "name_a", "name_b")
         .distinct()
     )
+    edits = F.levenshtein("name_a", "name_b", MAX_EDITS)
+    return candidates.select("*", computed_once(edits=edits)).filter(F.col("edits") >= 0)

@@ -41,7 +41,8 @@ def _with_search_radius(
     points: DataFrame, coordinates: Sequence[str], axes: Sequence[str], count: int
 ) -> DataFrame:
     """Add a ``radius`` that holds ``count`` points, and the grid ``level`` whose cells span it."""
-    blocked, along_curve = cut_into_blocks(points.withColumn("z", _z_order(axes)), [], ["z", "id"])
+    on_curve = points.withColumn("_z_order", _z_order(axes))
+    blocked, along_curve = cut_into_blocks(on_curve, [], ["_z_order", "id"])
     reach = max(_CURVE_COMPANIONS, count)
     nearby = F.collect_list(F.struct(*coordinates)).over(along_curve.rowsBetween(-reach, reach))
     here = [F.col(name) for name in coordinates]

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions import cricket
@@ -18,6 +18,7 @@ _HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+_SKETCH_GROUPS = 1_024
 
 
 def approx_season_participation(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
@@ -76,29 +77,28 @@ def frequent_players(deliveries: DataFrame, min_share: float = 0.005) -> DataFra
     tracked = int(2.625 / error) + 1
     reported = int(1 / (min_share - 2 * error)) + 1
 
-    def heavy_hitters(role: str) -> DataFrame:
-        def sketch(function: str, *arguments: Column | str | int) -> Column:
-            values = [F.col(a) if isinstance(a, str) else F.lit(a) for a in arguments]
-            return F.call_function(f"approx_top_k_{function}", *values)
-
+    def partial_sketches(role: str) -> DataFrame:
         # Tasks merge their sketches in groups first, so that no task has to merge them all.
-        groups = (
+        return (
             deliveries.filter(all_present(role))
-            .groupBy((F.spark_partition_id() % 1024).alias("group"))
-            .agg(sketch("accumulate", role, tracked).alias("sketch"), F.count("*").alias("rows"))
-        )
-        whole = groups.agg(
-            sketch("combine", "sketch", tracked).alias("sketch"), F.sum("rows").alias("rows")
-        )
-        return whole.select(F.inline(sketch("estimate", "sketch", reported)), "rows").select(
-            F.lit(role).alias("role"),
-            F.col("item").alias("player_id"),
-            F.col("count").alias("deliveries"),
-            F.col("rows").alias("role_deliveries"),
+            .groupBy(F.lit(role).alias("role"), F.spark_partition_id() % _SKETCH_GROUPS)
+            .agg(
+                F.expr(f"approx_top_k_accumulate({role}, {tracked})").alias("sketch"),
+                F.count("*").alias("rows"),
+            )
         )
 
-    estimates = reduce(DataFrame.union, map(heavy_hitters, ROLES))
-    return estimates.filter(F.col("deliveries") >= (min_share - error) * F.col("role_deliveries"))
+    return (
+        reduce(DataFrame.union, map(partial_sketches, ROLES))
+        .groupBy("role")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("rows").alias("rows"),
+        )
+        .selectExpr("role", f"inline(approx_top_k_estimate(sketch, {reported}))", "rows")
+        .toDF("role", "player_id", "deliveries", "role_deliveries")
+        .filter(F.col("deliveries") >= (min_share - error) * F.col("role_deliveries"))
+    )
 
 
 def approx_season_participation_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from stumpline.functions.cricket import OVERS_PER_INNINGS, POSITION, ROLES
 from stumpline.functions.nulls import all_present
+from stumpline.functions.planning import computed_once
 from stumpline.operators.skew import Salting, join_summary, mark_first, salted_join
 from stumpline.sources import landed, schemas
 from stumpline.sources.archive import Archive
@@ -101,11 +102,8 @@ def problem_lines(lines: DataFrame, schema: StructType) -> DataFrame:
             for name in typed
         ),
     )
-    both = F.struct(
-        landed.text_record(schema.names).alias("raw"), landed.record(schema).alias("loaded")
-    )
-    # Going through a generator keeps the filter below from repeating the parse for every field.
-    parsed = landed.data_lines(lines).select(*landed.ORIGIN, "line", F.inline(F.array(both)))
+    readings = computed_once(raw=landed.text_record(schema.names), loaded=landed.record(schema))
+    parsed = landed.data_lines(lines).select(*landed.ORIGIN, "line", readings)
     audited = parsed.select(*landed.ORIGIN, "line", F.array_compact(problems).alias("problems"))
     return audited.filter(F.size("problems") > 0)
 

@@ -17,7 +17,9 @@ def landing_matches(spark: SparkSession, landing_dir: str, **options: str) -> Da
     matches = stream_declared(spark, landing_dir, schemas.MATCH, **options)
     if "file_name" in matches.columns:
         return matches
-    return matches.withColumn("file_name", F.col("_metadata.file_name"))
+    # Spark gives the name percent-encoded; its decoder would also turn a plus into a space.
+    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return matches.withColumn("file_name", F.url_decode(encoded))
 
 
 class MatchFileLoader(StreamJob):
