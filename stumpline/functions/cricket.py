@@ -81,6 +81,15 @@ def conceded_runs() -> Column:
     return bat_runs() + or_zero("wides") + or_zero("noballs")
 
 
+def scoring_totals() -> list[Column]:
+    """The aggregates ``runs`` (with extras), ``balls`` (legal ones) and ``wickets`` (all kinds)."""
+    return [
+        F.sum(team_runs()).alias("runs"),
+        F.count_if(is_legal()).alias("balls"),
+        F.count_if(is_dismissal()).alias("wickets"),
+    ]
+
+
 def impact_reason(runs_over: int = HIGH_IMPACT_RUNS) -> Column:
     """Why a delivery stands out: ``wicket``, ``runs`` (more than ``runs_over``), else null."""
     runs = F.col("runs_scored").cast("bigint") + F.col("extra_runs")

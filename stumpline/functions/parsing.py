@@ -1,5 +1,7 @@
 """Strict reading of CSV fields. A field that does not fit gives null, never an error."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, NumericType, StringType
@@ -42,8 +44,11 @@ def narrowest_type(text: Column) -> Column:
         .when(text.try_cast("bigint").isNotNull(), "bigint")
         .otherwise("double")
     )
+    # Most fields are a few digits, which is much cheaper to see without a pattern.
+    is_short_number = (F.octet_length(text) <= 9) & (F.ltrim(text, F.lit(string.digits)) == "")
     return (
-        F.when(text.rlike(NUMBER), number)
+        F.when(is_short_number, "int")
+        .when(text.rlike(NUMBER), number)
         .when(_cast_if(text, DAY, "date").isNotNull(), "date")
         .when(_cast_if(text, DAY_AND_TIME, "timestamp_ntz").isNotNull(), "timestamp")
         .when(text.rlike(r"(?i)\A(?:true|false)\z"), "boolean")

@@ -1,4 +1,4 @@
-"""In-play forecasts, learned from earlier seasons and judged on the later ones.
+"""In-play forecasts, learned from earlier seasons and tested on the later ones.
 
 A prediction sees only what was known at that moment of its match: no later delivery and no
 recorded result.
@@ -6,12 +6,11 @@ recorded result.
 
 from dataclasses import astuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions import cricket
 from stumpline.functions.cricket import (
-    INNINGS,
     OVER,
     OVERS_PER_INNINGS,
     PLAUSIBLE_INNINGS_RUNS,
@@ -23,8 +22,9 @@ from stumpline.functions.nulls import all_present
 from stumpline.functions.numeric import clamp
 from stumpline.models import training
 from stumpline.models.training import FIRST_HELD_OUT_SEASON, Forecast, fit_linear_model
+from stumpline.operators.prepare import legal_deliveries
 from stumpline.operators.skew import salted_join
-from stumpline.plans.innings import chase_states
+from stumpline.plans.innings import chase_states, over_progression
 from stumpline.sources.archive import Archive
 from stumpline.sources.workspace import checkpoint
 
@@ -108,32 +108,10 @@ def innings_score_forecast(
     )
 
 
-def _is_scored_delivery() -> Column:
-    return cricket.is_legal() & all_present(*POSITION, *ROLES, "bowler_wicket")
-
-
-def _duels(deliveries: DataFrame) -> DataFrame:
-    """Each batter against each bowler in each over, with the wickets down when the over began.
-
-    ``weight`` counts the duel's deliveries and ``outcome`` is the share that took a wicket.
-    """
-    duels = (
-        deliveries.filter(all_present(*OVER))
-        .groupBy(*OVER, *ROLES)
-        .agg(
-            F.count_if(_is_scored_delivery()).alias("weight"),
-            F.count_if(_is_scored_delivery() & F.col("bowler_wicket")).alias("wickets"),
-            F.count_if(cricket.is_dismissal()).alias("falls"),
-        )
-    )
-    overs = Window.partitionBy(*INNINGS).orderBy(F.col("over_id").cast("bigint"))
-    earlier_falls = F.sum("falls").over(overs.rangeBetween(Window.unboundedPreceding, -1))
-    return (
-        duels.withColumn("wickets_down", clamp(earlier_falls, 0, WICKETS_PER_INNINGS - 1))
-        .filter(F.col("weight") > 0)
-        .withColumn("outcome", F.col("wickets") / F.col("weight"))
-        .drop("wickets", "falls")
-    )
+def _over_situations(deliveries: DataFrame) -> DataFrame:
+    """Each over with the ``wickets_down`` when it began."""
+    before = clamp(F.col("wickets_down") - F.col("wickets"), 0, WICKETS_PER_INNINGS - 1)
+    return over_progression(deliveries).select(*OVER, before.alias("wickets_down"))
 
 
 def _player_factors(duels: DataFrame, role: str, exposure: Column) -> DataFrame:
@@ -152,7 +130,14 @@ def wicket_probability(
     A logistic regression on the over and the wickets down gives a base chance. The batter and the
     bowler each scale it by a learned factor, which is shrunk toward 1 and is 1 for a newcomer.
     """
-    duels = checkpoint(training.mark_held_out(_duels(deliveries), matches, held_out_from))
+    columns = [*POSITION, *ROLES, "bowler_wicket"]
+    balls = legal_deliveries(deliveries).filter(all_present(*columns)).select(*columns)
+    # A duel is one batter against one bowler in one over; all its balls get the same chance.
+    duels = balls.groupBy(*OVER, *ROLES).agg(
+        F.count("*").alias("weight"), F.avg(F.col("bowler_wicket").cast("int")).alias("outcome")
+    )
+    overs = training.mark_held_out(_over_situations(deliveries), matches, held_out_from)
+    duels = checkpoint(duels.join(overs, list(OVER)))
     # A duel cannot outlast its over, so one that was sent many times teaches no more than once.
     exposure = F.least("weight", F.lit(cricket.BALLS_PER_OVER))
     over, down = clamp("over_id", 1, OVERS_PER_INNINGS), F.col("wickets_down")
@@ -171,8 +156,6 @@ def wicket_probability(
     prediction = clamp(chance, _MIN_CHANCE, 1 - _MIN_CHANCE).alias("prediction")
     scored = checkpoint(scored.select(*OVER, *ROLES, "held_out", "weight", "outcome", prediction))
 
-    columns = [*POSITION, *ROLES, "bowler_wicket"]
-    balls = deliveries.filter(_is_scored_delivery()).select(*columns)
     predictions = salted_join(balls, scored, [*OVER, *ROLES]).select(
         *columns, "held_out", F.col("prediction").alias("probability")
     )

@@ -12,7 +12,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stumpline.functions import cricket
 from stumpline.functions.cricket import (
     BALLS_PER_INNINGS,
     BALLS_PER_OVER,

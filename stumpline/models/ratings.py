@@ -3,13 +3,13 @@
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions.cricket import ROLES
 from stumpline.functions.nulls import all_present
 from stumpline.functions.numeric import logistic
-from stumpline.operators.fixed_point import GraphEquation, solve
+from stumpline.operators.fixed_point import PlacedEdges, solve
 from stumpline.operators.matches import both_sides, decided_games
 from stumpline.operators.prepare import legal_deliveries
 from stumpline.operators.tally import Tally
@@ -20,6 +20,10 @@ ELO_START = 1500.0
 # The lead in rating points at which a team is ten times as likely to win as to lose.
 ELO_SCALE = 400
 
+# The relative error of a long sum of doubles. No iteration is asked to do better.
+_FLOAT_NOISE = 1e-12
+_HOPS_PER_STEP = 4
+
 
 def _pairings(games: DataFrame, *keys: str) -> DataFrame:
     """``team, opponent, games, wins`` for every two teams that met, from both sides."""
@@ -37,29 +41,31 @@ def team_strength_ratings(
     relative error allowed.
     """
     pairings = _pairings(decided_games(matches))
-    teams = Tally(pairings, ("games", "wins")).by("team").rows
+    teams = Tally(pairings, ("games", "wins")).by("team").rows.withColumnRenamed("team", "node")
     # The value is the logarithm of the strength. At the solution each team's surprising wins
     # balance its surprising losses; stepping by their ratio is the iteration of Newman (2023).
-    chance = logistic(F.col("target_value") - F.col("source_value"))
-    prior_chance = logistic(F.col("value"))
-    gains = F.col("surprising_wins") + prior_wins * (1 - prior_chance)
-    losses = F.col("surprising_losses") + prior_wins * prior_chance
-    prior_curvature = 2 * prior_wins * prior_chance * (1 - prior_chance)
-    equation = GraphEquation(
-        messages={
-            "surprising_wins": F.col("wins") * (1 - chance),
-            "surprising_losses": (F.col("games") - F.col("wins")) * chance,
-        },
-        proposal=F.col("value") + F.log(gains / losses),
-        is_settled=F.abs(gains - losses) <= tolerance * prior_curvature + 1e-12 * gains,
-        weight=F.col("games") + 2 * prior_wins,
-        reads_target=True,
-    )
-    solved = solve(
-        teams.withColumnRenamed("team", "node").withColumn("value", F.lit(0.0)),
-        pairings.withColumnsRenamed({"opponent": "source", "team": "target"}),
-        equation,
-    )
+    lead = F.col("team_value") - F.col("opponent_value")
+    own = F.max("team_value")
+    gains = F.sum(F.col("wins") * logistic(-lead)) + prior_wins * logistic(-own)
+    losses = F.sum((F.col("games") - F.col("wins")) * logistic(lead)) + prior_wins * logistic(own)
+    # The imagined games alone would turn an imbalance into this error; real ones only reduce it.
+    imbalance = F.abs(gains - losses) - _FLOAT_NOISE * gains
+    error = imbalance / (2 * prior_wins * logistic(own) * logistic(-own))
+    results = [(own + F.log(gains / losses)).alias("proposal"), error.alias("error")]
+
+    with PlacedEdges(pairings, "opponent") as by_opponent:
+
+        def propose(values: DataFrame) -> DataFrame:
+            rated = by_opponent.with_values(values).join(values.toDF("team", "team_value"), "team")
+            return rated.groupBy(F.col("team").alias("node")).agg(*results)
+
+        solved = solve(
+            teams.withColumn("value", F.lit(0.0)),
+            propose,
+            is_settled=F.col("error") <= tolerance,
+            weight=F.col("games") + 2 * prior_wins,
+            max_leap=1.0,
+        )
     return solved.select(
         F.col("node").alias("team"), "games", "wins", F.exp("value").alias("strength")
     )
@@ -112,34 +118,43 @@ def dismissal_network_rank(
     relative error allowed in any score.
     """
     wickets = deliveries.filter(F.col("bowler_wicket") & (F.col("striker") != F.col("bowler")))
-    links = checkpoint(wickets.groupBy(*ROLES).count().toDF("source", "target", "times"))
-    ends = links.unpivot("times", ["source", "target"], "end", "node").groupBy("node")
-    players = checkpoint(
-        ends.agg(
-            *(
-                F.sum(F.when(F.col("end") == end, F.col("times")).otherwise(0)).alias(name)
-                for name, end in (("wickets", "target"), ("dismissals", "source"))
-            )
-        )
+    links = checkpoint(wickets.groupBy(*ROLES).agg(F.count("*").alias("times")))
+    counts = (
+        F.sum(F.when(F.col("role") == role, F.col("times")).otherwise(0)).alias(name)
+        for name, role in (("wickets", "bowler"), ("dismissals", "striker"))
     )
+    ends = links.unpivot("times", list(ROLES), "role", "node")
+    players = checkpoint(ends.groupBy("node").agg(*counts))
+    outs = players.selectExpr("node AS striker", "dismissals")
+    shares = links.join(outs, "striker").selectExpr(*ROLES, "times / dismissals AS share")
+    # An empty link to oneself keeps those who receive nothing in every step's sums.
+    shares = checkpoint(shares.union(players.selectExpr("node", "node", "0D")).hint("rebalance"))
+
     # What a player without outgoing links spreads evenly only rescales all scores, so it is left
-    # out and the scale restored at the end. The value is the score passed along a single link.
-    outgoing = F.greatest("dismissals", F.lit(1))
-    proposal = (1 + damping * F.col("received")) / outgoing
+    # out and the scale restored at the end.
+    next_value = (1 + damping * F.sum(F.col("share") * F.col("striker_value"))).alias("value")
     # A relative residual grows into a relative error by at most the length of the walks that
     # matter, and rescaling can double it.
-    walk_length = 1 + math.log(max(players.count(), 1) / (1 - damping) ** 2, 1 / damping)
-    equation = GraphEquation(
-        messages={"received": F.col("times") * F.col("source_value")},
-        proposal=proposal,
-        is_settled=F.abs(proposal - F.col("value")) <= proposal * tolerance / (2 * walk_length),
-        weight=F.pow(outgoing, 2) / (1 + F.col("wickets")),
-    )
-    solved = solve(players.withColumn("value", 1 / outgoing), links, equation)
-    unscaled = F.col("value") * outgoing
-    mean = solved.agg(F.avg(unscaled)).first()[0] or 1.0
+    longest_walk = math.log(max(players.count(), 1) / (1 - damping) ** 2, 1 / damping)
+    allowed_step = F.col("proposal") * tolerance / (2 + 2 * longest_walk / _HOPS_PER_STEP)
+
+    with PlacedEdges(shares, "striker") as by_striker:
+
+        def propose(values: DataFrame) -> DataFrame:
+            for _ in range(_HOPS_PER_STEP):
+                passed = by_striker.with_values(values)
+                values = passed.groupBy(F.col("bowler").alias("node")).agg(next_value)
+            return values.toDF("node", "proposal")
+
+        solved = solve(
+            players.withColumn("value", F.lit(1.0)),
+            propose,
+            is_settled=F.abs(F.col("proposal") - F.col("value")) <= allowed_step,
+            weight=1 / (1 + F.col("wickets")),
+        )
+    score = F.col("value") / (solved.agg(F.avg("value")).first()[0] or 1.0)
     return solved.select(
-        F.col("node").alias("player_id"), "wickets", "dismissals", (unscaled / mean).alias("score")
+        F.col("node").alias("player_id"), "wickets", "dismissals", score.alias("score")
     )
 
 
@@ -152,33 +167,43 @@ def opponent_adjusted_ratings(
     regression. The penalty acts like ``prior_balls`` further balls at the mean, which tames small
     samples. ``tolerance`` is the error allowed in any effect, in runs per ball.
     """
-
-    def node(role: str) -> Column:
-        return F.struct(F.lit(role).alias("role"), F.col(role).alias("player_id"))
-
-    def link(source: str, target: str) -> Column:
-        return F.struct(node(source).alias("source"), node(target).alias("target"))
-
     used = legal_deliveries(deliveries).filter(all_present(*ROLES, "runs_scored"))
     pairs = checkpoint(Tally.of(used, ROLES, balls=F.count("*"), runs=F.sum("runs_scored")).rows)
     mean = pairs.agg(F.sum("runs") / F.sum("balls")).first()[0] or 0.0
-    links = pairs.select(F.inline(F.array(link(*ROLES), link(*ROLES[::-1]))), "balls", "runs")
-    players = Tally(links, ("balls", "runs")).by("target").rows.withColumnRenamed("target", "node")
 
-    evidence = F.col("balls") + prior_balls
-    proposal = (F.col("runs") - mean * F.col("balls") - F.col("due_to_opponents")) / evidence
+    def best_effects(rated_pairs: DataFrame, role: str, opponent: str) -> DataFrame:
+        """The effects of one role that fit best while those of the other are held still."""
+        expected = F.col("balls") * (mean + F.col(f"{opponent}_value"))
+        return rated_pairs.groupBy(F.col(role).alias("node")).agg(
+            F.sum("balls").alias("balls"),
+            F.sum("runs").alias("runs"),
+            (F.sum(F.col("runs") - expected) / (F.sum("balls") + prior_balls)).alias("value"),
+        )
+
     # The normal equations are diagonally dominant by prior_balls, which turns a bound on their
-    # residuals into one on the errors. The floor is what doubles can resolve.
-    allowed_step = F.greatest(tolerance * prior_balls / evidence, F.lit(1e-12))
-    equation = GraphEquation(
-        messages={"due_to_opponents": F.col("balls") * F.col("source_value")},
-        proposal=proposal,
-        is_settled=F.abs(proposal - F.col("value")) <= allowed_step,
-        weight=evidence,
-    )
-    solved = solve(players.withColumn("value", F.lit(0.0)), links.drop("runs"), equation)
-    return solved.select(
-        "node.*",
+    # residuals into one on the errors.
+    evidence = F.col("balls") + prior_balls
+    allowed_step = tolerance * prior_balls / evidence + _FLOAT_NOISE
+
+    with PlacedEdges(pairs, "bowler") as by_bowler, PlacedEdges(pairs, "striker") as by_striker:
+
+        def fit_strikers(bowlers: DataFrame) -> DataFrame:
+            return best_effects(by_bowler.with_values(bowlers), "striker", "bowler")
+
+        def propose(bowlers: DataFrame) -> DataFrame:
+            rated = by_striker.with_values(fit_strikers(bowlers))
+            return best_effects(rated, "bowler", "striker").selectExpr("node", "value AS proposal")
+
+        bowlers = solve(
+            best_effects(pairs.withColumn("striker_value", F.lit(0.0)), "bowler", "striker"),
+            propose,
+            is_settled=F.abs(F.col("proposal") - F.col("value")) <= allowed_step,
+            weight=evidence,
+        )
+        strikers = fit_strikers(bowlers).withColumn("role", F.lit("striker"))
+    return strikers.union(bowlers.withColumn("role", F.lit("bowler"))).select(
+        "role",
+        F.col("node").alias("player_id"),
         "balls",
         (F.col("runs") / F.col("balls")).alias("raw_mean"),
         (mean + F.col("value")).alias("adjusted_mean"),

@@ -1,8 +1,9 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
+"""Connected components by contraction (Boegeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the member of its neighbourhood with the smallest hash. The
-graph shrinks by a constant factor on average whatever its shape, so even a long chain takes a
-logarithmic number of passes and the first pass does most of the work.
+In each pass every node merges into the first member of its neighbourhood. Ordering by id
+collapses a hub's followers at once but crawls along a chain, so after a pass that fails to halve
+the links the order is by hash. That shrinks any graph by a constant factor on average, which
+keeps the number of passes logarithmic and leaves most of the work to the first.
 """
 
 from pyspark.sql import DataFrame
@@ -18,15 +19,15 @@ def _simple_graph(links: DataFrame) -> DataFrame:
     return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """``node, target`` for every linked node."""
-    hash_a, hash_b = (F.xxhash64(end, F.lit(seed)) for end in "ab")
+def _merge_targets(links: DataFrame, seed: int | None) -> DataFrame:
+    """``node, target`` for every linked node, by hashed order or, without a seed, by id."""
+    rank_a, rank_b = (F.col(end) if seed is None else F.xxhash64(end, F.lit(seed)) for end in "ab")
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("target"),
-        F.least(hash_a, hash_b).alias("hash"),
+        F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("target"),
+        F.least(rank_a, rank_b).alias("rank"),
     )
-    return offers.groupBy("node").agg(F.min_by("target", "hash").alias("target"))
+    return offers.groupBy("node").agg(F.min_by("target", "rank").alias("target"))
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -43,10 +44,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     history = []
     with LoopState() as graph, LoopState() as moves:
         links = graph.advance(_simple_graph(links))
-        while graph.row_count:
-            merges = moves.advance(_merge_targets(links, seed=len(history)))
+        seed = None
+        while size := graph.metrics["rows"]:
+            merges = moves.advance(_merge_targets(links, seed))
             history.append(merges)
             links = graph.advance(_simple_graph(_follow(_follow(links, "a", merges), "b", merges)))
+            seed = None if 2 * graph.metrics["rows"] <= size else len(history)
 
     # Compose the merges from the last and smallest back to the first.
     labels = nodes.toDF("node").distinct().withColumn("target", F.col("node"))

@@ -7,11 +7,11 @@ tightly. Values and their history stay in Spark; only a few inner products leave
 """
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+import sys
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.operators.skew import Salting
@@ -24,29 +24,41 @@ class NotConverged(RuntimeError):
     """The values were still moving after the allowed number of steps."""
 
 
-@dataclass(frozen=True)
-class GraphEquation:
-    """How a node's value follows from those of its neighbours.
+class PlacedEdges:
+    """Edges that are shuffled and sorted by one end once, with hubs salted, and then stay in place.
 
-    ``messages`` are computed per edge, from its columns, ``source_value`` and, if
-    ``reads_target`` is set, ``target_value``. They are summed per target under their names. The
-    other expressions are computed per node from its columns, its ``value`` and those sums:
-    ``proposal`` is the next value, ``is_settled`` says that ``value`` is close enough, and
-    ``weight`` is how much the node's residual matters when proposals are blended.
+    Pass checkpointed edges, from which a lost executor's share is rebuilt. Use it as a context
+    manager.
     """
 
-    messages: Mapping[str, Column]
-    proposal: Column
-    is_settled: Column
-    weight: Column
-    reads_target: bool = False
+    def __init__(self, edges: DataFrame, end: str):
+        self._end = end
+        self._hubs = Salting.measure(edges, [end])
+        keys = self._hubs.salted_keys
+        placed = self._hubs.scatter(edges)
+        # A graph that fits one partition gains nothing from being spread over a fixed number.
+        if edges.rdd.getNumPartitions() > 1:
+            placed = placed.repartition(*keys).sortWithinPartitions(*keys).hint("merge")
+        self._edges = placed.persist()
+        # Spark relies on a cached table's layout only once the cache is filled.
+        self._edges.count()
+
+    def with_values(self, nodes: DataFrame) -> DataFrame:
+        """The edges with ``<end>_value``, the ``value`` of the ``node`` at their placed end."""
+        values = nodes.selectExpr(f"node AS {self._end}", f"value AS {self._end}_value")
+        return self._edges.join(self._hubs.replicate(values), self._hubs.salted_keys)
+
+    def __enter__(self) -> "PlacedEdges":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._edges.unpersist()
 
 
 class _AndersonMixer:
     """Chooses the blend of the last few proposals from the inner products of their residuals."""
 
-    def __init__(self, memory: int):
-        self.memory = memory
+    def __init__(self) -> None:
         self._products = np.zeros((0, 0))
 
     def blend(self, newest_products: list[float]) -> list[float]:
@@ -62,66 +74,54 @@ class _AndersonMixer:
         return (shares / shares.sum()).tolist()
 
 
-def _with_message_sums(
-    nodes: DataFrame, edges: DataFrame, hubs: Salting, equation: GraphEquation
-) -> DataFrame:
-    sources = hubs.replicate(nodes.selectExpr("node AS source", "value AS source_value"))
-    sent = edges.join(sources, hubs.salted_keys)
-    if equation.reads_target:
-        sent = sent.join(nodes.selectExpr("node AS target", "value AS target_value"), "target")
-    sums = sent.groupBy(F.col("target").alias("node")).agg(
-        *(F.sum(message).alias(name) for name, message in equation.messages.items())
-    )
-    return nodes.join(sums, "node", "left").fillna(0.0, list(equation.messages))
+def _blended(shares: list[float], max_leap: float) -> Column:
+    """The node's recent proposals mixed in these shares, at most ``max_leap`` from the newest."""
+    listed = ", ".join(f"{share!r}D" for share in shares)
+    terms = f"zip_with(proposals, array({listed}), (proposal, share) -> proposal * share)"
+    leap = f"aggregate({terms}, -proposals[0], (total, term) -> total + term)"
+    return F.expr(f"proposals[0] + greatest(least({leap}, {max_leap}D), -{max_leap}D)")
 
 
 def solve(
     nodes: DataFrame,
-    edges: DataFrame,
-    equation: GraphEquation,
+    propose: Callable[[DataFrame], DataFrame],
+    is_settled: Column,
+    weight: Column,
     *,
+    max_leap: float = sys.float_info.max,
     memory: int = 12,
-    max_steps: int = 300,
+    max_steps: int = 1_000,
 ) -> DataFrame:
     """The nodes with the ``value`` at which all of them are settled.
 
-    ``nodes`` has ``node`` and a starting ``value``. ``edges`` has ``source`` and ``target`` and
-    should be checkpointed. The edges are shuffled by source once, with hubs salted, and then stay
-    in place for all steps.
+    ``nodes`` has a unique ``node`` and a starting ``value``. Given those two columns, ``propose``
+    returns a row for every ``node`` with its next value as ``proposal``. Over the columns of both,
+    ``is_settled`` says that a value is close enough and ``weight`` how much its residual matters.
+    Blending assumes a linear equation; for another, ``max_leap`` limits how far it may take a value
+    from its latest proposal.
     """
-    hubs = Salting.measure(edges, ["source"])
-    placed = hubs.scatter(edges).repartition(*hubs.salted_keys).persist()
-    mixer = _AndersonMixer(memory)
-    fixed = [name for name in nodes.columns if name != "value"]
-    history: list[str] = []
-    try:
-        with LoopState() as state:
-            for step in range(max_steps):
-                history = [f"proposal_{step}", f"residual_{step}", *history][: 2 * memory]
-                proposals, residuals = history[0::2], history[1::2]
-                residual = (equation.proposal - F.col("value")) * F.sqrt(equation.weight)
-                evaluated = _with_message_sums(nodes, placed, hubs, equation).withColumns(
-                    {
-                        proposals[0]: equation.proposal,
-                        residuals[0]: residual,
-                        "is_settled": equation.is_settled,
-                    }
-                )
-                observation = Observation()
-                products = ", ".join(f"sum({residuals[0]} * {other})" for other in residuals)
-                observed = evaluated.observe(
-                    observation,
-                    F.expr("count_if(NOT is_settled) AS unsettled"),
-                    F.expr(f"array({products}) AS products"),
-                )
-                saved = state.advance(observed.select(*fixed, "value", *history))
-                measured = observation.get
-                _log.debug("Step %d left %d nodes unsettled.", step, measured["unsettled"])
-                if not measured["unsettled"]:
-                    return saved.select(*fixed, "value")
-                shares = mixer.blend(measured["products"])
-                blend = " + ".join(f"{share!r}D * {name}" for share, name in zip(shares, proposals))
-                nodes = saved.withColumn("value", F.expr(blend))
-    finally:
-        placed.unpersist()
+    columns = nodes.columns
+    # The history is held in arrays, newest first, so that every step runs the same compiled plan.
+    latest = {
+        "proposals": F.col("proposal"),
+        "residuals": (F.col("proposal") - F.col("value")) * F.sqrt(weight),
+    }
+    history = [F.slice(F.array_prepend(h, new), 1, memory).alias(h) for h, new in latest.items()]
+    kept = [*columns, *history, is_settled.alias("is_settled")]
+    products = (F.sum(F.get("residuals", 0) * F.get("residuals", age)) for age in range(memory))
+    metrics = {
+        "products": F.array_compact(F.array(*products)),
+        "unsettled": F.count_if(~F.col("is_settled")),
+    }
+    nodes = nodes.withColumns(dict.fromkeys(latest, F.array().cast("array<double>")))
+    mixer = _AndersonMixer()
+    with LoopState(**metrics) as state:
+        for step in range(max_steps):
+            proposals = propose(nodes.select("node", "value")).hint("merge")
+            nodes = state.advance(nodes.join(proposals, "node").select(*kept))
+            _log.debug("Step %d left %d nodes unsettled.", step, state.metrics["unsettled"])
+            if not state.metrics["unsettled"]:
+                return nodes.select(*columns)
+            shares = mixer.blend(state.metrics["products"])
+            nodes = nodes.withColumn("value", _blended(shares, max_leap))
     raise NotConverged(f"Some values had not settled after {max_steps} steps.")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.planning import computed_once
+from stumpline.session import fixed_partitions
 
 MAX_EDITS = 2
 # Deletion signatures grow with the square of the length, so longer names use letter groups.
@@ -58,11 +59,10 @@ def close_names(names: DataFrame, block: str) -> DataFrame:
     )
     # Signatures are a hundred times larger than the names, which is all that Spark would size
     # the partitions, or decide on a broadcast, by.
-    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     signed = (
         names.select(block, "name")
         .distinct()
-        .repartition(partitions, "name", block)
+        .repartition(fixed_partitions(names.sparkSession), "name", block)
         .withColumn("signature", F.explode_outer(signatures))
         .hint("merge")
     )

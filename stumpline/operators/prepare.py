@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from stumpline.functions import cricket
 from stumpline.functions.text import normalized_name
-from stumpline.operators.skew import join_summary, salted_join
+from stumpline.operators.skew import Salting, salted_join
 from stumpline.sources.archive import Tables
+from stumpline.sources.workspace import write_scratch
 
 
 def lbw_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -32,25 +33,34 @@ def powerplay_deliveries(
     return deliveries.filter(cricket.is_powerplay(last_over))
 
 
-def running_total(deliveries: DataFrame, match_details: DataFrame | None = None) -> DataFrame:
+def running_total(deliveries: DataFrame, innings: Salting | None = None) -> DataFrame:
     """Add ``running_total_runs``, the innings' runs off the bat at the end of the row's over.
 
-    A null match or innings groups like any other value, and a null over comes first. The window
-    runs over one row per over, and its totals are joined back, so no innings has to fit one task.
-    ``match_details``, with one row per ``match_id``, is attached in the same join.
+    A null match or innings groups like any other value, and a null over comes first. An innings
+    too large for one task skips the window: its overs are totalled apart and joined back. Such
+    ``innings`` are looked for now, unless the caller has measured them already.
     """
-    # Struct keys compare nulls as equal. They also let Spark drop the join if nobody reads it.
-    keyed = deliveries.withColumn("_over", F.struct(*cricket.OVER)).drop("running_total_runs")
-    so_far = Window.partitionBy("_over.match_id", "_over.innings_no").orderBy("_over.over_id")
-    overs = (
-        keyed.groupBy("_over")
-        .agg(F.sum("runs_scored").alias("runs"))
-        .select("_over", F.sum("runs").over(so_far).alias("running_total_runs"))
+    through_this_over = (
+        Window.partitionBy(*cricket.INNINGS)
+        .orderBy("over_id")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    if match_details is not None:
-        overs = overs.withColumn("match_id", F.col("_over.match_id"))
-        overs = join_summary(overs, match_details, ["match_id"], "left").drop("match_id")
-    return salted_join(keyed, overs, ["_over"], "left").drop("_over")
+
+    def with_total(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("running_total_runs", F.sum("runs_scored").over(through_this_over))
+
+    if innings is None:
+        innings = Salting.measure(deliveries, cricket.INNINGS)
+    if not innings:
+        return with_total(deliveries)
+
+    oversized = deliveries.filter(innings.is_hot()).drop("running_total_runs")
+    overs = oversized.groupBy(*cricket.OVER).agg(F.sum("runs_scored").alias("runs_scored"))
+    # Unlike separate columns, a struct compares nulls as equal.
+    over = F.struct(*cricket.OVER).alias("_over")
+    totals = write_scratch(with_total(overs).select(over, "running_total_runs"), "over-totals")
+    joined = salted_join(oversized.select("*", over), totals, ["_over"]).drop("_over")
+    return with_total(deliveries.filter(~innings.is_hot())).unionByName(joined)
 
 
 def flag_high_impact(deliveries: DataFrame, runs_over: int = cricket.HIGH_IMPACT_RUNS) -> DataFrame:
@@ -59,7 +69,7 @@ def flag_high_impact(deliveries: DataFrame, runs_over: int = cricket.HIGH_IMPACT
 
 
 def date_parts(matches: DataFrame) -> DataFrame:
-    """Add the ``year``, ``month`` and ``day`` of the match date, which may differ from the season."""
+    """Add the ``year``, ``month`` and ``day`` of the match date, whatever the season."""
     parts = {"year": F.year, "month": F.month, "day": F.dayofmonth}
     return matches.withColumns({name: part("match_date") for name, part in parts.items()})
 
@@ -114,9 +124,9 @@ def years_since_season(appearances: DataFrame, as_of: date | None = None) -> Dat
     return appearances.withColumn("years_since_debut", F.try_subtract(F.year(day), "season_year"))
 
 
-def prepare_deliveries(deliveries: DataFrame, match_details: DataFrame | None = None) -> DataFrame:
+def prepare_deliveries(deliveries: DataFrame) -> DataFrame:
     """The legal deliveries with their running total and high-impact flag."""
-    return flag_high_impact(running_total(legal_deliveries(deliveries), match_details))
+    return flag_high_impact(running_total(legal_deliveries(deliveries)))
 
 
 def prepare_matches(matches: DataFrame) -> DataFrame:

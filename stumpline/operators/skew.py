@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from stumpline.session import SHUFFLE_PARTITIONS
 from stumpline.sources.workspace import write_scratch
 
 HOT_KEY_ROWS_SETTING = "spark.stumpline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-# A key outside the largest thousand holds under 0.1% of the rows and is joined unsalted.
+# A key outside the largest thousand holds under 0.1% of the rows and is treated as ordinary.
 _MAX_HOT_KEYS = 1_000
 _SALT = "_salt"
 
@@ -35,7 +36,16 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Count the rows per key now. This reads only the key columns."""
+        """Find the hot keys now. This reads only key columns, and usually just the first.
+
+        A key can be hot only if the value of its first column is, and those are cheap to count.
+        """
+        key_types = tuple(rows.schema[key].dataType for key in keys)
+        if len(keys) > 1:
+            leading = cls.measure(rows, keys[:1])
+            if not leading:
+                return cls(tuple(keys), key_types, (), 1)
+            rows = rows.filter(leading.is_hot())
         settings = rows.sparkSession.conf
         hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         hot = (
@@ -46,8 +56,7 @@ class Salting:
             .take(_MAX_HOT_KEYS)
         )
         wanted = math.ceil(hot[0].size / hot_rows) if hot else 1
-        pieces = min(wanted, int(settings.get("spark.sql.shuffle.partitions")))
-        key_types = tuple(rows.schema[key].dataType for key in keys)
+        pieces = min(wanted, int(settings.get(SHUFFLE_PARTITIONS)))
         return cls(tuple(keys), key_types, tuple(key.hash for key in hot), pieces)
 
     def __bool__(self) -> bool:

@@ -140,9 +140,5 @@ def delivery_columns_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def phase_scoring_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, balls and wickets in each phase of an innings, as they are handed to pandas."""
     phases = Archive(spark, data_dir).deliveries.groupBy(cricket.phase().alias("phase"))
-    summary = phases.agg(
-        F.sum(cricket.team_runs()).alias("runs"),
-        F.count_if(cricket.is_legal()).alias("balls"),
-        F.count_if(cricket.is_dismissal()).alias("wickets"),
-    )
+    summary = phases.agg(*cricket.scoring_totals())
     return spark.createDataFrame(export_pandas(summary), summary.schema)

@@ -4,23 +4,15 @@ All deliveries count here, with their extras. They are summed per over or positi
 window, so a window holds the positions of one innings however often a row was sent.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stumpline.functions import cricket
-from stumpline.functions.cricket import INNINGS, OVER, POSITION, runs_per_over
+from stumpline.functions.cricket import INNINGS, OVER, POSITION, runs_per_over, scoring_totals
 from stumpline.functions.nulls import all_present
 from stumpline.sources.archive import Archive
 
 
-def _scoring() -> list[Column]:
-    return [
-        F.sum(cricket.team_runs()).alias("runs"),
-        F.count_if(cricket.is_legal()).alias("balls"),
-        F.count_if(cricket.is_dismissal()).alias("wickets"),
-    ]
-
-
 def _so_far(keys: tuple[str, ...], *order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
@@ -29,7 +21,7 @@ def over_progression(deliveries: DataFrame) -> DataFrame:
     """Each over's runs and wickets, with the innings' score, wickets and run rate after it."""
     so_far = _so_far(INNINGS, "over_id")
     score = F.sum("runs").over(so_far)
-    overs = deliveries.filter(all_present(*OVER)).groupBy(*OVER).agg(*_scoring())
+    overs = deliveries.filter(all_present(*OVER)).groupBy(*OVER).agg(*scoring_totals())
     return overs.select(
         *OVER,
         "runs",
@@ -46,7 +38,7 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
         deliveries.filter(all_present(*POSITION))
         .groupBy(*POSITION)
         .agg(
-            *_scoring(),
+            *scoring_totals(),
             F.min(F.least("striker", "non_striker")).alias("batter_a"),
             F.max(F.greatest("striker", "non_striker")).alias("batter_b"),
         )
@@ -79,7 +71,7 @@ def chase_states(deliveries: DataFrame, *steps: str) -> DataFrame:
     rows = (
         deliveries.filter(all_present("match_id") & cricket.is_regulation_innings())
         .groupBy(*INNINGS, *(F.when(is_step, F.col(step)).alias(step) for step in steps))
-        .agg(*_scoring())
+        .agg(*scoring_totals())
     )
     so_far = _so_far(("match_id",), *steps)
     whole_match = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -5,16 +5,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.functions.cricket import POSITION, SCORING_COLUMNS, bat_runs
+from stumpline.functions.cricket import INNINGS, POSITION, SCORING_COLUMNS, bat_runs
 from stumpline.operators.corrections import is_upsert, is_usable, winning_corrections
 from stumpline.operators.matches import in_match_range, match_seasons
-from stumpline.operators.prepare import prepare_deliveries
-from stumpline.operators.skew import salted_join
+from stumpline.operators.prepare import flag_high_impact, legal_deliveries, running_total
+from stumpline.operators.skew import Salting, salted_join
 from stumpline.plans.analyses import match_scores, summarize_venues
 from stumpline.sources import landed, schemas
 from stumpline.sources.archive import Archive
 from stumpline.sources.store import IncrementalTable, PartitionedTable, summed_by
-from stumpline.sources.workspace import new_folder
+from stumpline.sources.workspace import new_folder, write_scratch
+
+
+def _prepared_with_season(deliveries: DataFrame, seasons: DataFrame, how: str) -> DataFrame:
+    """Joining first lets the running total reuse the join's shuffle by match."""
+    legal = legal_deliveries(deliveries)
+    innings = Salting.measure(legal, INNINGS)
+    return flag_high_impact(running_total(salted_join(legal, seasons, ["match_id"], how), innings))
 
 
 class SeasonDeliveries:
@@ -28,14 +35,13 @@ class SeasonDeliveries:
 
     def publish(self, deliveries: DataFrame, matches: DataFrame) -> None:
         """Store all seasons."""
-        self._table.replace_all(prepare_deliveries(deliveries, match_seasons(matches)))
+        self._table.replace_all(_prepared_with_season(deliveries, match_seasons(matches), "left"))
 
     def reload(self, season: int, deliveries: DataFrame, matches: DataFrame) -> None:
         """Prepare and store one season again. The files of the others are not touched."""
         in_season = match_seasons(matches).filter(F.col("season_year") == season)
         nearby = deliveries.filter(in_match_range(in_season))
-        prepared = prepare_deliveries(nearby, in_season).filter(F.col("season_year") == season)
-        self._table.replace_parts(prepared, [season])
+        self._table.replace_parts(_prepared_with_season(nearby, in_season, "inner"), [season])
 
     def read(self) -> DataFrame:
         """The stored rows. A filter on ``season_year`` reads only that season's files."""
@@ -79,7 +85,8 @@ class CorrectedDeliveries:
         stored = self._table.read().filter(F.col("band").isin(bands))
         is_original = F.col("correction_id").isNull()
         earlier = stored.filter(~is_original).select(*usable.columns)
-        winners = winning_corrections(usable.union(earlier))
+        # Once written, their true size is known, and a few winners spare the table its shuffle.
+        winners = write_scratch(winning_corrections(usable.union(earlier)), "winners")
         untouched = salted_join(stored.filter(is_original), winners, POSITION, "anti")
         self._table.replace_parts(untouched.unionByName(winners, allowMissingColumns=True))
 
@@ -136,7 +143,7 @@ class MatchRegister:
         self._table.add(self._best_per_match(rows.filter(has_id)), label, compact=True)
 
     def initialize(self, matches: DataFrame) -> None:
-        """Store the matches that are known before any file is loaded. Only the first call counts."""
+        """Store the matches known before any file is loaded. Only the first call counts."""
         no_origin = dict.fromkeys(landed.ORIGIN, F.lit(None))
         self._upsert(matches.withColumns({**no_origin, "was_listed": F.lit(True)}), "initial")
 

@@ -3,10 +3,11 @@
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType
 
 from stumpline.functions import cricket
 from stumpline.functions.nulls import all_present, is_placeholder
@@ -59,28 +60,22 @@ def _value_counts(table: DataFrame) -> DataFrame:
 
     Columns of one type are counted together, so each is read once and none is turned into text.
     """
+
+    def count_together(kind: DataType, names: list[str]) -> DataFrame:
+        cells = table.select(F.posexplode(F.array(*names)).alias("index", "value"))
+        stands_in = is_placeholder("value") if isinstance(kind, StringType) else F.lit(False)
+        counts = cells.groupBy("index", "value").count()
+        return counts.select(F.get(F.lit(names), "index"), F.isnull("value"), stands_in, "count")
+
     columns_by_type = defaultdict(list)
     for field in table.schema:
         columns_by_type[field.dataType].append(field.name)
-    counts = [
-        table.unpivot([], names, "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("rows"))
-        .select(
-            "column_name",
-            F.isnull("value").alias("is_null"),
-            (is_placeholder("value") if kind == StringType() else F.lit(False)).alias(
-                "is_placeholder"
-            ),
-            "rows",
-        )
-        for kind, names in columns_by_type.items()
-    ]
     # A count of nothing for each column, so that an empty table is reported too.
-    nothing = table.sparkSession.range(1).select(
+    nothing = table.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(table.columns)), F.lit(True), F.lit(False), F.lit(0)
     )
-    return reduce(DataFrame.union, [*counts, nothing])
+    counts = reduce(DataFrame.union, starmap(count_together, columns_by_type.items()), nothing)
+    return counts.toDF("column_name", "is_null", "is_placeholder", "rows")
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH cleaned AS (
-    SELECT player_id, dob, trim(lower(regexp_replace(player_name, '[^a-zA-Z0-9 ]', '', 'g'))) AS name
+    SELECT player_id, dob,
+           trim(lower(regexp_replace(player_name, '[^a-zA-Z0-9 ]', '', 'g'))) AS name
     FROM player
 )
 SELECT a.player_id AS player_a, b.player_id AS player_b,

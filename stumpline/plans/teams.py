@@ -21,7 +21,7 @@ def _runs_for_and_against(deliveries: DataFrame) -> DataFrame:
     innings = (
         deliveries.filter(cricket.is_regulation_innings())
         .groupBy("match_id", "team_batting", "team_bowling")
-        .agg(F.sum(cricket.team_runs()).alias("runs"), F.count_if(cricket.is_legal()).alias("balls"))
+        .agg(*cricket.scoring_totals())
     )
     sides = innings.unpivot(
         ["match_id", "runs", "balls"], ["team_batting", "team_bowling"], "side", "team"

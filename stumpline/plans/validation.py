@@ -12,7 +12,7 @@ from stumpline.functions.planning import computed_once
 from stumpline.operators.skew import Salting, join_summary, mark_first, salted_join
 from stumpline.sources import landed, schemas
 from stumpline.sources.archive import Archive
-from stumpline.sources.workspace import new_folder
+from stumpline.sources.workspace import new_folder, write_scratch
 
 _COUNTS = ("runs_scored", "extra_runs", "wides", "noballs")
 _LINKS = ["match_id", *ROLES]
@@ -21,10 +21,10 @@ _LINKS = ["match_id", *ROLES]
 def _broken_links(deliveries: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
     """The combinations of match, striker and bowler that lead nowhere, with their status.
 
-    Looking up the distinct combinations, and keeping only the broken ones, spares the full rows
-    three shuffles.
+    Looking up the distinct combinations spares the full rows three shuffles. Writing the broken
+    ones down spares them a fourth whenever Spark then finds them few enough to broadcast.
     """
-    links = deliveries.select(*_LINKS).distinct()
+    links = deliveries.filter(all_present("match_id")).select(*_LINKS).distinct()
     parents = {"match_id": matches.select("match_id")}
     parents |= dict.fromkeys(ROLES, players.select("player_id"))
     for link, ids in parents.items():
@@ -33,7 +33,13 @@ def _broken_links(deliveries: DataFrame, matches: DataFrame, players: DataFrame)
     status = F.when(~all_present("has_match_id"), "unknown_match").when(
         ~all_present("has_striker", "has_bowler"), "unknown_player"
     )
-    return links.select(F.struct(*_LINKS).alias("links"), status.alias("broken")).dropna()
+    broken = links.select("match_id", _players(), status.alias("broken"))
+    return write_scratch(broken.filter(all_present("broken")), "broken-links")
+
+
+def _players() -> Column:
+    """Striker and bowler as one join key in which nulls compare as equal."""
+    return F.struct(*ROLES).alias("players")
 
 
 def classify_deliveries(deliveries: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
@@ -55,9 +61,9 @@ def classify_deliveries(deliveries: DataFrame, matches: DataFrame, players: Data
         .otherwise(F.col("broken"))
     )
     checked = salted_join(
-        deliveries.withColumn("links", F.struct(*_LINKS)),
+        deliveries.select("*", _players()),
         _broken_links(deliveries, matches, players),
-        ["links"],
+        ["match_id", "players"],
         "left",
     ).select(*deliveries.columns, fault.alias("fault"))
     sound_and_latest = [F.asc_nulls_first("fault"), F.desc_nulls_last("received_at")]
@@ -111,7 +117,7 @@ def problem_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 def csv_parse_audit(
     match_lines: DataFrame, appearance_lines: DataFrame, quarantine_dir: str
 ) -> DataFrame:
-    """Write each line that has a problem to a new quarantine folder and return a row per problem."""
+    """Write the lines with problems to a new quarantine folder and return a row per problem."""
     sources = {
         "match_csv": problem_lines(match_lines, schemas.MATCH),
         "player_match_csv": problem_lines(appearance_lines, schemas.APPEARANCE),

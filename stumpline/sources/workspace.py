@@ -5,8 +5,10 @@ Everything goes under the shared folder that the cluster names in ``spark.checkp
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,18 +52,25 @@ class LoopState:
     Each step is checkpointed, and the current one is cached on top of that. Besides saving reads,
     the cache tells the planner the true size. A bare checkpoint keeps the estimate of its plan,
     and in a loop of joins that number grows until planning itself stalls.
+
+    The named aggregates are computed for every state and kept in ``metrics``.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, **aggregates: Column):
+        named = {"rows": F.count("*"), **aggregates}
+        self._aggregates = [aggregate.alias(name) for name, aggregate in named.items()]
         self._current: DataFrame | None = None
-        self.row_count = 0
+        self.metrics: dict[str, Any] = {}
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Make these rows the state. Earlier states stay readable from their checkpoints."""
         saved = checkpoint(rows)
         self._release()
         self._current = saved.persist()
-        self.row_count = saved.count()
+        # One pass without a shuffle both fills the cache and measures the state.
+        observation = Observation()
+        saved.observe(observation, *self._aggregates).write.save(format="noop", mode="append")
+        self.metrics = observation.get
         return saved
 
     def _release(self) -> None:

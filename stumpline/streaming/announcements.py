@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from stumpline.functions import cricket
 from stumpline.functions.cricket import INNINGS, POSITION
 from stumpline.functions.nulls import all_present
+from stumpline.functions.numeric import or_zero
 from stumpline.operators.matches import in_match_range, match_venues
 from stumpline.operators.prepare import legal_deliveries
+from stumpline.operators.skew import salted_join
+from stumpline.operators.tally import Tally
 from stumpline.sources.archive import Archive
-from stumpline.sources.store import latest_by, summed_by
-from stumpline.sources.workspace import checkpoint, new_folder
+from stumpline.sources.store import latest_by
+from stumpline.sources.workspace import checkpoint, new_folder, write_scratch
 from stumpline.streaming.job import StreamJob
 
 _POSITION_SCHEMA = "match_id bigint, innings_no int, over_id int, ball_id int"
@@ -55,17 +58,16 @@ class HighImpactAlerts(StreamJob):
 class BatterMilestones(StreamJob):
     """The ball on which a batter's score first reached each milestone.
 
-    Runs are stored per position. Each micro-batch replays only the innings of the batters it
-    mentions and replaces their announcements, so a late row can move one or take it back.
+    Every delivery's runs are stored as they come. A micro-batch then replays the innings of those
+    of its batters who have hit enough, and replaces their announcements. A late row can thus move
+    a milestone or take it back.
     """
 
     def __init__(self, spark: SparkSession, folder: str, milestones: Sequence[int] = (50, 100)):
         super().__init__(spark, folder)
         self._milestones = milestones
-        self._positions = self._table(
-            "positions",
-            f"{_POSITION_SCHEMA}, striker bigint, runs bigint, balls bigint",
-            summed_by(*POSITION, "striker"),
+        self._scored = self._table(
+            "scored", f"{_POSITION_SCHEMA}, striker bigint, runs bigint, balls bigint"
         )
         self._announced = self._table(
             "announced",
@@ -75,21 +77,33 @@ class BatterMilestones(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        needed = [*POSITION, "striker"]
-        return stream.filter(all_present(*needed)).select(*needed, "runs_scored", "wides")
+        faced = or_zero(cricket.is_faced().cast("int"))
+        return stream.filter(all_present(*POSITION, "striker")).select(
+            *POSITION, "striker", cricket.bat_runs().alias("runs"), faced.alias("balls")
+        )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        positions = batch.groupBy(*POSITION, "striker").agg(
-            F.sum(cricket.bat_runs()).alias("runs"), F.count_if(cricket.is_faced()).alias("balls")
-        )
-        self._positions.add(positions, label)
+        self._scored.add(batch, label)
         batters = checkpoint(batch.select(*_BATTER).distinct())
-        history = self._positions.read().filter(in_match_range(batters))
-        self._announced.add(self._reached(history.join(batters, _BATTER, "semi")), label)
+        history = self._scored.read().filter(in_match_range(batters))
+        # Leaving out negative runs makes this total only grow, so whoever was once announced
+        # stays a contender and can be corrected.
+        contenders = (
+            history.filter(F.col("runs") > 0)
+            .groupBy(*_BATTER)
+            .agg(F.sum("runs").alias("hit"))
+            .filter(F.col("hit") >= min(self._milestones))
+            .join(batters, _BATTER, "semi")
+        )
+        replayed = salted_join(history, write_scratch(contenders, "contenders"), _BATTER, "semi")
+        positions = Tally(replayed, ("runs", "balls")).by(*POSITION, "striker").rows
+        self._announced.add(self._reached(positions), label)
 
     def _reached(self, positions: DataFrame) -> DataFrame:
         so_far = Window.partitionBy(*_BATTER).orderBy("over_id", "ball_id")
-        scores = positions.withColumns({name: F.sum(name).over(so_far) for name in ("runs", "balls")})
+        scores = positions.withColumns(
+            {name: F.sum(name).over(so_far) for name in ("runs", "balls")}
+        )
         firsts = [
             F.min(
                 F.when(

@@ -1,6 +1,6 @@
 """Innings totals that follow the scorers' corrections."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions.cricket import INNINGS, POSITION, is_legal
@@ -8,13 +8,35 @@ from stumpline.functions.numeric import or_zero
 from stumpline.operators.corrections import is_upsert, is_usable, winning_corrections
 from stumpline.operators.matches import in_match_range
 from stumpline.operators.prepare import legal_deliveries
+from stumpline.operators.skew import salted_join
 from stumpline.sources import schemas
 from stumpline.sources.archive import Archive
 from stumpline.sources.store import latest_by
-from stumpline.sources.workspace import checkpoint, new_folder
+from stumpline.sources.workspace import checkpoint, new_folder, write_scratch
 from stumpline.streaming.job import StreamJob
 
 
+def _corrected_totals(recorded: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each innings' recorded runs, less those at corrected positions, plus the corrections' own."""
+
+    def runs(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*INNINGS).agg(F.sum("runs_scored").alias(name))
+
+    supplied = F.sum(F.when(is_upsert() & is_legal(), F.col("runs_scored")))
+    return (
+        winners.groupBy(*INNINGS)
+        .agg(F.count("*").alias("positions"), supplied.alias("supplied"))
+        .join(runs(recorded, "before"), list(INNINGS), "left")
+        .join(runs(salted_join(recorded, winners, POSITION, "semi"), "lost"), list(INNINGS), "left")
+        .select(
+            *INNINGS,
+            "positions",
+            or_zero("before").alias("runs_before"),
+            (or_zero("before") - or_zero("lost") + or_zero("supplied")).alias("runs_after"),
+        )
+    )
+
+
 class CorrectedScores(StreamJob):
     """The runs off legal deliveries in each corrected innings, before and after its corrections.
 
@@ -39,24 +61,10 @@ class CorrectedScores(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         self._winners.add(winning_corrections(batch), label)
         innings = checkpoint(batch.select(*INNINGS).distinct())
-        totals = self._innings_totals(in_match_range(innings))
-        self._totals.add(totals.join(innings, list(INNINGS), "semi"), label)
-
-    def _innings_totals(self, is_nearby: Column) -> DataFrame:
-        recorded = (
-            legal_deliveries(self._deliveries.filter(is_nearby))
-            .groupBy(*POSITION)
-            .agg(F.sum("runs_scored").alias("recorded"))
-        )
-        new_runs = or_zero(F.when(is_upsert() & is_legal(), F.col("runs_scored")))
-        winners = self._winners.read().filter(is_nearby)
-        corrected = winners.select(*POSITION, new_runs.alias("corrected"))
-        positions = recorded.join(corrected, list(POSITION), "full")
-        return positions.groupBy(*INNINGS).agg(
-            F.count("corrected").alias("positions"),
-            or_zero(F.sum("recorded")).alias("runs_before"),
-            or_zero(F.sum(F.coalesce("corrected", "recorded"))).alias("runs_after"),
-        )
+        is_nearby = in_match_range(innings)
+        winners = self._winners.read().filter(is_nearby).join(innings, list(INNINGS), "semi")
+        recorded = legal_deliveries(self._deliveries.filter(is_nearby))
+        self._totals.add(_corrected_totals(recorded, write_scratch(winners, "winners")), label)
 
     def result(self) -> DataFrame:
         return self._totals.read()

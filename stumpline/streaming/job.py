@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stumpline.session import SHUFFLE_PARTITIONS, fixed_partitions, settings
 from stumpline.sources.store import Fold, IncrementalTable
 
 
@@ -28,9 +29,10 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self._folder}/progress")
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
         )
-        if interval:
-            return writer.trigger(processingTime=interval).start()
-        return writer.trigger(availableNow=True).start()
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        # A stream copies the settings as it starts, and keeps this number of state stores for life.
+        with settings(self._spark, {SHUFFLE_PARTITIONS: str(fixed_partitions(self._spark))}):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run and return the result."""

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stumpline.session import build_session
+from stumpline.session import build_session, settings
 from stumpline.sources.archive import TABLE_SCHEMAS
 from tests.messy_archive import messy_tables
-from tests.support import CLUSTER_SETTINGS, settings, write_archive
+from tests.support import CLUSTER_SETTINGS, write_archive
 
 
 @pytest.fixture(scope="session")

@@ -118,7 +118,12 @@ def _matches(dice: _Dice) -> list[dict]:
 
 
 def _players(dice: _Dice) -> list[dict]:
-    details = {"player_name": NAMES, "dob": DAYS[:2], "batting_hand": HANDS, "bowling_skill": SKILLS}
+    details = {
+        "player_name": NAMES,
+        "dob": DAYS[:2],
+        "batting_hand": HANDS,
+        "bowling_skill": SKILLS,
+    }
     ids = [*PLAYER_IDS[:-2], PLAYER_IDS[-1], *dice.sample(PLAYER_IDS[:9], 5), None]
     return dice.with_repeats([{"player_id": player} | dice.row(0.1, **details) for player in ids])
 

@@ -1,8 +1,7 @@
 """Helpers for building small tables and for comparing results with DuckDB."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -114,22 +113,6 @@ def assert_matches_sql(result: DataFrame, sql: str, archive_dir: str) -> None:
     assert_same_rows(tuples(actual), tuples(expected))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after an action on ``rows``, the plan that was really run."""
     return rows._jdf.queryExecution().executedPlan().toString()

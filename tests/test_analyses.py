@@ -118,7 +118,8 @@ def test_preparing_twice_changes_nothing(tables):
 
 def test_season_scorers_merge_namesakes_and_drop_unknown_strikers(tables):
     t = tables
-    assert tuples(analyses.season_run_scorers(t.deliveries, t.matches, t.appearances, t.players)) == [
+    scorers = analyses.season_run_scorers(t.deliveries, t.matches, t.appearances, t.players)
+    assert tuples(scorers) == [
         ("a rao", 2016, 10),
         ("zo odell", 2016, 2),
         ("a rao", 2017, 3),
@@ -188,7 +189,8 @@ def test_charts_are_exported_whole_and_in_bar_order(tables):
 def test_arithmetic_truncates_and_survives_extreme_values(spark):
     low = -(2**31)
     operands = records("a b", (-7, 2), (7, -2), (9, 0), (low, -1), (None, 1), (4, None))
-    assert [row[2:] for row in tuples(column_math(frame(spark, "a int, b int", operands), *"ab"))] == [
+    results = column_math(frame(spark, "a int, b int", operands), "a", "b")
+    assert [row[2:] for row in tuples(results)] == [
         (-5, -9, -14, -3, -1, None, 49.0),
         (5, 9, -14, -3, 1, 7**0.5, 49.0),
         (9, 9, 0, None, None, 3.0, 81.0),

@@ -50,7 +50,8 @@ def test_a_declared_field_is_its_value_or_null(load, kind, values):
 
 
 def test_short_long_and_repeated_lines_stay_and_blank_ones_go(load):
-    rows = load("declared", "a int, b string", "A,B", "1", "2,x,y", "", "  ", ",", "A,B", "#,c", "1")
+    lines = ["A,B", "1", "2,x,y", "", "  ", ",", "A,B", "#,c", "1"]
+    rows = load("declared", "a int, b string", *lines)
     expected = [(1, None), (2, "x"), (None, None), (None, "B"), (None, "c"), (1, None)]
     assert_same_rows(rows, expected)
 

@@ -73,7 +73,8 @@ def test_close_names_of_every_length_are_all_found(spark):
     def mistyped(name: str, letters: str) -> str:
         for _ in range(dice.randint(0, 3)):
             at = dice.randint(0, len(name))
-            name = name[:at] + dice.choice(["", dice.choice(letters)]) + name[at + dice.randint(0, 1) :]
+            typed, removed = dice.choice(["", dice.choice(letters)]), dice.randint(0, 1)
+            name = name[:at] + typed + name[at + removed :]
         return name
 
     blocks = []

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stumpline.models import ratings
-from stumpline.operators.fixed_point import GraphEquation, NotConverged, solve
+from stumpline.operators.fixed_point import NotConverged, solve
 from tests.support import assert_same_rows, ball, records, run_sql, tuples, write_archive
 
 GAMES_SQL = """
@@ -152,16 +152,12 @@ def test_an_empty_archive_rates_nobody(spark, empty_dir, query):
 
 def test_an_equation_without_a_solution_fails_and_leaves_nothing_cached(spark):
     nodes = spark.range(3).select(F.col("id").alias("node"), F.lit(0.0).alias("value"))
-    edges = spark.range(3).selectExpr("id AS source", "(id + 1) % 3 AS target")
-    restless = GraphEquation(
-        messages={"received": F.col("source_value")},
-        proposal=F.col("received") + 1,
-        is_settled=F.lit(False),
-        weight=F.lit(1),
-    )
     cached_before = len(spark.sparkContext._jsc.getPersistentRDDs())
 
+    def one_more(values):
+        return values.selectExpr("node", "value + 1 AS proposal")
+
     with pytest.raises(NotConverged):
-        solve(nodes, edges, restless, max_steps=3)
+        solve(nodes, one_more, F.col("proposal") == F.col("value"), F.lit(1), max_steps=3)
 
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before

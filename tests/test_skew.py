@@ -19,7 +19,8 @@ from stumpline.operators.skew import (
     mark_first,
     salted_join,
 )
-from tests.support import assert_same_rows, physical_plan, settings, tuples
+from stumpline.session import settings
+from tests.support import assert_same_rows, physical_plan, tuples
 
 ROWS = 6_000
 

@@ -84,7 +84,8 @@ def test_reloading_a_season_touches_no_other(spark, tmp_path):
     matches = frame(spark, schemas.MATCH, seasons)
 
     def deliveries(runs: int, *match_ids):
-        return frame(spark, schemas.DELIVERY, [ball(match_id=m, runs_scored=runs) for m in match_ids])
+        rows = [ball(match_id=match_id, runs_scored=runs) for match_id in match_ids]
+        return frame(spark, schemas.DELIVERY, rows)
 
     def stored():
         return table.read().select("season_year", "match_id", "running_total_runs")
@@ -124,7 +125,8 @@ def test_a_merge_rewrites_only_the_bands_it_touches(spark, tmp_path):
 
     table.merge(frame(spark, schemas.CORRECTION, [ball(correction_id=1, change_type="delete")]))
 
-    assert {path.parent.name for path in files(tmp_path / "deliveries") - before.keys()} == {"band=0"}
+    written = files(tmp_path / "deliveries").keys() - before.keys()
+    assert {path.parent.name for path in written} == {"band=0"}
     assert tuples(table.read().select("match_id")) == [(5_000,)]
 
 
@@ -142,7 +144,8 @@ def test_match_files_may_be_loaded_in_any_order_and_again(spark, tmp_path, messy
 
 
 def test_a_load_that_is_sent_again_counts_once(spark, tmp_path):
-    matches = frame(spark, schemas.MATCH, records("match_id venue_name", (1, "North"), (2, "North")))
+    venues = records("match_id venue_name", (1, "North"), (2, "North"))
+    matches = frame(spark, schemas.MATCH, venues)
 
     def apply(load_id: str, *rows: dict) -> bool:
         ledger = maintenance.VenueScoreLedger(spark, str(tmp_path))

@@ -95,7 +95,13 @@ def test_clusters_explain_most_of_the_variety(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("sixes", "clusters"),
-    [((), 0), ((5, 5, 5), 1), ((0, 1, 1, 2), 3), ((0, 1, 2, 60), 4), ((0,) * 40 + (1, 2, 3, 60), 4)],
+    [
+        ((), 0),
+        ((5, 5, 5), 1),
+        ((0, 1, 1, 2), 3),
+        ((0, 1, 2, 60), 4),
+        ((0,) * 40 + (1, 2, 3, 60), 4),
+    ],
 )
 def test_clusters_are_all_used_and_equal_batters_stay_together(spark, sixes, clusters):
     rows = tuples(styles.batter_style_clusters(batters(spark, *sixes)))
