@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.operators.ordered import cut_into_blocks
-from stumpline.operators.skew import salted_join
+from stumpline.operators.skew import Salting
 from stumpline.sources.workspace import checkpoint
 
 # How many points on each side along the curve are used for the radius. Only speed depends on it.
@@ -109,7 +109,8 @@ def nearest_neighbours(
         [F.col(name) for name in coordinates], [F.col(f"other_{name}") for name in coordinates]
     )
     found = (
-        salted_join(candidates, searches, ["level", *cells])
+        Salting.measure(candidates, ["level", *cells])
+        .join(candidates, searches)
         .withColumn("distance", distance)
         .filter(F.col("distance") <= F.col("radius"))
         .select(*coordinates, "neighbour_id", "distance")

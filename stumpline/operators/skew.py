@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from stumpline.session import SHUFFLE_PARTITIONS
+from stumpline.session import SHUFFLE_PARTITIONS, fits_broadcast
 from stumpline.sources.workspace import write_scratch
 
 HOT_KEY_ROWS_SETTING = "spark.stumpline.hotKeyRows"
@@ -74,7 +74,7 @@ class Salting:
         return F.xxhash64(*values).isin(*self.hot_hashes)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key over its pieces.
+        """Shuffle the rows by key, dealing those of each hot key over its pieces.
 
         The salt is the number of the input partition. Unlike a hash of the row it separates exact
         copies, and unlike a random number it is the same when a lost task runs again.
@@ -82,7 +82,9 @@ class Salting:
         if not self:
             return rows
         salt = F.when(self.is_hot(), F.spark_partition_id() % self.pieces).otherwise(0)
-        return rows.withColumn(_SALT, salt)
+        # Copies compress so well that Spark would merge the pieces again, given the choice.
+        partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        return rows.withColumn(_SALT, salt).repartition(partitions, *self.salted_keys)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the other side's rows of each hot key to all its pieces."""
@@ -91,16 +93,23 @@ class Salting:
         last_piece = F.when(self.is_hot(), self.pieces - 1).otherwise(0)
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_piece)))
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the measured rows with a lookup on the keys."""
+        return self.scatter(rows).join(self.replicate(lookup), self.salted_keys, how).drop(_SALT)
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join that spreads the hot keys of ``rows`` over tasks."""
+    """An inner, left, semi or anti equi-join that spreads the hot keys of ``rows`` over tasks.
+
+    A lookup that Spark will broadcast leaves the rows where they are, so it needs no salt.
+    """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as {how!r} would.")
-    salting = Salting.measure(rows, keys)
-    joined = salting.scatter(rows).join(salting.replicate(lookup), salting.salted_keys, how)
-    return joined.drop(_SALT)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
+    return Salting.measure(rows, keys).join(rows, lookup, how)
 
 
 def join_summary(
@@ -115,9 +124,7 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def mark_first(
-    rows: DataFrame, salting: Salting, order: Sequence[Column], flag: str
-) -> DataFrame:
+def mark_first(rows: DataFrame, salting: Salting, order: Sequence[Column], flag: str) -> DataFrame:
     """Add a flag that is true for exactly one row per key: a first one in the given order.
 
     A hot key is ranked piece by piece, and only the winners of its pieces meet in one task.

@@ -6,7 +6,7 @@ Results never depend on these settings, so the library also works on a session m
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -47,6 +47,12 @@ def fixed_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner sizes these rows within the session's limit for a broadcast join."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -51,6 +51,21 @@ def test_a_salted_join_spreads_exact_copies(spark, skewed):
     assert largest_share(salted_join(copies, lookup, ["key"]), F.spark_partition_id()) < 0.12
 
 
+def test_salted_pieces_are_not_merged_again_for_being_small_in_bytes(spark, skewed):
+    lookup = spark.range(400).selectExpr("id AS key", "id AS detail")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        joined = salted_join(skewed.select("key"), lookup, ["key"])
+        assert largest_share(joined, F.spark_partition_id()) < 0.12
+
+
+def test_a_lookup_within_the_broadcast_limit_is_joined_without_a_shuffle(spark, skewed):
+    lookup = spark.range(400).selectExpr("id AS key", "id AS detail")
+    for limit, is_shuffled in (("1m", False), ("1k", True)):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            plan = physical_plan(salted_join(skewed, lookup, ["key"]))
+        assert ("hashpartitioning" in plan) == is_shuffled
+
+
 def test_a_salted_join_refuses_to_multiply_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError):
         salted_join(skewed, skewed, ["key"], "full")
