@@ -4,8 +4,6 @@ A prediction sees only what was known at that moment of its match: no later deli
 recorded result.
 """
 
-from dataclasses import astuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from stumpline.operators.prepare import legal_deliveries
 from stumpline.operators.skew import salted_join
 from stumpline.plans.innings import chase_states, over_progression
 from stumpline.sources.archive import Archive
-from stumpline.sources.workspace import checkpoint
+from stumpline.sources.workspace import checkpoint, write_scratch
 
 HALFWAY_OVER = OVERS_PER_INNINGS // 2
 # How many wickets of evidence it takes for a player's own record to count as much as the average.
@@ -154,7 +152,9 @@ def wicket_probability(
         scored = salted_join(scored, _player_factors(based, role, exposure), [role], "left")
         chance *= F.coalesce(f"{role}_factor", F.lit(1.0))
     prediction = clamp(chance, _MIN_CHANCE, 1 - _MIN_CHANCE).alias("prediction")
-    scored = checkpoint(scored.select(*OVER, *ROLES, "held_out", "weight", "outcome", prediction))
+    scored = write_scratch(
+        scored.select(*OVER, *ROLES, "held_out", "weight", "outcome", prediction), "duels"
+    )
 
     predictions = salted_join(balls, scored, [*OVER, *ROLES]).select(
         *columns, "held_out", F.col("prediction").alias("probability")
@@ -184,8 +184,5 @@ def forecast_accuracy_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecasting model's error on the held-out seasons, beside its baseline's."""
     data = Archive(spark, data_dir)
     models = (chase_win_probability, innings_score_forecast, wicket_probability)
-    return spark.createDataFrame(
-        [astuple(model(data.deliveries, data.matches).evaluation) for model in models],
-        "model string, metric string, training_rows bigint, held_out_rows bigint,"
-        " model_error double, baseline_error double",
-    )
+    evaluations = [model(data.deliveries, data.matches).evaluation for model in models]
+    return training.evaluation_table(spark, evaluations)

@@ -20,7 +20,6 @@ from stumpline.functions.cricket import (
     PLAUSIBLE_INNINGS_RUNS,
     WICKETS_PER_INNINGS,
 )
-from stumpline.functions.nulls import all_present
 from stumpline.functions.numeric import clamp
 from stumpline.functions.text import folded
 from stumpline.plans.innings import chase_states, over_progression
@@ -98,12 +97,10 @@ def interruptions(deliveries: DataFrame, matches: DataFrame, pause: timedelta) -
     if none came. The latter needs the match to be recorded as unfinished, because lost
     deliveries alone look just the same.
     """
-    step = ["match_id", "over_id", "ball_id"]
     in_order = Window.partitionBy("match_id").orderBy("over_id", "ball_id")
     stops = (
-        deliveries.filter((F.col("innings_no") == 2) & all_present(*step))
-        .groupBy(*step)
-        .agg(F.min("bowled_at").alias("stopped_at"))
+        chase_states(deliveries, "over_id", "ball_id")
+        .withColumnRenamed("bowled_at", "stopped_at")
         .withColumn("resumed_at", F.lead("stopped_at").over(in_order))
         .withColumn("is_last", F.lead("ball_id").over(in_order).isNull())
         .filter(F.col("is_last") | (F.col("resumed_at") > F.col("stopped_at") + F.lit(pause)))
@@ -116,11 +113,13 @@ def interruptions(deliveries: DataFrame, matches: DataFrame, pause: timedelta) -
         & (F.col("wickets_down") < WICKETS_PER_INNINGS)
     )
     return (
-        stops.join(outcomes, "match_id", "left")
+        stops.filter(is_open)
+        .join(outcomes, "match_id", "left")
         .filter(~F.col("is_last") | F.col("is_unfinished"))
-        .join(chase_states(deliveries, "over_id", "ball_id").filter(is_open), step)
         .select(
-            *step,
+            "match_id",
+            "over_id",
+            "ball_id",
             F.when(F.col("is_last"), "abandonment").otherwise("stoppage").alias("kind"),
             "stopped_at",
             "resumed_at",

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stumpline.functions.cricket import ROLES
 from stumpline.functions.nulls import all_present
@@ -12,13 +13,18 @@ from stumpline.functions.numeric import logistic
 from stumpline.operators.fixed_point import PlacedEdges, solve
 from stumpline.operators.matches import both_sides, decided_games
 from stumpline.operators.prepare import legal_deliveries
+from stumpline.operators.skew import Salting
 from stumpline.operators.tally import Tally
 from stumpline.sources.archive import Archive
+from stumpline.sources.schemas import no_rows
 from stumpline.sources.workspace import LoopState, checkpoint
 
 ELO_START = 1500.0
 # The lead in rating points at which a team is ten times as likely to win as to lose.
 ELO_SCALE = 400
+_ELO_COLUMNS = (
+    "team string, season_year int, games bigint, opening_rating double, closing_rating double"
+)
 
 # The relative error of a long sum of doubles. No iteration is asked to do better.
 _FLOAT_NOISE = 1e-12
@@ -53,10 +59,12 @@ def team_strength_ratings(
     error = imbalance / (2 * prior_wins * logistic(own) * logistic(-own))
     results = [(own + F.log(gains / losses)).alias("proposal"), error.alias("error")]
 
+    busy_teams = Salting.measure(pairings, ["team"])
     with PlacedEdges(pairings, "opponent") as by_opponent:
 
         def propose(values: DataFrame) -> DataFrame:
-            rated = by_opponent.with_values(values).join(values.toDF("team", "team_value"), "team")
+            own_values = values.toDF("team", "team_value")
+            rated = busy_teams.join(by_opponent.with_values(values), own_values)
             return rated.groupBy(F.col("team").alias("node")).agg(*results)
 
         solved = solve(
@@ -71,16 +79,13 @@ def team_strength_ratings(
     )
 
 
-def _elo_season(pairings: DataFrame, ratings: DataFrame, step: float, inertia: float) -> DataFrame:
-    """The opening and closing ratings of the teams in one season's pairings."""
-    for side in ("opponent", "team"):
-        pairings = pairings.join(ratings.toDF(side, f"{side}_rating"), side, "left")
-    rated = pairings.fillna(ELO_START, ["team_rating", "opponent_rating"])
+def _elo_season(rated_pairings: DataFrame, step: float, inertia: float) -> DataFrame:
+    """Each team's opening and closing rating, from a season's pairings with both sides' ratings."""
     deficit = F.col("opponent_rating") - F.col("team_rating")
     expected_wins = F.col("games") / (1 + F.pow(F.lit(10), deficit / ELO_SCALE))
     opening, games = F.max("team_rating"), F.sum("games")
     change = step * F.sum(F.col("wins") - expected_wins) / (games + inertia)
-    return rated.groupBy("team", "season_year").agg(
+    return rated_pairings.groupBy("team", "season_year").agg(
         games.alias("games"),
         opening.alias("opening_rating"),
         (opening + change).alias("closing_rating"),
@@ -95,16 +100,19 @@ def team_season_elo(matches: DataFrame, step: float = 200, inertia: float = 5) -
     """
     pairings = _pairings(decided_games(matches, "season_year"), "season_year")
     seasons = sorted(row.season_year for row in pairings.select("season_year").distinct().collect())
-    ratings = pairings.select("team", F.lit(ELO_START)).limit(0)
-    latest = _elo_season(pairings.limit(0), ratings, step, inertia)
+    busy_teams = {side: Salting.measure(pairings, [side]) for side in ("opponent", "team")}
+    # The state holds each team's row from the last season in which it played.
+    latest = no_rows(matches.sparkSession, StructType.fromDDL(_ELO_COLUMNS))
     history = [latest]
     with LoopState() as state:
         for season in seasons:
             is_current = F.col("season_year") == season
-            played = _elo_season(pairings.filter(is_current), ratings, step, inertia)
-            resting = latest.join(pairings.filter(is_current).select("team"), "team", "anti")
-            latest = state.advance(played.union(resting))
-            ratings = latest.select("team", "closing_rating")
+            rated = current = pairings.filter(is_current)
+            for side, salting in busy_teams.items():
+                ratings = latest.selectExpr(f"team AS {side}", f"closing_rating AS {side}_rating")
+                rated = salting.join(rated, ratings, "left").fillna(ELO_START, f"{side}_rating")
+            resting = latest.join(current.select("team").distinct(), "team", "anti")
+            latest = state.advance(_elo_season(rated, step, inertia).union(resting))
             history.append(latest.filter(is_current))
     return reduce(DataFrame.union, history)
 

@@ -5,14 +5,17 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stumpline.functions.numeric import logistic
 from stumpline.operators.matches import match_seasons
 from stumpline.operators.skew import join_summary
+from stumpline.sources.export import import_pandas
 
 _log = logging.getLogger(__name__)
 
@@ -112,3 +115,12 @@ def evaluate(model: str, scored: DataFrame, metric: Metric) -> Evaluation:
     evaluation = Evaluation(model, metric.name, training_rows or 0, held_out_rows or 0, *errors)
     _log.info("%s", evaluation)
     return evaluation
+
+
+def evaluation_table(spark: SparkSession, evaluations: Sequence[Evaluation]) -> DataFrame:
+    """The evaluations as a table with one row each."""
+    schema = StructType.fromDDL(
+        "model string, metric string, training_rows bigint, held_out_rows bigint,"
+        " model_error double, baseline_error double"
+    )
+    return import_pandas(spark, pd.DataFrame(evaluations), schema)

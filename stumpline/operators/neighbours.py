@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from stumpline.operators.ordered import cut_into_blocks
 from stumpline.operators.skew import Salting
+from stumpline.session import fixed_partitions
 from stumpline.sources.workspace import checkpoint
 
 # How many points on each side along the curve are used for the radius. Only speed depends on it.
-_CURVE_COMPANIONS = 32
+_CURVE_COMPANIONS = 16
+_MIN_BLOCK_POINTS = 500
 _FLOAT_SLACK = 1e-9
 
 
@@ -42,7 +44,9 @@ def _with_search_radius(
 ) -> DataFrame:
     """Add a ``radius`` that holds ``count`` points, and the grid ``level`` whose cells span it."""
     on_curve = points.withColumn("_z_order", _z_order(axes))
-    blocked, along_curve = cut_into_blocks(on_curve, [], ["_z_order", "id"])
+    # A point is few bytes but much work, so blocks sized by bytes would leave most cores idle.
+    blocks = min(1 + points.count() // _MIN_BLOCK_POINTS, fixed_partitions(points.sparkSession))
+    blocked, along_curve = cut_into_blocks(on_curve, [], ["_z_order", "id"], blocks)
     reach = max(_CURVE_COMPANIONS, count)
     nearby = F.collect_list(F.struct(*coordinates)).over(along_curve.rowsBetween(-reach, reach))
     here = [F.col(name) for name in coordinates]

@@ -52,13 +52,17 @@ class Trailing:
 
 
 def cut_into_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], blocks: int | None = None
 ) -> tuple[DataFrame, WindowSpec]:
     """The rows with a ``BLOCK`` number that rises along the order, and the window inside blocks.
 
-    Where blocks end varies from run to run, so use the rows once or checkpoint them.
+    Spark chooses the number of ``blocks`` from the data's size unless it is given. Where they end
+    varies from run to run, so use the rows once or checkpoint them.
     """
-    blocked = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
+    ranges = [blocks, *keys, *order] if blocks else [*keys, *order]
+    blocked = rows.repartitionByRange(*ranges).withColumn(BLOCK, F.spark_partition_id())
+    if blocks:
+        blocked = blocked.repartitionById(blocks, BLOCK)
     return blocked, Window.partitionBy(BLOCK, *keys).orderBy(*order)
 
 
@@ -66,9 +70,7 @@ def _blocks_of(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(BLOCK)
 
 
-def _across_seams(
-    rows: DataFrame, keys: Sequence[str], carried: Mapping[str, Column]
-) -> DataFrame:
+def _across_seams(rows: DataFrame, keys: Sequence[str], carried: Mapping[str, Column]) -> DataFrame:
     """Add values computed from each group's block ends. They are null for a one-block group."""
     piece = F.struct(BLOCK, *keys).alias("_piece")
     seams = (
@@ -104,9 +106,7 @@ def with_running(
     return stitched.drop(BLOCK, _ENDS_BLOCK, *carried)
 
 
-def stretches(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str
-) -> DataFrame:
+def stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str) -> DataFrame:
     """Collapse each group into its longest stretches of consecutive rows with the same label.
 
     Returns the keys, the label, ``stretch_no`` (from 1), ``length``, the ``first`` and ``last``

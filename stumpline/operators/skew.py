@@ -1,4 +1,4 @@
-"""Joins and rankings that stay balanced when one key holds a large share of the rows.
+"""Joins, sorts and rankings that stay balanced when one key holds a large share of the rows.
 
 The first defence is to aggregate before shuffling. These operators cover what is left: joins
 that must keep every row, and joins on a coarser key than the one aggregated by.
@@ -124,6 +124,11 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort the rows. Ties are broken by input partition, so a flood of them can span tasks."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def mark_first(rows: DataFrame, salting: Salting, order: Sequence[Column], flag: str) -> DataFrame:
     """Add a flag that is true for exactly one row per key: a first one in the given order.
 

@@ -11,6 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.operators.skew import join_summary
+
 _COPIES = "_copies"
 
 
@@ -31,12 +33,12 @@ class Tally:
         """The tally of an inner join with ``table``, with the ``bring`` columns as further keys."""
         copies = table.groupBy(*on, *bring).agg(F.count("*").alias(_COPIES))
         scaled = {name: F.col(name) * F.col(_COPIES) for name in self.measures}
-        joined = self.rows.join(copies, list(on)).withColumns(scaled).drop(_COPIES)
-        return replace(self, rows=joined)
-
-    def where(self, condition: Column) -> "Tally":
-        """Keep the groups whose keys meet the condition."""
-        return replace(self, rows=self.rows.filter(condition))
+        has_finer_keys = not set(self.rows.columns) <= {*on, *self.measures}
+        if has_finer_keys and not bring:
+            joined = join_summary(self.rows, copies, on)
+        else:
+            joined = self.rows.join(copies, list(on))
+        return replace(self, rows=joined.withColumns(scaled).drop(_COPIES))
 
     def by(self, *keys: str) -> "Tally":
         """Add the measures up to fewer keys."""

@@ -12,6 +12,7 @@ from stumpline.functions.cricket import INNINGS, LAST_POWERPLAY_OVER, toss_winne
 from stumpline.functions.numeric import ratio
 from stumpline.operators.ordered import top_rows
 from stumpline.operators.prepare import legal_deliveries, normalize_names, powerplay_deliveries
+from stumpline.operators.skew import sort_evenly
 from stumpline.operators.tally import Tally
 from stumpline.sources.archive import Archive
 
@@ -110,22 +111,25 @@ def most_economical_bowlers(economy: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(economy, count, order)
 
 
-def toss_impact(matches: DataFrame) -> DataFrame:
-    """Whether the toss winner ``Won`` or ``Lost`` each match with a recorded toss choice.
-
-    A match without a winner counts as lost.
-    """
+def _toss_results(matches: DataFrame) -> DataFrame:
     return (
         matches.filter(F.col("toss_name").isNotNull())
         .select("match_id", "toss_winner", "toss_name", "match_winner")
         .withColumn("match_outcome", F.when(toss_winner_won(), "Won").otherwise("Lost"))
-        .orderBy("match_id")
     )
 
 
-def toss_outcome_counts(tosses: DataFrame) -> DataFrame:
+def toss_impact(matches: DataFrame) -> DataFrame:
+    """Whether the toss winner ``Won`` or ``Lost`` each match with a recorded toss choice, by id.
+
+    A match without a winner counts as lost.
+    """
+    return sort_evenly(_toss_results(matches), "match_id")
+
+
+def toss_outcome_counts(matches: DataFrame) -> DataFrame:
     """The rows of ``toss_impact`` counted per known toss winner and outcome."""
-    known = tosses.filter(F.col("toss_winner").isNotNull())
+    known = _toss_results(matches).filter(F.col("toss_winner").isNotNull())
     return known.groupBy("toss_winner", "match_outcome").agg(F.count("*").alias("matches"))
 
 
@@ -243,7 +247,7 @@ def toss_impact_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toss_outcome_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's wins and losses after winning the toss."""
-    return toss_outcome_counts(toss_impact_query(spark, data_dir))
+    return toss_outcome_counts(Archive(spark, data_dir).matches)
 
 
 def runs_in_wins_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stumpline.operators.ordered import RunningSum, with_running
 from stumpline.plans import analyses
 from stumpline.sources.archive import Archive
-from stumpline.sources.export import MAX_LOCAL_ROWS, TooLargeToExport, export_pandas
+from stumpline.sources.export import MAX_LOCAL_ROWS, TooLargeToExport, export_pandas, import_pandas
 
 # The columns that give each chart's bars their label, their series and their value.
 CHARTS = {
@@ -47,7 +47,7 @@ def chart_bars(
     means_in_wins = analyses.runs_in_wins(deliveries, matches, appearances, players)
     results = {
         "most_economical_bowlers": analyses.most_economical_bowlers(economy),
-        "toss_outcome_counts": analyses.toss_outcome_counts(analyses.toss_impact(matches)),
+        "toss_outcome_counts": analyses.toss_outcome_counts(matches),
         "top_scorers_in_wins": analyses.top_scorers_in_wins(means_in_wins),
         "venue_scores": analyses.venue_scores(deliveries, matches),
         "dismissal_types": analyses.dismissal_types(deliveries),
@@ -81,4 +81,4 @@ def chart_data_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
         charts = export_charts(bars)
     except TooLargeToExport:
         return bars
-    return spark.createDataFrame(pd.concat(charts.values()), bars.schema)
+    return import_pandas(spark, pd.concat(charts.values()), bars.schema)

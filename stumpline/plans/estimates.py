@@ -10,7 +10,6 @@ from stumpline.functions.cricket import INNINGS, ROLES
 from stumpline.functions.nulls import all_present
 from stumpline.operators.matches import match_seasons
 from stumpline.operators.prepare import legal_deliveries
-from stumpline.operators.skew import join_summary
 from stumpline.sources.archive import Archive
 
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
@@ -24,17 +23,21 @@ _SKETCH_GROUPS = 1_024
 def approx_season_participation(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Estimated numbers of batters, bowlers and their pairings per season, and pairings so far.
 
-    The running figure merges the seasons' sketches, one row per season, instead of counting again.
+    Each match is sketched where its deliveries lie. The sketches are then merged into seasons, and
+    those, one row per season, into the running figure.
     """
-    meetings = deliveries.groupBy("match_id", *ROLES).agg(F.count("*").alias("deliveries"))
     pairing = F.when(all_present(*ROLES), F.xxhash64(*ROLES))
     counted = {"batters": F.col("striker"), "bowlers": F.col("bowler"), "pairings": pairing}
+    per_match = deliveries.groupBy("match_id").agg(
+        F.count("*").alias("deliveries"),
+        *(F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in counted.items()),
+    )
     sketches = (
-        join_summary(meetings, match_seasons(matches), ["match_id"])
+        per_match.join(match_seasons(matches), "match_id")
         .groupBy("season_year")
         .agg(
             F.sum("deliveries").alias("deliveries"),
-            *(F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in counted.items()),
+            *(F.hll_union_agg(name, True).alias(name) for name in counted),
         )
     )
     to_date = F.hll_union_agg("pairings", True).over(Window.orderBy("season_year"))

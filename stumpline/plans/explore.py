@@ -7,12 +7,12 @@ from stumpline.functions import cricket
 from stumpline.functions.cricket import INNINGS, POSITION
 from stumpline.operators.ordered import top_rows
 from stumpline.operators.prepare import legal_deliveries, prepare_deliveries
-from stumpline.operators.skew import salted_join
+from stumpline.operators.skew import salted_join, sort_evenly
 from stumpline.operators.tally import Tally
 from stumpline.plans.analyses import innings_totals
 from stumpline.plans.views import list_columns
 from stumpline.sources.archive import Archive
-from stumpline.sources.export import export_pandas
+from stumpline.sources.export import export_pandas, import_pandas
 
 
 def recorded_dismissals_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def typical_innings_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def innings_by_total_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every innings, highest total first."""
-    return innings_totals(Archive(spark, data_dir).deliveries).orderBy(F.desc("total_runs"))
+    return sort_evenly(innings_totals(Archive(spark, data_dir).deliveries), F.desc("total_runs"))
 
 
 def highest_innings_query(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
@@ -129,7 +129,7 @@ def results_by_season_query(spark: SparkSession, data_dir: str) -> DataFrame:
     results = Archive(spark, data_dir).matches.select(
         "season_year", "match_id", "match_winner", "win_type", "win_margin"
     )
-    return results.orderBy("season_year", F.desc("win_margin"))
+    return sort_evenly(results, "season_year", F.desc("win_margin"))
 
 
 def delivery_columns_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +141,4 @@ def phase_scoring_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, balls and wickets in each phase of an innings, as they are handed to pandas."""
     phases = Archive(spark, data_dir).deliveries.groupBy(cricket.phase().alias("phase"))
     summary = phases.agg(*cricket.scoring_totals())
-    return spark.createDataFrame(export_pandas(summary), summary.schema)
+    return import_pandas(spark, export_pandas(summary), summary.schema)

@@ -61,9 +61,9 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
 def chase_states(deliveries: DataFrame, *steps: str) -> DataFrame:
     """The state of each chase after every step, a step being one value of the ``steps`` columns.
 
-    Returns ``match_id``, the steps, ``target, runs_needed, balls_left, wickets_down`` and
-    ``final_runs``, the runs of the whole second innings. A match needs a first innings to have a
-    target. Second-innings rows with a null step count only toward ``final_runs``.
+    Returns ``match_id``, the steps, ``target, runs_needed, balls_left, wickets_down``, the step's
+    earliest ``bowled_at`` and ``final_runs``, the runs of the whole second innings. A match needs a
+    first innings to have a target. Rows with a null step count only toward ``final_runs``.
     """
     is_chase = F.col("innings_no") == 2
     is_step = is_chase & all_present(*steps)
@@ -71,7 +71,7 @@ def chase_states(deliveries: DataFrame, *steps: str) -> DataFrame:
     rows = (
         deliveries.filter(all_present("match_id") & cricket.is_regulation_innings())
         .groupBy(*INNINGS, *(F.when(is_step, F.col(step)).alias(step) for step in steps))
-        .agg(*scoring_totals())
+        .agg(*scoring_totals(), F.min("bowled_at").alias("bowled_at"))
     )
     so_far = _so_far(("match_id",), *steps)
     whole_match = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -86,6 +86,7 @@ def chase_states(deliveries: DataFrame, *steps: str) -> DataFrame:
         (target - runs).alias("runs_needed"),
         (cricket.BALLS_PER_INNINGS - balls).alias("balls_left"),
         wickets.alias("wickets_down"),
+        "bowled_at",
         F.sum(F.when(is_chase, F.col("runs"))).over(whole_match).alias("final_runs"),
     )
     return states.filter(all_present("target", *steps))
@@ -95,7 +96,7 @@ def chase_progress(deliveries: DataFrame) -> DataFrame:
     """The state of each chase after every ball, with the required rate while it is still on."""
     needed, left = F.col("runs_needed"), F.col("balls_left")
     required_rate = F.when((needed > 0) & (left > 0), runs_per_over(needed, left))
-    states = chase_states(deliveries, "over_id", "ball_id").drop("final_runs")
+    states = chase_states(deliveries, "over_id", "ball_id").drop("bowled_at", "final_runs")
     return states.withColumn("required_rate", required_rate)
 
 

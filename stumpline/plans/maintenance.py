@@ -61,8 +61,8 @@ class CorrectedDeliveries:
 
     def __init__(self, spark: SparkSession, path: str):
         added = "correction_id bigint, issued_at timestamp_ntz, change_type string, band int"
-        schema = schemas.extended(schemas.DELIVERY, added)
-        self._table = PartitionedTable(spark, f"{path}/deliveries", schema, "band")
+        self._schema = schemas.extended(schemas.DELIVERY, added)
+        self._table = PartitionedTable(spark, f"{path}/deliveries", self._schema, "band")
         self._unusable = IncrementalTable(spark, f"{path}/unusable", schemas.CORRECTION)
 
     def _band(self) -> Column:
@@ -73,7 +73,7 @@ class CorrectedDeliveries:
         """Store the uncorrected deliveries, unless the table is already there."""
         if not self._table.exists():
             banded = deliveries.withColumn("band", self._band())
-            self._table.replace_all(self._table.read().unionByName(banded, True))
+            self._table.replace_all(schemas.padded(banded, self._schema))
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply the usable corrections and set the others aside."""
@@ -126,13 +126,13 @@ class MatchRegister:
     def __init__(self, spark: SparkSession, path: str):
         added = "file_name string, line_no bigint, landed_at timestamp_ntz, was_listed boolean"
         schema = schemas.extended(schemas.MATCH, added)
-        self._columns = schema.names
+        self._schema = schema
         self._table = IncrementalTable(spark, f"{path}/matches", schema, self._best_per_match)
         self._unidentified = IncrementalTable(spark, f"{path}/unidentified", schema)
 
     def _best_per_match(self, rows: DataFrame) -> DataFrame:
         settled = ("match_id", "was_listed", *self._PRECEDENCE)
-        others = [name for name in self._columns if name not in settled]
+        others = [name for name in self._schema.names if name not in settled]
         best = F.max(F.struct(*self._PRECEDENCE, *others)).alias("best")
         per_match = rows.groupBy("match_id").agg(best, F.bool_or("was_listed").alias("was_listed"))
         return per_match.select("match_id", "best.*", "was_listed")
@@ -144,8 +144,8 @@ class MatchRegister:
 
     def initialize(self, matches: DataFrame) -> None:
         """Store the matches known before any file is loaded. Only the first call counts."""
-        no_origin = dict.fromkeys(landed.ORIGIN, F.lit(None))
-        self._upsert(matches.withColumns({**no_origin, "was_listed": F.lit(True)}), "initial")
+        listed = matches.withColumn("was_listed", F.lit(True))
+        self._upsert(schemas.padded(listed, self._schema), "initial")
 
     def load(self, lines: DataFrame) -> None:
         """Insert or update the matches in landed lines."""

@@ -8,6 +8,7 @@ from stumpline.functions.cricket import POSITION, ROLES
 from stumpline.operators import prepare
 from stumpline.operators.skew import salted_join
 from stumpline.sources.archive import Archive
+from stumpline.sources.workspace import write_scratch
 
 # Tables built from an archive are dated to this day, so that building them again changes nothing.
 REPORT_DATE = date(2025, 6, 30)
@@ -33,6 +34,8 @@ def delivery_context(
     context = salted_join(line_ups, names, ["player_id"]).join(
         matches.select("match_id", "season_year", "venue_name"), "match_id"
     )
+    # Unless it sees the context's true size, Spark takes the deliveries for the smaller side.
+    context = write_scratch(context, "context")
     return salted_join(involvements, context, ["match_id", "player_id"]).select(
         *POSITION,
         "role",

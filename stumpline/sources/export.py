@@ -1,7 +1,9 @@
 """Handing finished results to tools that run on one machine."""
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MAX_LOCAL_ROWS = 100_000
 
@@ -16,3 +18,8 @@ def export_pandas(rows: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> pd.DataFra
     if table.num_rows > max_rows:
         raise TooLargeToExport(f"The result has more than {max_rows} rows; write it to files.")
     return table.to_pandas(integer_object_nulls=True)
+
+
+def import_pandas(spark: SparkSession, local: pd.DataFrame, schema: StructType) -> DataFrame:
+    """A small local table as a DataFrame, through Arrow whatever the session's settings."""
+    return spark.createDataFrame(pa.Table.from_pandas(local, preserve_index=False), schema)

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 
 from stumpline.functions.parsing import narrowest_type
 from stumpline.sources.csv_files import DIALECT, conform, parsing_schema
+from stumpline.sources.schemas import no_rows
 
 ORIGIN = ("file_name", "line_no", "landed_at")
 
@@ -88,8 +89,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     names = header_names(lines)
     if not names:
-        empty = "position int, column_name string, inferred_type string"
-        return lines.sparkSession.createDataFrame([], empty)
+        report = StructType.fromDDL("position int, column_name string, inferred_type string")
+        return no_rows(lines.sparkSession, report)
     slots = [f"field_{index}" for index in range(len(names))]
     # Headers stay in as rows of nulls, so that a column without values is reported too.
     records = lines.select(F.when(F.col("line_no") > 1, text_record(slots)).alias("record"))

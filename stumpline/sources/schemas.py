@@ -4,6 +4,8 @@ Names and order are those of the CSV exports, odd spellings included. The order
 match and appearance files are bound to their schema by position.
 """
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -34,6 +36,18 @@ def extended(schema: StructType, columns: str) -> StructType:
     return StructType([*schema, *StructType.fromDDL(columns)])
 
 
+def padded(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in the columns of ``schema``, with nulls for those that they lack."""
+    present = set(rows.columns)
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
+    return rows.withColumns(missing).to(schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. Unlike one made from an empty list, it starts no Python workers."""
+    return padded(spark.range(0).select(), schema)
+
+
 DELIVERY = _layout(
     match_id=_ID,
     innings_no=_INT,

@@ -1,12 +1,13 @@
 """Parquet sinks for jobs that run many times and may be stopped at any point.
 
-Every write goes to a new numbered folder and counts only once a marker file is in it. Readers
-never see half a write, a repeated run can tell what is already done, and nothing is overwritten
-or deleted. A table has one writer at a time.
+Every write goes to a new folder and counts only once a marker file is in it. Readers never see
+half a write, a repeated run can tell what is already done, and nothing is overwritten or deleted.
+The folder is named ``<number>-<since>-<label>`` and replaces the writes from number ``since`` on.
+A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from posixpath import basename, dirname
@@ -15,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stumpline.sources.schemas import no_rows
+
 Fold = Callable[[DataFrame], DataFrame]
 
 VERSION = "_version"
 _MARKER = "_COMMITTED"
 _LABEL = r"[\w.-]*"
-_FOLDER_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>full|part)-(?P<label>{_LABEL})")
+_FOLDER_NAME = re.compile(rf"(?P<number>\d+)-(?P<since>\d+)-(?P<label>{_LABEL})")
 
 
 def latest_by(*keys: str) -> Fold:
@@ -46,7 +49,7 @@ def summed_by(*keys: str) -> Fold:
 @dataclass(frozen=True)
 class _Version:
     number: int
-    is_full: bool
+    since: int
     label: str
     path: str
 
@@ -67,12 +70,13 @@ class _VersionFolders:
         """The finished writes, oldest first."""
         return self._parse(dirname(marker) for marker in self.glob(f"*/{_MARKER}"))
 
-    def next_path(self, *, is_full: bool, label: str = "") -> str:
+    def next_path(self, replacing: Sequence[_Version], label: str = "") -> str:
         """A folder numbered after all others, including those of interrupted writes."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label takes letters, digits, '.', '-' and '_', not {label!r}.")
         number = 1 + max((version.number for version in self._parse(self.glob("*"))), default=0)
-        return f"{self._root}/{number:08d}-{'full' if is_full else 'part'}-{label}"
+        since = min((version.since for version in replacing), default=number)
+        return f"{self._root}/{number:08d}-{since:08d}-{label}"
 
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
@@ -83,7 +87,7 @@ class _VersionFolders:
     @staticmethod
     def _parse(paths: Iterable[str]) -> list[_Version]:
         versions = [
-            _Version(int(name["number"]), name["kind"] == "full", name["label"], path)
+            _Version(int(name["number"]), int(name["since"]), name["label"], path)
             for path in paths
             if (name := _FOLDER_NAME.fullmatch(basename(path)))
         ]
@@ -91,17 +95,22 @@ class _VersionFolders:
 
 
 def _live(versions: list[_Version]) -> list[_Version]:
-    """The last full version and the writes after it."""
-    start = max((index for index, version in enumerate(versions) if version.is_full), default=0)
-    return versions[start:]
+    """The writes that no later one has replaced, oldest first."""
+    live: list[_Version] = []
+    for version in reversed(versions):
+        if not live or version.number < live[-1].since:
+            live.append(version)
+    return live[::-1]
 
 
 class IncrementalTable:
     """A table to which each run adds only its own rows.
 
     ``fold`` reduces the rows of several writes to the table's current rows; without one, rows
-    just accumulate. The rows of a single write must need no folding. Once ``max_writes`` writes
-    have piled up, the next one compacts them, which keeps reading cheap.
+    just accumulate. The rows of a single write must need no folding.
+
+    With a ``fan_in`` of 16, every 16th write absorbs the 15 before it, every 256th the 255 before
+    it, and so on. Readers thus open few folders, while old rows are rewritten ever more rarely.
     """
 
     def __init__(
@@ -110,26 +119,27 @@ class IncrementalTable:
         path: str,
         schema: StructType | str,
         fold: Fold | None = None,
-        max_writes: int = 32,
+        fan_in: int = 16,
     ):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2.")
         self._spark = spark
         self._folders = _VersionFolders(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._fold = fold
-        self._max_writes = max_writes
+        self._fan_in = fan_in
 
     def add(self, rows: DataFrame, label: str = "", *, compact: bool = False) -> bool:
-        """Add rows, unless a write with the same label is there. Returns whether it wrote."""
+        """Add rows, unless a write with the same label is there. Returns whether it wrote.
+
+        With ``compact`` the write absorbs all earlier ones.
+        """
         versions = self._folders.committed()
         if label and any(version.label == label for version in versions):
             return False
-        live = _live(versions)
-        is_full = compact or len(live) >= self._max_writes
-        rows = rows.to(self._schema)
-        if is_full:
-            rows = self._combine([*map(self._scan, live), rows])
-        path = self._folders.next_path(is_full=is_full, label=label)
-        rows.write.parquet(path)
+        absorbed = _live(versions) if compact else self._due_for_compaction(versions)
+        path = self._folders.next_path(absorbed, label)
+        self._combine([*map(self._scan, absorbed), rows.to(self._schema)]).write.parquet(path)
         self._folders.commit(path)
         return True
 
@@ -143,12 +153,18 @@ class IncrementalTable:
             versions = versions[: labels.index(as_of) + 1]
         return self._combine([self._scan(version) for version in _live(versions)])
 
+    def _due_for_compaction(self, versions: list[_Version]) -> list[_Version]:
+        writes, span = len(versions) + 1, 1
+        while writes % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return _live(versions[writes - span :])
+
     def _scan(self, version: _Version) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(version.path)
 
     def _combine(self, writes: list[DataFrame]) -> DataFrame:
         if not writes:
-            return self._spark.createDataFrame([], self._schema)
+            return no_rows(self._spark, self._schema)
         if self._fold is None or len(writes) == 1:
             return reduce(DataFrame.union, writes)
         numbered = [rows.withColumn(VERSION, F.lit(index)) for index, rows in enumerate(writes)]
@@ -170,11 +186,11 @@ class PartitionedTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._write(rows, is_full=True, parts=())
+        self._write(rows, replacing=self._folders.committed(), parts=())
 
     def replace_parts(self, rows: DataFrame, parts: Iterable[int] = ()) -> None:
         """Replace the parts that the rows fall in, and the listed ``parts`` even if none does."""
-        self._write(rows, is_full=False, parts=parts)
+        self._write(rows, replacing=(), parts=parts)
 
     def read(self) -> DataFrame:
         """Every part from the newest write that has it. A filter on the column skips folders."""
@@ -188,11 +204,11 @@ class PartitionedTable:
                 reader = self._spark.read.schema(self._schema).option("basePath", version.path)
                 scans.append(reader.parquet(*newest).select(*self._schema.names))
         if not scans:
-            return self._spark.createDataFrame([], self._schema)
+            return no_rows(self._spark, self._schema)
         return reduce(DataFrame.union, scans)
 
-    def _write(self, rows: DataFrame, *, is_full: bool, parts: Iterable[int]) -> None:
-        path = self._folders.next_path(is_full=is_full)
+    def _write(self, rows: DataFrame, replacing: Sequence[_Version], parts: Iterable[int]) -> None:
+        path = self._folders.next_path(replacing)
         # No shuffle by the partition column: a large part is written by every task that holds it.
         rows.to(self._schema).write.partitionBy(self._column).parquet(path)
         for part in parts:

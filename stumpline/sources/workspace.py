@@ -39,7 +39,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def write_scratch(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut lineage through a Parquet table, which suits wide rows because readers skip columns."""
+    """Cut lineage through a Parquet table, whose readers skip columns and know its true size."""
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)

@@ -49,7 +49,8 @@ class HighImpactAlerts(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         # Spark saves the aggregate's state only if the batch is computed, even on a repeat.
         alerts = checkpoint(batch)
-        self._alerts.add(alerts.join(self._venues, "match_id", "left"), label)
+        venues = self._venues.filter(in_match_range(alerts))
+        self._alerts.add(alerts.join(venues, "match_id", "left"), label)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -9,14 +9,17 @@ from stumpline.sources.csv_files import stream_declared
 from stumpline.streaming.job import StreamJob
 
 
-def landing_matches(spark: SparkSession, landing_dir: str, **options: str) -> DataFrame:
+def landing_matches(
+    spark: SparkSession, landing_dir: str, *, in_parts: bool = False, **options: str
+) -> DataFrame:
     """A stream of the matches in the CSV files of a folder, each with its ``file_name``.
 
-    A large export may land as parts in a subfolder ``file_name=<name>``, which then names them.
+    Large exports land ``in_parts``: each is a subfolder ``file_name=<name>`` of files with headers.
     """
+    if in_parts:
+        named = schemas.extended(schemas.MATCH, "file_name string")
+        return stream_declared(spark, landing_dir, named, **options)
     matches = stream_declared(spark, landing_dir, schemas.MATCH, **options)
-    if "file_name" in matches.columns:
-        return matches
     # Spark gives the name percent-encoded; its decoder would also turn a plus into a space.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return matches.withColumn("file_name", F.url_decode(encoded))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.cricket import INNINGS, team_runs
 from stumpline.functions.nulls import all_present
+from stumpline.operators.matches import in_match_range
 from stumpline.operators.prepare import legal_deliveries
 from stumpline.plans.analyses import season_runs
 from stumpline.sources.archive import Archive
@@ -59,7 +60,9 @@ class SeasonRunScorers(StreamJob):
         players: DataFrame,
     ):
         super().__init__(spark, folder)
-        self._static_tables = (matches, appearances, players)
+        self._matches = matches
+        self._appearances = appearances
+        self._players = players
         self._seasons = self._table(
             "seasons",
             "player_name string, season_year int, total_runs bigint",
@@ -70,7 +73,9 @@ class SeasonRunScorers(StreamJob):
         return stream.select("match_id", "striker", "runs_scored", "wides", "noballs")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self._seasons.add(season_runs(batch, *self._static_tables), label)
+        is_nearby = in_match_range(batch)
+        matches, appearances = self._matches.filter(is_nearby), self._appearances.filter(is_nearby)
+        self._seasons.add(season_runs(batch, matches, appearances, self._players), label)
 
     def result(self) -> DataFrame:
         return self._seasons.read()

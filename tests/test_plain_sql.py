@@ -1,31 +1,42 @@
 """Every query that SQL can state gives what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stumpline import catalog
-from tests.support import assert_matches_sql
-
-each_query = pytest.mark.parametrize(
-    "query",
-    [
-        pytest.param(query, id=name)
-        for name, query in catalog.queries().items()
-        if catalog.plain_sql(query)
-    ],
-)
-
-
-@each_query
-def test_sample_archive(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), catalog.plain_sql(query), sample_dir)
-
-
-@each_query
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_messy_archive_with_cluster_plans(spark, messy_dir, query):
-    assert_matches_sql(query(spark, messy_dir), catalog.plain_sql(query), messy_dir)
-
-
-@each_query
-def test_empty_archive(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), catalog.plain_sql(query), empty_dir)
+from stumpline.session import settings
+from tests.support import CLUSTER_SETTINGS, assert_matches_sql
+
+QUERIES = {name: query for name, query in catalog.queries().items() if catalog.plain_sql(query)}
+SETTINGS_BY_ARCHIVE = {"sample_dir": {}, "messy_dir": CLUSTER_SETTINGS, "empty_dir": {}}
+
+
+def compare(spark, query, folder: str, session_settings: dict[str, str]) -> None:
+    session = spark.newSession()
+    with settings(session, session_settings):
+        assert_matches_sql(query(session, folder), catalog.plain_sql(query), folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected comparisons side by side, as each one alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["archive"]): pool.submit(
+            compare,
+            spark,
+            QUERIES[case["name"]],
+            request.getfixturevalue(case["archive"]),
+            SETTINGS_BY_ARCHIVE[case["archive"]],
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("archive", SETTINGS_BY_ARCHIVE)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name, archive):
+    comparisons[name, archive].result()

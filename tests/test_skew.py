@@ -18,8 +18,10 @@ from stumpline.operators.skew import (
     join_summary,
     mark_first,
     salted_join,
+    sort_evenly,
 )
 from stumpline.session import settings
+from stumpline.sources.workspace import checkpoint
 from tests.support import assert_same_rows, physical_plan, tuples
 
 ROWS = 6_000
@@ -92,6 +94,12 @@ def test_exactly_one_row_per_key_is_first_despite_ties(skewed):
     assert_same_rows(marked.filter("is_first").drop("is_first"), tuples(best))
 
 
+def test_a_sort_spreads_a_flood_of_ties(skewed):
+    ordered = sort_evenly(skewed.select("key"), "key")
+    assert tuples(ordered) == tuples(skewed.select("key").orderBy("key"))
+    assert largest_share(checkpoint(ordered), F.spark_partition_id()) < 0.08
+
+
 def test_blocks_split_a_hot_group(skewed):
     blocked, _ = cut_into_blocks(skewed, ["key"], ["id"])
     assert largest_share(blocked, BLOCK) < 0.08

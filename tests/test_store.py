@@ -37,7 +37,7 @@ def assert_gives_result_of(query, rows, archive: str) -> None:
     assert_matches_sql(rows.select(*columns), plain_sql(query), archive)
 
 
-@pytest.mark.parametrize("max_writes", [2, 32])
+@pytest.mark.parametrize("fan_in", [2, 3, 16])
 @pytest.mark.parametrize(
     ("fold", "expected"),
     [
@@ -46,16 +46,26 @@ def assert_gives_result_of(query, rows, archive: str) -> None:
         (latest_by("key"), [("a", None), (None, 4), ("b", 5)]),
     ],
 )
-def test_writes_fold_alike_with_and_without_compaction(spark, tmp_path, fold, expected, max_writes):
-    table = IncrementalTable(spark, str(tmp_path), PAIR, fold, max_writes)
+def test_writes_fold_alike_with_and_without_compaction(spark, tmp_path, fold, expected, fan_in):
+    table = IncrementalTable(spark, str(tmp_path), PAIR, fold, fan_in)
     assert table.read().count() == 0
     for rows in ([("a", 1), (None, 2)], [("a", 3)], [(None, 4)], [("a", None), ("b", 5)]):
         table.add(pairs(spark, *rows))
     assert_same_rows(table.read(), expected)
 
 
+def test_compaction_keeps_folders_few_and_leaves_old_rows_alone(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), PAIR, fan_in=2)
+    for value in range(7):
+        table.add(pairs(spark, ("a", value)))
+
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"00000004-00000001-", "00000006-00000005-", "00000007-00000007-"}
+    assert_same_rows(table.read(), [("a", value) for value in range(7)])
+
+
 def test_a_label_counts_once_even_after_compaction(spark, tmp_path):
-    table = IncrementalTable(spark, str(tmp_path), PAIR, summed_by("key"), max_writes=1)
+    table = IncrementalTable(spark, str(tmp_path), PAIR, summed_by("key"), fan_in=2)
     written = [table.add(pairs(spark, ("a", 1)), label) for label in ("x", "y", "z", "x")]
 
     assert written == [True, True, True, False]
