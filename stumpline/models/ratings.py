@@ -167,7 +167,7 @@ def dismissal_network_rank(
 
 
 def opponent_adjusted_ratings(
-    deliveries: DataFrame, prior_balls: float = 100, tolerance: float = 0.0001
+    deliveries: DataFrame, prior_balls: float = 100, tolerance: float = 1e-6
 ) -> DataFrame:
     """Each batter's and bowler's runs per legal ball against an average opponent.
 

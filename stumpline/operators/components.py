@@ -1,9 +1,10 @@
 """Connected components by contraction (Boegeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the first member of its neighbourhood. Ordering by id
-collapses a hub's followers at once but crawls along a chain, so after a pass that fails to halve
-the links the order is by hash. That shrinks any graph by a constant factor on average, which
-keeps the number of passes logarithmic and leaves most of the work to the first.
+In each pass every node points to the first member of its neighbourhood, follows those pointers a
+few steps and merges into the node it reaches. Ordering by id collapses a hub's followers at once
+but crawls along a chain, so once a pass fails to halve the links the order is by hash. That
+shrinks any graph by a constant factor on average, which keeps the number of passes logarithmic
+and leaves most of the work to the first.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ def _simple_graph(links: DataFrame) -> DataFrame:
     return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_targets(links: DataFrame, seed: int | None) -> DataFrame:
+def _pointers(links: DataFrame, seed: int | None) -> DataFrame:
     """``node, target`` for every linked node, by hashed order or, without a seed, by id."""
     rank_a, rank_b = (F.col(end) if seed is None else F.xxhash64(end, F.lit(seed)) for end in "ab")
     offers = links.select(
@@ -44,12 +45,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     history = []
     with LoopState() as graph, LoopState() as moves:
         links = graph.advance(_simple_graph(links))
-        seed = None
+        is_slow = False
         while size := graph.metrics["rows"]:
-            merges = moves.advance(_merge_targets(links, seed))
+            pointers = moves.advance(_pointers(links, seed=len(history) if is_slow else None))
+            two_steps = _follow(pointers, "target", pointers)
+            merges = moves.advance(_follow(two_steps, "target", pointers))
             history.append(merges)
             links = graph.advance(_simple_graph(_follow(_follow(links, "a", merges), "b", merges)))
-            seed = None if 2 * graph.metrics["rows"] <= size else len(history)
+            is_slow = is_slow or 2 * graph.metrics["rows"] > size
 
     # Compose the merges from the last and smallest back to the first.
     labels = nodes.toDF("node").distinct().withColumn("target", F.col("node"))

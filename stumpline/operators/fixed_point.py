@@ -106,7 +106,10 @@ def solve(
         "proposals": F.col("proposal"),
         "residuals": (F.col("proposal") - F.col("value")) * F.sqrt(weight),
     }
-    history = [F.slice(F.array_prepend(h, new), 1, memory).alias(h) for h, new in latest.items()]
+    history = [
+        F.slice(F.array_prepend(name, newest), 1, memory).alias(name)
+        for name, newest in latest.items()
+    ]
     kept = [*columns, *history, is_settled.alias("is_settled")]
     products = (F.sum(F.get("residuals", 0) * F.get("residuals", age)) for age in range(memory))
     metrics = {

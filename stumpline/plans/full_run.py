@@ -1,13 +1,10 @@
 """The whole job in one call: five CSV exports in, views and finished reports out."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,13 +12,12 @@ from pyspark.sql.types import StructType
 from stumpline.operators.prepare import prepare_tables
 from stumpline.plans import analyses
 from stumpline.plans.views import register_views
+from stumpline.session import side_by_side
 from stumpline.sources import schemas
 from stumpline.sources.archive import Tables
 from stumpline.sources.csv_files import read_declared, read_inferred
 from stumpline.sources.workspace import write_scratch
 
-T = TypeVar("T")
-
 _DIGEST_TYPES = {"label": "string", "detail": "string", "value1": "double", "value2": "double"}
 # The columns of each report that fill those of the digest.
 _DIGEST_COLUMNS = {
@@ -46,13 +42,6 @@ class CsvExports:
     teams: str
 
 
-def _side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent jobs together, so that small ones fill the gaps left by large ones."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
-
-
 def load_exports(spark: SparkSession, exports: CsvExports) -> Tables:
     """Load the exports into Parquet, so that the text is not parsed again for every report.
 
@@ -69,7 +58,7 @@ def load_exports(spark: SparkSession, exports: CsvExports) -> Tables:
         partial(load, read_declared, exports.appearances, schemas.APPEARANCE),
         partial(load, read_inferred, exports.teams, schemas.TEAM),
     ]
-    return Tables(*_side_by_side(spark, loads))
+    return Tables(*side_by_side(spark, loads))
 
 
 def standard_reports(tables: Tables) -> dict[str, DataFrame]:
@@ -105,7 +94,7 @@ def run_analysis(
         reports[name].write.parquet(path)
         return spark.read.schema(reports[name].schema).parquet(path)
 
-    return dict(zip(reports, _side_by_side(spark, [partial(deliver, name) for name in reports])))
+    return dict(zip(reports, side_by_side(spark, [partial(deliver, name) for name in reports])))
 
 
 def digest(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,13 +1,18 @@
-"""A Spark session with the settings that suit these jobs.
+"""Starting a Spark session, and working within what it allows.
 
-Results never depend on these settings, so the library also works on a session made elsewhere.
+Results never depend on the recommended settings, so a session made elsewhere serves too.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
@@ -67,3 +72,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent jobs together, so that small ones fill the gaps left by large ones."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]

@@ -85,7 +85,7 @@ def header_names(lines: DataFrame) -> list[str]:
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """``position, column_name, inferred_type`` for every header field, from all its values.
 
-    Each column is reduced to the set of value kinds it holds, so the order of lines is irrelevant.
+    A column gets the narrowest type that holds every value, whatever the order of the lines.
     """
     names = header_names(lines)
     if not names:
@@ -94,20 +94,17 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     slots = [f"field_{index}" for index in range(len(names))]
     # Headers stay in as rows of nulls, so that a column without values is reported too.
     records = lines.select(F.when(F.col("line_no") > 1, text_record(slots)).alias("record"))
-    kinds = (
-        records.select(F.posexplode(F.array("record.*")).alias("index", "text"))
-        .select("index", narrowest_type(F.col("text")).alias("kind"))
-        .distinct()
-        .groupBy("index")
-        .agg(F.collect_set("kind").alias("kinds"))
-    )
-    inferred = F.when(F.size("kinds") == 0, "string")
-    for name, (_, holds) in _INFERABLE.items():
-        inferred = inferred.when(F.size(F.array_except("kinds", F.lit(holds))) == 0, name)
-    return kinds.select(
+    fields = records.select(F.posexplode(F.array("record.*")).alias("index", "text"))
+    kinds = fields.select("index", narrowest_type(F.col("text")).alias("kind"))
+    fitting = [
+        F.when(F.bool_and(F.col("kind").isin(holds)), name)
+        for name, (_, holds) in _INFERABLE.items()
+    ]
+    types = kinds.groupBy("index").agg(F.coalesce(*fitting, F.lit("string")).alias("inferred_type"))
+    return types.select(
         (F.col("index") + 1).alias("position"),
         F.get(F.lit(names), "index").alias("column_name"),
-        inferred.otherwise("string").alias("inferred_type"),
+        "inferred_type",
     )
 
 

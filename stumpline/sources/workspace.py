@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -67,10 +67,7 @@ class LoopState:
         saved = checkpoint(rows)
         self._release()
         self._current = saved.persist()
-        # One pass without a shuffle both fills the cache and measures the state.
-        observation = Observation()
-        saved.observe(observation, *self._aggregates).write.save(format="noop", mode="append")
-        self.metrics = observation.get
+        self.metrics = saved.agg(*self._aggregates).first().asDict()
         return saved
 
     def _release(self) -> None:

@@ -134,7 +134,7 @@ def test_adjusted_ratings_match_the_normal_equations(spark, archive):
     for role, player, faced, raw_mean, adjusted_mean in rated:
         at = index[role, player]
         assert (faced, raw_mean) == (counts[at], pytest.approx(totals[at] / counts[at]))
-        assert adjusted_mean == pytest.approx(mean + effects[at], abs=0.0001)
+        assert adjusted_mean == pytest.approx(mean + effects[at], abs=1e-6)
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stumpline.operators.fixed_point import PlacedEdges
 from stumpline.operators.ordered import (
     BLOCK,
     RunningSum,
@@ -100,6 +101,15 @@ def test_a_sort_spreads_a_flood_of_ties(skewed):
     assert largest_share(checkpoint(ordered), F.spark_partition_id()) < 0.08
 
 
+@pytest.mark.parametrize("end", ["key", "id"])
+def test_placed_edges_are_not_shuffled_again(spark, skewed, end):
+    nodes = spark.range(400).selectExpr("id AS node", "1.0D AS value")
+    with PlacedEdges(checkpoint(skewed), end) as edges:
+        plan = physical_plan(edges.with_values(nodes))
+    above_edges, cached, _ = plan.partition("InMemoryTableScan")
+    assert cached and "Exchange" not in above_edges
+
+
 def test_blocks_split_a_hot_group(skewed):
     blocked, _ = cut_into_blocks(skewed, ["key"], ["id"])
     assert largest_share(blocked, BLOCK) < 0.08
