@@ -4,6 +4,7 @@ Each step adds or replaces columns and leaves the rest alone, and repeating one
 Where a step chooses between labels, a missing value gets the last label.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,12 @@ from stumpline.operators.skew import Salting, salted_join
 from stumpline.sources.archive import Tables
 from stumpline.sources.workspace import write_scratch
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def lbw_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries flagged as leg before wicket, whatever ``out_type`` says."""
@@ -33,12 +40,13 @@ def powerplay_deliveries(
     return deliveries.filter(cricket.is_powerplay(last_over))
 
 
-def running_total(deliveries: DataFrame, innings: Salting | None = None) -> DataFrame:
+def running_total(deliveries: DataFrame, join_by_match: Step = _unchanged) -> DataFrame:
     """Add ``running_total_runs``, the innings' runs off the bat at the end of the row's over.
 
     A null match or innings groups like any other value, and a null over comes first. An innings
-    too large for one task skips the window: its overs are totalled apart and joined back. Such
-    ``innings`` are looked for now, unless the caller has measured them already.
+    too large for one task skips the window: its overs are totalled apart and joined back.
+
+    A caller who also joins on ``match_id`` passes that as ``join_by_match``, to share the shuffle.
     """
     through_this_over = (
         Window.partitionBy(*cricket.INNINGS)
@@ -49,10 +57,9 @@ def running_total(deliveries: DataFrame, innings: Salting | None = None) -> Data
     def with_total(rows: DataFrame) -> DataFrame:
         return rows.withColumn("running_total_runs", F.sum("runs_scored").over(through_this_over))
 
-    if innings is None:
-        innings = Salting.measure(deliveries, cricket.INNINGS)
+    innings = Salting.measure(deliveries, cricket.INNINGS)
     if not innings:
-        return with_total(deliveries)
+        return with_total(join_by_match(deliveries))
 
     oversized = deliveries.filter(innings.is_hot()).drop("running_total_runs")
     overs = oversized.groupBy(*cricket.OVER).agg(F.sum("runs_scored").alias("runs_scored"))
@@ -60,7 +67,8 @@ def running_total(deliveries: DataFrame, innings: Salting | None = None) -> Data
     over = F.struct(*cricket.OVER).alias("_over")
     totals = write_scratch(with_total(overs).select(over, "running_total_runs"), "over-totals")
     joined = salted_join(oversized.select("*", over), totals, ["_over"]).drop("_over")
-    return with_total(deliveries.filter(~innings.is_hot())).unionByName(joined)
+    ordinary = deliveries.filter(~innings.is_hot())
+    return with_total(join_by_match(ordinary)).unionByName(join_by_match(joined))
 
 
 def flag_high_impact(deliveries: DataFrame, runs_over: int = cricket.HIGH_IMPACT_RUNS) -> DataFrame:
@@ -124,9 +132,9 @@ def years_since_season(appearances: DataFrame, as_of: date | None = None) -> Dat
     return appearances.withColumn("years_since_debut", F.try_subtract(F.year(day), "season_year"))
 
 
-def prepare_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The legal deliveries with their running total and high-impact flag."""
-    return flag_high_impact(running_total(legal_deliveries(deliveries)))
+def prepare_deliveries(deliveries: DataFrame, join_by_match: Step = _unchanged) -> DataFrame:
+    """The legal deliveries with their ``running_total`` and high-impact flag."""
+    return flag_high_impact(running_total(legal_deliveries(deliveries), join_by_match))
 
 
 def prepare_matches(matches: DataFrame) -> DataFrame:

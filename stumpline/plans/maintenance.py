@@ -1,15 +1,15 @@
 """Stored tables that are kept up to date load by load. Every step is safe to run again."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.functions.cricket import INNINGS, POSITION, SCORING_COLUMNS, bat_runs
+from stumpline.functions.cricket import POSITION, SCORING_COLUMNS, bat_runs
 from stumpline.operators.corrections import is_upsert, is_usable, winning_corrections
 from stumpline.operators.matches import in_match_range, match_seasons
-from stumpline.operators.prepare import flag_high_impact, legal_deliveries, running_total
-from stumpline.operators.skew import Salting, salted_join
+from stumpline.operators.prepare import prepare_deliveries
+from stumpline.operators.skew import salted_join
 from stumpline.plans.analyses import match_scores, summarize_venues
 from stumpline.sources import landed, schemas
 from stumpline.sources.archive import Archive
@@ -18,10 +18,8 @@ from stumpline.sources.workspace import new_folder, write_scratch
 
 
 def _prepared_with_season(deliveries: DataFrame, seasons: DataFrame, how: str) -> DataFrame:
-    """Joining first lets the running total reuse the join's shuffle by match."""
-    legal = legal_deliveries(deliveries)
-    innings = Salting.measure(legal, INNINGS)
-    return flag_high_impact(running_total(salted_join(legal, seasons, ["match_id"], how), innings))
+    add_season = partial(salted_join, lookup=seasons, keys=["match_id"], how=how)
+    return prepare_deliveries(deliveries, add_season)
 
 
 class SeasonDeliveries:
