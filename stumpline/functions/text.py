@@ -1,5 +1,7 @@
 """Cleaning and formatting of text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def loosely_spelt(name: Column | str) -> Column:
+    """The name with ASCII letters in lower case, and without spaces, tabs and no-break spaces."""
+    spaces = " \t\N{NO-BREAK SPACE}"
+    return F.translate(name, string.ascii_uppercase + spaces, string.ascii_lowercase)
+
+
 def plain_number(value: Column, places: int) -> Column:
     """The number to at most ``places`` decimals, with no exponent and no trailing zeros."""
     fixed = value.try_cast(f"decimal(38, {places})").cast("string")

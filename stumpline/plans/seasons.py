@@ -44,6 +44,20 @@ def season_leaders(deliveries: DataFrame, matches: DataFrame, places: int = 10)
     )
 
 
+def fielding_records(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each fielder's catches, stumpings and run-outs in every season in which they had any."""
+    kind = folded("out_type")
+    per_match = Tally.of(
+        deliveries.filter(all_present("fielder") & kind.isin(*CATCHES, "stumped", "run out")),
+        ["match_id", F.col("fielder").alias("player_id")],
+        catches=F.count_if(kind.isin(*CATCHES)),
+        stumpings=F.count_if(kind == "stumped"),
+        run_outs=F.count_if(kind == "run out"),
+    )
+    in_season = join_summary(per_match.rows, match_seasons(matches), ["match_id"])
+    return Tally(in_season, per_match.measures).by("season_year", "player_id").rows
+
+
 def scoring_rollup(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Scoring on legal deliveries by season, country and venue, with subtotals.
 
@@ -140,6 +154,12 @@ def season_leaders_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_leaders(data.deliveries, data.matches)
 
 
+def fielding_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catches, stumpings and run-outs per fielder and season."""
+    data = Archive(spark, data_dir)
+    return fielding_records(data.deliveries, data.matches)
+
+
 def scoring_rollup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring by season, country and venue, with subtotals for drilling down."""
     data = Archive(spark, data_dir)

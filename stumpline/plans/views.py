@@ -6,10 +6,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stumpline.functions.cricket import POSITION
+from stumpline.functions.numeric import or_zero
 from stumpline.operators.prepare import prepare_tables
 from stumpline.plans.preparation import REPORT_DATE
 from stumpline.sources.archive import Archive, Tables
 
+# The columns that should identify a row of each view.
+VIEW_KEYS = {
+    "ball_by_ball": POSITION,
+    "match": ("match_id",),
+    "player": ("player_id",),
+    "player_match": ("match_id", "player_id"),
+    "team": ("team_id",),
+}
+
 # How much of each league's batting its veterans do. It shows all five views working together, and
 # how to write against them safely: reduce every view to one row per key before joining it.
 LEAGUE_BATTING_SQL = """
@@ -78,6 +89,26 @@ def describe_views(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     return reduce(DataFrame.union, listings)
 
 
+def view_keys(spark: SparkSession) -> DataFrame:
+    """The rows and the distinct keys of each published view. Null counts as a key value.
+
+    Where rows outnumber keys, a join to the view repeats rows.
+    """
+    counts = [
+        spark.table(name)
+        .groupBy(*keys)
+        .count()
+        .agg(
+            F.lit(name).alias("view_name"),
+            F.lit(", ".join(keys)).alias("key_columns"),
+            or_zero(F.sum("count")).alias("row_count"),
+            F.count("*").alias("key_count"),
+        )
+        for name, keys in VIEW_KEYS.items()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
 def _publish_archive(spark: SparkSession, data_dir: str) -> list[str]:
     return register_views(prepare_tables(Archive(spark, data_dir).tables, REPORT_DATE))
 
@@ -87,6 +118,12 @@ def publish_views_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_views(spark, _publish_archive(spark, data_dir))
 
 
+def view_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five prepared views and show which of them repeat their keys."""
+    _publish_archive(spark, data_dir)
+    return view_keys(spark)
+
+
 def sql_over_views_query(
     spark: SparkSession, data_dir: str, statement: str = LEAGUE_BATTING_SQL
 ) -> DataFrame:
