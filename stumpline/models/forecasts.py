@@ -1,7 +1,7 @@
 """In-play forecasts, learned from earlier seasons and tested on the later ones.
 
 A prediction sees only what was known at that moment of its match: no later delivery and no
-recorded result.
+recorded result. Earlier seasons are scored too, but by a model that was fitted on them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

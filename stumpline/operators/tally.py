@@ -35,6 +35,7 @@ class Tally:
         scaled = {name: F.col(name) * F.col(_COPIES) for name in self.measures}
         has_finer_keys = not set(self.rows.columns) <= {*on, *self.measures}
         if has_finer_keys and not bring:
+            # A join key can be hot here, and the copies already lie partitioned by it.
             joined = join_summary(self.rows, copies, on)
         else:
             joined = self.rows.join(copies, list(on))

@@ -54,24 +54,35 @@ class CorrectedDeliveries:
     that arrives in a later merge cannot undo them.
     """
 
-    MATCHES_PER_BAND = 1_000
-    BANDS = 256
+    # The first load fills about this many bands. Later ids open further ones, up to the maximum.
+    _INITIAL_BANDS = 64
+    _MAX_BANDS = 256
+    _MIN_BAND_WIDTH = 1_000
 
     def __init__(self, spark: SparkSession, path: str):
         added = "correction_id bigint, issued_at timestamp_ntz, change_type string, band int"
         self._schema = schemas.extended(schemas.DELIVERY, added)
         self._table = PartitionedTable(spark, f"{path}/deliveries", self._schema, "band")
         self._unusable = IncrementalTable(spark, f"{path}/unusable", schemas.CORRECTION)
+        self._layout = IncrementalTable(spark, f"{path}/layout", "band_width bigint")
 
     def _band(self) -> Column:
-        neighbourhood = F.call_function("div", F.col("match_id"), F.lit(self.MATCHES_PER_BAND))
-        return F.pmod(neighbourhood, self.BANDS).cast("int")
+        layout = self._layout.read().first()
+        if layout is None:
+            raise ValueError("Initialize the table before merging corrections into it.")
+        return F.expr(f"int(pmod(match_id DIV {layout.band_width}, {self._MAX_BANDS}))")
 
     def initialize(self, deliveries: DataFrame) -> None:
         """Store the uncorrected deliveries, unless the table is already there."""
-        if not self._table.exists():
-            banded = deliveries.withColumn("band", self._band())
-            self._table.replace_all(schemas.padded(banded, self._schema))
+        if self._table.exists():
+            return
+        # Percentiles keep a stray id from stretching the bands.
+        ends = F.percentile_approx(F.col("match_id") / self._INITIAL_BANDS, [0.01, 0.99])
+        width = F.greatest(F.ceil(ends[1] - ends[0]), F.lit(self._MIN_BAND_WIDTH))
+        ids = deliveries.select("match_id").distinct()
+        self._layout.add(ids.agg(width.alias("band_width")), "initial")
+        banded = deliveries.withColumn("band", self._band())
+        self._table.replace_all(schemas.padded(banded, self._schema))
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply the usable corrections and set the others aside."""

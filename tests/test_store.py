@@ -128,16 +128,28 @@ def test_corrections_may_be_merged_in_any_order_and_again(spark, tmp_path, messy
     assert_matches_sql(table.unusable(), unusable, messy_dir)
 
 
-def test_a_merge_rewrites_only_the_bands_it_touches(spark, tmp_path):
+@pytest.mark.parametrize("spacing", [1_000, 10**12])
+def test_a_merge_rewrites_only_the_bands_it_touches(spark, tmp_path, spacing):
+    match_ids = [number * spacing for number in range(200)] + [-(2**63)]
     table = maintenance.CorrectedDeliveries(spark, str(tmp_path))
-    table.initialize(frame(spark, schemas.DELIVERY, [ball(match_id=1), ball(match_id=5_000)]))
+    table.initialize(frame(spark, schemas.DELIVERY, [ball(match_id=id_) for id_ in match_ids]))
     before = files(tmp_path / "deliveries")
+    recent = match_ids[190:200]
 
-    table.merge(frame(spark, schemas.CORRECTION, [ball(correction_id=1, change_type="delete")]))
+    deletes = [ball(match_id=id_, correction_id=id_, change_type="delete") for id_ in recent]
+    table.merge(frame(spark, schemas.CORRECTION, deletes))
 
     written = files(tmp_path / "deliveries").keys() - before.keys()
-    assert {path.parent.name for path in written} == {"band=0"}
-    assert tuples(table.read().select("match_id")) == [(5_000,)]
+    assert len({path.parent.name for path in before}) >= 60
+    assert len({path.parent.name for path in written}) <= 4
+    assert_same_rows(table.read().select("match_id"), [(m,) for m in match_ids if m not in recent])
+
+
+def test_corrections_need_a_table_to_be_merged_into(spark, tmp_path):
+    with pytest.raises(ValueError, match="Initialize"):
+        maintenance.CorrectedDeliveries(spark, str(tmp_path)).merge(
+            frame(spark, schemas.CORRECTION, [])
+        )
 
 
 def test_match_files_may_be_loaded_in_any_order_and_again(spark, tmp_path, messy_dir):
