@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DateType, IntegralType, StringType, TimestampNTZType
 
 from stumpline.session import SHUFFLE_PARTITIONS, fits_broadcast
 from stumpline.sources.workspace import write_scratch
@@ -19,7 +19,10 @@ HOT_KEY_ROWS_SETTING = "spark.stumpline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 # A key outside the largest thousand holds under 0.1% of the rows and is treated as ordinary.
 _MAX_HOT_KEYS = 1_000
+# Pieces fall into partitions by hash, so it takes several each to fill them evenly.
+_PIECES_PER_PARTITION = 4
 _SALT = "_salt"
+_EXACT_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ class Salting:
             .take(_MAX_HOT_KEYS)
         )
         wanted = math.ceil(hot[0].size / hot_rows) if hot else 1
-        pieces = min(wanted, int(settings.get(SHUFFLE_PARTITIONS)))
+        pieces = min(wanted, _PIECES_PER_PARTITION * int(settings.get(SHUFFLE_PARTITIONS)))
         return cls(tuple(keys), key_types, tuple(key.hash for key in hot), pieces)
 
     def __bool__(self) -> bool:
@@ -76,12 +79,16 @@ class Salting:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows by key, dealing those of each hot key over its pieces.
 
-        The salt is the number of the input partition. Unlike a hash of the row it separates exact
-        copies, and unlike a random number it is the same when a lost task runs again.
+        The salt is a hash of the row, so pass only the columns needed, plus the number of the input
+        partition, which separates exact copies. It must be the same when a lost task runs again.
+        That rules out random numbers, and also floats, whose sums depend on the order of adding.
         """
         if not self:
             return rows
-        salt = F.when(self.is_hot(), F.spark_partition_id() % self.pieces).otherwise(0)
+        exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+        content = F.hash(*exact) if exact else F.lit(0)
+        piece = F.pmod(content.cast("bigint") + F.spark_partition_id(), self.pieces)
+        salt = F.when(self.is_hot(), piece.cast("int")).otherwise(0)
         # Copies compress so well that Spark would merge the pieces again, given the choice.
         partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         return rows.withColumn(_SALT, salt).repartition(partitions, *self.salted_keys)

@@ -46,7 +46,7 @@ class CorrectedScores(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, deliveries: DataFrame):
         super().__init__(spark, folder)
-        self._deliveries = deliveries
+        self._recorded = legal_deliveries(deliveries).select(*POSITION, "runs_scored")
         self._winners = self._table("winners", schemas.CORRECTION, winning_corrections)
         self._totals = self._table(
             "totals",
@@ -63,7 +63,7 @@ class CorrectedScores(StreamJob):
         innings = checkpoint(batch.select(*INNINGS).distinct())
         is_nearby = in_match_range(innings)
         winners = self._winners.read().filter(is_nearby).join(innings, list(INNINGS), "semi")
-        recorded = legal_deliveries(self._deliveries.filter(is_nearby))
+        recorded = self._recorded.filter(is_nearby)
         self._totals.add(_corrected_totals(recorded, write_scratch(winners, "winners")), label)
 
     def result(self) -> DataFrame:

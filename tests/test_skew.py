@@ -54,6 +54,12 @@ def test_a_salted_join_spreads_exact_copies(spark, skewed):
     assert largest_share(salted_join(copies, lookup, ["key"]), F.spark_partition_id()) < 0.12
 
 
+def test_a_salted_join_spreads_a_hot_key_that_lies_in_one_input_partition(spark, skewed):
+    lookup = spark.range(400).selectExpr("id AS key", "id AS detail")
+    joined = salted_join(skewed.coalesce(1), lookup, ["key"])
+    assert largest_share(joined, F.spark_partition_id()) < 0.12
+
+
 def test_salted_pieces_are_not_merged_again_for_being_small_in_bytes(spark, skewed):
     lookup = spark.range(400).selectExpr("id AS key", "id AS detail")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
