@@ -13,7 +13,7 @@ from stumpline.functions.numeric import logistic
 from stumpline.operators.fixed_point import PlacedEdges, solve
 from stumpline.operators.matches import both_sides, decided_games
 from stumpline.operators.prepare import legal_deliveries
-from stumpline.operators.skew import Salting
+from stumpline.operators.skew import Salting, salted_join
 from stumpline.operators.tally import Tally
 from stumpline.sources.archive import Archive
 from stumpline.sources.schemas import no_rows
@@ -134,7 +134,7 @@ def dismissal_network_rank(
     ends = links.unpivot("times", list(ROLES), "role", "node")
     players = checkpoint(ends.groupBy("node").agg(*counts))
     outs = players.selectExpr("node AS striker", "dismissals")
-    shares = links.join(outs, "striker").selectExpr(*ROLES, "times / dismissals AS share")
+    shares = salted_join(links, outs, ["striker"]).selectExpr(*ROLES, "times / dismissals AS share")
     # An empty link to oneself keeps those who receive nothing in every step's sums.
     shares = checkpoint(shares.union(players.selectExpr("node", "node", "0D")).hint("rebalance"))
 

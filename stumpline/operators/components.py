@@ -10,7 +10,7 @@ and leaves most of the work to the first.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.operators.skew import join_summary
+from stumpline.operators.skew import salted_join
 from stumpline.sources.workspace import LoopState, checkpoint
 
 
@@ -32,15 +32,15 @@ def _pointers(links: DataFrame, seed: int | None) -> DataFrame:
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by what they merged into."""
-    moved = rows.join(merges.toDF(column, "_target"), column, "left")
+    """Replace the nodes in a column by what they merged into. Merging makes hubs, hence the salt."""
+    moved = salted_join(rows, merges.toDF(column, "_target"), [column], "left")
     return moved.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, component, size`` for each distinct node; a component is named by its smallest node.
+def component_roots(links: DataFrame) -> DataFrame:
+    """``node, root`` for each node linked to another, with one arbitrary root per component.
 
-    ``nodes`` has one column of non-null ids and ``links`` has two, in either direction.
+    ``links`` has two columns of ids, in either direction.
     """
     history = []
     with LoopState() as graph, LoopState() as moves:
@@ -55,12 +55,20 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             is_slow = is_slow or 2 * graph.metrics["rows"] > size
 
     # Compose the merges from the last and smallest back to the first.
-    labels = nodes.toDF("node").distinct().withColumn("target", F.col("node"))
-    roots = None
-    for merges in [*reversed(history), labels]:
-        roots = merges if roots is None else _follow(merges, "target", roots)
-    roots = checkpoint(roots)
-    components = roots.groupBy("target").agg(
+    roots = history.pop() if history else links
+    while history:
+        roots = _follow(history.pop(), "target", roots)
+    return roots.toDF("node", "root")
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, component, size`` for each distinct node; a component is named by its smallest node.
+
+    ``nodes`` has one column of non-null ids and ``links`` has two, in either direction.
+    """
+    labels = nodes.toDF("node").distinct().withColumn("root", F.col("node"))
+    roots = checkpoint(_follow(labels, "root", component_roots(links)))
+    components = roots.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return join_summary(roots, components, ["target"]).drop("target")
+    return salted_join(roots, components, ["root"]).drop("root")

@@ -51,6 +51,24 @@ class Trailing:
         return F.reverse(F.slice(F.reverse(F.concat(before, inside)), 1, self.length))
 
 
+@dataclass(frozen=True)
+class Latest:
+    """The group's last non-null value up to and including this row's."""
+
+    value: Column
+
+    def inside_block(self, rows: WindowSpec) -> Column:
+        so_far = rows.rowsBetween(Window.unboundedPreceding, 0)
+        return F.last(self.value, ignorenulls=True).over(so_far)
+
+    def before_block(self, at_block_end: str, blocks: WindowSpec) -> Column:
+        earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(at_block_end, ignorenulls=True).over(earlier)
+
+    def combine(self, before: Column, inside: Column) -> Column:
+        return F.coalesce(inside, before)
+
+
 def cut_into_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], blocks: int | None = None
 ) -> tuple[DataFrame, WindowSpec]:
@@ -90,7 +108,7 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    **measures: RunningSum | Trailing,
+    **measures: RunningSum | Trailing | Latest,
 ) -> DataFrame:
     """Add the named running measures. ``order`` must have no ties inside a group."""
     blocked, window = cut_into_blocks(rows, keys, order)

@@ -5,7 +5,8 @@ that must keep every row, and joins on a coarser key than the one aggregated by.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,29 +18,57 @@ from stumpline.sources.workspace import write_scratch
 
 HOT_KEY_ROWS_SETTING = "spark.stumpline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-# A key outside the largest thousand holds under 0.1% of the rows and is treated as ordinary.
-_MAX_HOT_KEYS = 1_000
+# Hot keys are recorded by hash slot, which bounds the record however many of them there are. An
+# ordinary key that shares a slot with a hot one is cut up too, which does no harm.
+_SLOTS = 2**16
 # Pieces fall into partitions by hash, so it takes several each to fill them evenly.
 _PIECES_PER_PARTITION = 4
 _SALT = "_salt"
 _EXACT_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
+def _slot(*values: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*values), _SLOTS)
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
+def _piece_of_row(rows: DataFrame, pieces: Column) -> Column:
+    """A hash of the row plus the number of its input partition, which separates exact copies.
+
+    It must be the same when a lost task runs again. That rules out random numbers, and also floats,
+    whose sums depend on the order of adding.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    content = F.hash(F.lit(0), *("`{}`".format(name.replace("`", "``")) for name in exact))
+    piece = F.pmod(content.cast("bigint") + F.spark_partition_id(), pieces)
+    return F.when(pieces > 1, piece.cast("int")).otherwise(0)
+
+
+def _every_piece(pieces: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), pieces - 1))
+
+
 @dataclass(frozen=True)
 class Salting:
-    """The oversized keys of a table, as hashes, and the number of pieces to cut them into.
+    """The hash slots of a table's oversized keys, listed by the number of pieces to cut them into.
 
     It is falsy, and its methods change nothing, when the table has no such key.
     """
 
     keys: tuple[str, ...]
     key_types: tuple[DataType, ...]
-    hot_hashes: tuple[int, ...]
-    pieces: int
+    slots_by_pieces: Mapping[int, Sequence[int]]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the hot keys now. This reads only key columns, and usually just the first.
+        """Find all hot keys now. This reads only key columns, and usually just the first.
 
         A key can be hot only if the value of its first column is, and those are cheap to count.
         """
@@ -47,58 +76,56 @@ class Salting:
         if len(keys) > 1:
             leading = cls.measure(rows, keys[:1])
             if not leading:
-                return cls(tuple(keys), key_types, (), 1)
+                return cls(tuple(keys), key_types, {})
             rows = rows.filter(leading.is_hot())
-        settings = rows.sparkSession.conf
-        hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        hot = (
+        hot_rows = _hot_key_rows(rows)
+        sizes = dict(
             rows.groupBy(F.xxhash64(*keys).alias("hash"))
             .agg(F.count("*").alias("size"))
             .filter(F.col("size") > hot_rows)
-            .orderBy(F.desc("size"))
-            .take(_MAX_HOT_KEYS)
+            .groupBy(F.pmod("hash", _SLOTS))
+            .agg(F.max("size"))
+            .collect()
         )
-        wanted = math.ceil(hot[0].size / hot_rows) if hot else 1
-        pieces = min(wanted, _PIECES_PER_PARTITION * int(settings.get(SHUFFLE_PARTITIONS)))
-        return cls(tuple(keys), key_types, tuple(key.hash for key in hot), pieces)
+        fair_share = sum(sizes.values()) / (_PIECES_PER_PARTITION * _partitions(rows))
+        slots_by_pieces = defaultdict(list)
+        for slot, size in sorted(sizes.items()):
+            doublings = math.ceil(math.log2(size / max(hot_rows, fair_share)))
+            slots_by_pieces[2 ** max(doublings, 1)].append(slot)
+        return cls(tuple(keys), key_types, dict(slots_by_pieces))
 
     def __bool__(self) -> bool:
-        return bool(self.hot_hashes)
+        return bool(self.slots_by_pieces)
 
     @property
     def salted_keys(self) -> list[str]:
         """The columns to shuffle by, once the rows are scattered."""
         return [*self.keys, _SALT] if self else list(self.keys)
 
-    def is_hot(self) -> Column:
-        """The row's key is one of the oversized ones."""
+    def _pieces(self) -> Column:
         # Equal values of different types hash differently, hence the cast.
-        values = [F.col(key).try_cast(kind) for key, kind in zip(self.keys, self.key_types)]
-        return F.xxhash64(*values).isin(*self.hot_hashes)
+        slot = _slot(*(F.col(key).try_cast(kind) for key, kind in zip(self.keys, self.key_types)))
+        listed = (F.when(slot.isin(slots), count) for count, slots in self.slots_by_pieces.items())
+        return F.coalesce(*listed, F.lit(1))
+
+    def is_hot(self) -> Column:
+        """The row's key is cut into pieces."""
+        return self._pieces() > 1
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows by key, dealing those of each hot key over its pieces.
 
-        The salt is a hash of the row, so pass only the columns needed, plus the number of the input
-        partition, which separates exact copies. It must be the same when a lost task runs again.
-        That rules out random numbers, and also floats, whose sums depend on the order of adding.
+        The salt is a hash of the row, so pass only the columns needed.
         """
         if not self:
             return rows
-        exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
-        content = F.hash(*exact) if exact else F.lit(0)
-        piece = F.pmod(content.cast("bigint") + F.spark_partition_id(), self.pieces)
-        salt = F.when(self.is_hot(), piece.cast("int")).otherwise(0)
+        salted = rows.withColumn(_SALT, _piece_of_row(rows, self._pieces()))
         # Copies compress so well that Spark would merge the pieces again, given the choice.
-        partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-        return rows.withColumn(_SALT, salt).repartition(partitions, *self.salted_keys)
+        return salted.repartition(_partitions(rows), *self.salted_keys)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the other side's rows of each hot key to all its pieces."""
-        if not self:
-            return lookup
-        last_piece = F.when(self.is_hot(), self.pieces - 1).otherwise(0)
-        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+        return lookup.withColumn(_SALT, _every_piece(self._pieces())) if self else lookup
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the measured rows with a lookup on the keys."""
@@ -119,6 +146,39 @@ def salted_join(
     return Salting.measure(rows, keys).join(rows, lookup, how)
 
 
+def attach_per_key(
+    rows: DataFrame, summary: DataFrame, key: str, size: str, telling: Sequence[str]
+) -> DataFrame:
+    """Give each row the other columns of ``summary``, which has one row for every ``key``.
+
+    Unlike ``salted_join`` this starts no job and stores nothing, so it can stand behind a view. The
+    plan itself finds the hot keys, from the summary's count of rows in ``size``, and broadcasts
+    their slots. It deals their rows out by the ``telling`` columns. Both joins are on keys that the
+    planner knows to be unique, so it removes them from any query that uses no attached column.
+    """
+    wanted = F.ceil(F.max(size) / _hot_key_rows(rows)).cast("int")
+    hot_slots = F.broadcast(
+        summary.filter(F.col(size) > _hot_key_rows(rows))
+        .groupBy(_slot(key).alias("_slot"))
+        .agg(F.least(wanted, F.lit(_PIECES_PER_PARTITION * _partitions(rows))).alias("_pieces"))
+    )
+    in_slot, pieces = _slot(key) == F.col("_slot"), F.coalesce("_pieces", F.lit(1))
+    attached = [name for name in summary.columns if name not in (key, size)]
+    copies = (
+        summary.join(hot_slots, in_slot, "left")
+        .withColumn(_SALT, _every_piece(pieces))
+        .repartition(_partitions(rows), key, _SALT)
+        .groupBy(key, _SALT)
+        .agg(*(F.first(name).alias(name) for name in attached))
+    )
+    return (
+        rows.join(hot_slots, in_slot, "left")
+        .withColumn(_SALT, _piece_of_row(rows.select(*telling), pieces))
+        .join(copies, [key, _SALT], "left")
+        .select(*rows.columns, *attached)
+    )
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
