@@ -127,8 +127,10 @@ def _links(prints: DataFrame, settings: SimHash) -> DataFrame:
         for batch in batches:
             for pair in zip(batch["left"], batch["right"]):
                 left, right = (tile.values.to_numpy() for tile in pair)
-                is_close = np.bitwise_count(left[:, None] ^ right) <= settings.radius
-                in_left, in_right = np.divmod(np.flatnonzero(is_close), len(right))
+                # Of a signed number, NumPy would count the bits of the absolute value.
+                distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
+                close = np.flatnonzero(distances <= settings.radius)
+                in_left, in_right = np.divmod(close, len(right))
                 ends = np.stack([left[in_left], right[in_right]])
                 links.append(ends[:, ends[0] != ends[1]])
                 held += 1 + links[-1].shape[1]
