@@ -9,5 +9,6 @@ def computed_once(**values: Column) -> Column:
 
     Spark moves a filter ahead of a projection by copying the projected expressions into it, so a
     costly one would run once more for every mention. It moves no filter ahead of a generator.
+    Nor does it prune a generator's columns, so branches that use different ones share one scan.
     """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))

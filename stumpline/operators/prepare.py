@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions import cricket
+from stumpline.functions.planning import computed_once
 from stumpline.functions.text import normalized_name
-from stumpline.operators.skew import Salting, salted_join
+from stumpline.operators.skew import attach_per_key
 from stumpline.sources.archive import Tables
-from stumpline.sources.workspace import write_scratch
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Narrow columns that differ between the rows of an over.
+_TELLING_COLUMNS = ("ball_id", "striker", "runs_scored", "received_at")
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -40,35 +43,36 @@ def powerplay_deliveries(
     return deliveries.filter(cricket.is_powerplay(last_over))
 
 
-def running_total(deliveries: DataFrame, join_by_match: Step = _unchanged) -> DataFrame:
+def running_total(deliveries: DataFrame, enrich_overs: Step = _unchanged) -> DataFrame:
     """Add ``running_total_runs``, the innings' runs off the bat at the end of the row's over.
 
-    A null match or innings groups like any other value, and a null over comes first. An innings
-    too large for one task skips the window: its overs are totalled apart and joined back.
+    A null match or innings groups like any other value, and a null over comes first. The window
+    sees one row per over, and its totals are joined back. The plan is lazy and the same at any
+    size.
 
-    A caller who also joins on ``match_id`` passes that as ``join_by_match``, to share the shuffle.
+    ``enrich_overs`` may add columns to the table of overs; they reach the rows in the same join.
     """
     through_this_over = (
         Window.partitionBy(*cricket.INNINGS)
         .orderBy("over_id")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-
-    def with_total(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("running_total_runs", F.sum("runs_scored").over(through_this_over))
-
-    innings = Salting.measure(deliveries, cricket.INNINGS)
-    if not innings:
-        return with_total(join_by_match(deliveries))
-
-    oversized = deliveries.filter(innings.is_hot()).drop("running_total_runs")
-    overs = oversized.groupBy(*cricket.OVER).agg(F.sum("runs_scored").alias("runs_scored"))
     # Unlike separate columns, a struct compares nulls as equal.
-    over = F.struct(*cricket.OVER).alias("_over")
-    totals = write_scratch(with_total(overs).select(over, "running_total_runs"), "over-totals")
-    joined = salted_join(oversized.select("*", over), totals, ["_over"]).drop("_over")
-    ordinary = deliveries.filter(~innings.is_hot())
-    return with_total(join_by_match(ordinary)).unionByName(join_by_match(joined))
+    over = F.struct(*cricket.OVER)
+    overs = (
+        deliveries.groupBy(*cricket.OVER)
+        .agg(F.sum("runs_scored").alias("runs"), F.count("*").alias("balls"))
+        .select(*cricket.OVER, computed_once(runs=F.col("runs"), balls=F.col("balls")))
+    )
+    totals = (
+        enrich_overs(overs)
+        .withColumns({"running_total_runs": F.sum("runs").over(through_this_over), "_over": over})
+        .drop("runs", *cricket.OVER)
+    )
+    rows = deliveries.drop("running_total_runs").withColumn("_over", over)
+    telling = [name for name in _TELLING_COLUMNS if name in deliveries.columns]
+    totalled = attach_per_key(rows, totals, "_over", "balls", telling).drop("_over")
+    return totalled.select(*dict.fromkeys([*deliveries.columns, *totalled.columns]))
 
 
 def flag_high_impact(deliveries: DataFrame, runs_over: int = cricket.HIGH_IMPACT_RUNS) -> DataFrame:
@@ -132,9 +136,9 @@ def years_since_season(appearances: DataFrame, as_of: date | None = None) -> Dat
     return appearances.withColumn("years_since_debut", F.try_subtract(F.year(day), "season_year"))
 
 
-def prepare_deliveries(deliveries: DataFrame, join_by_match: Step = _unchanged) -> DataFrame:
+def prepare_deliveries(deliveries: DataFrame, enrich_overs: Step = _unchanged) -> DataFrame:
     """The legal deliveries with their ``running_total`` and high-impact flag."""
-    return flag_high_impact(running_total(legal_deliveries(deliveries), join_by_match))
+    return flag_high_impact(running_total(legal_deliveries(deliveries), enrich_overs))
 
 
 def prepare_matches(matches: DataFrame) -> DataFrame:
