@@ -1,8 +1,11 @@
 """The data behind the six standard bar charts.
 
-Ranking, counting and ordering happen in Spark. Only finished bars go to the plotting tool.
+Ranking, counting and ordering happen in Spark. Only finished bars go to the plotting tool, one
+bounded batch at a time.
 """
 
+import logging
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pandas as pd
@@ -11,8 +14,13 @@ from pyspark.sql import functions as F
 
 from stumpline.operators.ordered import RunningSum, with_running
 from stumpline.plans import analyses
-from stumpline.sources.archive import Archive
-from stumpline.sources.export import MAX_LOCAL_ROWS, TooLargeToExport, export_pandas, import_pandas
+from stumpline.sources.archive import Archive, Tables
+from stumpline.sources.export import MAX_LOCAL_ROWS
+from stumpline.sources.workspace import write_scratch
+
+_log = logging.getLogger(__name__)
+
+Receiver = Callable[[str, pd.DataFrame], object]
 
 # The columns that give each chart's bars their label, their series and their value.
 CHARTS = {
@@ -64,21 +72,38 @@ def chart_bars(
     return numbered.select("chart", F.col("position").cast("int"), "label", "series", "value")
 
 
-def export_charts(bars: DataFrame, max_bars: int = MAX_LOCAL_ROWS) -> dict[str, pd.DataFrame]:
-    """Each chart of ``chart_bars`` as a pandas frame in bar order, ready to be plotted."""
-    local = export_pandas(bars, max_bars).sort_values("position")
-    return {chart: local[local["chart"] == chart].reset_index(drop=True) for chart in CHARTS}
+def export_charts(
+    bars: DataFrame, batch_bars: int = MAX_LOCAL_ROWS
+) -> Iterator[tuple[str, pd.DataFrame]]:
+    """Every bar of stored ``chart_bars`` as pandas frames, chart by chart and in bar order.
 
+    A frame holds at most ``batch_bars``, and is fetched only when it is asked for. A chart without
+    bars gives one empty frame.
+    """
+    sizes = dict(bars.groupBy("chart").count().collect())
+    for chart in CHARTS:
+        for done in range(0, sizes.get(chart, 1), batch_bars):
+            in_batch = F.col("position").between(done + 1, done + batch_bars)
+            batch = bars.filter((F.col("chart") == chart) & in_batch)
+            yield chart, batch.toArrow().sort_by("position").to_pandas()
 
-def chart_data_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of the six standard charts, as they are handed to a plotting tool.
 
-    An archive with more bars than one machine should hold gets the same rows without the export.
-    """
-    data = Archive(spark, data_dir)
-    bars = chart_bars(data.deliveries, data.matches, data.appearances, data.players)
-    try:
-        charts = export_charts(bars)
-    except TooLargeToExport:
-        return bars
-    return import_pandas(spark, pd.concat(charts.values()), bars.schema)
+def log_bars(chart: str, bars: pd.DataFrame) -> None:
+    """A receiver for callers without a plotting tool."""
+    _log.info("%s\n%s", chart, bars)
+
+
+def deliver_charts(tables: Tables, receive: Receiver = log_bars) -> DataFrame:
+    """Call ``receive`` with each frame of ``export_charts``, and return the bars it was given."""
+    bars = chart_bars(tables.deliveries, tables.matches, tables.appearances, tables.players)
+    bars = write_scratch(bars, "chart-bars")
+    for chart, local in export_charts(bars):
+        receive(chart, local)
+    return bars
+
+
+def chart_data_export_query(
+    spark: SparkSession, data_dir: str, receive: Receiver = log_bars
+) -> DataFrame:
+    """The bars of the six standard charts, as they are handed to a plotting tool."""
+    return deliver_charts(Archive(spark, data_dir).tables, receive)

@@ -1,5 +1,7 @@
 """Hand-worked cases for preparation and the standard analyses, surprising rules included."""
 
+from collections import defaultdict
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,7 +11,7 @@ from stumpline.operators.regression import column_math, fitted_line, linear_fit
 from stumpline.plans import analyses, charts, views
 from stumpline.sources import schemas
 from stumpline.sources.archive import Tables
-from stumpline.sources.export import TooLargeToExport
+from stumpline.sources.export import TooLargeToExport, export_pandas
 from tests.support import assert_same_rows, ball, frame, records, tuples
 
 
@@ -175,15 +177,31 @@ def test_views_replace_earlier_ones_and_answer_sql(spark, tables):
 
 
 def test_charts_are_exported_whole_and_in_bar_order(tables):
-    bars = charts.chart_bars(tables.deliveries, tables.matches, tables.appearances, tables.players)
-    exported = charts.export_charts(bars, max_bars=14)
+    exported = {}
+    bars = charts.deliver_charts(tables, exported.__setitem__)
 
     assert list(exported) == list(charts.CHARTS)
+    assert sum(map(len, exported.values())) == bars.count() == 14
     assert list(exported["most_economical_bowlers"].value) == [2.5, 3.4]
     assert list(exported["venue_scores"].label) == ["North", "South"]
     assert list(exported["toss_outcome_counts"].series) == ["Lost", "Won", "Lost", "Won"]
     with pytest.raises(TooLargeToExport):
-        charts.export_charts(bars, max_bars=13)
+        export_pandas(bars, max_rows=13)
+
+
+def test_a_chart_of_any_size_is_handed_over_in_batches(spark, tables):
+    hosts = spark.range(100_002).selectExpr("string(id) AS team1", "string(id) AS toss_winner")
+    matches = tables.matches.union(schemas.padded(hosts, schemas.MATCH))
+    batches = defaultdict(list)
+
+    charts.deliver_charts(
+        replace(tables, matches=matches), lambda chart, bars: batches[chart].append(bars)
+    )
+
+    large = batches.pop("team_toss_performance")
+    assert [len(batch) for batch in large] == [100_000, 4]
+    assert [at for batch in large for at in batch.position] == list(range(1, 100_005))
+    assert [len(only) for (only,) in batches.values()] == [2, 4, 2, 2, 2]
 
 
 def test_arithmetic_truncates_and_survives_extreme_values(spark):
