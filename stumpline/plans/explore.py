@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stumpline.functions import cricket
 from stumpline.functions.cricket import INNINGS, POSITION
+from stumpline.functions.nulls import all_present
 from stumpline.operators.ordered import top_rows
 from stumpline.operators.prepare import legal_deliveries, prepare_deliveries
 from stumpline.operators.skew import salted_join, sort_evenly
@@ -105,9 +106,14 @@ def team_boundaries_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _real_innings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The innings totals, without the rows that lack a match or innings and would pool into one."""
+    return innings_totals(Archive(spark, data_dir).deliveries.filter(all_present(*INNINGS)))
+
+
 def typical_innings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and highest total of first innings, second innings and tie-breakers."""
-    innings = innings_totals(Archive(spark, data_dir).deliveries).groupBy("innings_no")
+    innings = _real_innings(spark, data_dir).groupBy("innings_no")
     return innings.agg(
         F.avg("total_runs").alias("average_total"), F.max("total_runs").alias("highest_total")
     )
@@ -115,13 +121,13 @@ def typical_innings_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def innings_by_total_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every innings, highest total first."""
-    return sort_evenly(innings_totals(Archive(spark, data_dir).deliveries), F.desc("total_runs"))
+    return sort_evenly(_real_innings(spark, data_dir), F.desc("total_runs"))
 
 
 def highest_innings_query(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The twenty highest innings totals."""
     order = [F.desc("total_runs"), *map(F.asc_nulls_last, INNINGS)]
-    return top_rows(innings_totals(Archive(spark, data_dir).deliveries), count, order)
+    return top_rows(_real_innings(spark, data_dir), count, order)
 
 
 def results_by_season_query(spark: SparkSession, data_dir: str) -> DataFrame:
