@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stumpline.session import SHUFFLE_PARTITIONS, fixed_partitions, settings
+from stumpline.session import OFF_HEAP_STATE, SHUFFLE_PARTITIONS, fixed_partitions, settings
 from stumpline.sources.store import Fold, IncrementalTable
 
 
@@ -14,7 +14,8 @@ class StreamJob(ABC):
     """A stream whose progress and tables live together in one folder.
 
     Started again on the same folder, a job goes on where it stopped. No job sets a watermark:
-    deliveries arrive weeks late and still have to count.
+    deliveries arrive weeks late and still have to count. State therefore never expires, and goes
+    to RocksDB unless the session has chosen another store.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,8 +31,11 @@ class StreamJob(ABC):
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        chosen = self._spark.conf
+        state = {name: chosen.get(name, None) or value for name, value in OFF_HEAP_STATE.items()}
         # A stream copies the settings as it starts, and keeps this number of state stores for life.
-        with settings(self._spark, {SHUFFLE_PARTITIONS: str(fixed_partitions(self._spark))}):
+        state[SHUFFLE_PARTITIONS] = str(fixed_partitions(self._spark))
+        with settings(self._spark, state):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

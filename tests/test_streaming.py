@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stumpline import catalog
+from stumpline.session import STATE_STORE, settings
 from stumpline.sources import schemas
 from stumpline.sources.archive import Archive
 from stumpline.sources.store import IncrementalTable
@@ -16,6 +17,7 @@ from tests.messy_archive import messy_tables
 from tests.support import assert_matches_sql, assert_same_rows, ball, tuples, write_archive
 
 STREAMS = {name: query for name, query in catalog.queries().items() if name.startswith("stream_")}
+ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 NOON = datetime(2024, 3, 31, 12)
 
 
@@ -62,6 +64,17 @@ def test_stream_survives_stops_and_a_crash(spark, tmp_path, name):
     assert_matches_sql(feed(), catalog.plain_sql(query), feed.archive)
 
 
+@pytest.mark.parametrize(("provider", "suffix"), [(None, ".changelog"), (ON_HEAP, ".delta")])
+def test_state_goes_to_rocksdb_unless_another_store_is_chosen(spark, tmp_path, provider, suffix):
+    assert spark.conf.get(STATE_STORE, None) is None
+    with settings(spark, {STATE_STORE: provider} if provider else {}):
+        Feed(spark, tmp_path, scores.stream_innings_totals_query)(ball())
+
+    progress = tmp_path / "store" / "progress"
+    assert (provider or "RocksDB") in (progress / "offsets" / "0").read_text()
+    assert list(progress.rglob(f"*{suffix}"))
+
+
 def test_a_late_delivery_unites_two_sessions(spark, tmp_path):
     def at(minutes: float) -> datetime:
         return NOON + timedelta(minutes=minutes)
