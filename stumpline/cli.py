@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stumpline import catalog
-from stumpline.plans.full_run import CsvExports, run_analysis
+from stumpline.plans.full_run import run_analysis
+from stumpline.plans.importing import CsvExports, import_exports
 from stumpline.plans.views import sql_over_views_query
 from stumpline.session import build_session
 from stumpline.sources.csv_files import write_csv
@@ -34,24 +35,60 @@ def _run(options: argparse.Namespace) -> None:
     query = catalog.queries().get(options.query)
     if query is None:
         raise SystemExit(f"There is no query {options.query!r}; see 'stumpline list'.")
-    if options.store and "store_dir" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{options.query} stores nothing, so it takes no --store.")
-    storage = {"store_dir": options.store} if options.store else {}
-    _deliver(query(build_session(), options.data, **storage), options)
+    arguments = {}
+    for flag, parameter in (("--store", "store_dir"), ("--as-of", "as_of")):
+        if value := getattr(options, parameter):
+            if parameter not in inspect.signature(query).parameters:
+                raise SystemExit(f"{options.query} takes no {flag}.")
+            arguments[parameter] = value
+    _deliver(query(build_session(), options.data, **arguments), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
-    _deliver(sql_over_views_query(build_session(), options.data, options.statement), options)
+    answer = sql_over_views_query(build_session(), options.data, options.statement, options.as_of)
+    _deliver(answer, options)
+
+
+def _exports(options: argparse.Namespace) -> CsvExports:
+    return CsvExports(*(getattr(options, table.name) for table in fields(CsvExports)))
+
+
+def _import(options: argparse.Namespace) -> None:
+    import_exports(build_session(), _exports(options), options.archive, dict(options.option))
 
 
 def _analyse(options: argparse.Namespace) -> None:
-    exports = CsvExports(*(getattr(options, table.name) for table in fields(CsvExports)))
-    for name in run_analysis(build_session(), exports, options.output, options.as_of):
+    reports = run_analysis(
+        build_session(), _exports(options), options.output, options.as_of, dict(options.option)
+    )
+    for name in ("archive", *reports):
         print(f"{options.output}/{name}")
 
 
+def _reader_option(text: str) -> tuple[str, str]:
+    name, has_value, value = text.partition("=")
+    if not has_value:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
-    on_archive = argparse.ArgumentParser(add_help=False)
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--as-of", type=date.fromisoformat, help="yyyy-mm-dd; by default today")
+
+    on_exports = argparse.ArgumentParser(add_help=False)
+    for table in fields(CsvExports):
+        on_exports.add_argument(f"--{table.name}", required=True, help="a CSV file or folder")
+    on_exports.add_argument(
+        "--option",
+        type=_reader_option,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="an option of Spark's CSV reader, such as dateFormat=M/d/yyyy; may be repeated",
+    )
+
+    on_archive = argparse.ArgumentParser(add_help=False, parents=[dated])
     on_archive.add_argument("--data", required=True, help="the archive folder")
     on_archive.add_argument("--output", help="a new folder for the result; by default it is shown")
     on_archive.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
@@ -63,18 +100,21 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[on_archive], help="run a query on an archive")
     run.add_argument("query")
-    run.add_argument("--store", help="where a job that stores tables keeps them")
+    run.add_argument("--store", dest="store_dir", help="where a job that stores tables keeps them")
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", parents=[on_archive], help="run SQL on the prepared views")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
-    analyse = commands.add_parser("analyse", help="turn five CSV exports into the standard reports")
-    for table in fields(CsvExports):
-        analyse.add_argument(f"--{table.name}", required=True, help="a CSV file or folder")
-    analyse.add_argument("--output", required=True, help="a new folder for the reports")
-    analyse.add_argument("--as-of", type=date.fromisoformat, help="yyyy-mm-dd; by default today")
+    load = commands.add_parser("import", parents=[on_exports], help="store exports as an archive")
+    load.add_argument("--archive", required=True, help="the archive folder to make or finish")
+    load.set_defaults(command=_import)
+
+    analyse = commands.add_parser(
+        "analyse", parents=[on_exports, dated], help="import exports and write the standard reports"
+    )
+    analyse.add_argument("--output", required=True, help="the folder to make or finish")
     analyse.set_defaults(command=_analyse)
     return parser
 

@@ -1,22 +1,19 @@
-"""The whole job in one call: five CSV exports in, views and finished reports out."""
+"""The whole job in one call: five CSV exports in; an archive, views and finished reports out."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stumpline.operators.prepare import prepare_tables
 from stumpline.plans import analyses
+from stumpline.plans.importing import CsvExports, import_exports
 from stumpline.plans.views import register_views
 from stumpline.session import side_by_side
-from stumpline.sources import schemas
 from stumpline.sources.archive import Tables
-from stumpline.sources.csv_files import read_declared, read_inferred
-from stumpline.sources.workspace import write_scratch
+from stumpline.sources.folders import write_once
 
 _DIGEST_TYPES = {"label": "string", "detail": "string", "value1": "double", "value2": "double"}
 # The columns of each report that fill those of the digest.
@@ -31,36 +28,6 @@ _DIGEST_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
-class CsvExports:
-    """Where the five exports lie. Each is a CSV file with a header, or a folder of such files."""
-
-    deliveries: str
-    matches: str
-    players: str
-    appearances: str
-    teams: str
-
-
-def load_exports(spark: SparkSession, exports: CsvExports) -> Tables:
-    """Load the exports into Parquet, so that the text is not parsed again for every report.
-
-    Matches and appearances have declared schemas; the types of the others are inferred.
-    """
-
-    def load(read: Callable[..., DataFrame], path: str, schema: StructType) -> DataFrame:
-        return write_scratch(read(spark, path, schema), "loaded")
-
-    loads = [
-        partial(load, read_inferred, exports.deliveries, schemas.DELIVERY),
-        partial(load, read_declared, exports.matches, schemas.MATCH),
-        partial(load, read_inferred, exports.players, schemas.PLAYER),
-        partial(load, read_declared, exports.appearances, schemas.APPEARANCE),
-        partial(load, read_inferred, exports.teams, schemas.TEAM),
-    ]
-    return Tables(*side_by_side(spark, loads))
-
-
 def standard_reports(tables: Tables) -> dict[str, DataFrame]:
     """The innings totals and the seven analyses by name, each with its own columns and order."""
     deliveries, matches = tables.deliveries, tables.matches
@@ -78,21 +45,24 @@ def standard_reports(tables: Tables) -> dict[str, DataFrame]:
 
 
 def run_analysis(
-    spark: SparkSession, exports: CsvExports, output_dir: str, as_of: date | None = None
+    spark: SparkSession,
+    exports: CsvExports,
+    output_dir: str,
+    as_of: date | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Load and prepare the exports, publish the views and write the standard reports.
+    """Import the exports, publish the prepared views and write the standard reports.
 
-    Each report goes to a new Parquet folder of its name under ``output_dir``, where the file names
-    follow the report's order. Returns the written reports by name.
+    The tables are read with the CSV reader ``options`` and stored in ``<output_dir>/archive``. Each
+    report goes to a Parquet folder of its name beside it, where the file names follow the report's
+    order. Run again on the same folder, the job does only what is missing. Returns the reports.
     """
-    prepared = prepare_tables(load_exports(spark, exports), as_of)
-    register_views(prepared)
-    reports = standard_reports(prepared)
+    loaded = import_exports(spark, exports, f"{output_dir}/archive", options)
+    register_views(prepare_tables(loaded, as_of))
+    reports = standard_reports(loaded)
 
     def deliver(name: str) -> DataFrame:
-        path = f"{output_dir}/{name}"
-        reports[name].write.parquet(path)
-        return spark.read.schema(reports[name].schema).parquet(path)
+        return write_once(spark, f"{output_dir}/{name}", lambda: reports[name])
 
     return dict(zip(reports, side_by_side(spark, [partial(deliver, name) for name in reports])))
 

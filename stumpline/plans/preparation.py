@@ -10,9 +10,6 @@ from stumpline.operators.skew import salted_join
 from stumpline.sources.archive import Archive
 from stumpline.sources.workspace import write_scratch
 
-# Tables built from an archive are dated to this day, so that building them again changes nothing.
-REPORT_DATE = date(2025, 6, 30)
-
 
 def delivery_context(
     deliveries: DataFrame, matches: DataFrame, appearances: DataFrame, players: DataFrame
@@ -71,9 +68,9 @@ def prepare_players_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_appearances_query(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
-    """The appearances with veteran status and the years since their season."""
+    """The appearances with veteran status and the years from their season to a day, or today."""
     return prepare.prepare_appearances(Archive(spark, data_dir).appearances, as_of)
 
 
@@ -140,7 +137,7 @@ def flag_veterans_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def years_since_season_query(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """The appearances with the years that have passed since their season."""
     return prepare.years_since_season(Archive(spark, data_dir).appearances, as_of)

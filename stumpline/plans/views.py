@@ -1,6 +1,7 @@
 """The prepared tables as session views, for analysts who work in SQL."""
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from stumpline.functions.cricket import POSITION
 from stumpline.functions.numeric import or_zero
 from stumpline.operators.prepare import prepare_tables
-from stumpline.plans.preparation import REPORT_DATE
 from stumpline.sources.archive import Archive, Tables
 
 # The columns that should identify a row of each view.
@@ -109,24 +109,28 @@ def view_keys(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def _publish_archive(spark: SparkSession, data_dir: str) -> list[str]:
-    return register_views(prepare_tables(Archive(spark, data_dir).tables, REPORT_DATE))
+def publish_archive(spark: SparkSession, data_dir: str, as_of: date | None = None) -> list[str]:
+    """Publish an archive's prepared tables as of a day, by default today. This starts no job."""
+    return register_views(prepare_tables(Archive(spark, data_dir).tables, as_of))
 
 
-def publish_views_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_views_query(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Publish the five prepared views and list their columns and sizes."""
-    return describe_views(spark, _publish_archive(spark, data_dir))
+    return describe_views(spark, publish_archive(spark, data_dir, as_of))
 
 
-def view_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_keys_query(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Publish the five prepared views and show which of them repeat their keys."""
-    _publish_archive(spark, data_dir)
+    publish_archive(spark, data_dir, as_of)
     return view_keys(spark)
 
 
 def sql_over_views_query(
-    spark: SparkSession, data_dir: str, statement: str = LEAGUE_BATTING_SQL
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = LEAGUE_BATTING_SQL,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Answer a SQL statement over the prepared views; by default, batting by league and season."""
-    _publish_archive(spark, data_dir)
+    publish_archive(spark, data_dir, as_of)
     return spark.sql(statement)

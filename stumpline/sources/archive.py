@@ -23,6 +23,9 @@ TABLE_SCHEMAS = {
     "player_csv": schemas.LANDED_LINE,
 }
 
+# The names in the archive of the fields of ``Tables``, in their order.
+CORE_TABLES = ("ball_by_ball", "match_info", "player", "player_match", "team")
+
 MICRO_BATCH_BYTES = 256 * 2**30
 
 

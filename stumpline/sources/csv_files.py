@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     IntegralType,
     StringType,
     StructField,
@@ -66,13 +67,15 @@ def write_csv(rows: DataFrame, path: str, **options: str) -> None:
 def parsing_schema(inferred: StructType, expected: StructType) -> StructType:
     """The inferred schema with lower-case names, and text wherever a type would lose something.
 
-    For instance, names that all look like numbers must keep their leading zeros, and long ids
-    must not pass through a double because one of them has a fraction.
+    For instance, names that all look like numbers must keep their leading zeros, and long ids must
+    not pass through a double because one of them has a fraction. Expected dates are always left to
+    the reader, which knows their format, so that one stray value does not cost all the others.
     """
     wanted = {field.name: field.dataType for field in expected}
     fields = []
     for field in inferred:
-        name, found = field.name.lower(), field.dataType
+        name = field.name.lower()
+        found = DateType() if wanted.get(name) == DateType() else field.dataType
         is_safe = _converts_exactly(found, wanted.get(name, found))
         fields.append(StructField(name, found if is_safe else StringType()))
     return StructType(fields)

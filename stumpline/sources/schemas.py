@@ -147,4 +147,4 @@ def padded(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table. Unlike one made from an empty list, it starts no Python workers."""
-    return padded(spark.range(0).select(), schema)
+    return padded(spark.range(0).select(), schema.toNullable())

@@ -1,6 +1,8 @@
 """Every query that SQL can state gives what DuckDB makes of that SQL."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
@@ -10,12 +12,15 @@ from tests.support import CLUSTER_SETTINGS, assert_matches_sql
 
 QUERIES = {name: query for name, query in catalog.queries().items() if catalog.plain_sql(query)}
 SETTINGS_BY_ARCHIVE = {"sample_dir": {}, "messy_dir": CLUSTER_SETTINGS, "empty_dir": {}}
+# The SQL counts years up to this day.
+AS_OF = date(2025, 6, 30)
 
 
 def compare(spark, query, folder: str, session_settings: dict[str, str]) -> None:
     session = spark.newSession()
+    dated = {"as_of": AS_OF} if "as_of" in inspect.signature(query).parameters else {}
     with settings(session, session_settings):
-        assert_matches_sql(query(session, folder), catalog.plain_sql(query), folder)
+        assert_matches_sql(query(session, folder, **dated), catalog.plain_sql(query), folder)
 
 
 @pytest.fixture(scope="module")
