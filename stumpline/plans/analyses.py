@@ -164,15 +164,19 @@ def top_scorers_in_wins(means: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(means, count, [F.desc("avg_runs_in_wins"), F.asc_nulls_last("player_name")])
 
 
-def match_scores(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """``match_id, venue_name, score``: the runs off the bat in all innings of each match."""
-    scores = Tally.of(legal_deliveries(deliveries), ["match_id"], score=F.sum("runs_scored"))
-    located = scores.join(matches, on=["match_id"], bring=["venue_name"])
+def match_runs(deliveries: DataFrame) -> DataFrame:
+    """``match_id, score``: the runs off the bat in all innings of each match."""
+    return legal_deliveries(deliveries).groupBy("match_id").agg(F.sum("runs_scored").alias("score"))
+
+
+def at_venues(runs: DataFrame, matches: DataFrame) -> DataFrame:
+    """``match_id, venue_name, score``: ``match_runs`` at each venue listed for the match."""
+    located = Tally(runs, ("score",)).join(matches, on=["match_id"], bring=["venue_name"])
     return located.rows.select("match_id", "venue_name", "score")
 
 
 def summarize_venues(scores: DataFrame) -> DataFrame:
-    """The number, mean and maximum of the ``match_scores`` at each venue."""
+    """The number, mean and maximum of the scores of ``at_venues`` for each venue."""
     return scores.groupBy("venue_name").agg(
         F.count("*").alias("matches"),
         F.avg("score").alias("average_score"),
@@ -182,7 +186,7 @@ def summarize_venues(scores: DataFrame) -> DataFrame:
 
 def venue_scores(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """The mean and highest match score at each venue, highest mean first."""
-    venues = summarize_venues(match_scores(deliveries, matches)).drop("matches")
+    venues = summarize_venues(at_venues(match_runs(deliveries), matches)).drop("matches")
     return venues.orderBy(F.desc("average_score"), "venue_name")
 
 

@@ -1,24 +1,26 @@
 """Stored tables that are kept up to date load by load. Every step is safe to run again."""
 
+import math
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions.cricket import POSITION, SCORING_COLUMNS, bat_runs
+from stumpline.functions.numeric import clamp
 from stumpline.operators.corrections import is_upsert, is_usable, winning_corrections
 from stumpline.operators.matches import in_match_range, match_seasons
 from stumpline.operators.prepare import prepare_deliveries
-from stumpline.operators.skew import salted_join
-from stumpline.plans.analyses import match_scores, summarize_venues
+from stumpline.operators.skew import join_summary, salted_join
+from stumpline.plans.analyses import at_venues, match_runs, summarize_venues
 from stumpline.sources import landed, schemas
 from stumpline.sources.archive import Archive
 from stumpline.sources.store import IncrementalTable, PartitionedTable, summed_by
 from stumpline.sources.workspace import new_folder, write_scratch
 
 
-def _prepared_with_season(deliveries: DataFrame, seasons: DataFrame, how: str) -> DataFrame:
-    add_season = partial(salted_join, lookup=seasons, keys=["match_id"], how=how)
+def _prepared_with_season(deliveries: DataFrame, seasons: DataFrame) -> DataFrame:
+    add_season = partial(join_summary, summary=seasons, keys=["match_id"], how="left")
     return prepare_deliveries(deliveries, add_season)
 
 
@@ -33,13 +35,14 @@ class SeasonDeliveries:
 
     def publish(self, deliveries: DataFrame, matches: DataFrame) -> None:
         """Store all seasons."""
-        self._table.replace_all(_prepared_with_season(deliveries, match_seasons(matches), "left"))
+        self._table.replace_all(_prepared_with_season(deliveries, match_seasons(matches)))
 
     def reload(self, season: int, deliveries: DataFrame, matches: DataFrame) -> None:
         """Prepare and store one season again. The files of the others are not touched."""
         in_season = match_seasons(matches).filter(F.col("season_year") == season)
         nearby = deliveries.filter(in_match_range(in_season))
-        self._table.replace_parts(_prepared_with_season(nearby, in_season, "inner"), [season])
+        prepared = _prepared_with_season(nearby, in_season).filter(F.col("season_year") == season)
+        self._table.replace_parts(prepared, [season])
 
     def read(self) -> DataFrame:
         """The stored rows. A filter on ``season_year`` reads only that season's files."""
@@ -49,38 +52,39 @@ class SeasonDeliveries:
 class CorrectedDeliveries:
     """A stored copy of the deliveries into which the scorers' corrections are merged.
 
-    The table is divided into bands of neighbouring match ids, and a merge rewrites only the bands
-    that it touches. Winning corrections stay in it, deletes included, so that an older correction
-    that arrives in a later merge cannot undo them.
+    The table is divided into bands of neighbouring match ids, about ``band_rows`` rows each however
+    large it is, and a merge rewrites only the bands that it touches. Winning corrections stay in
+    it, deletes included, so that an older correction that arrives in a later merge cannot undo
+    them.
     """
 
-    # The first load fills about this many bands. Later ids open further ones, up to the maximum.
-    _INITIAL_BANDS = 64
-    _MAX_BANDS = 256
-    _MIN_BAND_WIDTH = 1_000
+    # Later and stray ids open further bands, up to this many for each that the first load fills.
+    _ROOM_TO_GROW = 4
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, band_rows: int = 50_000_000):
+        self._band_rows = band_rows
         added = "correction_id bigint, issued_at timestamp_ntz, change_type string, band int"
         self._schema = schemas.extended(schemas.DELIVERY, added)
         self._table = PartitionedTable(spark, f"{path}/deliveries", self._schema, "band")
         self._unusable = IncrementalTable(spark, f"{path}/unusable", schemas.CORRECTION)
-        self._layout = IncrementalTable(spark, f"{path}/layout", "band_width bigint")
+        self._layout = IncrementalTable(spark, f"{path}/layout", "band_width bigint, bands int")
 
     def _band(self) -> Column:
         layout = self._layout.read().first()
         if layout is None:
             raise ValueError("Initialize the table before merging corrections into it.")
-        return F.expr(f"int(pmod(match_id DIV {layout.band_width}, {self._MAX_BANDS}))")
+        return F.expr(f"int(pmod(match_id DIV {layout.band_width}, {layout.bands}))")
 
     def initialize(self, deliveries: DataFrame) -> None:
         """Store the uncorrected deliveries, unless the table is already there."""
         if self._table.exists():
             return
+        filled = max(math.ceil(deliveries.count() / self._band_rows), 1)
         # Percentiles keep a stray id from stretching the bands.
-        ends = F.percentile_approx(F.col("match_id") / self._INITIAL_BANDS, [0.01, 0.99])
-        width = F.greatest(F.ceil(ends[1] - ends[0]), F.lit(self._MIN_BAND_WIDTH))
-        ids = deliveries.select("match_id").distinct()
-        self._layout.add(ids.agg(width.alias("band_width")), "initial")
+        ends = F.percentile_approx(F.col("match_id") / filled, [0.01, 0.99])
+        width = clamp(F.ceil(ends[1] - ends[0]), 1, 2**62).alias("band_width")
+        bands = F.lit(self._ROOM_TO_GROW * filled).alias("bands")
+        self._layout.add(deliveries.select("match_id").distinct().agg(width, bands), "initial")
         banded = deliveries.withColumn("band", self._band())
         self._table.replace_all(schemas.padded(banded, self._schema))
 
@@ -114,7 +118,7 @@ class MatchRegister:
     """The match table with one row per match, brought up to date from landed CSV files.
 
     The newest line for a match supplies all its values. Each row keeps the file and line it came
-    from, so files may be loaded again or out of order.
+    from, so files may be loaded again or out of order. A load writes only its own rows.
     """
 
     # A row outranks another by these columns, in this order; null ranks lowest.
@@ -149,7 +153,7 @@ class MatchRegister:
     def _upsert(self, rows: DataFrame, label: str = "") -> None:
         has_id = F.col("match_id").isNotNull()
         self._unidentified.add(rows.filter(~has_id), label)
-        self._table.add(self._best_per_match(rows.filter(has_id)), label, compact=True)
+        self._table.add(self._best_per_match(rows.filter(has_id)), label)
 
     def initialize(self, matches: DataFrame) -> None:
         """Store the matches known before any file is loaded. Only the first call counts."""
@@ -179,21 +183,22 @@ class VenueScoreLedger:
     """Venue scores kept current from each new load of deliveries alone.
 
     What is stored is each match's score, because a match may span loads and a venue's highest
-    score cannot be updated without knowing them all.
+    score cannot be updated without knowing them all. Venues are looked up on reading, so a match
+    row may arrive after its deliveries.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "match_id bigint, venue_name string, score bigint"
-        self._scores = IncrementalTable(spark, path, schema, summed_by("match_id", "venue_name"))
+        schema = "match_id bigint, score bigint"
+        self._scores = IncrementalTable(spark, path, schema, summed_by("match_id"))
 
-    def apply(self, load_id: str, deliveries: DataFrame, matches: DataFrame) -> bool:
+    def apply(self, load_id: str, deliveries: DataFrame) -> bool:
         """Add a load, unless one with this id was added before. Returns whether it was new."""
-        return self._scores.add(match_scores(deliveries, matches), f"load-{load_id}")
+        return self._scores.add(match_runs(deliveries), f"load-{load_id}")
 
-    def read(self, after_load: str | None = None) -> DataFrame:
-        """The venue scores now, or as they stood after the given load."""
+    def read(self, matches: DataFrame, after_load: str | None = None) -> DataFrame:
+        """The venue scores now, or from the deliveries up to the given load."""
         as_of = None if after_load is None else f"load-{after_load}"
-        return summarize_venues(self._scores.read(as_of))
+        return summarize_venues(at_venues(self._scores.read(as_of), matches))
 
 
 def publish_season_deliveries_query(
@@ -266,6 +271,7 @@ def incremental_venue_scores_query(
     }
     history = []
     for load_no, is_in_load in loads.items():
-        ledger.apply(str(load_no), data.deliveries.filter(is_in_load), data.matches)
-        history.append(ledger.read(str(load_no)).select(F.lit(load_no).alias("load_no"), "*"))
+        ledger.apply(str(load_no), data.deliveries.filter(is_in_load))
+        scores = ledger.read(data.matches, str(load_no))
+        history.append(scores.select(F.lit(load_no).alias("load_no"), "*"))
     return reduce(DataFrame.union, history)

@@ -12,10 +12,13 @@ from stumpline.functions.planning import computed_once
 from stumpline.operators.skew import Salting, join_summary, mark_first, salted_join
 from stumpline.sources import landed, schemas
 from stumpline.sources.archive import Archive
+from stumpline.sources.store import IncrementalTable, PartitionedTable
 from stumpline.sources.workspace import new_folder, write_scratch
 
 _COUNTS = ("runs_scored", "extra_runs", "wides", "noballs")
 _LINKS = ["match_id", *ROLES]
+# Of the sound rows at a position, the greatest by these columns is accepted; null is least.
+_PRECEDENCE = ("received_at", "runs_scored", "wides", "noballs", *ROLES, "bowler_wicket")
 
 
 def _broken_links(deliveries: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def classify_deliveries(deliveries: DataFrame, matches: DataFrame, players: Data
     ``missing_key``: part of the position is null. ``bad_value``: the over is impossible, or a
     count of runs is null or negative. ``unknown_match``, ``unknown_player``: an id is not on
     record. Of the rows left at a position, one that arrived last is ``accepted`` and the others
-    are ``superseded``.
+    are ``superseded``; a tie is settled by the rows' values, so their order does not matter.
     """
     is_plausible = (
         F.col("over_id").between(1, OVERS_PER_INNINGS)
@@ -66,27 +69,30 @@ def classify_deliveries(deliveries: DataFrame, matches: DataFrame, players: Data
         ["match_id", "players"],
         "left",
     ).select(*deliveries.columns, fault.alias("fault"))
-    sound_and_latest = [F.asc_nulls_first("fault"), F.desc_nulls_last("received_at")]
+    sound_and_latest = [
+        F.asc_nulls_first("fault"),
+        *map(F.desc_nulls_last, _PRECEDENCE),
+        F.xxhash64(*deliveries.columns),
+    ]
     ranked = mark_first(checked, Salting.measure(deliveries, POSITION), sound_and_latest, "is_best")
     status = F.coalesce("fault", F.when(F.col("is_best"), "accepted").otherwise("superseded"))
     return ranked.select(*deliveries.columns, status.alias("status"))
 
 
 def validate_deliveries(
-    deliveries: DataFrame, matches: DataFrame, players: DataFrame, output_dir: str
+    deliveries: DataFrame, matches: DataFrame, players: DataFrame, store_dir: str
 ) -> DataFrame:
-    """Classify the deliveries, write them to a new folder and return what was written.
+    """Classify the deliveries, store them in place of any earlier run's and return what is stored.
 
-    Accepted rows go to ``destination=accepted`` and all others to ``destination=quarantine``. One
-    write fills both, so a tie between copies cannot put a row in both places or in neither.
+    The table is divided by ``destination``: ``accepted`` or ``quarantine``. One write fills both
+    parts, so a tie between copies cannot put a row in both places or in neither.
     """
-    classified = classify_deliveries(deliveries, matches, players)
     destination = F.when(F.col("status") == "accepted", "accepted").otherwise("quarantine")
-    classified.withColumn("destination", destination).write.parquet(
-        output_dir, partitionBy="destination"
-    )
-    written = deliveries.sparkSession.read.schema(classified.schema).parquet(output_dir)
-    return written.drop("destination")
+    classified = classify_deliveries(deliveries, matches, players)
+    checked = classified.withColumn("destination", destination)
+    table = PartitionedTable(deliveries.sparkSession, store_dir, checked.schema, "destination")
+    table.replace_all(checked)
+    return table.read()
 
 
 def problem_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -117,15 +123,15 @@ def problem_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 def csv_parse_audit(
     match_lines: DataFrame, appearance_lines: DataFrame, quarantine_dir: str
 ) -> DataFrame:
-    """Write the lines with problems to a new quarantine folder and return a row per problem."""
+    """Store the lines with problems, in place of any earlier run's, and list each problem."""
     sources = {
         "match_csv": problem_lines(match_lines, schemas.MATCH),
         "player_match_csv": problem_lines(appearance_lines, schemas.APPEARANCE),
     }
     labelled = [lines.select(F.lit(name).alias("source"), "*") for name, lines in sources.items()]
     rejected = reduce(DataFrame.union, labelled)
-    rejected.write.parquet(quarantine_dir)
-    quarantine = match_lines.sparkSession.read.schema(rejected.schema).parquet(quarantine_dir)
+    table = IncrementalTable(match_lines.sparkSession, quarantine_dir, rejected.schema)
+    quarantine = table.replace(rejected)
     return quarantine.select("source", "file_name", "line_no", F.inline("problems"))
 
 

@@ -70,6 +70,9 @@ class _VersionFolders:
         """The finished writes, oldest first."""
         return self._parse(dirname(marker) for marker in self.glob(f"*/{_MARKER}"))
 
+    def parts(self, version: _Version) -> list[str]:
+        return self.glob(f"{basename(version.path)}/*=*")
+
     def next_path(self, replacing: Sequence[_Version], label: str = "") -> str:
         """A folder numbered after all others, including those of interrupted writes."""
         if not re.fullmatch(_LABEL, label):
@@ -103,6 +106,33 @@ def _live(versions: list[_Version]) -> list[_Version]:
     return live[::-1]
 
 
+def _newest_parts(folders: _VersionFolders) -> dict[_Version, list[str]]:
+    """For each live write, newest first, the folders of the parts that no later write has."""
+    seen: set[str] = set()
+    newest = {}
+    for version in reversed(_live(folders.committed())):
+        newest[version] = [path for path in folders.parts(version) if basename(path) not in seen]
+        seen.update(map(basename, newest[version]))
+    return newest
+
+
+def replaced_data(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders of a stored table that later writes have replaced.
+
+    Whoever owns the storage may delete them once running readers have finished; only reading as of
+    an earlier write needs them. Markers are not listed, as they record which loads were applied.
+    """
+    folders = _VersionFolders(spark, path)
+    newest, replaced = _newest_parts(folders), []
+    for version in folders.committed():
+        if version in newest:
+            replaced += set(folders.parts(version)) - set(newest[version])
+        else:
+            content = folders.glob(f"{basename(version.path)}/*")
+            replaced += [entry for entry in content if basename(entry) != _MARKER]
+    return sorted(replaced)
+
+
 class IncrementalTable:
     """A table to which each run adds only its own rows.
 
@@ -129,20 +159,24 @@ class IncrementalTable:
         self._fold = fold
         self._fan_in = fan_in
 
-    def add(self, rows: DataFrame, label: str = "", *, compact: bool = False) -> bool:
-        """Add rows, unless a write with the same label is there. Returns whether it wrote.
-
-        With ``compact`` the write absorbs all earlier ones.
-        """
+    def add(self, rows: DataFrame, label: str = "") -> bool:
+        """Add rows, unless a write with the same label is there. Returns whether it wrote."""
         versions = self._folders.committed()
         if label and any(version.label == label for version in versions):
             return False
-        absorbed = _live(versions) if compact else self._due_for_compaction(versions)
+        absorbed = self._due_for_compaction(versions)
         path = self._folders.next_path(absorbed, label)
         self._combine([*map(self._scan, absorbed), rows.to(self._schema)]).write.parquet(path)
         self._folders.commit(path)
         return True
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make these rows the whole table, and return them as stored."""
+        path = self._folders.next_path(self._folders.committed())
+        rows.to(self._schema).write.parquet(path)
+        self._folders.commit(path)
+        return self.read()
+
     def read(self, as_of: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were after the write labelled ``as_of``."""
         versions = self._folders.committed()
@@ -172,7 +206,7 @@ class IncrementalTable:
 
 
 class PartitionedTable:
-    """A table divided by a whole-number column, whose parts can be read and replaced alone."""
+    """A table divided by the values of one column, whose parts can be read and replaced alone."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
         self._spark = spark
@@ -194,15 +228,11 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """Every part from the newest write that has it. A filter on the column skips folders."""
-        seen: set[str] = set()
         scans = []
-        for version in reversed(_live(self._folders.committed())):
-            parts = self._folders.glob(f"{basename(version.path)}/{self._column}=*")
-            newest = [path for path in parts if basename(path) not in seen]
-            seen.update(map(basename, newest))
-            if newest:
+        for version, parts in _newest_parts(self._folders).items():
+            if parts:
                 reader = self._spark.read.schema(self._schema).option("basePath", version.path)
-                scans.append(reader.parquet(*newest).select(*self._schema.names))
+                scans.append(reader.parquet(*parts).select(*self._schema.names))
         if not scans:
             return no_rows(self._spark, self._schema)
         return reduce(DataFrame.union, scans)

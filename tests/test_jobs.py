@@ -1,5 +1,6 @@
 """The jobs as an operator runs them: from the command line, with real folders."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,10 +13,12 @@ from stumpline import catalog
 from stumpline.cli import main
 from stumpline.functions.cricket import POSITION
 from stumpline.plans import validation
+from stumpline.plans.importing import archive_overview
 from stumpline.session import settings
 from stumpline.sources import schemas, workspace
 from stumpline.sources.archive import Archive
 from stumpline.sources.csv_files import write_csv
+from stumpline.sources.folders import FolderInUse
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples
 
 QUERIES = catalog.queries()
@@ -85,10 +88,11 @@ def test_a_mistaken_command_is_explained(arguments):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_every_delivery_is_either_accepted_or_quarantined(spark, messy_dir, tmp_path):
-    validation.validate_deliveries_query(spark, messy_dir, str(tmp_path / "checked"))
+def test_every_delivery_is_either_accepted_or_quarantined(spark, messy_dir, empty_dir, tmp_path):
+    for archive in (empty_dir, messy_dir):
+        validation.validate_deliveries_query(spark, archive, str(tmp_path))
     accepted, quarantined = (
-        spark.read.parquet(str(tmp_path / "checked" / f"destination={name}"))
+        spark.read.parquet(str(max(tmp_path.iterdir()) / f"destination={name}"))
         for name in ("accepted", "quarantine")
     )
 
@@ -100,13 +104,66 @@ def test_every_delivery_is_either_accepted_or_quarantined(spark, messy_dir, tmp_
 
 def test_a_line_with_several_problems_is_quarantined_once(spark, messy_dir, tmp_path):
     line = ["source", "file_name", "line_no"]
-    problems = validation.csv_parse_audit_query(spark, messy_dir, str(tmp_path / "lines"))
-    quarantined = spark.read.parquet(str(tmp_path / "lines"))
+    first = validation.csv_parse_audit_query(spark, messy_dir, str(tmp_path))
+    problems = validation.csv_parse_audit_query(spark, messy_dir, str(tmp_path))
+    quarantined = spark.read.parquet(str(max(tmp_path.iterdir())))
 
-    assert problems.count() > quarantined.count()
+    assert first.count() == problems.count() > quarantined.count()
     assert_same_rows(quarantined.select(*line), set(tuples(problems.select(*line))))
 
 
+def test_five_csv_files_lead_to_sql_and_charts_even_after_a_stop(spark, tmp_path):
+    # The lines are made up for the test; the last date of birth is deliberately not a date.
+    files = {
+        "deliveries": (schemas.DELIVERY, ["7,1,1,1,Owls,Foxes,1,,2,4,0,0,0,,0,0"] * 2),
+        "matches": (schemas.MATCH, ["1,7,Owls,Foxes,3/14/2015,2015,North,,,Owls,Owls,bat"]),
+        "players": (schemas.PLAYER, ["1,A. Rao,12/1/1990", "2,B Khan,tbc"]),
+        "appearances": (schemas.APPEARANCE, ["1,1,7,1,,,,,,,Owls,,2015", "2,2,7,2,,,,,,,Foxes"]),
+        "teams": (schemas.TEAM, ["1,Owls,East"]),
+    }
+    command = ["analyse", "--output", str(tmp_path / "out"), "--option", "dateFormat=M/d/yyyy"]
+    for name, (schema, lines) in files.items():
+        (tmp_path / name).write_text("\n".join([",".join(schema.names), *lines]))
+        command += [f"--{name}", str(tmp_path / name)]
+    archive = tmp_path / "out" / "archive"
+
+    def answer(*arguments: str) -> list[tuple]:
+        main([*arguments, "--data", str(archive), "--output", str(tmp_path / arguments[0])])
+        return tuples(pq.read_table(tmp_path / arguments[0]))
+
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        main([*command, "--teams", str(tmp_path / "mistyped")])
+    finished_first = set(archive.glob("*.parquet/*"))
+    main(command)
+
+    assert finished_first and finished_first < set(archive.glob("*.parquet/*"))
+    assert tuples(pq.read_table(tmp_path / "out" / "season_run_scorers")) == [("a rao", 2015, 8)]
+    dates = """
+        SELECT match_date, player.dob, years_since_debut
+        FROM match JOIN player_match USING (match_id) JOIN player USING (player_id)
+    """
+    played, years = date(2015, 3, 14), date.today().year - 2015
+    expected = [(played, date(1990, 12, 1), years), (played, None, None)]
+    assert_same_rows(answer("sql", dates), expected)
+    assert ("venue_scores", 1, "North", None, 8.0) in answer("run", "chart_data_export")
+    overview = archive_overview(spark, str(archive), date(2020, 1, 1))
+    assert_same_rows(
+        overview.filter("section RLIKE 'match_month|years_since' OR label = 'ball_by_ball'"),
+        [
+            ("stored", "ball_by_ball", None, 2.0),
+            ("view", "ball_by_ball", None, 2.0),
+            ("match_month", "2015-03", None, 1.0),
+            ("years_since_debut", "5", None, 1.0),
+            ("years_since_debut", None, None, 1.0),
+        ],
+    )
+    everything = set((tmp_path / "out").rglob("*"))
+    main(command)
+    with pytest.raises(FolderInUse):
+        main(["import", "--archive", str(archive), *command[5:]])
+    assert set((tmp_path / "out").rglob("*")) == everything
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     relaxed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with settings(spark, relaxed), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
