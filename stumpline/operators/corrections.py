@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.cricket import POSITION
 from stumpline.functions.nulls import all_present
+from stumpline.operators.skew import salted_join
+from stumpline.sources.workspace import write_scratch
 
 
 def is_upsert() -> Column:
@@ -32,3 +34,18 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*precedence, *values)).alias("winner"))
         .select(*POSITION, "winner.*")
     )
+
+
+def unusable_corrections(corrections: DataFrame) -> DataFrame:
+    """Each correction that cannot be applied, once, with the ``reason``."""
+    reason = F.when(all_present(*POSITION), "unknown_change").otherwise("missing_key")
+    return corrections.filter(~is_usable()).distinct().withColumn("reason", reason)
+
+
+def apply_corrections(deliveries: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The deliveries once each winning correction has cleared or refilled its position."""
+    # Once written, their true size is known, and a few winners spare the deliveries their shuffle.
+    winners = write_scratch(winning_corrections(corrections), "winners")
+    untouched = salted_join(deliveries, winners.select(*POSITION), POSITION, "anti")
+    corrected = untouched.unionByName(winners.filter(is_upsert()), allowMissingColumns=True)
+    return corrected.select(*deliveries.columns)

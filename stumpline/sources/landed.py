@@ -67,13 +67,15 @@ def load_declared(lines: DataFrame, schema: StructType, *, with_origin: bool = F
     return data_lines(lines).withColumn("record", record(schema)).select("record.*", *origin)
 
 
-def load_inferred(lines: DataFrame, expected: StructType) -> DataFrame:
+def load_inferred(
+    lines: DataFrame, expected: StructType, *, with_origin: bool = False
+) -> DataFrame:
     """One row per data line, named by the header and typed by inference.
 
     As in ``csv_files.read_inferred``, the columns named in ``expected`` end up with its types.
     """
-    inferred = infer_schema(lines) or expected
-    return conform(load_declared(lines, parsing_schema(inferred, expected)), expected)
+    schema = parsing_schema(infer_schema(lines) or expected, expected)
+    return conform(load_declared(lines, schema, with_origin=with_origin), expected)
 
 
 def header_names(lines: DataFrame) -> list[str]:

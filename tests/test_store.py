@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stumpline.catalog import plain_sql
-from stumpline.plans import maintenance
+from stumpline.plans import curation, maintenance, refresh
 from stumpline.sources import schemas
 from stumpline.sources.archive import Archive
-from stumpline.sources.store import IncrementalTable, latest_by, summed_by
+from stumpline.sources.store import IncrementalTable, latest_by, replaced_data, summed_by
+from tests.messy_archive import messy_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -19,6 +20,7 @@ from tests.support import (
     records,
     run_sql,
     tuples,
+    write_archive,
 )
 
 PAIR = "key string, value bigint"
@@ -131,7 +133,7 @@ def test_corrections_may_be_merged_in_any_order_and_again(spark, tmp_path, messy
 @pytest.mark.parametrize("spacing", [1_000, 10**12])
 def test_a_merge_rewrites_only_the_bands_it_touches(spark, tmp_path, spacing):
     match_ids = [number * spacing for number in range(200)] + [-(2**63)]
-    table = maintenance.CorrectedDeliveries(spark, str(tmp_path))
+    table = maintenance.CorrectedDeliveries(spark, str(tmp_path), band_rows=3)
     table.initialize(frame(spark, schemas.DELIVERY, [ball(match_id=id_) for id_ in match_ids]))
     before = files(tmp_path / "deliveries")
     recent = match_ids[190:200]
@@ -141,7 +143,12 @@ def test_a_merge_rewrites_only_the_bands_it_touches(spark, tmp_path, spacing):
 
     written = files(tmp_path / "deliveries").keys() - before.keys()
     assert len({path.parent.name for path in before}) >= 60
-    assert len({path.parent.name for path in written}) <= 4
+    touched = {path.parent.name for path in written}
+    assert len(touched) <= 5
+    replaced = [Path(path) for path in replaced_data(spark, str(tmp_path / "deliveries"))]
+    assert {(path.parent.name, path.name) for path in replaced} == {
+        ("00000001-00000001-", band) for band in touched
+    }
     assert_same_rows(table.read().select("match_id"), [(m,) for m in match_ids if m not in recent])
 
 
@@ -171,15 +178,59 @@ def test_a_load_that_is_sent_again_counts_once(spark, tmp_path):
 
     def apply(load_id: str, *rows: dict) -> bool:
         ledger = maintenance.VenueScoreLedger(spark, str(tmp_path))
-        return ledger.apply(load_id, frame(spark, schemas.DELIVERY, rows), matches)
+        return ledger.apply(load_id, frame(spark, schemas.DELIVERY, rows))
 
     assert apply("mon", ball(runs_scored=6), ball(match_id=2, runs_scored=4))
     assert apply("tue", ball(runs_scored=-4))
     assert not apply("mon", ball(runs_scored=6), ball(match_id=2, runs_scored=4))
 
     ledger = maintenance.VenueScoreLedger(spark, str(tmp_path))
-    assert tuples(ledger.read("mon")) == [("North", 2, 5.0, 6)]
-    assert tuples(ledger.read()) == [("North", 2, 3.0, 4)]
+    assert tuples(ledger.read(matches, "mon")) == [("North", 2, 5.0, 6)]
+    assert tuples(ledger.read(matches.filter("match_id = 1"))) == [("North", 1, 2.0, 2)]
+    # The second match's row arrives only now, long after its deliveries.
+    assert tuples(ledger.read(matches)) == [("North", 2, 3.0, 4)]
+
+
+def test_a_small_upsert_writes_only_its_own_rows(spark, tmp_path, messy_dir):
+    register = maintenance.MatchRegister(spark, str(tmp_path))
+    register.initialize(Archive(spark, messy_dir).matches)
+    before = files(tmp_path)
+
+    line = {"file_name": "a.csv", "line_no": 2, "line": "1,3,Owls"}
+    register.load(frame(spark, schemas.LANDED_LINE, [line]))
+
+    assert spark.read.parquet(*map(str, files(tmp_path).keys() - before.keys())).count() == 1
+    assert tuples(register.read().filter("status != 'kept'").select("match_id")) == [(3,)]
+
+
+def test_replaced_data_lists_old_files_but_not_their_markers(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), PAIR)
+    table.add(pairs(spark, ("a", 1)), "first")
+    old = {Path(file).name for file in table.read().inputFiles()}
+    assert not replaced_data(spark, str(tmp_path))
+
+    assert tuples(table.replace(pairs(spark, ("b", 2)))) == [("b", 2)]
+
+    assert {Path(path).name for path in replaced_data(spark, str(tmp_path))} == old | {"_SUCCESS"}
+
+
+def test_landed_files_refresh_the_archive_once_in_any_order(spark, tmp_path, messy_dir):
+    early = {
+        name: [line for line in lines if line["file_name"] == "b.csv"]
+        for name, lines in messy_tables().items()
+        if name.endswith("_csv")
+    }
+    base, store = Archive(spark, messy_dir), tmp_path / "store"
+    refreshed = refresh.RefreshedArchive(base, str(store))
+    refreshed.load(Archive(spark, write_archive(tmp_path / "early", early)))
+
+    query = refresh.refresh_from_landed_files_query
+    assert_matches_sql(query(spark, messy_dir, str(store)), plain_sql(query), messy_dir)
+
+    written = files(store)
+    refreshed.load(base)
+    assert files(store) == written and len(list(store.glob("reports/*"))) == 8
+    assert {row.match_id for row in refreshed.unidentified_matches().collect()} == {None}
 
 
 @pytest.mark.parametrize(
@@ -189,6 +240,7 @@ def test_a_load_that_is_sent_again_counts_once(spark, tmp_path):
         maintenance.merge_delivery_corrections_query,
         maintenance.upsert_match_files_query,
         maintenance.incremental_venue_scores_query,
+        curation.curate_player_seasons_query,
     ],
 )
 def test_running_a_job_again_on_its_store_changes_nothing(spark, tmp_path, messy_dir, query):
