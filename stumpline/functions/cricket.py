@@ -28,8 +28,6 @@ WICKETS_PER_INNINGS = 10
 LAST_POWERPLAY_OVER = 6
 LAST_MIDDLE_OVER = 15
 HIGH_IMPACT_RUNS = 6
-# No real innings comes near this. Models score one that exceeds it but do not learn from it.
-PLAUSIBLE_INNINGS_RUNS = 500
 
 
 def is_legal() -> Column:

@@ -4,14 +4,13 @@ A prediction sees only what was known at that moment of its match: no later deli
 recorded result. Earlier seasons are scored too, but by a model that was fitted on them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions import cricket
 from stumpline.functions.cricket import (
     OVER,
     OVERS_PER_INNINGS,
-    PLAUSIBLE_INNINGS_RUNS,
     POSITION,
     ROLES,
     WICKETS_PER_INNINGS,
@@ -20,6 +19,7 @@ from stumpline.functions.nulls import all_present
 from stumpline.functions.numeric import clamp
 from stumpline.models import training
 from stumpline.models.training import FIRST_HELD_OUT_SEASON, Forecast, fit_linear_model
+from stumpline.models.winners import match_winner_forecast
 from stumpline.operators.prepare import legal_deliveries
 from stumpline.operators.skew import salted_join
 from stumpline.plans.innings import chase_states, over_progression
@@ -57,8 +57,7 @@ def chase_win_probability(
         spread * run_rate,
     ]
     is_open = needed > 0
-    is_plausible = (F.col("target") <= PLAUSIBLE_INNINGS_RUNS) & (wickets <= WICKETS_PER_INNINGS)
-    model = fit_linear_model(states.filter(is_open & is_plausible), features, "binomial")
+    model = fit_linear_model(states.filter(is_open), features, "binomial")
     scored = states.withColumn("prediction", F.when(is_open, model).otherwise(1.0))
     return Forecast(
         scored.select(
@@ -93,11 +92,8 @@ def innings_score_forecast(
     innings = checkpoint(training.mark_held_out(innings, matches, held_out_from))
     so_far, final = F.col("runs_at_ten"), F.col("final_runs")
     examples = innings.withColumns({"outcome": final - so_far, "weight": F.lit(1)})
-    still_to_come = fit_linear_model(
-        examples.filter(final.between(0, PLAUSIBLE_INNINGS_RUNS)),
-        [so_far, clamp("wickets_at_ten", 0, WICKETS_PER_INNINGS)],
-        "gaussian",
-    )
+    features = [so_far, clamp("wickets_at_ten", 0, WICKETS_PER_INNINGS)]
+    still_to_come = fit_linear_model(examples, features, "gaussian")
     forecast = so_far + F.greatest(still_to_come, F.lit(0.0))
     scored = examples.withColumns({"outcome": final, "prediction": forecast})
     return Forecast(
@@ -112,10 +108,10 @@ def _over_situations(deliveries: DataFrame) -> DataFrame:
     return over_progression(deliveries).select(*OVER, before.alias("wickets_down"))
 
 
-def _player_factors(duels: DataFrame, role: str, exposure: Column) -> DataFrame:
+def _player_factors(duels: DataFrame, role: str) -> DataFrame:
     """Each player's wickets in training over those that the base chance leads one to expect."""
     prior = _PRIOR_WICKETS[role]
-    actual, expected = (F.sum(exposure * F.col(name)) for name in ("outcome", "base_chance"))
+    actual, expected = (F.sum(F.col("weight") * F.col(name)) for name in ("outcome", "base_chance"))
     records = duels.filter(~F.col("held_out")).groupBy(role)
     return records.agg(((actual + prior) / (expected + prior)).alias(f"{role}_factor"))
 
@@ -136,12 +132,10 @@ def wicket_probability(
     )
     overs = training.mark_held_out(_over_situations(deliveries), matches, held_out_from)
     duels = checkpoint(duels.join(overs, list(OVER)))
-    # A duel cannot outlast its over, so one that was sent many times teaches no more than once.
-    exposure = F.least("weight", F.lit(cricket.BALLS_PER_OVER))
     over, down = clamp("over_id", 1, OVERS_PER_INNINGS), F.col("wickets_down")
     situations = duels.groupBy("held_out", over.alias("over_id"), down).agg(
-        F.sum(exposure).alias("weight"),
-        (F.sum(exposure * F.col("outcome")) / F.sum(exposure)).alias("outcome"),
+        F.sum("weight").alias("weight"),
+        (F.sum(F.col("weight") * F.col("outcome")) / F.sum("weight")).alias("outcome"),
     )
     features = [over, over * over, down, down * down]
     base_chance = fit_linear_model(checkpoint(situations), features, "binomial")
@@ -149,7 +143,7 @@ def wicket_probability(
     scored = based = duels.withColumn("base_chance", base_chance)
     chance = F.col("base_chance")
     for role in ROLES:
-        scored = salted_join(scored, _player_factors(based, role, exposure), [role], "left")
+        scored = salted_join(scored, _player_factors(based, role), [role], "left")
         chance *= F.coalesce(f"{role}_factor", F.lit(1.0))
     prediction = clamp(chance, _MIN_CHANCE, 1 - _MIN_CHANCE).alias("prediction")
     scored = write_scratch(
@@ -185,4 +179,5 @@ def forecast_accuracy_query(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Archive(spark, data_dir)
     models = (chase_win_probability, innings_score_forecast, wicket_probability)
     evaluations = [model(data.deliveries, data.matches).evaluation for model in models]
+    evaluations.append(match_winner_forecast(data.matches).evaluation)
     return training.evaluation_table(spark, evaluations)

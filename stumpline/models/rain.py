@@ -17,13 +17,13 @@ from stumpline.functions.cricket import (
     BALLS_PER_OVER,
     INNINGS,
     OVERS_PER_INNINGS,
-    PLAUSIBLE_INNINGS_RUNS,
     WICKETS_PER_INNINGS,
 )
 from stumpline.functions.numeric import clamp
 from stumpline.functions.text import folded
 from stumpline.plans.innings import chase_states, over_progression
 from stumpline.sources.archive import Archive
+from stumpline.sources.schemas import extended, no_rows
 
 # The outcomes, lower-cased, of a match that was not played to its end.
 UNFINISHED_OUTCOMES = ("no result", "abandoned", "awarded")
@@ -34,11 +34,10 @@ class ResourceCurve:
     """The runs still to come with a share ``b`` of the balls and ``w`` of the wickets in hand.
 
     They are proportional to ``f * (1 - exp(-decay * b / f))``, where ``f = w ** wicket_power``.
-    The defaults serve only when there is no complete innings to learn from.
     """
 
-    decay: float = 0.7
-    wicket_power: float = 1.2
+    decay: float
+    wicket_power: float
 
     def share_left(self, balls_left: Column, wickets_down: Column) -> Column:
         """The share of a whole innings' resources that remains, from 0 to 1."""
@@ -63,7 +62,7 @@ def _runs_to_come(deliveries: DataFrame) -> DataFrame:
         "over_id",
         (F.col("wickets_down") - F.col("wickets")).alias("wickets_down"),
         (total - F.col("score") + F.col("runs")).alias("to_come"),
-        (is_complete & total.between(0, PLAUSIBLE_INNINGS_RUNS)).alias("is_example"),
+        is_complete.alias("is_example"),
     )
     return (
         starts.filter(F.col("is_example") & (F.col("wickets_down") < WICKETS_PER_INNINGS))
@@ -72,11 +71,14 @@ def _runs_to_come(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def learn_resources(deliveries: DataFrame) -> ResourceCurve:
-    """The curve that fits the complete first innings best, by weighted least squares."""
+def learn_resources(deliveries: DataFrame) -> ResourceCurve | None:
+    """The curve that fits the complete first innings best, by weighted least squares.
+
+    There is none without a complete innings.
+    """
     situations = np.array(_runs_to_come(deliveries).collect(), dtype=float)
     if not situations.size:
-        return ResourceCurve()
+        return None
     over, wickets_down, to_come, innings = situations.T
     decay, power = (
         axis.reshape(-1, 1)
@@ -137,11 +139,13 @@ def rain_adjusted_targets(
     """Each interruption of a chase with the ``par_score`` that applies if play does not resume.
 
     The chasing side is ``ahead`` with ``revised_target`` runs or more, ``level`` with exactly the
-    par score and otherwise ``behind``.
+    par score and otherwise ``behind``. With no complete innings to learn from, all these are null.
     """
-    left = learn_resources(deliveries).share_left(F.col("balls_left"), F.col("wickets_down"))
+    left = F.lit(None).cast("double")
+    if curve := learn_resources(deliveries):
+        left = curve.share_left(F.col("balls_left"), F.col("wickets_down"))
     lead = F.col("chase_runs") - F.col("par_score")
-    standing = F.when(lead > 0, "ahead").when(lead == 0, "level").otherwise("behind")
+    standing = F.when(lead > 0, "ahead").when(lead == 0, "level").when(lead < 0, "behind")
     return (
         interruptions(deliveries, matches, pause)
         .withColumn("resources_used", 1 - left)
@@ -151,14 +155,19 @@ def rain_adjusted_targets(
 
 
 def resource_table(deliveries: DataFrame) -> DataFrame:
-    """The umpires' sheet: the share of resources left for all whole overs left and wickets down."""
+    """The umpires' sheet: the share of resources left for all whole overs left and wickets down.
+
+    It has no rows if there is no complete innings to learn from.
+    """
     situations = deliveries.sparkSession.range(1, OVERS_PER_INNINGS + 1).select(
         F.col("id").cast("int").alias("overs_left"),
         F.explode(F.lit(list(range(WICKETS_PER_INNINGS)))).alias("wickets_down"),
     )
-    share = learn_resources(deliveries).share_left(
-        BALLS_PER_OVER * F.col("overs_left"), F.col("wickets_down")
-    )
+    curve = learn_resources(deliveries)
+    if curve is None:
+        schema = extended(situations.schema, "resources_left double")
+        return no_rows(deliveries.sparkSession, schema)
+    share = curve.share_left(BALLS_PER_OVER * F.col("overs_left"), F.col("wickets_down"))
     return situations.withColumn("resources_left", share)
 
 

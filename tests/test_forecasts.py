@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stumpline.models import forecasts
+from stumpline.models import forecasts, winners
 from stumpline.sources import schemas
 from stumpline.sources.archive import Archive
 from tests.support import assert_matches_sql, assert_same_rows, ball, frame, tuples
@@ -22,6 +22,24 @@ WITH scored AS (
 )
 """
 FACTS_SQL = {
+    winners.match_winner_forecast_query: """
+        WITH games AS (
+            SELECT match_id, min(match_date) AS day, min(team1) AS home, min(team2) AS away,
+                   min(match_winner) AS winner,
+                   count_if(season_year >= 2023) > 0 IS TRUE AS held_out
+            FROM match_info WHERE match_id IS NOT NULL GROUP BY match_id
+            HAVING count(DISTINCT (match_date, team1, team2, match_winner)) = 1
+               AND day IS NOT NULL AND home <> away AND winner IN (home, away)
+        )
+        SELECT g.match_id, g.day AS match_date, g.home AS team1, g.away AS team2,
+               count(*) FILTER (g.home IN (e.home, e.away)) AS team1_games,
+               count(*) FILTER (g.home = e.winner) AS team1_wins,
+               count(*) FILTER (g.away IN (e.home, e.away)) AS team2_games,
+               count(*) FILTER (g.away = e.winner) AS team2_wins,
+               g.winner = g.home AS team1_won, g.held_out
+        FROM games g LEFT JOIN games e ON e.day < g.day
+        GROUP BY ALL
+    """,
     forecasts.chase_win_probability_query: f"""{SCORED},
         firsts AS (SELECT match_id, sum(runs) AS total FROM scored WHERE innings_no = 1 GROUP BY 1)
         SELECT DISTINCT match_id, over_id,
@@ -158,5 +176,41 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, season, matches):
 
 def test_accuracy_report_lists_each_model_ahead_of_its_baseline(spark, sample_dir):
     report = forecasts.forecast_accuracy_query(spark, sample_dir).collect()
-    assert len({row.model for row in report}) == 3
+    assert len({row.model for row in report}) == 4
     assert all(0 < row.model_error < row.baseline_error for row in report)
+
+
+def test_winner_model_beats_the_base_rate(large):
+    forecast = winners.match_winner_forecast(large.matches)
+    won, chance, base_rate = split(forecast, "team1_won", "probability")
+    error, baseline = np.mean((won - chance) ** 2), np.mean((won - base_rate) ** 2)
+    assert error <= 0.9 * baseline
+    assert_reported(forecast, error, baseline)
+
+
+def test_a_winner_forecast_sees_no_result_of_its_own_day_or_later(spark, sample_dir):
+    matches = Archive(spark, sample_dir).matches.filter("season_year IS NOT NULL")
+    (day,) = matches.filter("season_year = 2024").agg(F.mode("match_date")).first()
+    winner, home, away = F.col("match_winner"), F.col("team1"), F.col("team2")
+    loser = F.when(winner == home, away).when(winner == away, home).otherwise(winner)
+    is_future = (F.col("match_date") >= day) & (F.col("season_year") >= 2023)
+    rewritten = matches.withColumn("match_winner", F.when(is_future, loser).otherwise(winner))
+
+    def early(table):
+        rows = winners.match_winner_forecast(table).predictions.filter(F.col("match_date") <= day)
+        return tuples(rows.select("match_id", "probability"))
+
+    assert_same_rows(early(rewritten), early(matches))
+
+
+def test_the_score_forecast_learns_from_innings_of_any_size(spark):
+    rows = [
+        ball(match_id=match, over_id=over, runs_scored=300 + 100 * match)
+        for match in range(3)
+        for over in (1, 11)
+    ]
+    forecast = forecasts.innings_score_forecast(
+        frame(spark, schemas.DELIVERY, rows), frame(spark, schemas.MATCH, [])
+    )
+    found = sorted(row.forecast for row in forecast.predictions.collect())
+    assert found == pytest.approx([600, 800, 1_000], abs=1)
