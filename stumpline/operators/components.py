@@ -32,7 +32,7 @@ def _pointers(links: DataFrame, seed: int | None) -> DataFrame:
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by what they merged into. Merging makes hubs, hence the salt."""
+    """Replace the nodes in a column by what they merged into. Merging makes hubs to salt."""
     moved = salted_join(rows, merges.toDF(column, "_target"), [column], "left")
     return moved.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
 

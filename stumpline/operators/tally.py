@@ -31,6 +31,9 @@ class Tally:
 
     def join(self, table: DataFrame, on: Sequence[str], bring: Sequence[str] = ()) -> "Tally":
         """The tally of an inner join with ``table``, with the ``bring`` columns as further keys."""
+        if bring:
+            # One shuffle by the join key then serves both the counting and the join.
+            table = table.select(*on, *bring).repartition(*on)
         copies = table.groupBy(*on, *bring).agg(F.count("*").alias(_COPIES))
         scaled = {name: F.col(name) * F.col(_COPIES) for name in self.measures}
         has_finer_keys = not set(self.rows.columns) <= {*on, *self.measures}

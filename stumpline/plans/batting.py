@@ -7,6 +7,7 @@ from stumpline.functions import cricket
 from stumpline.functions.cricket import INNINGS, ROLES, bat_runs, strike_rate
 from stumpline.functions.nulls import all_present
 from stumpline.functions.numeric import or_zero, ratio
+from stumpline.functions.planning import computed_once
 from stumpline.operators.matches import match_dates
 from stumpline.operators.ordered import RunningSum, Trailing, with_running
 from stumpline.operators.prepare import classify_batting_style, flag_veterans, legal_deliveries
@@ -15,40 +16,37 @@ from stumpline.operators.tally import Tally
 from stumpline.plans.analyses import APPEARANCE_KEY, tally_by_appearance
 from stumpline.sources.archive import Archive
 
-_BATTER_INNINGS = [*INNINGS, "player_id"]
 
+def _batter_innings(deliveries: DataFrame) -> DataFrame:
+    """A row for each player who was on strike or was out in an innings.
 
-def _scores(deliveries: DataFrame) -> DataFrame:
+    ``runs`` is null for one who was run out without ever being on strike.
+    """
+    runs = F.col("runs_scored")
+    on_strike = F.col("role") == "striker"
     return (
-        deliveries.filter(all_present(*INNINGS, "striker"))
-        .groupBy(*INNINGS, F.col("striker").alias("player_id"))
+        deliveries.filter(all_present(*INNINGS))
+        .unpivot([*INNINGS, "runs_scored", "wides"], ["striker", "player_out"], "role", "player_id")
+        .filter(all_present("player_id"))
+        .groupBy(*INNINGS, "player_id")
         .agg(
-            F.sum(bat_runs()).alias("runs"),
-            F.count_if(cricket.is_faced()).alias("balls"),
-            F.count_if(F.col("runs_scored") == 4).alias("fours"),
-            F.count_if(F.col("runs_scored") == 6).alias("sixes"),
+            F.sum(F.when(on_strike, bat_runs())).alias("runs"),
+            F.count_if(on_strike & cricket.is_faced()).alias("balls"),
+            F.count_if(on_strike & (runs == 4)).alias("fours"),
+            F.count_if(on_strike & (runs == 6)).alias("sixes"),
+            F.bool_or(~on_strike).alias("dismissed"),
         )
     )
 
 
-def _dismissals(deliveries: DataFrame) -> DataFrame:
-    outs = deliveries.filter(all_present(*INNINGS, "player_out"))
-    return outs.select(*INNINGS, F.col("player_out").alias("player_id")).distinct()
-
-
 def batting_scorecards(deliveries: DataFrame) -> DataFrame:
     """A line for each batter who faced a ball in an innings.
 
     ``dismissed`` also covers being run out at the non-striker's end.
     """
-    outs = _dismissals(deliveries).withColumn("is_out", F.lit(True))
-    return (
-        _scores(deliveries)
-        .join(outs, _BATTER_INNINGS, "left")
-        .withColumn("strike_rate", strike_rate(F.col("runs"), F.col("balls")))
-        .withColumn("dismissed", F.col("is_out").isNotNull())
-        .drop("is_out")
-    )
+    lines = _batter_innings(deliveries).filter(all_present("runs"))
+    rate = strike_rate(F.col("runs"), F.col("balls")).alias("strike_rate")
+    return lines.select(*lines.drop("dismissed").columns, rate, "dismissed")
 
 
 def career_batting(deliveries: DataFrame, players: DataFrame) -> DataFrame:
@@ -57,33 +55,22 @@ def career_batting(deliveries: DataFrame, players: DataFrame) -> DataFrame:
     ``average`` is runs per dismissal, and null for a batter who was never out.
     """
     careers = (
-        _scores(deliveries)
+        _batter_innings(deliveries.filter(all_present("striker")))
         .groupBy("player_id")
         .agg(
-            F.count("*").alias("innings"),
+            F.count("runs").alias("innings"),
             F.sum("runs").alias("runs"),
             F.max("runs").alias("highest"),
             F.count_if(F.col("runs").between(50, 99)).alias("fifties"),
             F.count_if(F.col("runs") >= 100).alias("hundreds"),
+            F.count_if("dismissed").alias("dismissals"),
         )
-    )
-    outs = (
-        _dismissals(deliveries.filter(all_present("striker")))
-        .groupBy("player_id")
-        .agg(F.count("*").alias("outs"))
+        .filter(F.col("innings") > 0)
     )
     names = players.groupBy("player_id").agg(F.min("player_name").alias("player_name"))
-    return (
-        careers.join(outs, "player_id", "left")
-        .join(names, "player_id", "left")
-        .select(
-            "player_id",
-            "player_name",
-            *careers.columns[1:],
-            or_zero("outs").alias("dismissals"),
-            ratio("runs", "outs").alias("average"),
-        )
-    )
+    average = ratio("runs", "dismissals").alias("average")
+    named = careers.join(names, "player_id", "left")
+    return named.select("player_id", "player_name", *careers.columns[1:], average)
 
 
 def batter_form(deliveries: DataFrame, matches: DataFrame, recent_matches: int = 5) -> DataFrame:
@@ -134,11 +121,10 @@ def batter_bowler_matchups(deliveries: DataFrame) -> DataFrame:
         F.count("match_id").alias("matches"),
         *(F.sum(name).alias(name) for name in ("dots", "wickets", "runs")),
     )
-    overall = (
-        legal_deliveries(deliveries)
-        .filter(all_present(*ROLES))
-        .groupBy("striker")
-        .agg(F.sum(bat_runs()).alias("all_runs"), F.count("*").alias("all_balls"))
+    measures = {name: F.col(name) for name in matchups.drop(*ROLES).columns}
+    matchups = matchups.select(*ROLES, computed_once(**measures))
+    overall = matchups.groupBy("striker").agg(
+        F.sum("runs").alias("all_runs"), F.sum("balls").alias("all_balls")
     )
     runs, balls = F.col("runs"), F.col("balls")
     against_others = strike_rate(F.col("all_runs") - runs, F.col("all_balls") - balls)

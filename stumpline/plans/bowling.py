@@ -8,6 +8,7 @@ from stumpline.functions.cricket import INNINGS
 from stumpline.functions.nulls import all_present
 from stumpline.functions.text import folded
 from stumpline.operators.ordered import RunningSum, with_running
+from stumpline.operators.skew import salted_join
 from stumpline.operators.tally import Tally
 from stumpline.sources.archive import Archive
 from stumpline.sources.workspace import checkpoint
@@ -59,7 +60,7 @@ def phase_bowling(deliveries: DataFrame, min_balls: int = 30) -> DataFrame:
     ties = bowlers.groupBy("phase", "economy").agg(F.count("*").alias("tied"))
     ranks = with_running(ties, ["phase"], ["economy"], so_far=RunningSum(F.col("tied")))
     rank = (F.col("so_far") - F.col("tied") + 1).cast("int").alias("economy_rank")
-    return bowlers.join(ranks, ["phase", "economy"]).select(*bowlers.columns, rank)
+    return salted_join(bowlers, ranks, ["phase", "economy"]).select(*bowlers.columns, rank)
 
 
 def dismissal_mix_by_skill(deliveries: DataFrame, players: DataFrame) -> DataFrame:

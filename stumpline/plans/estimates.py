@@ -1,7 +1,5 @@
 """Distinct counts, quantiles and heavy hitters from mergeable sketches of fixed size."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,20 +77,15 @@ def frequent_players(deliveries: DataFrame, min_share: float = 0.005) -> DataFra
     # A sketch that tracks k items errs by at most 2.625 / k of all rows.
     tracked = int(2.625 / error) + 1
     reported = int(1 / (min_share - 2 * error)) + 1
-
-    def partial_sketches(role: str) -> DataFrame:
+    return (
+        deliveries.unpivot([], list(ROLES), "role", "player_id")
+        .filter(all_present("player_id"))
         # Tasks merge their sketches in groups first, so that no task has to merge them all.
-        return (
-            deliveries.filter(all_present(role))
-            .groupBy(F.lit(role).alias("role"), F.spark_partition_id() % _SKETCH_GROUPS)
-            .agg(
-                F.expr(f"approx_top_k_accumulate({role}, {tracked})").alias("sketch"),
-                F.count("*").alias("rows"),
-            )
+        .groupBy("role", F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(player_id, {tracked})").alias("sketch"),
+            F.count("*").alias("rows"),
         )
-
-    return (
-        reduce(DataFrame.union, map(partial_sketches, ROLES))
         .groupBy("role")
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),

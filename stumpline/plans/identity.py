@@ -7,8 +7,9 @@ from stumpline.functions.numeric import or_zero
 from stumpline.functions.text import normalized_name
 from stumpline.operators.fuzzy import close_names
 from stumpline.operators.prepare import legal_deliveries, normalize_names
-from stumpline.operators.skew import join_summary
+from stumpline.operators.skew import salted_join
 from stumpline.sources.archive import Archive
+from stumpline.sources.workspace import checkpoint
 
 
 def namesake_players(players: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def namesake_players(players: DataFrame, deliveries: DataFrame) -> DataFrame:
         .groupBy(F.col("striker").alias("player_id"))
         .agg(F.sum("runs_scored").alias("runs"))
     )
-    holders = (
+    holders = checkpoint(
         normalize_names(players)
         .select("player_name", "player_id")
         .dropna()
@@ -31,7 +32,7 @@ def namesake_players(players: DataFrame, deliveries: DataFrame) -> DataFrame:
         .agg(F.count("player_id").alias("players"), F.sum("runs").alias("name_runs"))
         .filter(F.col("players") > 1)
     )
-    namesakes = join_summary(holders, shared_names, ["player_name"])
+    namesakes = salted_join(holders, shared_names, ["player_name"])
     return namesakes.select("player_name", "player_id", "players", "runs", "name_runs")
 
 

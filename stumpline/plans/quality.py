@@ -12,7 +12,19 @@ from pyspark.sql.types import DataType, StringType
 from stumpline.functions import cricket
 from stumpline.functions.nulls import all_present, is_placeholder
 from stumpline.functions.numeric import or_zero
-from stumpline.sources.archive import Archive, Tables
+from stumpline.plans.analyses import APPEARANCE_KEY
+from stumpline.sources.archive import CORE_TABLES, Archive, Tables
+
+# For each link, the table and key columns of the rows that refer and of those referred to.
+_LINKS = {
+    "delivery_match": (("deliveries", "match_id"), ("matches", "match_id")),
+    "striker_appearance": (("deliveries", "match_id", "striker"), ("appearances", *APPEARANCE_KEY)),
+    "bowler_appearance": (("deliveries", "match_id", "bowler"), ("appearances", *APPEARANCE_KEY)),
+    "appearance_player": (("appearances", "player_id"), ("players", "player_id")),
+    "appearance_match": (("appearances", "match_id"), ("matches", "match_id")),
+    "match_team": (("matches", "team1"), ("teams", "team_name")),
+}
+_CHILD, _PARENT = 0, 1
 
 
 def _rows_where(condition: Column) -> Column:
@@ -20,39 +32,47 @@ def _rows_where(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("rows"))))
 
 
-def audit_link(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
-    """One row that says what an inner join of the two key tables would drop or repeat.
-
-    Columns pair up by position. Only counts per key are joined, never the rows themselves.
-    """
-    keys = parent_keys.columns
-    children = child_keys.toDF(*keys).groupBy(*keys).agg(F.count("*").alias("rows"))
-    parents = parent_keys.groupBy(*keys).agg(F.count("*").alias("parents"))
-    return children.join(parents, keys, "left").agg(
-        or_zero(F.sum("rows")).alias("child_rows"),
-        _rows_where(~all_present(*keys)).alias("null_key_rows"),
-        _rows_where(all_present(*keys) & F.isnull("parents")).alias("unmatched_rows"),
-        _rows_where(F.col("parents") > 1).alias("repeated_rows"),
-        or_zero(F.sum(F.col("rows") * F.col("parents"))).alias("joined_rows"),
+def _key_counts(tables: Tables, side: int) -> DataFrame:
+    """``link, key, has_key, rows`` for one side of every link, from a single scan of each table."""
+    keys_by_table = defaultdict(list)
+    for link, sides in _LINKS.items():
+        table, *columns = sides[side]
+        key = F.struct(
+            F.lit(link).alias("link"),
+            F.concat_ws("/", *columns).alias("key"),
+            all_present(*columns).alias("has_key"),
+        )
+        keys_by_table[table].append(key)
+    listed = (
+        getattr(tables, table).select(F.inline(F.array(*keys)))
+        for table, keys in keys_by_table.items()
     )
+    by_key = reduce(DataFrame.union, listed).groupBy("link", "key", "has_key")
+    return by_key.agg(F.count("*").alias("rows"))
 
 
 def join_loss_audit(tables: Tables) -> DataFrame:
-    """``audit_link`` for each of the six links between the tables."""
-    match_ids = tables.matches.select("match_id")
-    line_ups = tables.appearances.select("match_id", "player_id")
-    links = {
-        "delivery_match": (tables.deliveries.select("match_id"), match_ids),
-        "striker_appearance": (tables.deliveries.select("match_id", "striker"), line_ups),
-        "bowler_appearance": (tables.deliveries.select("match_id", "bowler"), line_ups),
-        "appearance_player": (line_ups.select("player_id"), tables.players.select("player_id")),
-        "appearance_match": (line_ups.select("match_id"), match_ids),
-        "match_team": (tables.matches.select("team1"), tables.teams.select("team_name")),
-    }
-    audits = [
-        audit_link(*sides).select(F.lit(name).alias("link"), "*") for name, sides in links.items()
-    ]
-    return reduce(DataFrame.union, audits)
+    """For each of the six links between the tables, what an inner join would drop or repeat.
+
+    Only counts per key are joined, never the rows themselves.
+    """
+    parents = _key_counts(tables, _PARENT).filter("has_key").withColumnRenamed("rows", "parents")
+    joined = _key_counts(tables, _CHILD).join(parents, ["link", "key", "has_key"], "left")
+    # A row of nothing for each link, so that empty tables are reported too.
+    links = joined.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(_LINKS))).alias("link")
+    )
+    return (
+        joined.unionByName(links, allowMissingColumns=True)
+        .groupBy("link")
+        .agg(
+            or_zero(F.sum("rows")).alias("child_rows"),
+            _rows_where(~F.col("has_key")).alias("null_key_rows"),
+            _rows_where(F.col("has_key") & F.isnull("parents")).alias("unmatched_rows"),
+            _rows_where(F.col("parents") > 1).alias("repeated_rows"),
+            or_zero(F.sum(F.col("rows") * F.col("parents"))).alias("joined_rows"),
+        )
+    )
 
 
 def _value_counts(table: DataFrame) -> DataFrame:
@@ -134,8 +154,7 @@ def join_loss_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and placeholder text in every column of the five core tables."""
     data = Archive(spark, data_dir)
-    names = ("ball_by_ball", "match_info", "player", "player_match", "team")
-    return column_profile({name: data.read(name) for name in names})
+    return column_profile({name: data.read(name) for name in CORE_TABLES})
 
 
 def result_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,17 +20,23 @@ TOSS_DECISIONS = ("bat", "field")
 def season_leaders(deliveries: DataFrame, matches: DataFrame, places: int = 10) -> DataFrame:
     """Each season's leading run scorers, wicket takers and catchers. Ties share a place."""
 
-    def board(name: str, player: str, amount: Column, counts: Column) -> DataFrame:
-        return (
-            deliveries.filter(counts & all_present(player))
-            .groupBy("match_id", F.col(player).alias("player_id"))
-            .agg(F.sum(amount).alias("total"), F.lit(name).alias("board"))
+    def credit(board: str, player: str, amount: Column) -> Column:
+        return F.struct(
+            F.lit(board).alias("board"),
+            F.col(player).alias("player_id"),
+            amount.cast("int").alias("amount"),
         )
 
+    credits = F.array(
+        credit("runs", "striker", F.col("runs_scored")),
+        credit("wickets", "bowler", F.col("bowler_wicket")),
+        credit("catches", "fielder", folded("out_type").isin(*CATCHES)),
+    )
     per_match = (
-        board("runs", "striker", F.col("runs_scored"), counts=F.col("runs_scored") != 0)
-        .union(board("wickets", "bowler", F.lit(1), counts=F.col("bowler_wicket")))
-        .union(board("catches", "fielder", F.lit(1), counts=folded("out_type").isin(*CATCHES)))
+        deliveries.select("match_id", F.inline(credits))
+        .filter(all_present("player_id") & (F.col("amount") != 0))
+        .groupBy("match_id", "board", "player_id")
+        .agg(F.sum("amount").alias("total"))
     )
     # With the filter on the rank, each task passes on only its own leaders to this window.
     ranking = Window.partitionBy("season_year", "board").orderBy(F.desc("total"))

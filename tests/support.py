@@ -116,3 +116,10 @@ def assert_matches_sql(result: DataFrame, sql: str, archive_dir: str) -> None:
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after an action on ``rows``, the plan that was really run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scans_of(table: str, rows: DataFrame) -> int:
+    """Run the query and count how often it really read the table's files."""
+    rows.collect()
+    final_plan = physical_plan(rows).partition("== Initial Plan ==")[0]
+    return final_plan.count(f"{table}.parquet")

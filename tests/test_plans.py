@@ -9,7 +9,7 @@ from stumpline.plans.maintenance import SeasonDeliveries
 from stumpline.plans.views import sql_over_views_query
 from stumpline.session import settings
 from stumpline.sources.archive import Archive
-from tests.support import physical_plan
+from tests.support import physical_plan, scans_of
 
 QUERIES = catalog.queries()
 
@@ -76,6 +76,36 @@ def test_short_lists_need_no_full_sort(plan_of, name):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+@pytest.mark.usefixtures("plan_of")
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("season_leaders", 1),
+        ("join_loss_audit", 1),
+        ("batting_scorecards", 1),
+        ("career_batting", 1),
+        ("batter_bowler_matchups", 1),
+        ("frequent_players", 1),
+        ("running_total", 2),
+    ],
+)
+def test_deliveries_are_not_read_again(spark, data_root, name, scans):
+    assert scans_of("ball_by_ball", QUERIES[name](spark, str(data_root / "sf0.001"))) == scans
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("season_run_scorers", 9),
+        ("powerplay_economy", 6),
+        ("runs_in_wins", 10),
+        ("venue_scores", 4),
+    ],
+)
+def test_a_lookup_is_counted_and_joined_in_one_shuffle(plan_of, name, shuffles):
+    assert plan_of(name).count("Exchange") == shuffles
+
+
 def test_leader_boards_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("season_leaders"))
 

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stumpline.operators import components
 from stumpline.operators.fixed_point import PlacedEdges
 from stumpline.operators.ordered import (
     BLOCK,
+    Latest,
     RunningSum,
     Trailing,
     cut_into_blocks,
@@ -67,6 +69,27 @@ def test_salted_pieces_are_not_merged_again_for_being_small_in_bytes(spark, skew
         assert largest_share(joined, F.spark_partition_id()) < 0.12
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark, skewed):
+    rows = spark.range(1_500 * 51).selectExpr("id % 1500 AS key")
+    assert rows.filter(~Salting.measure(rows, ["key"]).is_hot()).isEmpty()
+
+
+def test_a_hub_with_a_third_of_the_links_overloads_no_task(spark, skewed, monkeypatch):
+    shares = []
+
+    def measured_join(*arguments):
+        joined = salted_join(*arguments)
+        shares.append(largest_share(checkpoint(joined), F.spark_partition_id()))
+        return joined
+
+    monkeypatch.setattr(components, "salted_join", measured_join)
+    hub = F.when(F.col("id") % 3 == 0, -1).otherwise(-2 - F.col("id") % 400)
+    roots = components.component_roots(skewed.select("id", hub))
+
+    assert roots.filter("root = -1").count() == ROWS / 3 + 1
+    assert len(shares) >= 4 and max(shares) < 0.12
+
+
 def test_a_lookup_within_the_broadcast_limit_is_joined_without_a_shuffle(spark, skewed):
     lookup = spark.range(400).selectExpr("id AS key", "id AS detail")
     for limit, is_shuffled in (("1m", False), ("1k", True)):
@@ -125,12 +148,17 @@ def test_blocks_split_a_hot_group(skewed):
 def test_running_measures_equal_a_plain_window(skewed, size):
     rows = skewed.filter(F.col("id") < size).withColumn("value", F.col("id") % 11 - 5)
     window = Window.partitionBy("key").orderBy("id")
+    rare = F.when(F.col("id") % 997 == 3, F.col("id"))
     expected = rows.select(
-        "*", F.sum("value").over(window), F.collect_list("value").over(window.rowsBetween(-5, 0))
+        "*",
+        F.sum("value").over(window),
+        F.collect_list("value").over(window.rowsBetween(-5, 0)),
+        F.last(rare, ignorenulls=True).over(window),
     )
 
+    value = F.col("value")
     found = with_running(
-        rows, ["key"], ["id"], total=RunningSum(F.col("value")), last=Trailing(F.col("value"), 6)
+        rows, ["key"], ["id"], total=RunningSum(value), last=Trailing(value, 6), seen=Latest(rare)
     )
 
     assert_same_rows(found, tuples(expected))
