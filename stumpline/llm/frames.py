@@ -56,7 +56,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def per_worker(spark: SparkSession, seed: S, build: Callable[[S], T]) -> Callable[[], T]:
-    """Broadcast ``seed``. Tasks call the result for ``build(seed)``, made once per Python worker."""
+    """Broadcast ``seed``. Tasks call the result for ``build(seed)``, made once per worker."""
     broadcast = spark.sparkContext.broadcast({"seed": seed})
 
     def built() -> T:

@@ -133,8 +133,9 @@ def train_language_filters(
     mislabelled texts. Repeated rows each count, and a label whose texts have no letter is not
     learned. More than ``MAX_LANGUAGES`` labels are an error.
     """
-    labelled = docs.select(whole_text(text).alias("text"), column(lang).cast("string").alias("lang"))
-    labelled = labelled.filter(F.col("lang").isNotNull())
+    labelled = docs.filter(column(lang).isNotNull()).select(
+        whole_text(text).alias("text"), column(lang).cast("string").alias("lang")
+    )
     labels = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(labels) > MAX_LANGUAGES:
         raise ValueError(f"Column {lang} has more than {MAX_LANGUAGES} languages.")
@@ -184,10 +185,10 @@ def _prediction(spark: SparkSession, text: str, filters: LanguageFilters) -> Col
 def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the share of the text's n-grams typical of that language.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is every text if no language
-    was learned. Long texts are read whole. A tie goes to the language with more training text, then
-    to the first by name. Every row comes back, repeats included; columns named like the two results
-    are replaced, and an empty table gives no rows.
+    A text that is null or has no letter is ``und`` with score 0, and so is every text if no
+    language was learned. Long texts are read whole. A tie goes to the language with more training
+    text, then to the first by name. Every row comes back, repeats included; columns named like the
+    two results are replaced, and an empty table gives no rows.
     """
     return with_fields(docs, _prediction(docs.sparkSession, text, filters))
 

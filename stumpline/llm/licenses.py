@@ -179,11 +179,12 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document and licence found in it.
 
-    Returns ``key``, ``license``, ``terms``, the best ``containment`` and ``near_word``, the place of
-    the first matching window. Case and punctuation are ignored. Where rival templates match at one
-    window, such as two versions of a licence, only the best contained counts; ties go to the longer
-    template, then to the later name. A template needs three words; give a long licence by a few
-    telling sentences, since a candidate carries as much context as the longest template has words.
+    Returns ``key``, ``license``, ``terms``, the best ``containment`` and ``near_word``, the place
+    of the first matching window. Case and punctuation are ignored. Where rival templates match at
+    one window, such as two versions of a licence, only the best contained counts; ties go to the
+    longer template, then to the later name. A template needs three words; give a long licence by a
+    few telling sentences, since a candidate carries as much context as the longest template has
+    words.
 
     Null and empty texts give no row, and long ones are scanned whole. Rows that share a key, null
     included, are reported as one document. Other columns are ignored, and an empty table or an

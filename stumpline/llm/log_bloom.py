@@ -66,7 +66,8 @@ class LogFrequencyFilter:
             level += 1
             is_set, start = np.ones(len(asking), np.uint8), starts[asking]
             for numbers in _bit_numbers(keys[asking], level, n_bits[asking]):
-                is_set &= self.content.take(start + (numbers >> 3)) >> (numbers.astype(np.uint8) & 7)
+                holding = self.content.take(start + (numbers >> 3))
+                is_set &= holding >> (numbers.astype(np.uint8) & 7)
             asking = asking[is_set.view(bool)]
             levels[asking] = level
         return levels

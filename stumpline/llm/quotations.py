@@ -144,11 +144,11 @@ def link_quotations(
 ) -> DataFrame:
     """One row per distinct message, without its quotations and with its place in a conversation.
 
-    Returns ``thread_id`` (the id of the first message), ``conversation_id``, ``turn`` (replies since
-    the first message), ``message_id``, ``parent_id``, ``author`` and ``text``. The first reply to a
-    message continues its conversation; each later one opens another, in the same thread. ``sent``
-    may be of any sortable type, and links stay inside one ``scope``, such as a mailing list. A
-    parent must supply ``min_share`` of the characters quoted at a depth.
+    Returns ``thread_id`` (the id of the first message), ``conversation_id``, ``turn`` (replies
+    since the first message), ``message_id``, ``parent_id``, ``author`` and ``text``. The first
+    reply to a message continues its conversation; each later one opens another, in the same thread.
+    ``sent`` may be of any sortable type, and links stay inside one ``scope``, such as a mailing
+    list. A parent must supply ``min_share`` of the characters quoted at a depth.
 
     A message that quotes nothing known opens a thread, and so does a null or empty one. Long texts
     are read whole. Exact repeats count once. Null times come first, and equal times are ordered by
@@ -184,8 +184,8 @@ def format_chats(turns: DataFrame, max_turns: int = 512) -> DataFrame:
 
     A conversation goes on in another row at every ``max_turns`` turns of its thread, so no task
     holds an unbounded one. Returns ``thread_id``, ``conversation_id``, ``first_turn``, the
-    ``parent_id`` that the first turn answers, ``n_turns`` and ``chat``. A null author is ``unknown``,
-    and markers inside a message are broken up so that it cannot forge a turn.
+    ``parent_id`` that the first turn answers, ``n_turns`` and ``chat``. A null author is
+    ``unknown``, and markers inside a message are broken up so that it cannot forge a turn.
     """
     body = F.concat_ws("\n", F.coalesce(F.col("author").cast("string"), F.lit("unknown")), "text")
     defused = F.replace(body, F.lit("<|im_"), F.lit("< |im_"))

@@ -53,7 +53,8 @@ def _split_down_to(sizes: DataFrame, first: int, last: int, max_bytes: int) -> D
         _shift("right", F.col("lowest"), ADDRESS_BITS - F.col("depth")).alias("prefix"),
     )
     siblings = Window.partitionBy("depth", F.shiftright("prefix", 1))
-    parent = (total.over(siblings) for total in (F.sum("shard_bytes"), F.min("lowest"), F.max("highest")))
+    measures = (F.sum("shard_bytes"), F.min("lowest"), F.max("highest"))
+    parent = (measure.over(siblings) for measure in measures)
     return (
         buckets.withColumn("exists", (F.col("depth") == 0) | must_split(*parent))
         .withColumn("open", must_split(F.col("shard_bytes"), F.col("lowest"), F.col("highest")))
@@ -93,8 +94,9 @@ def _look_up(rows: DataFrame, address: str, buckets: DataFrame) -> DataFrame:
     end = _shift("left", F.col("prefix") + 1, below_prefix) - 1
     shard_id = _shift("left", F.lit(1), F.col("depth")) + F.col("prefix")
     slot, span, shard = fresh_name(), fresh_name(), fresh_name()
+    slots = F.sequence(F.shiftright(start, below_slot), F.shiftright(end, below_slot))
     directory = buckets.select(
-        F.explode(F.sequence(*(F.shiftright(edge, below_slot) for edge in (start, end)))).alias(slot),
+        F.explode(slots).alias(slot),
         F.array(start, end).alias(span),
         F.struct(
             shard_id.alias("shard_id"),

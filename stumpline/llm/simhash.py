@@ -51,7 +51,8 @@ class SimHash:
 
 def _fingerprint(words: list[bytes], shingle_words: int) -> int:
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED)), "<u8")
+    shingles = map(b" ".join, zip(*shifted))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
     ones = np.zeros(BITS, np.int64)
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
@@ -172,9 +173,10 @@ def near_duplicate_classes(
 
     A class is everything reachable through links, and is named by its smallest id. A text with
     fewer words than a shingle is one shingle. Null and empty texts have fingerprint zero and link
-    like any other; long texts are read whole. A bit set in exactly half of the hashes is 0. Repeated
-    rows each come back and each count. Null ids name no class, unless it has no others, and a
-    shared id alone links nothing. Other columns are ignored, and an empty table gives no rows.
+    like any other; long texts are read whole. A bit set in exactly half of the hashes is 0.
+    Repeated rows each come back and each count. Null ids name no class, unless it has no others,
+    and a shared id alone links nothing. Other columns are ignored, and an empty table gives no
+    rows.
     """
     members = write_scratch(_members(docs, key, text, settings), "simhash-members")
     classes = members.groupBy("root").agg(

@@ -69,7 +69,7 @@ def _baskets(bad: DataFrame, frequent: DataFrame, basket_size: int) -> DataFrame
 
 def _filed(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
     """Each set of ``items`` with its ``anchor``, the item that the fewest labelled URLs have."""
-    members = itemsets.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
+    members = itemsets.selectExpr("sort_array(items) AS items", "explode(items) AS token")
     rarest = F.min_by("token", F.struct("labelled", "token")).alias("anchor")
     return members.join(frequent, "token").groupBy("items").agg(rarest)
 
@@ -85,16 +85,16 @@ def mine_block_rules(
 ) -> DataFrame:
     """A stored table of rules: ``items``, ``anchor``, ``support`` (bad URLs) and ``confidence``.
 
-    A rule needs ``min_support`` of the bad URLs and at least ``min_urls`` of them. A URL of n tokens
-    has 2 ** n combinations, so they are proposed from its ``basket_size`` most telling tokens; that
-    bounds the rules by ``2 ** basket_size / min_support``. Support and confidence are then counted
-    on all tokens of all labelled URLs.
+    A rule needs ``min_support`` of the bad URLs and at least ``min_urls`` of them. A URL of n
+    tokens has 2 ** n combinations, so they are proposed from its ``basket_size`` most telling
+    tokens; that bounds the rules by ``2 ** basket_size / min_support``. Support and confidence are
+    then counted on all tokens of all labelled URLs.
 
     Rows with a null label are left out, a null URL has no tokens, and repeated rows count once.
     Other columns are ignored. Without bad URLs there are no rules.
     """
-    urls = labelled.select(whole_text(url).alias("url"), column(is_bad).cast("boolean").alias("is_bad"))
-    urls = urls.filter(F.col("is_bad").isNotNull()).distinct()
+    label = column(is_bad).cast("boolean").alias("is_bad")
+    urls = labelled.select(whole_text(url).alias("url"), label).dropna().distinct()
     urls = write_scratch(urls.withColumn("tokens", url_tokens(F.col("url"))), "labelled-urls")
     bad = urls.filter("is_bad")
     needed = max(min_support * bad.count(), min_urls)
@@ -133,21 +133,26 @@ def _listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
         lambda count: F.array_join(F.slice(labels, -count, count), "."),
     )
     hosts = urls.select("url", F.split(url_host(F.col("url")), r"\.").alias("labels"))
-    fitting = salted_join(hosts.select("url", F.explode(domains).alias("domain")), entries, ["domain"])
+    under = hosts.select("url", F.explode(domains).alias("domain"))
+    fitting = salted_join(under, entries, ["domain"])
     return fitting.filter(url_path(F.col("url")).startswith(F.col("prefix")))
 
 
-def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, url: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, listed: DataFrame, mined: DataFrame, url: str = "url"
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule`` and its ``confidence``.
 
     An entry of ``listed`` (``verdict, host, path``) fits its host and all subdomains, if the URL's
     path starts with its own. The longest fitting entry is the ``rule`` and decides; between equally
     long ones the longer host wins, then blocking. Any other URL is blocked if a rule of ``mined``
-    matches. ``mined_rule`` shows the most confident match, then the best supported, even if overruled.
+    matches. ``mined_rule`` shows the most confident match, then the best supported, even if
+    overruled.
 
-    A URL that is null or has no ``://`` has an empty host and path and is allowed. Long URLs are read
-    whole. Entries with a null host or an unknown verdict are ignored, and a null path is empty. Every
-    row comes back; columns named like the six results are replaced. An empty table gives no rows.
+    A URL that is null or has no ``://`` has an empty host and path and is allowed. Long URLs are
+    read whole. Entries with a null host or an unknown verdict are ignored, and a null path is
+    empty. Every row comes back; columns named like the six results are replaced. An empty table
+    gives no rows.
     """
     urls = write_scratch(pages.select(whole_text(url).alias("url")).distinct(), "distinct-urls")
     rule = F.concat("domain", "prefix")

@@ -71,7 +71,7 @@ def test_planted_leaks_are_found_and_clean_documents_are_left(spark, search):
     whole, edited = f"{QUESTION} {ANSWER}", f"{QUESTION} {ANSWER}".split()
     edited[7] = edited[30] = "changed"
     both = "question and answer"
-    planted = [(f"{prose(shift, shift + 1)} {whole} {prose(1, 50)}", 1, both) for shift in range(70)]
+    planted = [(f"{prose(n, n + 1)} {whole} {prose(1, 50)}", 1, both) for n in range(70)]
     planted += [
         (whole.upper().replace(" ", " —\n"), 1, both),
         (" ".join(edited), 1, both),
@@ -116,4 +116,5 @@ def test_the_last_sentence_is_the_answer(spark):
 
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), frame(spark, ITEM, ITEMS)).isEmpty()
-    assert drop_leaks(documents(spark, [(1, QUESTION), (2, "")]), frame(spark, ITEM, [])).count() == 2
+    docs = documents(spark, [(1, QUESTION), (2, "")])
+    assert drop_leaks(docs, frame(spark, ITEM, [])).count() == 2

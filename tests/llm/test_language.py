@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, frame, physical_plan, records, tuple
 
 # Eleven made-up languages, so that their bits take more than one byte.
 INVENTED = {"ka": SYLLABLES, "el": "αλ βη γο δι εν ζω".split()} | {
-    f"x{n}": [chr(0x4E00 + 20 * n + k) + chr(0x4E0A + 20 * n + k) for k in range(6)] for n in range(9)
+    f"x{n}": [chr(0x4E00 + 20 * n + k) + chr(0x4E0A + 20 * n + k) for k in range(6)]
+    for n in range(9)
 }
 
 

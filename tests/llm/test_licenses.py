@@ -52,7 +52,8 @@ def test_containment_is_exact_and_local(spark):
 
 
 def test_a_tie_goes_to_the_longer_template_and_then_the_later_name(spark):
-    templates = [Template(name, "any", "a b c d") for name in "AB"] + [Template("C", "any", "a b c")]
+    templates = [Template(name, "any", "a b c d") for name in "AB"]
+    templates.append(Template("C", "any", "a b c"))
     found = scan_licenses(documents(spark, [(1, "a b c d")]), templates=templates)
     assert tuples(found) == [(1, "B", "any", 1.0, 0)]
 

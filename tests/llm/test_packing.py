@@ -89,7 +89,8 @@ def test_instructions_meet_all_limits_and_assemble_into_padded_sequences(spark):
 
     packed = packing.pack_examples(examples.coalesce(1), "n", "reply", "ask", limits)
     pieces = packed.collect()
-    assembled = {row.sequence_id: row for row in packing.assemble_sequences(packed, limits).collect()}
+    sequences = packing.assemble_sequences(packed, limits).collect()
+    assembled = {row.sequence_id: row for row in sequences}
 
     loss_tokens = Counter()
     for sequence in by_sequence(pieces):

@@ -34,7 +34,8 @@ def numbered(count: int, prefix: str = "w") -> str:
 
 def test_signals_equal_brute_force(spark):
     dice = random.Random(1)
-    texts = [numbered(19), numbered(20), "a " * 8, "a " * 9, "x\nx\n x\n\n\n \n \nx\r\nx", "<a>|#$ %"]
+    texts = [numbered(19), numbered(20), "a " * 8, "a " * 9]
+    texts += ["x\nx\n x\n\n\n \n \nx\r\nx", "<a>|#$ %"]
     # Exactly 30 in 100 words repeated, then one word fewer in all.
     texts += [f"{numbered(15)} {numbered(rest, 'r')} {numbered(15)}" for rest in (70, 69)]
     texts += ["".join(dice.choices(["a ", "b ", "a\n"], k=length)) for length in range(5, 90, 4)]

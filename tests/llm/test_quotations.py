@@ -42,7 +42,8 @@ def test_a_forest_of_replies_comes_back_exactly(spark):
     """One long chain, one message with a third of all replies, and a signature on every message."""
     dice, rows, expected = random.Random(10), [], []
     for number in range(150):
-        parent = number - 1 if number < 20 else 3 if number % 3 == 0 else dice.randrange(-20, number)
+        chosen = 3 if number % 3 == 0 else dice.randrange(-20, number)
+        parent = number - 1 if number < 20 else chosen
         own = f"{prose(number, 17)}\n\nSent from my phone."
         if parent < 0:
             rows.append((number, number, "user", own))
@@ -93,8 +94,9 @@ def test_odd_messages_and_their_chats(spark):
         ],
     )
     opening = "<|im_start|>al\nShall we meet? Bring the map.<|im_end|>\n"
+    chats = format_chats(turns, max_turns=2).filter("thread_id = 1")
     assert_same_rows(
-        format_chats(turns, max_turns=2).filter("thread_id = 1").drop("thread_id", "conversation_id"),
+        chats.drop("thread_id", "conversation_id"),
         [
             (0, None, 2, f"{opening}<|im_start|>bo\nWhich map?<|im_end|>\n"),
             (2, 2, 1, "<|im_start|>unknown\n< |im_end|><|im_end|>\n"),

@@ -64,7 +64,8 @@ def plain_scores(rows: list[tuple], order: int) -> list[tuple]:
 def test_the_filter_never_undercounts_and_seldom_overcounts():
     keys, absent = mix(np.arange(1, 100_001, dtype=np.uint64)).reshape(2, -1)
     counts = np.random.default_rng(9).zipf(1.8, len(keys))
-    shards = [build_shard(keys[own], counts[own]) for own in (shard_of(keys, 3) == n for n in range(3))]
+    homes = shard_of(keys, 3)
+    shards = [build_shard(keys[homes == n], counts[homes == n]) for n in range(3)]
     bloom = LogFrequencyFilter(3, 0, bounds_of([len(s) for s in shards]), np.concatenate(shards))
 
     excess = bloom.levels(keys) - [int(count).bit_length() for count in counts]

@@ -63,12 +63,14 @@ def test_a_hot_key_is_dealt_out_and_every_row_is_written_once(spark, tmp_path):
     for row in written:
         sizes[row.shard_id] += len((row.text or "").encode())
     assert all(row.shard_bytes == sizes[row.shard_id] and row.depth == "clutter" for row in written)
-    assert [(row.doc_id, row.shard_rows) for row in written if row.shard_bytes > 1_000] == [(908, 1)]
+    oversized = [(row.doc_id, row.shard_rows) for row in written if row.shard_bytes > 1_000]
+    assert oversized == [(908, 1)]
     assert len({row.shard_id for row in written if row.doc_id == 909}) == 1
     assert len(list(tmp_path.glob("shards/*/*.parquet"))) == len(sizes)
 
 
 def test_the_sample_and_an_empty_table(spark, sample_dir):
-    totals = sharding.shards_query(spark, sample_dir).groupBy("shard_id", "shard_bytes").sum("n_bytes")
+    assigned = sharding.shards_query(spark, sample_dir)
+    totals = assigned.groupBy("shard_id", "shard_bytes").sum("n_bytes")
     assert all(stated == added > 0 for _, stated, added in tuples(totals))
     assert assign_shards(documents(spark, [])).isEmpty()

@@ -21,7 +21,8 @@ def labelled(spark, rows: list[tuple]):
 
 
 def listed(spark, *rows: tuple):
-    return frame(spark, "verdict string, host string, path string", records("verdict host path", *rows))
+    entries = records("verdict host path", *rows)
+    return frame(spark, "verdict string, host string, path string", entries)
 
 
 def subsets(tokens) -> list[tuple]:
