@@ -23,7 +23,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _SLOTS = 2**16
 # Pieces fall into partitions by hash, so it takes several each to fill them evenly.
 _PIECES_PER_PARTITION = 4
-_SALT = "_salt"
+_SALT = "_stumpline_salt"
 _EXACT_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
