@@ -2,7 +2,8 @@
 
 Tokens are a text's blank-separated words with A-Z lower-cased, then an end token, which also serves
 as the history of the first word. Every n-gram of the training texts is counted and none is pruned.
-Tasks sum their counts before the shuffle and send them in packed arrays; one task builds each shard.
+Tasks sum their counts before the shuffle and send them in packed arrays; one task builds each
+shard.
 
 Up to a stated size the model is broadcast and scoring shuffles nothing. A larger model stays in its
 table and the n-grams travel to its shards instead, with the same scores.
@@ -36,7 +37,7 @@ from stumpline.sources.workspace import write_scratch
 
 DEFAULT_BROADCAST_BYTES = 256 * 2**20
 
-_SLICE_BYTES = 2**20
+_SLICE_BYTES = 2**19
 _KEYS_AT_ONCE = 2**21
 _SCORE_FIELDS = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -68,13 +69,14 @@ class NgramModel:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """Exact counts of single tokens, for the baseline. ``counts`` ends in a 0 for unknown ones."""
+    """Exact counts of single tokens, for the baseline, in rising order of key and from key 0."""
 
-    words: pd.Index
+    words: np.ndarray
     counts: np.ndarray
 
     def exact(self, keys: np.ndarray) -> np.ndarray:
-        return self.counts[self.words.get_indexer(keys)]
+        at = np.searchsorted(self.words, keys, "right") - 1
+        return self.counts[at].astype(np.int64) * (self.words[at] == keys)
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +107,7 @@ def _packed_counts(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
         cuts = list(pairwise([*starts, len(keys)]))
         arrays = {
             name: pa.array([values[start:stop].tobytes() for start, stop in cuts], pa.binary())
-            for name, values in (("keys", keys), ("counts", counts))
+            for name, values in (("keys", keys), ("counts", counts.astype(np.uint32)))
         }
         return pa.record_batch({"shard": shards[starts], **arrays})
 
@@ -122,11 +124,14 @@ def _packed_counts(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
     return texts.mapInArrow(count, "shard long, keys binary, counts binary")
 
 
-def _build_shard(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build_shard(
+    key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     tally = Tally()
     for batch in batches:
-        keys, counts = (b"".join(batch[name].to_pylist()) for name in ("keys", "counts"))
-        tally.add(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64))
+        for packed in zip(batch["keys"], batch["counts"]):
+            keys, counts = (values.as_py() for values in packed)
+            tally.add(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.uint32))
     keys, counts = tally.drain()
     is_word = keys & 1 == 1
     shard = {
@@ -157,8 +162,8 @@ def train_ngram_model(
         "shard long, filter binary, words binary, counts binary, "
         "tokens long, distinct_tokens long, filter_bytes long"
     )
-    built = _packed_counts(texts, order, n_shards).groupBy("shard").applyInArrow(_build_shard, schema)
-    shards = write_scratch(built, "ngram-model")
+    by_shard = _packed_counts(texts, order, n_shards).groupBy("shard")
+    shards = write_scratch(by_shard.applyInArrow(_build_shard, schema), "ngram-model")
     size = F.col("filter_bytes") + F.length("words") + F.length("counts")
     totals = shards.agg(F.sum("tokens"), F.sum("distinct_tokens"), F.sum(size)).first()
     return NgramModel(shards, n_shards, order, *(total or 0 for total in totals))
@@ -167,16 +172,18 @@ def train_ngram_model(
 def _load(
     shards: Iterable[Mapping], n_shards: int, first_shard: int, filter_bytes: np.ndarray
 ) -> tuple[LogFrequencyFilter, _Vocabulary]:
-    """Lay shards, which may come in any order, end to end without holding any of them twice."""
+    """Lay shards, which may come in any order, end to end. That puts their words in order too."""
     bounds = bounds_of(filter_bytes)
-    content, words, counts = np.zeros(bounds[-1], np.uint8), bytearray(), bytearray()
+    content = np.zeros(bounds[-1], np.uint8)
+    words, counts = {-1: np.zeros(1, np.uint64)}, {-1: np.zeros(1, np.uint8)}
     for shard in shards:
         at = shard["shard"] - first_shard
         content[bounds[at] : bounds[at + 1]] = np.frombuffer(shard["filter"], np.uint8)
-        words += shard["words"]
-        counts += shard["counts"]
+        words[at] = np.frombuffer(shard["words"], np.uint64)
+        exact = np.frombuffer(shard["counts"], np.int64)
+        counts[at] = exact.astype(np.min_scalar_type(exact.max(initial=0)))
     vocabulary = _Vocabulary(
-        pd.Index(np.frombuffer(words, np.uint64)), np.append(np.frombuffer(counts, np.int64), 0)
+        *(np.concatenate([parts.pop(at) for at in sorted(parts)]) for parts in (words, counts))
     )
     return LogFrequencyFilter(n_shards, first_shard, bounds, content), vocabulary
 
@@ -217,7 +224,9 @@ class _Scorer:
         return pa.record_batch(scores).to_struct_array()
 
 
-def _score_by_broadcast(docs: DataFrame, text: str, model: NgramModel, scorer: _Scorer) -> DataFrame:
+def _score_by_broadcast(
+    docs: DataFrame, text: str, model: NgramModel, scorer: _Scorer
+) -> DataFrame:
     filter_bytes = np.zeros(model.n_shards, np.int64)
     for shard, size in model.shards.select("shard", "filter_bytes").collect():
         filter_bytes[shard] = size
@@ -255,7 +264,8 @@ def _ask_shards(wanted: DataFrame, model: NgramModel) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, asked in zip(batch.drop_columns("keys").to_pylist(), batch["keys"]):
-                bloom, vocabulary = _load([shard], n_shards, shard["shard"], [shard["filter_bytes"]])
+                sizes = np.array([shard["filter_bytes"]])
+                bloom, vocabulary = _load([shard], n_shards, shard["shard"], sizes)
                 keys = asked.values.to_numpy().view(np.uint64)
                 answers = {"estimate": bloom.counts(keys), "exact": vocabulary.exact(keys)}
                 yield pa.record_batch({"key": asked.values, **answers})
