@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ _MAX_REMEMBERED_BYTES = 2**25
 _WORDS_PER_CALL = 512
 # In UTF-8, the last byte but one of every white-space character beyond ASCII is among these.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+_LETTERS, _BLANKS, _STOPS = (list(some.encode()) for some in (string.ascii_letters, " \n", ".,"))
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -25,8 +27,8 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
 
 
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach from a visible character into the white space after it."""
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
+    """Whether no token can reach across a cut that ``_cut_into_words`` makes."""
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
         return False
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
@@ -35,21 +37,30 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         splitter["type"] == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and not any(token.rstrip for token in added)
+        and all(set(token.content.encode()).isdisjoint(_BLANKS + _STOPS) for token in added)
     )
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut wherever a visible character meets a blank, and each text's first word."""
+    """The texts as words, and the number of each text's first word.
+
+    Cuts fall between a visible character and a blank, between a letter and a stop, and between a
+    lone line break and a letter.
+    """
     texts = texts.cast(pa.large_string())
     _, offsets, characters = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(characters or b"", np.uint8)[bounds[0] : bounds[-1]]
-    blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last = data[blanks - 1]
-    may_be_space = (last <= ord(" ")) | ((last > 0x7F) & np.isin(data[blanks - 2], _IN_WIDE_SPACE))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[~may_be_space]] = is_cut[bounds - bounds[0]] = True
+    is_cut[bounds - bounds[0]] = True
+    at = np.flatnonzero(data[2:-1] <= max(_BLANKS + _STOPS)) + 2
+    this, last = data[at], data[at - 1]
+    may_be_space = (last <= ord(" ")) | ((last > 0x7F) & np.isin(data[at - 2], _IN_WIDE_SPACE))
+    is_cut[at[np.isin(this, _BLANKS) & ~may_be_space]] = True
+    is_cut[at[np.isin(this, _STOPS) & np.isin(last, _LETTERS)]] = True
+    next_line = at[(this == ord("\n")) & ~may_be_space] + 1
+    is_cut[next_line[np.isin(data[next_line], _LETTERS)]] = True
     cuts = np.flatnonzero(is_cut) + bounds[0]
     words = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), characters])
     return words, np.searchsorted(cuts, bounds)
@@ -58,7 +69,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens, padding or truncation.
 
-    A corpus repeats its words, so with a byte-level tokenizer the ids of recent words are
+    A corpus repeats its words, so with a byte-level tokenizer the ids of common words are
     remembered and gathered by Arrow. Other tokenizers encode every text whole.
     """
 
@@ -66,13 +77,15 @@ class Encoder:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._tokenizer = tokenizer
-        self._by_word = _splits_before_spaces(tokenizer)
-        self._forget()
-
-    def _forget(self) -> None:
+        self._by_word = _splits_into_words(tokenizer)
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
+    def _forget_rare_words(self) -> None:
+        """Common words turn up early, so the half that was learned first stays."""
+        kept = len(self._words) // 2
+        self._words, self._ids = self._words[:kept], self._ids[:kept]
+
     def _learn(self, words: pa.Array) -> None:
         learned = [self._ids]
         for start in range(0, len(words), _WORDS_PER_CALL):
@@ -89,8 +102,10 @@ class Encoder:
             encodings = (self._tokenizer.encode(t.as_py(), add_special_tokens=False) for t in texts)
             return [np.array(encoding.ids, np.uint32) for encoding in encodings]
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
+            self._forget_rare_words()
         words, first_words = _cut_into_words(texts)
+        if not len(words):
+            return [np.empty(0, np.uint32)] * len(texts)
         coded = words.dictionary_encode()
         known_at = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(known_at < 0)
