@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from stumpline.llm.arrays import slices
-from stumpline.llm.frames import column, whole_text
+from stumpline.llm.frames import column, whole_text, with_fields
 from stumpline.operators.ordered import Latest, with_running
 from stumpline.operators.skew import salted_join
 from stumpline.sources.workspace import write_scratch
@@ -115,11 +115,8 @@ def _first_steps(messages: DataFrame, replies: DataFrame) -> DataFrame:
 
 def _climb(steps: DataFrame) -> DataFrame:
     """Jump to the roots. ``above`` is the nearest ancestor that a row has not accounted for yet."""
-    while True:
-        steps = write_scratch(steps, "reply-steps")
-        climbing = steps.filter(F.col("above").isNotNull())
-        if climbing.isEmpty():
-            return steps.drop("above")
+    steps = moved = write_scratch(steps, "reply-steps")
+    while not (climbing := moved.filter(F.col("above").isNotNull())).isEmpty():
         known = F.struct("above", "turn", "thread_id", "conversation_id").alias("known")
         jumped = salted_join(climbing, steps.select(F.col("node").alias("above"), known), ["above"])
         jumped = jumped.select(
@@ -130,7 +127,19 @@ def _climb(steps: DataFrame) -> DataFrame:
             "known.thread_id",
             F.coalesce("conversation_id", "known.conversation_id").alias("conversation_id"),
         )
-        steps = jumped.unionByName(steps.filter(F.col("above").isNull()))
+        moved = write_scratch(jumped, "reply-steps")
+        steps = moved.unionByName(steps.filter(F.col("above").isNull()))
+    return steps.drop("above")
+
+
+def _nodes(parsed: DataFrame) -> DataFrame:
+    """One ``row`` of each distinct message, with a ``node`` number that rises with time.
+
+    The numbers are stored at once, as another run would choose others.
+    """
+    order = ["sent", "message_id", "digest"]
+    distinct = parsed.groupBy(*order).agg(F.min("row").alias("row")).orderBy(*order)
+    return write_scratch(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
 def link_quotations(
@@ -163,18 +172,15 @@ def link_quotations(
         whole_text(text).alias("raw"),
     )
     parsed = fields.select(
-        "*", F.xxhash64(*fields.columns).alias("digest"), _parsed(F.col("raw")).alias("parsed")
-    )
-    # Node numbers rise with time. They are stored at once, as another run would choose others.
-    numbered = write_scratch(
-        parsed.select("message_id", "sent", "author", "scope", "digest", "parsed.*")
-        .distinct()
-        .orderBy("sent", "message_id", "digest")
-        .withColumn("node", F.monotonically_increasing_id()),
-        "parsed-messages",
+        "*",
+        F.monotonically_increasing_id().alias("row"),
+        F.xxhash64(*fields.columns).alias("digest"),
     )
-    replies = write_scratch(_replies(numbered, min_share), "replies")
-    return numbered.join(_climb(_first_steps(numbered, replies)), "node").select(
+    parsed = write_scratch(with_fields(parsed, _parsed(F.col("raw"))).drop("raw"), "messages")
+    nodes = _nodes(parsed)
+    replies = write_scratch(_replies(parsed.join(nodes, "row"), min_share), "replies")
+    places = _climb(_first_steps(nodes, replies)).join(nodes.select("node", "row"), "node")
+    return parsed.join(places, "row").select(
         "thread_id", "conversation_id", "turn", "message_id", "parent_id", "author", "text"
     )
 
