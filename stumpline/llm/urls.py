@@ -5,7 +5,8 @@ becomes a rule if enough labelled URLs have it, nearly all of them bad, and no p
 already. Rules are matched through an inverted index: each is filed under its rarest token, and only
 URLs with that token are tested. The curated list overrules whatever was mined.
 
-Joins on a host or a token are broadcast when Spark's size check allows and salted when it does not.
+The number of mined rules has a bound, so they are broadcast. The list may be of any size: its join
+is broadcast when Spark's size check allows and salted when it does not.
 """
 
 import string
@@ -50,8 +51,8 @@ def url_tokens(url: Column) -> Column:
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row beside every rule whose ``items`` are all among the row's ``tokens``."""
-    postings = rows.withColumn("anchor", F.explode("tokens"))
-    candidates = salted_join(postings, rules, ["anchor"])
+    postings = rows.withColumn("anchor", F.explode_outer("tokens"))
+    candidates = postings.join(F.broadcast(rules), "anchor")
     return candidates.filter(F.size(F.array_except("items", "tokens")) == 0)
 
 
@@ -61,10 +62,11 @@ def _label_counts() -> list[Column]:
 
 def _baskets(bad: DataFrame, frequent: DataFrame, basket_size: int) -> DataFrame:
     """Each bad URL's most telling frequent tokens, as ``items``."""
-    tokens = salted_join(bad.select("url", F.explode("tokens").alias("token")), frequent, ["token"])
+    postings = bad.select(F.xxhash64("url").alias("basket"), F.explode("tokens").alias("token"))
+    tokens = salted_join(postings, frequent, ["token"])
     by_confidence = F.struct(-F.col("support") / F.col("labelled"), -F.col("support"), "token")
     ranked = F.sort_array(F.collect_list(by_confidence))["token"]
-    return tokens.groupBy("url").agg(F.slice(ranked, 1, basket_size).alias("items"))
+    return tokens.groupBy("basket").agg(F.slice(ranked, 1, basket_size).alias("items"))
 
 
 def _filed(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
