@@ -197,8 +197,10 @@ def drop_near_duplicates(
     identity = fresh_name()
     members = _members(docs, key, text, settings)
     keepers = members.groupBy("root").agg(F.min("identity").alias(identity)).select(identity)
-    # Repeats of a row collapse in their own task, and the join reuses that shuffle.
-    unique = docs.withColumn(identity, _identity(key, text)).dropDuplicates([identity])
+    # Repeats of a row collapse in their own task. The join reuses that shuffle, but only if both
+    # keys have exactly the same type, and a stored struct has nullable fields.
+    as_stored = _identity(key, text).cast(keepers.schema[identity].dataType)
+    unique = docs.withColumn(identity, as_stored).dropDuplicates([identity])
     return unique.join(keepers, identity, "semi").drop(identity)
 
 
