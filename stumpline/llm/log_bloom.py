@@ -27,6 +27,11 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return (keys >> 64 - SHARD_KEY_BITS).view(np.int64) * n_shards >> SHARD_KEY_BITS
 
 
+def typical_counts(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that each level stands for: 0, 1, 2.5, 5.5 and so on."""
+    return np.where(levels > 0, np.ldexp(0.75, levels, dtype=float) - 0.5, 0)
+
+
 def _bit_numbers(keys: np.ndarray, level: int, n_bits: np.ndarray) -> Iterator[np.ndarray]:
     hashes = mix(keys + np.uint64(level))
     step = hashes * GOLDEN
@@ -73,6 +78,5 @@ class LogFrequencyFilter:
         return levels
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of the counts that each key's level stands for: 0, 1, 2.5, 5.5 and so on."""
-        levels = self.levels(keys)
-        return np.where(levels > 0, np.ldexp(0.75, levels) - 0.5, 0)
+        """Each key's count, as far as its level tells."""
+        return typical_counts(self.levels(keys))

@@ -6,7 +6,8 @@ Tasks sum their counts before the shuffle and send them in packed arrays; one ta
 shard.
 
 Up to a stated size the model is broadcast and scoring shuffles nothing. A larger model stays in its
-table and the n-grams travel to its shards instead, with the same scores.
+table and gives the same scores: each block of texts sends its distinct n-grams to their shards in
+sorted arrays, and gets back a byte for each. No step handles a row per token.
 """
 
 import math
@@ -17,8 +18,9 @@ from itertools import chain, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from stumpline.llm.arrays import (
@@ -31,14 +33,18 @@ from stumpline.llm.arrays import (
     slices,
 )
 from stumpline.llm.frames import fresh_name, in_fold, read_table, share, whole_text, with_fields
-from stumpline.llm.log_bloom import SHARD_KEY_BITS, LogFrequencyFilter, build_shard, shard_of
-from stumpline.operators.skew import salted_join
+from stumpline.llm.log_bloom import LogFrequencyFilter, build_shard, shard_of, typical_counts
 from stumpline.sources.workspace import write_scratch
 
 DEFAULT_BROADCAST_BYTES = 256 * 2**20
+DEFAULT_BLOCK_BYTES = 2**22
 
 _SLICE_BYTES = 2**19
 _KEYS_AT_ONCE = 2**21
+# What a row weighs in a block besides its text, so that empty texts fill blocks too.
+_BYTES_PER_ROW = 16
+# One copy of a shard is asked for as many keys as this many blocks have tokens.
+_BLOCKS_PER_COPY = 4
 _SCORE_FIELDS = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -246,59 +252,89 @@ def _score_by_broadcast(
     return with_fields(docs, ngram_scores(whole_text(text)))
 
 
-def _ask_shards(wanted: DataFrame, model: NgramModel) -> DataFrame:
-    """``key, estimate, exact`` for each distinct key, asked of its shard in bounded packets."""
-    n_shards = model.n_shards
-    n_packets = math.ceil((wanted.count() or 1) / (n_shards * _KEYS_AT_ONCE))
-    leading_bits = F.shiftrightunsigned("key", 64 - SHARD_KEY_BITS)
-    packets = (
-        wanted.select("key")
-        .distinct()
-        .groupBy(
-            F.shiftright(leading_bits * n_shards, SHARD_KEY_BITS).alias("shard"),
-            F.pmod(F.xxhash64("key"), n_packets).alias("packet"),
-        )
-        .agg(F.collect_list("key").alias("keys"))
-    )
+def _keys_of_block(block: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    parts = (_ngram_keys(some, order) for some in slices(block["text"].chunks, _SLICE_BYTES))
+    keys, sizes = zip(*parts)
+    return np.concatenate(keys), np.concatenate(sizes)
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, asked in zip(batch.drop_columns("keys").to_pylist(), batch["keys"]):
-                sizes = np.array([shard["filter_bytes"]])
-                bloom, vocabulary = _load([shard], n_shards, shard["shard"], sizes)
-                keys = asked.values.to_numpy().view(np.uint64)
-                answers = {"estimate": bloom.counts(keys), "exact": vocabulary.exact(keys)}
-                yield pa.record_batch({"key": asked.values, **answers})
 
-    paired = packets.join(model.shards, "shard")
-    return paired.mapInArrow(probe, "key long, estimate double, exact long")
+def _questions(blocks: GroupedData, order: int, n_shards: int) -> DataFrame:
+    """The distinct ``keys`` that each ``block`` needs from each ``shard``, in rising order."""
 
+    def ask(block: pa.Table) -> pa.Table:
+        keys = np.sort(_keys_of_block(block, order)[0], axis=None)
+        keys = keys[run_starts(keys)]
+        shards = shard_of(keys, n_shards)
+        starts = run_starts(shards)
+        questions = {
+            "block": pa.repeat(block["block"][0], len(starts)),
+            "shard": shards[starts],
+            "keys": pa.ListArray.from_arrays(np.append(starts, len(keys)), keys.view(np.int64)),
+        }
+        return pa.table(questions)
 
-def _score_by_shuffle(docs: DataFrame, text: str, model: NgramModel, scorer: _Scorer) -> DataFrame:
-    order = model.order
+    return blocks.applyInArrow(ask, "block long, shard long, keys array<long>")
 
-    @F.arrow_udf("array<long>")
-    def ngram_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in slices(batches, _SLICE_BYTES):
-            keys, sizes = _ngram_keys(texts, order)
-            yield pa.ListArray.from_arrays(bounds_of(sizes * order), keys.ravel().view(np.int64))
 
-    @F.arrow_udf(_SCORE_FIELDS)
-    def ngram_scores(estimates: pa.Array, exact: pa.Array) -> pa.Array:
-        by_token = estimates.flatten().to_numpy().reshape(-1, order)
-        sizes = exact.value_lengths().to_numpy() // order
-        return scorer(by_token, exact.flatten().to_numpy()[::order], sizes)
+def _answers(questions: DataFrame, model: NgramModel, n_copies: int) -> DataFrame:
+    """For each question, the ``levels`` of its keys and the ``exact`` counts of its words.
+
+    Each shard answers in ``n_copies`` groups, so that a group is small however much is asked.
+    """
+    n_shards = model.n_shards
+
+    def probe(group: tuple[pa.Scalar, ...], asked: pa.Table, shard: pa.Table) -> pa.Table:
+        size = shard["filter_bytes"].to_numpy().sum(keepdims=True)
+        bloom, vocabulary = _load(shard.to_pylist(), n_shards, group[0].as_py(), size)
+        wanted = asked["keys"].combine_chunks()
+        keys = wanted.flatten().to_numpy().view(np.uint64)
+        bounds, is_word = bounds_of(wanted.value_lengths().to_numpy()), keys & 1 == 1
+        levels, exact = bloom.levels(keys).astype(np.int8), vocabulary.exact(keys[is_word])
+        answers = {
+            "block": asked["block"],
+            "shard": asked["shard"],
+            "levels": pa.ListArray.from_arrays(bounds, levels),
+            "exact": pa.ListArray.from_arrays(bounds_of(is_word)[bounds], exact),
+        }
+        return pa.table(answers)
+
+    copies = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+    return (
+        questions.withColumn("copy", (F.col("block") % n_copies).cast("int"))
+        .groupBy("shard", "copy")
+        .cogroup(copies.groupBy("shard", "copy"))
+        .applyInArrow(probe, "block long, shard long, levels array<tinyint>, exact array<long>")
+    )
+
+
+def _score_by_shuffle(
+    docs: DataFrame, text: str, model: NgramModel, scorer: _Scorer, block_bytes: int
+) -> DataFrame:
+    order = model.order
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, sizes = _keys_of_block(block, order)
+        distinct, which = np.unique(keys, return_inverse=True)
+        # Shards rise with the key, so the answers line up with the sorted keys.
+        answers = answers.sort_by("shard")
+        levels, of_words = (
+            answers[name].combine_chunks().flatten().to_numpy() for name in ("levels", "exact")
+        )
+        exact = np.zeros(len(distinct), np.int64)
+        exact[distinct & 1 == 1] = of_words
+        scores = scorer(typical_counts(levels)[which], exact[which[:, 0]], sizes)
+        return pa.table({"row": block["row"], "scores": scores})
 
     row, result = fresh_name(), fresh_name()
     numbered = write_scratch(docs.withColumn(row, F.monotonically_increasing_id()), "scored-rows")
-    wanted = numbered.select(row, F.posexplode(ngram_keys(whole_text(text))).alias("place", "key"))
-    wanted = write_scratch(wanted, "scored-ngrams")
-    answered = salted_join(wanted, _ask_shards(wanted, model), ["key"], "left").fillna(0)
-    scores = (
-        answered.groupBy(row)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "estimate", "exact"))).alias("counts"))
-        .select(row, ngram_scores("counts.estimate", "counts.exact").alias(result))
-    )
+    texts = numbered.select(F.col(row).alias("row"), whole_text(text).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 1
+    n_blocks = math.ceil(size / block_bytes)
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("row"), n_blocks)).groupBy("block")
+    n_copies = math.ceil(order * n_blocks / (model.n_shards * _BLOCKS_PER_COPY))
+    answers = _answers(_questions(blocks, order, model.n_shards), model, n_copies)
+    schema = StructType().add("row", "long").add("scores", StructType.fromDDL(_SCORE_FIELDS))
+    scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema).toDF(row, result)
     return with_fields(numbered.join(scores, row), F.col(result)).drop(row, result)
 
 
@@ -308,11 +344,13 @@ def score_texts(
     text: str = "text",
     smoothing: Smoothing = Smoothing(),
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    block_bytes: int = DEFAULT_BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to every row.
 
     ``score`` is the text's log10 probability by the filter's counts. ``base_score`` is the same by
-    exact counts of single tokens, and ``n_known`` counts the tokens seen in training.
+    exact counts of single tokens, and ``n_known`` counts the tokens seen in training. A model over
+    ``max_broadcast_bytes`` is consulted by blocks of about ``block_bytes`` of text.
 
     A null or empty text is one end token, and long texts are scored whole. Equal texts get equal
     scores, and every repeat comes back. A model trained on nothing gives every token probability 1.
@@ -321,7 +359,7 @@ def score_texts(
     scorer = _Scorer(model.train_tokens, model.distinct_tokens, smoothing)
     if model.size_in_bytes <= max_broadcast_bytes:
         return _score_by_broadcast(docs, text, model, scorer)
-    return _score_by_shuffle(docs, text, model, scorer)
+    return _score_by_shuffle(docs, text, model, scorer, block_bytes)
 
 
 def ngram_scores_query(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -89,14 +89,21 @@ def test_scores_equal_those_of_a_plain_model(spark, order):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark):
-    # So many shards that some of them stay empty.
-    model = train_ngram_model(documents(spark, TRAINING[:2]), order=3, text_bytes_per_shard=10)
-    rows = [row for row in TRAINING + UNSEEN if len(row[1] or "") < 10_000]
-    docs = with_clutter(documents(spark, rows), "score key place counts")
-    shuffled, broadcast = score_texts(docs, model, max_broadcast_bytes=0), score_texts(docs, model)
+@pytest.mark.parametrize(
+    ("shard_bytes", "block_bytes"),
+    [pytest.param(10, 2**20, id="empty shards"), pytest.param(2_000, 20_000, id="copied shards")],
+)
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, shard_bytes, block_bytes):
+    training = documents(spark, TRAINING[:2])
+    model = train_ngram_model(training, order=3, text_bytes_per_shard=shard_bytes)
+    docs = with_clutter(documents(spark, TRAINING + UNSEEN), "score keys row block scores")
+
+    shuffled = score_texts(docs, model, max_broadcast_bytes=0, block_bytes=block_bytes)
+
+    broadcast = score_texts(docs, model)
     assert shuffled.columns == broadcast.columns
     assert_same_rows(shuffled, tuples(broadcast))
+    assert score_texts(documents(spark, []), model, max_broadcast_bytes=0).isEmpty()
 
 
 def test_word_order_matters_and_held_out_text_beats_the_baseline(spark, sample_dir):
