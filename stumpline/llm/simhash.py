@@ -5,15 +5,16 @@ full with NumPy's exclusive-or and bit count, unless their population counts dif
 radius, which no close pair can do.
 
 Population counts alone skip only half of all tile pairs, so tiles are also filed in *zones*. Cut a
-fingerprint into ``radius + 1`` parts: a close pair agrees on a whole part, and so meets in the zone
-named by that part's low bits. Neither rule can lose a link. Copies share one fingerprint, crowded
-cells are split into several tiles, and tasks pass on a spanning forest instead of all their pairs.
+fingerprint into ``radius + k`` parts: a close pair agrees on ``k`` whole parts, and so meets in the
+zone that those parts hash to (Manku et al., WWW 2007). A larger corpus takes a larger ``k``, which
+keeps zones small. Neither rule can lose a link. Copies share one fingerprint, crowded cells are
+split into several tiles, and tasks pass on a spanning forest instead of all their pairs.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -72,15 +73,34 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return simhash(text)
 
 
+def agreeing_parts(n_zones: int, radius: int) -> int:
+    """How many parts name a zone. More parts tell more zones apart, but in more filings."""
+
+    def work(agreeing: int) -> float:
+        parts = radius + agreeing
+        return math.comb(parts, agreeing) / min(n_zones, 2 ** (agreeing * (BITS // parts)))
+
+    return min(range(1, BITS - radius + 1), key=work)
+
+
+def zones_of(bits: Column, n_zones: int, radius: int) -> list[Column]:
+    """A fingerprint's zone in each filing. Fingerprints within the radius share at least one."""
+    agreeing = agreeing_parts(n_zones, radius)
+    width = BITS // (radius + agreeing)
+    parts = (
+        F.shiftrightunsigned(F.shiftleft(bits, part * width), BITS - width)
+        for part in range(radius + agreeing)
+    )
+    return [
+        filing * n_zones + F.pmod(F.xxhash64(*chosen), n_zones)
+        for filing, chosen in enumerate(combinations(parts, agreeing))
+    ]
+
+
 def tile_pairs(prints: DataFrame, settings: SimHash) -> DataFrame:
     """The ``left`` and ``right`` tiles to compare, for a stored table of distinct ``bits``."""
-    parts = settings.radius + 1
-    zones_wanted = max(prints.count() / (settings.tile_size * _TILES_PER_ZONE), parts)
-    zone_bits = min(math.ceil(math.log2(zones_wanted)), BITS // parts)
-    zones = (
-        F.shiftright("bits", part * (BITS // parts)).bitwiseAND(2**zone_bits - 1) * parts + part
-        for part in range(parts)
-    )
+    n_zones = math.ceil(prints.count() / (settings.tile_size * _TILES_PER_ZONE))
+    zones = zones_of(F.col("bits"), max(n_zones, settings.radius + 1), settings.radius)
     filed = prints.select(
         "bits", F.explode(F.array(*zones)).alias("zone"), F.bit_count("bits").alias("ones")
     )

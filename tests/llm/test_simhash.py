@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stumpline.llm import simhash
@@ -94,5 +95,23 @@ def test_tiles_are_small_skip_distant_counts_and_miss_no_close_pair(spark, radiu
     assert close <= compared and len(compared) < len(prints) ** 2 / 3
 
 
+@pytest.mark.parametrize(("n_zones", "filings"), [(2**16, 4), (2**22, 10), (2**28, 20)])
+def test_zones_of_a_vast_corpus_part_strangers_and_no_close_pair(spark, n_zones, filings):
+    dice = random.Random(5)
+    centre = dice.getrandbits(64)
+    close = [centre ^ sum(1 << bit for bit in flipped) for flipped in combinations(range(64), 3)]
+    strangers = [dice.getrandbits(64) for _ in range(5_000)]
+
+    def zones(prints: list[int]) -> list[list[int]]:
+        table = frame(spark, "bits bigint", [{"bits": bits - 2**63} for bits in prints])
+        filed = table.select(F.array(*simhash.zones_of(F.col("bits"), n_zones, radius=3)))
+        return [row[0] for row in filed.collect()]
+
+    home = set(*zones([centre]))
+    assert len(home) == filings and all(home.intersection(theirs) for theirs in zones(close))
+    apart = [zone for theirs in zones(strangers) for zone in theirs]
+    assert len(apart) - len(set(apart)) <= filings * len(strangers) ** 2 / n_zones + 5
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicate_classes(documents(spark, [])).isEmpty()
