@@ -5,11 +5,13 @@ becomes a rule if enough labelled URLs have it, nearly all of them bad, and no p
 already. Rules are matched through an inverted index: each is filed under its rarest token, and only
 URLs with that token are tested. The curated list overrules whatever was mined.
 
-The number of mined rules has a bound, so they are broadcast. The list may be of any size: its join
-is broadcast when Spark's size check allows and salted when it does not.
+Mined rules and the list may be of any size: each is broadcast after a check of its size, and beyond
+that joined with salts for the common tokens and domains.
 """
 
 import string
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,7 @@ from stumpline.sources.workspace import write_scratch
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_BROADCAST_BYTES, _BYTES_PER_ITEM = 2**24, 32
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -50,23 +53,55 @@ def url_tokens(url: Column) -> Column:
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row beside every rule whose ``items`` are all among the row's ``tokens``."""
+    """Each row beside every stored rule whose ``items`` are all among the row's ``tokens``."""
     postings = rows.withColumn("anchor", F.explode_outer("tokens"))
-    candidates = postings.join(F.broadcast(rules), "anchor")
-    return candidates.filter(F.size(F.array_except("items", "tokens")) == 0)
+    rule_bytes = F.octet_length(F.array_join("items", "")) + _BYTES_PER_ITEM * F.size("items")
+    if (rules.agg(F.sum(rule_bytes)).first()[0] or 0) <= _BROADCAST_BYTES:
+        candidates = postings.join(F.broadcast(rules), "anchor")
+    else:
+        candidates = salted_join(postings, rules, ["anchor"])
+    return candidates.filter(F.forall("items", lambda item: F.array_contains("tokens", item)))
 
 
 def _label_counts() -> list[Column]:
     return [F.count_if("is_bad").alias("support"), F.count("*").alias("labelled")]
 
 
-def _baskets(bad: DataFrame, frequent: DataFrame, basket_size: int) -> DataFrame:
-    """Each bad URL's most telling frequent tokens, as ``items``."""
-    postings = bad.select(F.xxhash64("url").alias("basket"), F.explode("tokens").alias("token"))
+def _baskets(bad: DataFrame, frequent: DataFrame, is_confident: Column) -> DataFrame:
+    """Each bad URL's frequent tokens, as ``items``.
+
+    A token that is confident alone is part of no longer rule, so it gets a basket to itself.
+    """
+    postings = bad.select(F.md5("url").alias("basket"), F.explode("tokens").alias("token"))
     tokens = salted_join(postings, frequent, ["token"])
-    by_confidence = F.struct(-F.col("support") / F.col("labelled"), -F.col("support"), "token")
-    ranked = F.sort_array(F.collect_list(by_confidence))["token"]
-    return tokens.groupBy("basket").agg(F.slice(ranked, 1, basket_size).alias("items"))
+    baskets = tokens.groupBy("basket", F.when(is_confident, F.col("token")))
+    return baskets.agg(F.collect_set("token").alias("items")).select("items")
+
+
+def _grown(
+    urls: DataFrame, tokens: DataFrame, is_supported: Column, is_confident: Column
+) -> Iterator[DataFrame]:
+    """The confident sets of these counted tokens, found by adding one token at a time.
+
+    A set stops growing once it is confident, or if its last token ruled out no URL. Either way a
+    longer set would have a part that is a rule, so hundreds of tokens that always come together
+    are done with after one step.
+    """
+    growing = tokens.selectExpr("array(token) AS items", "token AS anchor", "labelled AS before")
+    while not growing.isEmpty():
+        later = F.filter("tokens", lambda token: token > F.element_at("items", -1))
+        longer = (
+            _matches(urls, growing)
+            .select("items", "anchor", "before", "is_bad", F.explode(later).alias("token"))
+            .groupBy("items", "anchor", "before", "token")
+            .agg(*_label_counts())
+            .filter(is_supported & (F.col("labelled") < F.col("before")))
+            .join(tokens, "token", "semi")
+            .withColumn("items", F.array_append("items", F.col("token")))
+        )
+        longer = write_scratch(longer, "url-grown-itemsets")
+        yield longer.filter(is_confident).select("items")
+        growing = longer.filter(~is_confident).selectExpr("items", "anchor", "labelled AS before")
 
 
 def _filed(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -87,10 +122,9 @@ def mine_block_rules(
 ) -> DataFrame:
     """A stored table of rules: ``items``, ``anchor``, ``support`` (bad URLs) and ``confidence``.
 
-    A rule needs ``min_support`` of the bad URLs and at least ``min_urls`` of them. A URL of n
-    tokens has 2 ** n combinations, so they are proposed from its ``basket_size`` most telling
-    tokens; that bounds the rules by ``2 ** basket_size / min_support``. Support and confidence are
-    then counted on all tokens of all labelled URLs.
+    A rule needs ``min_support`` of the bad URLs and at least ``min_urls`` of them. A basket of n
+    tokens has 2 ** n combinations, so FP-growth takes those of up to ``basket_size``; the tokens of
+    larger ones are combined step by step. The rules are the same for every ``basket_size``.
 
     Rows with a null label are left out, a null URL has no tokens, and repeated rows count once.
     Other columns are ignored. Without bad URLs there are no rules.
@@ -100,22 +134,28 @@ def mine_block_rules(
     urls = write_scratch(urls.withColumn("tokens", url_tokens(F.col("url"))), "labelled-urls")
     bad = urls.filter("is_bad")
     needed = max(min_support * bad.count(), min_urls)
-    is_supported = F.col("support") >= needed
+    confidence = F.col("support") / F.col("labelled")
+    is_supported, is_confident = F.col("support") >= needed, confidence >= min_confidence
 
     by_token = urls.select("is_bad", F.explode("tokens").alias("token")).groupBy("token")
     frequent = write_scratch(by_token.agg(*_label_counts()).filter(is_supported), "url-tokens")
-    baskets = write_scratch(_baskets(bad, frequent, basket_size), "url-baskets")
+    baskets = write_scratch(_baskets(bad, frequent, is_confident), "url-baskets")
+    is_large = F.size("items") > max(basket_size, 1)
+    small = baskets.filter(~is_large)
     # FP-growth rounds its share up to a count, so it is asked for half a URL less.
-    miner = FPGrowth(minSupport=max(needed - 0.5, 0) / max(baskets.count(), needed))
-    proposed = write_scratch(_filed(miner.fit(baskets).freqItemsets, frequent), "url-itemsets")
+    miner = FPGrowth(minSupport=max(needed - 0.5, 0) / max(small.count(), needed))
+    itemsets = [miner.fit(small).freqItemsets.select("items")]
+    in_large = baskets.filter(is_large).select(F.explode("items").alias("token")).distinct()
+    in_large = write_scratch(frequent.join(in_large, "token", "semi"), "url-crowded-tokens")
+    itemsets += _grown(urls, in_large, is_supported, is_confident)
+    proposed = write_scratch(_filed(reduce(DataFrame.union, itemsets), frequent), "url-itemsets")
 
-    confidence = (F.col("support") / F.col("labelled")).alias("confidence")
     sound = write_scratch(
         _matches(urls, proposed)
         .groupBy("items", "anchor")
         .agg(*_label_counts())
-        .select("items", "anchor", "support", confidence)
-        .filter(is_supported & (F.col("confidence") >= min_confidence)),
+        .filter(is_supported & is_confident)
+        .select("items", "anchor", "support", confidence.alias("confidence")),
         "url-rule-candidates",
     )
     covered = _matches(sound.select(F.col("items").alias("tokens")), sound)

@@ -30,7 +30,9 @@ def subsets(tokens) -> list[tuple]:
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_rules_and_verdicts_equal_brute_force(spark):
+@pytest.mark.parametrize(("basket_size", "broadcast_bytes"), [(8, 2**24), (2, 0)])
+def test_rules_and_verdicts_equal_brute_force(spark, monkeypatch, basket_size, broadcast_bytes):
+    monkeypatch.setattr("stumpline.llm.urls._BROADCAST_BYTES", broadcast_bytes)
     dice, labels, tokens = random.Random(11), {}, {}
     for number in range(600):
         host = dice.sample(["free", "news", "shop", "win", "cash"], 2)
@@ -46,7 +48,7 @@ def test_rules_and_verdicts_equal_brute_force(spark):
     rows = [*labels.items(), *list(labels.items())[:50], (None, True), ("http://win.test", None)]
     table = with_clutter(labelled(spark, rows), "tokens items anchor")
 
-    rules = mine_block_rules(table, min_urls=5)
+    rules = mine_block_rules(table, min_urls=5, basket_size=basket_size)
 
     assert {("host:cash", "host:free"), ("host:win", "path:prize")} <= set(minimal)
     expected = [(list(some), bad[some], bad[some] / seen[some]) for some in minimal]
@@ -88,10 +90,23 @@ def test_the_longest_entry_decides_and_overrules_mined_rules(spark):
     assert tuples(judged.select("mined_rule").dropna()) == [("host:spam",)] * 3
 
 
-def test_urls_with_hundreds_of_common_tokens_give_few_rules(spark):
+def test_every_telling_token_of_a_very_long_url_becomes_a_rule(spark):
     rows = [(f"http://x.test{LONG_PATH}/{n}", True) for n in range(5)] + [("http://x.test", False)]
     rules = mine_block_rules(labelled(spark, rows), basket_size=4)
-    assert sorted(row.items for row in rules.collect()) == [[f"path:ak{last}"] for last in "uvwx"]
+    expected = [[f"path:{word}"] for word in LONG_PATH.split("/")[1:]]
+    assert sorted(row.items for row in rules.collect()) == expected
+
+
+def test_a_rule_is_found_among_hundreds_of_more_telling_tokens(spark):
+    rows = [(f"http://x.test{LONG_PATH}/{n}?win&big&now", True) for n in range(5)]
+    rows += [(f"http://x.test{LONG_PATH}", False)]
+    harmless = combinations(["win", "big", "now"], 2)
+    rows += [(f"http://x.test/{n}?{a}&{b}", False) for a, b in harmless for n in range(3)]
+
+    rules = mine_block_rules(labelled(spark, rows)).collect()
+
+    assert Counter(len(row.items) for row in rules) == {2: 3 * LONG_PATH.count("/"), 3: 1}
+    assert ["query:big", "query:now", "query:win"] in [row.items for row in rules]
 
 
 def test_empty_tables(spark):
