@@ -18,6 +18,15 @@ FULL_SCORE = 2**20
 _QUERIES_PER_SWEEP = 2**12
 
 
+@dataclass(frozen=True)
+class Collection:
+    """What BM25 knows of all entries. ``spread`` is the number of entries that hold each term."""
+
+    n_entries: int
+    n_occurrences: int
+    spread: np.ndarray
+
+
 @dataclass(frozen=True)
 class Bm25Index:
     """All posting lists end to end. A posting is ``term << entry_bits | entry``.
@@ -41,15 +50,20 @@ class Bm25Index:
         block_size: int = 8,
         k1: float = 1.2,
         b: float = 0.75,
+        whole: Collection | None = None,
     ) -> "Bm25Index":
-        """Index word occurrences, given the entry and the term of each, both numbered from 0."""
+        """Index word occurrences, given the entry and the term of each, both numbered from 0.
+
+        Entries that are part of a larger ``whole`` get the weights that they would have in it.
+        """
         lengths = np.bincount(entries)
         n_entries, bits = len(lengths), len(lengths).bit_length()
         postings, repeats = np.unique(terms << bits | entries, return_counts=True)
         term, entry = np.divmod(postings, 1 << bits)
         spread = np.bincount(term)
-        rarity = np.log1p((n_entries - spread + 0.5) / (spread + 0.5))
-        relative_length = lengths[entry] * n_entries / max(len(entries), 1)
+        whole = whole or Collection(n_entries, len(entries), spread)
+        rarity = np.log1p((whole.n_entries - whole.spread + 0.5) / (whole.spread + 0.5))
+        relative_length = lengths[entry] * whole.n_entries / max(whole.n_occurrences, 1)
         weights = rarity[term] * repeats * (k1 + 1) / (repeats + k1 * (1 - b + b * relative_length))
         weights = np.ceil(FULL_SCORE * weights / np.bincount(entry, weights)[entry])
 

@@ -5,7 +5,8 @@ it. Each item that a passage retrieves is then verified: how much of its questio
 its answer, does the document hold word for word? Case, punctuation and spacing are ignored.
 
 The index travels to the documents, which are never shuffled. Its size is bounded: a benchmark
-beyond ``max_index_bytes`` is divided into several indexes, each with its own pass.
+beyond ``max_index_bytes`` is divided into several indexes, each with its own pass. Terms are
+counted over the whole benchmark, so dividing it changes no score.
 """
 
 import math
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from stumpline.llm.arrays import GOLDEN, Alphabet, bounds_of, mix, ngram_hashes, places, slices
-from stumpline.llm.bm25 import Bm25Index
+from stumpline.llm.bm25 import Bm25Index, Collection
 from stumpline.llm.frames import column, read_table, share, whole_text
 from stumpline.sources.workspace import write_scratch
 
@@ -107,7 +108,10 @@ def _terms(words: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarra
     return ngram_hashes(words, length)[bounds_of(sizes)[row] + place], counts
 
 
-def _index_items(items: pa.Table, search: LeakSearch) -> tuple[_Benchmark, Bm25Index]:
+def _parse_items(
+    items: pa.Table | pa.RecordBatch, search: LeakSearch
+) -> tuple[_Benchmark, np.ndarray, np.ndarray]:
+    """The items' words, and the numbers of the part and the term at each place in them."""
     pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
     words, sizes = _word_hashes([side for pair in pairs for side in pair], Alphabet(digits=True))
     lengths = sizes[::2] + sizes[1::2]
@@ -124,7 +128,48 @@ def _index_items(items: pa.Table, search: LeakSearch) -> tuple[_Benchmark, Bm25I
         item_of_part=places(n_parts)[0],
         vocabulary=pd.Index(vocabulary),
     )
-    return benchmark, Bm25Index.build(parts, terms)
+    return benchmark, parts, terms
+
+
+def _count_terms(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each term's uses, the numbers of parts that it is spread over and opens, and its indexes."""
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            benchmark, parts, terms = _parse_items(batch, search)
+            found = {
+                "term": benchmark.vocabulary.to_numpy()[terms].view(np.int64),
+                "index": batch["index"].take(benchmark.item_of_part[parts]),
+                "is_new": ~pd.Index(parts * len(benchmark.vocabulary) + terms).duplicated(),
+                "opens": np.diff(parts, prepend=-1) != 0,
+            }
+            yield pa.record_batch(found)
+
+    found = items.mapInArrow(occurrences, "term long, index long, is_new boolean, opens boolean")
+    return found.groupBy("term").agg(
+        F.count("*").alias("uses"),
+        F.count_if("is_new").alias("spread"),
+        F.count_if("opens").alias("opens"),
+        F.collect_set("index").alias("indexes"),
+    )
+
+
+def _indexes(items: DataFrame, search: LeakSearch) -> Iterator[tuple[_Benchmark, Bm25Index]]:
+    """The distinct items in indexes of bounded size, all weighted by the whole benchmark."""
+    sides = (whole_text(side).alias(side) for side in ("question", "answer"))
+    items = write_scratch(items.select("item_id", *sides).distinct(), "benchmark-items")
+    size = items.agg(F.sum(F.octet_length(F.concat("question", F.lit(" "), "answer")))).first()[0]
+    n_indexes = math.ceil((size or 1) / search.max_index_bytes)
+    items = items.withColumn("index", F.pmod(F.xxhash64(*items.columns), n_indexes))
+    counts = write_scratch(_count_terms(items, search), "benchmark-terms")
+    totals = [total or 0 for total in counts.agg(F.sum("opens"), F.sum("uses")).first()]
+    for number in range(n_indexes):
+        some = items.filter(F.col("index") == number)
+        benchmark, parts, terms = _parse_items(some.toArrow(), search)
+        own = counts.filter(F.array_contains("indexes", number)).select("term", "spread").toArrow()
+        by_term = np.argsort(own["term"].to_numpy().view(np.uint64))
+        whole = Collection(*totals, own["spread"].to_numpy()[by_term])
+        yield benchmark, Bm25Index.build(parts, terms, whole=whole)
 
 
 def _leaks_of_texts(
@@ -159,31 +204,27 @@ def _leaks_of_texts(
     return leaks
 
 
-def _leaks_column(items: DataFrame, text: Column, search: LeakSearch) -> Column:
-    """The array of a text's leaks among items that fit one index."""
+def _leaks_by_index(items: DataFrame, text: str, search: LeakSearch) -> Iterator[Column]:
+    """For each index in turn, the array of a text's leaks among its items."""
+    spark = items.sparkSession
     id_field = StructField("item_id", items.schema["item_id"].dataType)
     kind = ArrayType(StructType([id_field, *StructType.fromDDL(_LEAK_FIELDS)]))
     arrow_kind = to_arrow_type(kind)
-    benchmark, index = (share(items.sparkSession, x) for x in _index_items(items.toArrow(), search))
 
-    @F.arrow_udf(kind)
-    def benchmark_leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        alphabet = Alphabet(digits=True)
-        for texts in slices(batches):
-            words, sizes = _word_hashes(texts.to_pylist(), alphabet)
-            yield pa.array(_leaks_of_texts(words, sizes, benchmark(), index(), search), arrow_kind)
+    def leaks(indexed: tuple[_Benchmark, Bm25Index]) -> Column:
+        benchmark, index = (share(spark, part) for part in indexed)
 
-    return benchmark_leaks(text)
+        @F.arrow_udf(kind)
+        def benchmark_leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            alphabet = Alphabet(digits=True)
+            for texts in slices(batches):
+                words, sizes = _word_hashes(texts.to_pylist(), alphabet)
+                found = _leaks_of_texts(words, sizes, benchmark(), index(), search)
+                yield pa.array(found, arrow_kind)
 
+        return benchmark_leaks(whole_text(text))
 
-def _leaks_by_index(items: DataFrame, text: str, search: LeakSearch) -> Iterator[Column]:
-    sides = (whole_text(side).alias(side) for side in ("question", "answer"))
-    items = items.select("item_id", *sides).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat("question", F.lit(" "), "answer")))).first()[0]
-    n_indexes = math.ceil((size or 1) / search.max_index_bytes)
-    for number in range(n_indexes):
-        some = items.filter(F.pmod(F.xxhash64(*items.columns), n_indexes) == number)
-        yield _leaks_column(some, whole_text(text), search)
+    return map(leaks, _indexes(items, search))
 
 
 def find_leaks(

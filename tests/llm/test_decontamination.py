@@ -118,3 +118,17 @@ def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), frame(spark, ITEM, ITEMS)).isEmpty()
     docs = documents(spark, [(1, QUESTION), (2, "")])
     assert drop_leaks(docs, frame(spark, ITEM, [])).count() == 2
+
+
+def test_dividing_the_benchmark_changes_no_score(spark):
+    items = documents(spark, [(n, prose(n, 50)) for n in range(40)]).toDF("item_id", "text")
+    items = decontamination.questions_and_answers(items)
+    # Every seventh word is missing, so each score depends on the weights of the terms.
+    gapped = [[w for at, w in enumerate(prose(n, 50).split()) if at % 7] for n in range(40)]
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(gapped)])
+
+    whole = tuples(find_leaks(docs, items))
+    divided = find_leaks(docs, items, search=LeakSearch(max_index_bytes=3_000))
+
+    assert len(whole) == 40 and all(0.4 < score < 0.9 for _, _, score, *_ in whole)
+    assert_same_rows(divided, whole)
