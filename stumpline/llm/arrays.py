@@ -1,5 +1,6 @@
 """NumPy helpers for work on a batch of texts inside a task."""
 
+import ctypes
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -16,6 +17,14 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would otherwise keep their peak."""
+    pa.default_memory_pool().release_unused()
+    # NumPy allocates through the C library, and only the GNU one has this call.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def spans(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts; each exceeds ``max_bytes`` by less than its last text."""
     sizes = pc.binary_length(texts).to_numpy()
@@ -26,7 +35,9 @@ def spans(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def slices(batches: Iterable[pa.Array], max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The same texts in the same order, in batches of about ``max_bytes``."""
-    return (texts[span] for texts in batches for span in spans(texts, max_bytes))
+    for texts in batches:
+        yield from (texts[span] for span in spans(texts, max_bytes))
+        release_memory()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stumpline.llm.arrays import GOLDEN, SLICE_BYTES, Alphabet, Tally, ngram_hashes, slices, spans
+from stumpline.llm.arrays import (
+    GOLDEN,
+    SLICE_BYTES,
+    Alphabet,
+    Tally,
+    ngram_hashes,
+    release_memory,
+    slices,
+    spans,
+)
 from stumpline.llm.frames import column, in_fold, read_table, share, whole_text, with_fields
 from stumpline.sources.workspace import write_scratch
 
@@ -105,6 +114,7 @@ def _count_ngrams(labelled: DataFrame, languages: list[str], orders: tuple[int,
                 if tally.size >= _COUNTS_AT_ONCE:
                     yield counted(tally)
         yield counted(tally)
+        release_memory()
 
     number = F.col("key").bitwiseAND(MAX_LANGUAGES - 1)
     return (

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from stumpline.llm.arrays import release_memory
 from stumpline.llm.frames import column, per_worker, read_table, whole_text
 from stumpline.llm.tokenizing import Encoder, load_tokenizer
 
@@ -157,6 +158,7 @@ def pack_examples(
             pieces = _pack_pool(pool, encoder(), end_id, limits, next_sequence)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+            release_memory()
 
     rows = examples.select(
         column(key).alias("id"),

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stumpline.llm.arrays import bounds_of
+from stumpline.llm.arrays import bounds_of, release_memory
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -86,6 +86,15 @@ class Encoder:
         kept = len(self._words) // 2
         self._words, self._ids = self._words[:kept], self._ids[:kept]
 
+    def _find(self, words: pa.Array) -> np.ndarray:
+        """Where each of these distinct words is remembered, or -1."""
+        # Arrow makes a hash table of the second argument, so that is the shorter list.
+        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_as >= 0)
+        known_at = np.full(len(words), -1)
+        known_at[wanted_as[known]] = known
+        return known_at
+
     def _learn(self, words: pa.Array) -> None:
         learned = [self._ids]
         for start in range(0, len(words), _WORDS_PER_CALL):
@@ -107,9 +116,12 @@ class Encoder:
         if not len(words):
             return [np.empty(0, np.uint32)] * len(texts)
         coded = words.dictionary_encode()
-        known_at = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        del words
+        release_memory()
+        known_at = self._find(coded.dictionary)
         new = np.flatnonzero(known_at < 0)
         known_at[new] = len(self._words) + np.arange(len(new))
         self._learn(coded.dictionary.take(new))
-        ids = self._ids.take(known_at[coded.indices.to_numpy()])
+        release_memory()
+        ids = self._ids.take(known_at).take(coded.indices)
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:-1]])
