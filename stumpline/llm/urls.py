@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stumpline.llm.frames import column, fresh_name, whole_text, with_fields
 from stumpline.operators.skew import salted_join
+from stumpline.session import fixed_partitions
 from stumpline.sources.workspace import write_scratch
 
 ALLOW, BLOCK = "allow", "block"
@@ -131,6 +132,8 @@ def mine_block_rules(
     """
     label = column(is_bad).cast("boolean").alias("is_bad")
     urls = labelled.select(whole_text(url).alias("url"), label).dropna().distinct()
+    # URLs are small for the work of matching them, so by size they would get too few tasks.
+    urls = urls.repartition(fixed_partitions(urls.sparkSession), "url")
     urls = write_scratch(urls.withColumn("tokens", url_tokens(F.col("url"))), "labelled-urls")
     bad = urls.filter("is_bad")
     needed = max(min_support * bad.count(), min_urls)
