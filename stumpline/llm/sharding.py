@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from stumpline.llm.frames import column, fresh_name, read_table, with_fields
 from stumpline.operators.skew import salted_join
-from stumpline.sources.workspace import write_scratch
+from stumpline.session import SHUFFLE_PARTITIONS
+from stumpline.sources.workspace import new_folder, write_scratch
 
 DEFAULT_SHARD_BYTES = 64 * 2**20
 # Two bits fewer than a long leave room for the sign and for the marker bit of a shard's id.
 ADDRESS_BITS = 62
 
 _BITS_PER_PASS = 8
+# More tasks than this cost more to schedule than they save; each then writes more shards.
+_MAX_WRITING_TASKS = 2**17
 
 
 def _address(*values: Column) -> Column:
@@ -146,13 +149,34 @@ def assign_shards(
     return _look_up(rows, address, buckets)
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write rows from ``assign_shards`` to a new folder, as one Parquet file per ``shard_id``."""
-    assigned.repartition("shard_id").write.partitionBy("shard_id").parquet(path)
+def write_shards(assigned: DataFrame, path: str) -> DataFrame:
+    """Write rows from ``assign_shards`` to a new folder, as one Parquet file per ``shard_id``.
 
+    Rows are shuffled once. The number of tasks grows with the number of shards, so that a task
+    sorts only a few of them. Returns the rows as read back from the files, with the same columns;
+    an empty table writes no shard and gives no rows.
+    """
+    spark = assigned.sparkSession
+    n_shards = assigned.select("shard_id").distinct().count()
+    n_tasks = max(min(n_shards, _MAX_WRITING_TASKS), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    assigned.repartition(n_tasks, "shard_id").write.partitionBy("shard_id").parquet(path)
+    return spark.read.schema(assigned.schema).parquet(path).select(*map(column, assigned.columns))
+
+
+def shards_query(spark: SparkSession, corpus_dir: str, path: str | None = None) -> DataFrame:
+    """Write the documents as shards of at most 64 MiB of text, and list what the files hold.
 
-def shards_query(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document's shard, when no shard may hold over 64 MiB of text."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    docs = read_table(spark, corpus_dir, "documents").select("doc_id", size)
-    return assign_shards(write_scratch(docs, "document-sizes"), size=F.col("n_bytes"))
+    The shards go to ``path``, by default a new place in the shared folder. Each document comes back
+    with its shard and with the size and CRC-32 of its stored text, both 0 for a null text.
+    """
+    assigned = assign_shards(read_table(spark, corpus_dir, "documents"))
+    text = F.coalesce("text", F.lit(""))
+    return write_shards(assigned, path or new_folder(spark, "shards")).select(
+        "doc_id",
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        "shard_id",
+        "hash_prefix",
+        "shard_bytes",
+        "shard_rows",
+        F.crc32(text).alias("text_crc32"),
+    )

@@ -1,6 +1,7 @@
 """Extendible hashing against splitting one bucket at a time."""
 
 from collections import Counter
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +75,16 @@ def test_the_sample_and_an_empty_table(spark, sample_dir):
     totals = assigned.groupBy("shard_id", "shard_bytes").sum("n_bytes")
     assert all(stated == added > 0 for _, stated, added in tuples(totals))
     assert assign_shards(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
+def test_the_query_reports_the_files_that_it_wrote(spark, tmp_path, rows):
+    docs = with_clutter(documents(spark, rows), "n_bytes text_crc32 shard_id hash_prefix")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    listed = sharding.shards_query(spark, str(tmp_path), str(tmp_path / "shards"))
+
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    shard = (1, "", sum(len(text) for _, text in texts), len(rows))
+    assert_same_rows(listed, [(doc_id, len(text), *shard, crc32(text)) for doc_id, text in texts])
+    assert [file.split("/")[-2] for file in listed.inputFiles()] == ["shard_id=1"] * bool(rows)
