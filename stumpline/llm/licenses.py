@@ -10,12 +10,12 @@ the number of bands is chosen to retrieve even this worst case with a stated pro
 without two adjacent pairs from the templates cannot be such a case, and are not signed.
 
 Only built-in functions are used. Documents are not shuffled, only the surroundings of candidates.
-What is broadcast derives from the caller's list of templates and does not grow with the corpus.
+The templates and their bands are broadcast up to a stated size, and beyond it joined with salts.
 """
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,11 +24,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.llm.frames import column, let, literal_table, read_table, whole_text
+from stumpline.operators.skew import salted_join
 
+Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+
+DEFAULT_BROADCAST_BYTES = 2**25
 WINDOW_SHINGLES, WINDOW_STEP, HASHES_PER_BAND = 4, 2, 2
 # Two shingles in common, of four in each window.
 WORST_SIMILARITY = 2 / (2 * WINDOW_SHINGLES - 2)
 
+# A bucket and a template's id.
+_BYTES_PER_BAND = 16
 _WORD = r"\d+\.\d+|[\p{L}\p{N}]+"
 
 
@@ -146,8 +152,12 @@ def _around(words: str, start: Column, reach: Column) -> tuple[Column, Column]:
     return F.slice(words, start - before + 1, before + WINDOW_SHINGLES + 1 + reach), before
 
 
+def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(F.broadcast(lookup), keys)
+
+
 def _candidates(
-    texts: DataFrame, notices: DataFrame, bands: int, longest_reach: int
+    texts: DataFrame, notices: DataFrame, bands: int, longest_reach: int, join: Join
 ) -> DataFrame:
     """Each window, with its ``context``, beside each ``template`` that it collides with."""
     filed, hashes = _windows(notices, step=1)
@@ -165,7 +175,7 @@ def _candidates(
         offset.alias("offset"),
         F.array(*hashes).alias("hashes"),
     )
-    collisions = _banded(signed, bands).join(F.broadcast(buckets), "bucket")
+    collisions = join(_banded(signed, bands), buckets, ["bucket"])
     return collisions.select("id", "start", "context", "offset", "template").distinct()
 
 
@@ -176,6 +186,7 @@ def scan_licenses(
     templates: Sequence[Template] = COMMON_NOTICES,
     min_containment: float = 0.8,
     collision_probability: float = 0.9999,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per document and licence found in it.
 
@@ -184,7 +195,7 @@ def scan_licenses(
     one window, such as two versions of a licence, only the best contained counts; ties go to the
     longer template, then to the later name. A template needs three words; give a long licence by a
     few telling sentences, since a candidate carries as much context as the longest template has
-    words.
+    words. Templates whose bands exceed ``max_broadcast_bytes`` give the same rows by a shuffle.
 
     Null and empty texts give no row, and long ones are scanned whole. Rows that share a key, null
     included, are reported as one document. Other columns are ignored, and an empty table or an
@@ -201,7 +212,11 @@ def scan_licenses(
         raise ValueError("Every template needs at least three words.")
     texts = docs.select(column(key).alias("id"), _words(whole_text(text)).alias("words"))
     longest_reach = math.ceil(max(lengths, default=0) / min_containment)
-    candidates = _candidates(texts, notices, bands_for(collision_probability), longest_reach)
+    bands = bands_for(collision_probability)
+    text_bytes = sum(len(field.encode()) for template in templates for field in template)
+    is_small = text_bytes + sum(lengths) * bands * _BYTES_PER_BAND <= max_broadcast_bytes
+    join = _broadcast_join if is_small else salted_join
+    candidates = _candidates(texts, notices, bands, longest_reach, join)
 
     notices = notices.withColumn("shingles", _shingles(F.col("words")))
     reach = F.ceil(F.size("words") / min_containment).cast("int")
@@ -209,7 +224,7 @@ def scan_licenses(
     containment = F.size(F.array_intersect("shingles", _shingles(nearby))) / F.size("shingles")
     match = F.struct(containment.alias("containment"), F.size("shingles"), "license", "terms")
     return (
-        candidates.join(F.broadcast(notices), "template")
+        join(candidates, notices, ["template"])
         .select("id", "start", F.xxhash64("context").alias("digest"), match.alias("match"))
         .groupBy("id", "start", "digest")
         .agg(F.max("match").alias("match"))

@@ -58,6 +58,18 @@ def test_a_tie_goes_to_the_longer_template_and_then_the_later_name(spark):
     assert tuples(found) == [(1, "B", "any", 1.0, 0)]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_templates_too_large_to_broadcast_find_a_notice_that_most_documents_share(spark):
+    rows = [(at, f"{prose(at, 5)} All rights reserved.") for at in range(60)]
+    docs = documents(spark, [*rows, (60, "Apache License, Version 2.0"), (61, prose(61, 30))])
+
+    found = scan_licenses(docs, max_broadcast_bytes=0)
+
+    expected = [(at, "All-Rights-Reserved") for at, _ in rows]
+    assert "Broadcast" not in physical_plan(found)
+    assert_same_rows(found.select("doc_id", "license"), [*expected, (60, "Apache-2.0")])
+
+
 def test_the_sample_agrees_with_a_plain_search(spark, sample_dir):
     docs = tuples(read_table(spark, sample_dir, "documents").select("doc_id", "text"))
     expected = {(at, t.license) for at, text in docs for t in COMMON_NOTICES if t.notice in text}
