@@ -30,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     # Iterative jobs checkpoint every step; let Spark drop the steps that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The standard reports alone generate more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
