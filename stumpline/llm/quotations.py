@@ -6,7 +6,9 @@ sentence is joined to the latest earlier message that wrote it, and a message re
 that supplies its shallowest quotation. Following those links gives every message its turn.
 
 A sentence that millions of messages share makes no pairs: the join is an as-of join, run in
-balanced blocks. Links are followed by pointer jumping, in a logarithmic number of salted joins.
+balanced blocks. Nested quotations grow with the square of a thread's length, so they are traced
+only for messages whose shallowest quotation led nowhere. Links are followed by pointer jumping, in
+a logarithmic number of salted joins.
 """
 
 import re
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from stumpline.llm.arrays import slices
-from stumpline.llm.frames import column, whole_text, with_fields
+from stumpline.llm.frames import column, let, whole_text, with_fields
 from stumpline.operators.ordered import Latest, with_running
 from stumpline.operators.skew import salted_join
 from stumpline.sources.workspace import write_scratch
@@ -79,10 +81,27 @@ def _parsed(text: Column) -> Column:
     return quote_levels(text)
 
 
-def _replies(messages: DataFrame, min_share: float) -> DataFrame:
-    """``node, parent`` for each message that quotes an earlier one."""
-    passages = messages.select("node", "scope", F.inline("passages"))
-    passages = passages.withColumn("hash", F.xxhash64("scope", "hash")).drop("scope")
+def _by_kind(passages: Column) -> Column:
+    """A message's ``own`` passages, the ``direct`` quotations, and those ``nested`` deeper."""
+
+    def divided(shallowest: Column) -> Column:
+        return F.struct(
+            F.filter(passages, lambda passage: passage["depth"] == 0).alias("own"),
+            F.filter(passages, lambda passage: passage["depth"] == shallowest).alias("direct"),
+            F.filter(passages, lambda passage: passage["depth"] > shallowest).alias("nested"),
+        )
+
+    return let(F.array_min(F.array_remove(passages["depth"], 0)), divided)
+
+
+def _passages(parsed: DataFrame, nodes: DataFrame, *kinds: str) -> DataFrame:
+    """A row for each passage of these kinds in these nodes, with the scope folded into its hash."""
+    passages = parsed.join(nodes, "row").select("node", "scope", F.inline(F.concat(*kinds)))
+    return passages.withColumn("hash", F.xxhash64("scope", "hash")).drop("scope")
+
+
+def _best_parents(passages: DataFrame, min_share: float) -> DataFrame:
+    """``node, parent`` for each message whose quotations among these passages have an original."""
     # A message's quotations sort ahead of its own words, so it never finds itself.
     origin = Latest(F.when(F.col("depth") == 0, F.col("node")))
     traced = with_running(passages, ["hash"], ["node", F.desc("depth")], parent=origin)
@@ -96,6 +115,22 @@ def _replies(messages: DataFrame, min_share: float) -> DataFrame:
     )
 
 
+def _replies(parsed: DataFrame, nodes: DataFrame, min_share: float) -> DataFrame:
+    """A stored ``node, parent`` for each message that quotes an earlier one."""
+    replies = _best_parents(_passages(parsed, nodes, "own", "direct"), min_share)
+    replies = write_scratch(replies, "replies")
+    has_nested = parsed.filter(F.size("nested") > 0)
+    orphans = nodes.join(replies, "node", "anti").join(has_nested, "row", "semi")
+    orphans = write_scratch(orphans.select("node", "row"), "orphans")
+    if orphans.isEmpty():
+        return replies
+    nested = write_scratch(_passages(parsed, orphans, "nested"), "nested-passages")
+    wanted = nested.select("hash").distinct()
+    originals = salted_join(_passages(parsed, nodes, "own"), wanted, ["hash"], "semi")
+    adopted = _best_parents(nested.unionByName(originals), min_share)
+    return replies.union(write_scratch(adopted, "replies"))
+
+
 def _first_steps(messages: DataFrame, replies: DataFrame) -> DataFrame:
     """What each message knows of its place from its own link alone."""
     parents = messages.selectExpr("node AS parent", "message_id AS parent_id").join(
@@ -176,9 +211,10 @@ def link_quotations(
         F.monotonically_increasing_id().alias("row"),
         F.xxhash64(*fields.columns).alias("digest"),
     )
-    parsed = write_scratch(with_fields(parsed, _parsed(F.col("raw"))).drop("raw"), "messages")
+    parsed = with_fields(with_fields(parsed, _parsed(F.col("raw"))), _by_kind(F.col("passages")))
+    parsed = write_scratch(parsed.drop("raw", "passages"), "messages")
     nodes = _nodes(parsed)
-    replies = write_scratch(_replies(parsed.join(nodes, "row"), min_share), "replies")
+    replies = _replies(parsed, nodes, min_share)
     places = _climb(_first_steps(nodes, replies)).join(nodes.select("node", "row"), "node")
     return parsed.join(places, "row").select(
         "thread_id", "conversation_id", "turn", "message_id", "parent_id", "author", "text"

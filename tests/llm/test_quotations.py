@@ -106,6 +106,19 @@ def test_odd_messages_and_their_chats(spark):
     )
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_reply_to_lost_messages_hangs_from_the_nearest_one_that_it_still_quotes(spark):
+    thread = [prose(0, 12)]
+    for number in range(1, 8):
+        thread.append(f"{quote(thread[-1])}\n\n{prose(number, 12)}")
+    rows = [(number, number, "user", thread[number]) for number in (0, 1, 3, 6, 7)]
+
+    turns = link_quotations(messages(spark, rows))
+
+    expected = [(0, None, 0), (1, 0, 1), (3, 1, 2), (6, 3, 3), (7, 6, 4)]
+    assert_same_rows(turns.select("message_id", "parent_id", "turn"), expected)
+
+
 def test_links_stay_in_their_scope_and_prefer_the_latest_original(spark):
     rows = [(1, 1, None, "Hi."), (2, 2, None, "Hi."), (3, 3, "x", "Hi."), (4, 4, None, "> Hi.")]
     turns = link_quotations(messages(spark, rows), scope="author")
