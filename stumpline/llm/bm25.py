@@ -81,26 +81,33 @@ class Bm25Index:
             block_max=np.maximum.reduceat(weights, blocks),
         )
 
+    def gains(self, entries: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """What each indexed occurrence adds to its entry's score. Repeats share a term's weight."""
+        at = np.searchsorted(self.postings, terms << self.n_entries.bit_length() | entries)
+        return self.weights[at] // np.bincount(at)[at] / FULL_SCORE
+
     def search(
-        self, queries: np.ndarray, terms: np.ndarray, min_score: float
+        self, queries: np.ndarray, terms: np.ndarray, min_score: float | np.ndarray
     ) -> Iterator[tuple[int, int, float]]:
         """Every query, entry and score of at least ``min_score``, which must exceed 0.
 
         Query ``queries[i]`` holds term ``terms[i]``; a term counts once however often it comes.
+        ``min_score`` is one number for all entries, or one for each.
         """
-        threshold = int(np.ceil(min_score * FULL_SCORE))
+        floors = np.broadcast_to(np.ceil(min_score * FULL_SCORE), self.n_entries)
         bits = len(self.term_max).bit_length()
         pairs = np.sort(queries << bits | terms)
         pairs = pairs[run_starts(pairs)]
         for some in np.split(pairs, run_starts((pairs >> bits) // _QUERIES_PER_SWEEP))[1:]:
             base = int(some[0] >> bits)
-            found = self._sweep((some >> bits) - base, some & (1 << bits) - 1, threshold)
+            found = self._sweep((some >> bits) - base, some & (1 << bits) - 1, floors)
             for query, entry, score in found:
                 yield base + query, entry, min(score / FULL_SCORE, 1.0)
 
     def _sweep(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: int
+        self, queries: np.ndarray, terms: np.ndarray, floors: np.ndarray
     ) -> Iterator[tuple[int, int, float]]:
+        threshold = int(floors.min())
         entry_bits, term_bits = self.n_entries.bit_length(), len(self.term_max).bit_length()
         entry_mask, term_mask = (1 << entry_bits) - 1, (1 << term_bits) - 1
         entries = self.postings[np.searchsorted(self.postings, terms << entry_bits)] & entry_mask
@@ -132,7 +139,7 @@ class Bm25Index:
             at = np.searchsorted(self.postings, wanted[read])
             gains = self.weights[at] * (self.postings[at] == wanted[read])
             scores = np.bincount(asker[read], gains, len(first))
-            hit = np.flatnonzero(scores >= threshold)
+            hit = np.flatnonzero(scores >= floors.take(pivot, mode="clip"))
             yield from zip(queries[first[hit]].tolist(), pivot[hit].tolist(), scores[hit].tolist())
 
             # Elsewhere nothing can change before a block ends or another list joins in.

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from stumpline.llm.arrays import GOLDEN, Alphabet, bounds_of, mix, ngram_hashes, places, slices
-from stumpline.llm.bm25 import Bm25Index, Collection
+from stumpline.llm.bm25 import FULL_SCORE, Bm25Index, Collection
 from stumpline.llm.frames import column, read_table, share, whole_text
 from stumpline.sources.workspace import write_scratch
 
@@ -37,8 +37,9 @@ class LeakSearch:
 
     Items are indexed in even parts of at most ``part_words``. Passages are twice that long and
     overlap by half, so a copied part lies whole in one of them. A passage retrieves an item if it
-    gives a part ``min_score`` of the BM25 score that the part gives itself. A term of the index is
-    a run of ``term_words``: pairs keep posting lists short even in a large benchmark.
+    gives a part the BM25 score of the part's lightest shingle. Every leak holds a shingle, so none
+    is lost, however it is scattered over passages. A term of the index is a run of ``term_words``:
+    pairs keep posting lists short even in a large benchmark.
 
     A word of the item is *found* if it lies in a run of ``shingle_words`` that the document has
     too. The item has leaked if ``min_overlap`` of its question or of its answer is found, and at
@@ -47,7 +48,6 @@ class LeakSearch:
 
     part_words: int = 32
     term_words: int = 2
-    min_score: float = 0.4
     shingle_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 8
@@ -56,6 +56,8 @@ class LeakSearch:
     def __post_init__(self) -> None:
         if min(vars(self).values()) <= 0:
             raise ValueError(f"Every setting must be positive: {self}")
+        if self.term_words > self.shingle_words:
+            raise ValueError(f"A term must fit in a shingle: {self}")
 
 
 def _word_hashes(texts: list[str], alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +82,7 @@ class _Benchmark:
     question_words: np.ndarray
     item_of_part: np.ndarray
     vocabulary: pd.Index
+    shingles: pd.Index
 
     def verify(self, item: int, shingles: np.ndarray, search: LeakSearch) -> tuple | None:
         """Both overlaps and what has leaked into a text with these sorted shingles, if anything."""
@@ -127,6 +130,7 @@ def _parse_items(
         question_words=sizes[::2],
         item_of_part=places(n_parts)[0],
         vocabulary=pd.Index(vocabulary),
+        shingles=pd.Index(_terms(words, lengths, search.shingle_words)[0]).unique(),
     )
     return benchmark, parts, terms
 
@@ -154,8 +158,28 @@ def _count_terms(items: DataFrame, search: LeakSearch) -> DataFrame:
     )
 
 
-def _indexes(items: DataFrame, search: LeakSearch) -> Iterator[tuple[_Benchmark, Bm25Index]]:
-    """The distinct items in indexes of bounded size, all weighted by the whole benchmark."""
+def _floors(
+    benchmark: _Benchmark, parts: np.ndarray, gains: np.ndarray, search: LeakSearch
+) -> np.ndarray:
+    """For each part, the least score that it gets from a passage with one of its shingles.
+
+    A shingle on the seam between parts belongs to the one that has its middle term.
+    """
+    span = search.shingle_words - search.term_words + 1
+    items = benchmark.item_of_part[parts]
+    starts = np.arange(len(parts) - span + 1)
+    shingles = starts[items[starts] == items[starts + span - 1], None] + np.arange(span)
+    owners = parts[shingles[:, span // 2]]
+    scores = (gains[shingles] * (parts[shingles] == owners[:, None])).sum(axis=1)
+    floors = np.ones(len(benchmark.item_of_part))
+    np.minimum.at(floors, owners, scores)
+    return np.maximum(floors, 1 / FULL_SCORE)
+
+
+def _indexes(
+    items: DataFrame, search: LeakSearch
+) -> Iterator[tuple[_Benchmark, Bm25Index, np.ndarray]]:
+    """The distinct items in bounded indexes weighted by the whole benchmark, with their floors."""
     sides = (whole_text(side).alias(side) for side in ("question", "answer"))
     items = write_scratch(items.select("item_id", *sides).distinct(), "benchmark-items")
     size = items.agg(F.sum(F.octet_length(F.concat("question", F.lit(" "), "answer")))).first()[0]
@@ -169,7 +193,17 @@ def _indexes(items: DataFrame, search: LeakSearch) -> Iterator[tuple[_Benchmark,
         own = counts.filter(F.array_contains("indexes", number)).select("term", "spread").toArrow()
         by_term = np.argsort(own["term"].to_numpy().view(np.uint64))
         whole = Collection(*totals, own["spread"].to_numpy()[by_term])
-        yield benchmark, Bm25Index.build(parts, terms, whole=whole)
+        index = Bm25Index.build(parts, terms, whole=whole)
+        yield benchmark, index, _floors(benchmark, parts, index.gains(parts, terms), search)
+
+
+def _has_shingle(
+    words: np.ndarray, sizes: np.ndarray, benchmark: _Benchmark, search: LeakSearch
+) -> np.ndarray:
+    """Which texts share a shingle with any item. No other text can hold a leak."""
+    hashes, counts = _terms(words, sizes, search.shingle_words)
+    shared = np.flatnonzero(benchmark.shingles.get_indexer(hashes) >= 0)
+    return np.diff(np.searchsorted(shared, bounds_of(counts))) > 0
 
 
 def _leaks_of_texts(
@@ -177,11 +211,13 @@ def _leaks_of_texts(
     sizes: np.ndarray,
     benchmark: _Benchmark,
     index: Bm25Index,
+    floors: np.ndarray,
     search: LeakSearch,
 ) -> list[list[tuple]]:
     hashes, n_terms = _terms(words, sizes, search.term_words)
     terms = benchmark.vocabulary.get_indexer(hashes)
-    indexed = np.flatnonzero(terms >= 0)
+    may_leak = np.repeat(_has_shingle(words, sizes, benchmark, search), n_terms)
+    indexed = np.flatnonzero((terms >= 0) & may_leak)
     row, place = (values[indexed] for values in places(n_terms))
     # Passage n of a text covers its strides n and n + 1.
     n_passages = np.maximum((n_terms - 1) // search.part_words, 1)
@@ -191,7 +227,7 @@ def _leaks_of_texts(
     )
     row_of_passage, _ = places(n_passages)
     retrieved: dict[int, dict[int, float]] = defaultdict(dict)
-    for passage, part, score in index.search(queries, np.tile(terms[indexed], 2), search.min_score):
+    for passage, part, score in index.search(queries, np.tile(terms[indexed], 2), floors):
         scores, item = retrieved[row_of_passage[passage]], benchmark.item_of_part[part]
         scores[item] = max(score, scores.get(item, 0))
 
@@ -211,15 +247,16 @@ def _leaks_by_index(items: DataFrame, text: str, search: LeakSearch) -> Iterator
     kind = ArrayType(StructType([id_field, *StructType.fromDDL(_LEAK_FIELDS)]))
     arrow_kind = to_arrow_type(kind)
 
-    def leaks(indexed: tuple[_Benchmark, Bm25Index]) -> Column:
-        benchmark, index = (share(spark, part) for part in indexed)
+    def leaks(indexed: tuple[_Benchmark, Bm25Index, np.ndarray]) -> Column:
+        benchmark, index = (share(spark, part) for part in indexed[:2])
+        floors = spark.sparkContext.broadcast(indexed[2])
 
         @F.arrow_udf(kind)
         def benchmark_leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             alphabet = Alphabet(digits=True)
             for texts in slices(batches):
                 words, sizes = _word_hashes(texts.to_pylist(), alphabet)
-                found = _leaks_of_texts(words, sizes, benchmark(), index(), search)
+                found = _leaks_of_texts(words, sizes, benchmark(), index(), floors.value, search)
                 yield pa.array(found, arrow_kind)
 
         return benchmark_leaks(whole_text(text))

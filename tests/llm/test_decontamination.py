@@ -1,6 +1,7 @@
 """Block-max WAND against exhaustive scoring, and leaks planted in made-up documents."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -132,3 +133,37 @@ def test_dividing_the_benchmark_changes_no_score(spark):
 
     assert len(whole) == 40 and all(0.4 < score < 0.9 for _, _, score, *_ in whole)
     assert_same_rows(divided, whole)
+
+
+def runs_of(text: str, length: int) -> list[tuple]:
+    words = re.findall(r"\w+", text.lower())
+    return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+
+def has_leaked(text: str, question: str, answer: str) -> bool:
+    whole, held = f"{question} {answer}", set(runs_of(text, 4))
+    found = {at + n for at, run in enumerate(runs_of(whole, 4)) if run in held for n in range(4)}
+    seam, end = len(question.split()), len(whole.split())
+    sides = [side for side in (range(seam), range(seam, end)) if side]
+    return len(found) >= min(8, end) and any(2 * len(found & {*s}) >= len(s) for s in sides)
+
+
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(part_words=2, max_index_bytes=3_000)])
+def test_retrieval_equals_verifying_every_pair(spark, search):
+    sides = [(prose(400 + n, n), prose(500 + n, 33 - n)) for n in range(4, 30)]
+    texts = [f"{prose(n, n + 1)} {side}" for n, pair in enumerate(sides) for side in pair]
+    # Shingles so far apart that no passage holds two of them.
+    texts += [" ".join(" ".join(run) + " gap" * 70 for run in runs_of(q, 4)[::6]) for q, _ in sides]
+    items = records("item_id question answer", *((n, *pair) for n, pair in enumerate(sides)))
+    docs = documents(spark, list(enumerate(texts)))
+
+    found = find_leaks(docs, frame(spark, ITEM, items), search=search)
+
+    expected = [
+        (doc, item)
+        for doc, text in enumerate(texts)
+        for item, pair in enumerate(sides)
+        if has_leaked(text, *pair)
+    ]
+    assert 60 <= len(expected) < len(texts)
+    assert_same_rows(found.select("doc_id", "item_id"), expected)
