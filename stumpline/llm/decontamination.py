@@ -43,7 +43,9 @@ class LeakSearch:
 
     A word of the item is *found* if it lies in a run of ``shingle_words`` that the document has
     too. The item has leaked if ``min_overlap`` of its question or of its answer is found, and at
-    least ``min_words`` in all (every word, for a shorter item).
+    least ``min_words`` in all (every word, for a shorter item). It has leaked too, however long it
+    is, if the document has ``run_words`` of its words in a row. Such a run counts for the side
+    that holds its middle word.
     """
 
     part_words: int = 32
@@ -52,12 +54,13 @@ class LeakSearch:
     min_overlap: float = 0.5
     min_words: int = 8
     max_index_bytes: int = 2**23
+    run_words: int = 13
 
     def __post_init__(self) -> None:
         if min(vars(self).values()) <= 0:
             raise ValueError(f"Every setting must be positive: {self}")
-        if self.term_words > self.shingle_words:
-            raise ValueError(f"A term must fit in a shingle: {self}")
+        if not self.term_words <= self.shingle_words <= self.run_words:
+            raise ValueError(f"A term must fit in a shingle, and a shingle in a run: {self}")
 
 
 def _word_hashes(texts: list[str], alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
@@ -72,6 +75,10 @@ def _word_hashes(texts: list[str], alphabet: Alphabet) -> tuple[np.ndarray, np.n
     return hashes, np.diff(np.searchsorted(starts, bounds_of(sizes)))
 
 
+def _is_among(wanted: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ordered, wanted) < np.searchsorted(ordered, wanted, "right")
+
+
 @dataclass(frozen=True)
 class _Benchmark:
     """The items' words end to end, each question before its answer, and the index over them."""
@@ -84,22 +91,27 @@ class _Benchmark:
     vocabulary: pd.Index
     shingles: pd.Index
 
-    def verify(self, item: int, shingles: np.ndarray, search: LeakSearch) -> tuple | None:
-        """Both overlaps and what has leaked into a text with these sorted shingles, if anything."""
+    def verify(
+        self, item: int, shingles: np.ndarray, runs: np.ndarray, search: LeakSearch
+    ) -> tuple | None:
+        """Both overlaps and what has leaked, if anything, by a text's sorted shingles and runs."""
         words = self.words[self.bounds[item] : self.bounds[item + 1]]
-        wanted = ngram_hashes(words, search.shingle_words)
-        is_shared = np.searchsorted(shingles, wanted) < np.searchsorted(shingles, wanted, "right")
+        is_shared = _is_among(ngram_hashes(words, search.shingle_words), shingles)
         if not is_shared.any():
             return None
         found = np.convolve(is_shared, np.ones(search.shingle_words)) > 0
         sides = np.split(found, [self.question_words[item]])
         overlaps = [float(side.mean()) if len(side) else None for side in sides]
+        is_enough = found.sum() >= min(search.min_words, len(words))
+        copied = np.flatnonzero(_is_among(ngram_hashes(words, search.run_words), runs))
+        in_question = copied + search.run_words // 2 < self.question_words[item]
+        has_runs = in_question.any(), (~in_question).any()
         leaked = [
             side
-            for side, overlap in zip(("question", "answer"), overlaps)
-            if (overlap or 0) >= search.min_overlap
+            for side, overlap, has_run in zip(("question", "answer"), overlaps, has_runs)
+            if has_run or (is_enough and (overlap or 0) >= search.min_overlap)
         ]
-        if not leaked or found.sum() < min(search.min_words, len(words)):
+        if not leaked:
             return None
         return *overlaps, " and ".join(leaked)
 
@@ -233,9 +245,11 @@ def _leaks_of_texts(
 
     leaks, bounds = [[] for _ in sizes], bounds_of(sizes)
     for at, scores in retrieved.items():
-        shingles = np.sort(ngram_hashes(words[bounds[at] : bounds[at + 1]], search.shingle_words))
+        own = words[bounds[at] : bounds[at + 1]]
+        shingles = np.sort(ngram_hashes(own, search.shingle_words))
+        runs = np.sort(ngram_hashes(own, search.run_words))
         for item, score in sorted(scores.items()):
-            if verdict := benchmark.verify(item, shingles, search):
+            if verdict := benchmark.verify(item, shingles, runs, search):
                 leaks[at].append((benchmark.ids[item], score, *verdict))
     return leaks
 

@@ -142,6 +142,8 @@ def runs_of(text: str, length: int) -> list[tuple]:
 
 def has_leaked(text: str, question: str, answer: str) -> bool:
     whole, held = f"{question} {answer}", set(runs_of(text, 4))
+    if set(runs_of(whole, 13)) & set(runs_of(text, 13)):
+        return True
     found = {at + n for at, run in enumerate(runs_of(whole, 4)) if run in held for n in range(4)}
     seam, end = len(question.split()), len(whole.split())
     sides = [side for side in (range(seam), range(seam, end)) if side]
@@ -167,3 +169,18 @@ def test_retrieval_equals_verifying_every_pair(spark, search):
     ]
     assert 60 <= len(expected) < len(texts)
     assert_same_rows(found.select("doc_id", "item_id"), expected)
+
+
+def test_a_verbatim_run_of_a_long_item_is_a_leak(spark):
+    answer = prose(604, 100)
+    words = f"{LONG_QUESTION} {answer}".split()
+    excerpts = [words[at : at + 13] for at in range(388)] + [words[:149]]
+    leaky = [(at, f"{prose(6, at % 70 + 1)} x {' '.join(run)}") for at, run in enumerate(excerpts)]
+    # Twelve words in a row, and all shingles of a longer run in two pieces.
+    clean = [(500, " ".join(words[:12])), (501, " ".join([*words[:12], "x", *words[9:21]]))]
+    docs = documents(spark, leaky + clean)
+    items = frame(spark, ITEM, records("item_id question answer", (1, LONG_QUESTION, answer)))
+
+    expected = [(at, "answer" if 294 <= at < 388 else "question") for at, _ in leaky]
+    assert_same_rows(find_leaks(docs, items).select("doc_id", "leaked"), expected)
+    assert_same_rows(drop_leaks(docs, items), clean)
