@@ -2,13 +2,14 @@
 
 Each message is parsed into its own words and its quotations at every depth of ``>`` marks. Both are
 cut into sentences, normalised and hashed, so that rewrapping and trimming do not matter. A quoted
-sentence is joined to the latest earlier message that wrote it, and a message replies to the one
-that supplies its shallowest quotation. Following those links gives every message its turn.
-
-A sentence that millions of messages share makes no pairs: the join is an as-of join, run in
-balanced blocks. Nested quotations grow with the square of a thread's length, so they are traced
-only for messages whose shallowest quotation led nowhere. Links are followed by pointer jumping, in
-a logarithmic number of salted joins.
+sentence proposes the latest earlier message that wrote it, and a message replies to the one that
+holds the most of its shallowest quotation. Following those links gives every message its turn.
+
+Millions of messages may share a sentence, so proposals come from an as-of join, run in balanced
+blocks, and a sentence's older writers are tried only while one of them could still win. Nested
+quotations grow with the square of a thread's length, so they are traced only for messages whose
+shallowest quotation led nowhere. Links are followed by pointer jumping, in a logarithmic number of
+salted joins.
 """
 
 import re
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -25,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from stumpline.llm.arrays import slices
 from stumpline.llm.frames import column, let, whole_text, with_fields
-from stumpline.operators.ordered import Latest, with_running
+from stumpline.operators.ordered import Latest, RunningSum, with_running
 from stumpline.operators.skew import salted_join
 from stumpline.sources.workspace import write_scratch
 
@@ -35,6 +36,9 @@ _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb [^:]{1,80}|a écrit|escrib
 _SENTENCE_END = re.compile(r"[.!?]\s")
 _NOT_IN_WORD = re.compile(r"\W+")
 _PARSED = "text string, passages array<struct<hash: long, depth: int, chars: int, level: int>>"
+_QUOTATION = ["node", "depth", "level"]
+# Each step back tries this many times as many writers of a sentence as the step before.
+_WIDENING = 32
 
 
 def _levels(text: str) -> list[tuple[int, str, str]]:
@@ -100,19 +104,74 @@ def _passages(parsed: DataFrame, nodes: DataFrame, *kinds: str) -> DataFrame:
     return passages.withColumn("hash", F.xxhash64("scope", "hash")).drop("scope")
 
 
+def _best_holders(quoted: DataFrame, written: DataFrame, min_share: float) -> DataFrame:
+    """Each quotation's ``best`` parent and the characters it holds, if any can hold ``min_share``.
+
+    ``written`` ranks each sentence's writers by time; ``quoted`` has the latest earlier one. A
+    parent holds at most the ``reach`` of its rarest quoted sentence: that one and all commoner
+    ones. So a sentence's writers are tried, latest first, until its reach cannot beat the best.
+    """
+    wanted = write_scratch(quoted.select("hash").distinct(), "contested-hashes")
+    written = write_scratch(salted_join(written, wanted, ["hash"], "semi"), "writers")
+    commoner = Window.partitionBy(*_QUOTATION).orderBy(F.desc("rank"), "hash")
+    leads = quoted.withColumn("reach", F.sum("chars").over(commoner))
+    leads = write_scratch(leads.filter(F.col("reach") >= min_share * F.col("level")), "leads")
+    best, width = None, 1
+    while True:
+        pairs = leads.select(*_QUOTATION, "parent").distinct()
+        asked = quoted.drop("parent", "rank").join(pairs, _QUOTATION)
+        scored = (
+            salted_join(asked, written.drop("rank"), ["parent", "hash"], "semi")
+            .groupBy(*_QUOTATION, "parent")
+            .agg(F.struct(F.sum("chars").alias("chars"), "parent").alias("best"))
+            .drop("parent")
+        )
+        scored = scored if best is None else scored.unionByName(best)
+        best = write_scratch(scored.groupBy(*_QUOTATION).agg(F.max("best").alias("best")), "best")
+        may_win = F.struct(F.col("reach").alias("chars"), "parent") > F.col("best")
+        undecided = write_scratch(
+            leads.groupBy(*_QUOTATION, "hash", "reach")
+            .agg(F.min("rank").alias("rank"), F.min("parent").alias("parent"))
+            .join(best, _QUOTATION)
+            .filter((F.col("rank") > 1) & may_win)
+            .drop("parent", "best"),
+            "undecided",
+        )
+        if undecided.isEmpty():
+            return best
+        width *= _WIDENING
+        ranks = F.sequence(F.greatest(F.col("rank") - width, F.lit(1)), F.col("rank") - 1)
+        older = undecided.withColumn("rank", F.explode(ranks))
+        leads = write_scratch(salted_join(older, written, ["hash", "rank"]), "leads")
+
+
 def _best_parents(passages: DataFrame, min_share: float) -> DataFrame:
     """``node, parent`` for each message whose quotations among these passages have an original."""
+    is_own = F.col("depth") == 0
+    origin, rank = Latest(F.when(is_own, F.col("node"))), RunningSum(is_own.cast("long"))
     # A message's quotations sort ahead of its own words, so it never finds itself.
-    origin = Latest(F.when(F.col("depth") == 0, F.col("node")))
-    traced = with_running(passages, ["hash"], ["node", F.desc("depth")], parent=origin)
-    return (
-        traced.filter((F.col("depth") > 0) & F.col("parent").isNotNull())
-        .groupBy("node", "depth", "level", "parent")
-        .agg(F.sum("chars").alias("chars"))
-        .filter(F.col("chars") >= min_share * F.col("level"))
-        .groupBy("node")
-        .agg(F.max_by("parent", F.struct(-F.col("depth"), "chars", "parent")).alias("parent"))
+    traced = with_running(passages, ["hash"], ["node", F.desc("depth")], parent=origin, rank=rank)
+    # A message that is the latest writer of every known sentence cannot be beaten.
+    is_contested = F.min("parent") < F.max("parent")
+    sentences = F.collect_list(F.struct("hash", "chars", "rank", "parent"))
+    is_enough = F.col("best.chars") >= min_share * F.col("level")
+    quotations = write_scratch(
+        traced.filter(~is_own & F.col("parent").isNotNull())
+        .groupBy(*_QUOTATION)
+        .agg(
+            F.struct(F.sum("chars").alias("chars"), F.max("parent").alias("parent")).alias("best"),
+            F.when(is_contested, sentences).alias("contested"),
+        )
+        .filter(is_enough),
+        "quotations",
     )
+    decided = quotations.filter(F.col("contested").isNull()).drop("contested")
+    quoted = quotations.select(*_QUOTATION, F.inline("contested"))
+    if not quoted.isEmpty():
+        written = traced.filter(is_own).select("hash", "rank", "parent")
+        decided = decided.unionByName(_best_holders(quoted, written, min_share).filter(is_enough))
+    parent = F.max_by("best.parent", -F.col("depth"))
+    return decided.groupBy("node").agg(parent.alias("parent"))
 
 
 def _replies(parsed: DataFrame, nodes: DataFrame, min_share: float) -> DataFrame:

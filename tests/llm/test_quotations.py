@@ -125,5 +125,31 @@ def test_links_stay_in_their_scope_and_prefer_the_latest_original(spark):
     assert_same_rows(turns.select("message_id", "parent_id").dropna(), [(4, 2)])
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_parent_holds_the_most_of_the_quotation_in_interleaved_threads(spark):
+    footer = "Kindly " + "think twice before printing " * 8 + "this."
+    texts = [f"Who has the key? {footer}", f"Lunch at noon. {footer}"]
+    texts.append(quote(texts[0]))
+    # Each sentence of this parent is repeated by many later messages.
+    texts += ["See you there. Bring a hat.", *["See you there.", "Bring a hat."] * 40]
+    texts.append(quote(texts[3]))
+    dice, stock = random.Random(3), [prose(n, 2 + n % 3) for n in range(12)]
+    for _ in range(80):
+        quoted, own = (" ".join(dice.sample(stock, dice.randint(1, most))) for most in (8, 3))
+        texts.append(f"{quote(quoted)}\n\n{own}")
+    passages, expected = [parse_message(text)[1] for text in texts], []
+    written = [{key for key, depth, *_ in some if depth == 0} for some in passages]
+    for number, some in enumerate(passages):
+        sizes = {key: chars for key, depth, chars, _ in some if depth}
+        held = [(sum(sizes.get(key, 0) for key in written[at]), at) for at in range(number)]
+        chars, parent = max(held, default=(0, None))
+        expected.append((number, parent if chars and chars >= 0.3 * sum(sizes.values()) else None))
+
+    turns = link_quotations(messages(spark, [(n, n, "user", text) for n, text in enumerate(texts)]))
+
+    assert {(2, 0), (84, 3)} <= set(expected)
+    assert_same_rows(turns.select("message_id", "parent_id"), expected)
+
+
 def test_an_empty_table(spark):
     assert format_chats(link_quotations(messages(spark, []))).isEmpty()
