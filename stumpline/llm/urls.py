@@ -123,9 +123,11 @@ def mine_block_rules(
 ) -> DataFrame:
     """A stored table of rules: ``items``, ``anchor``, ``support`` (bad URLs) and ``confidence``.
 
-    A rule needs ``min_support`` of the bad URLs and at least ``min_urls`` of them. A basket of n
-    tokens has 2 ** n combinations, so FP-growth takes those of up to ``basket_size``; the tokens of
-    larger ones are combined step by step. The rules are the same for every ``basket_size``.
+    Every rule needs ``min_urls`` bad URLs. That is enough for a single token, so a small bad host
+    keeps its rule in a large input; a combination also needs ``min_support`` of all bad URLs. A
+    basket of n tokens has 2 ** n combinations, so FP-growth takes those of up to ``basket_size``;
+    the tokens of larger ones are combined step by step. The rules are the same for every
+    ``basket_size``.
 
     Rows with a null label are left out, a null URL has no tokens, and repeated rows count once.
     Other columns are ignored. Without bad URLs there are no rules.
@@ -141,7 +143,10 @@ def mine_block_rules(
     is_supported, is_confident = F.col("support") >= needed, confidence >= min_confidence
 
     by_token = urls.select("is_bad", F.explode("tokens").alias("token")).groupBy("token")
-    frequent = write_scratch(by_token.agg(*_label_counts()).filter(is_supported), "url-tokens")
+    is_telling = is_confident & (F.col("support") >= min_urls)
+    counted = by_token.agg(*_label_counts()).filter(is_supported | is_telling)
+    counted = write_scratch(counted, "url-tokens")
+    frequent = counted.filter(is_supported)
     baskets = write_scratch(_baskets(bad, frequent, is_confident), "url-baskets")
     is_large = F.size("items") > max(basket_size, 1)
     small = baskets.filter(~is_large)
@@ -163,7 +168,13 @@ def mine_block_rules(
     )
     covered = _matches(sound.select(F.col("items").alias("tokens")), sound)
     redundant = covered.filter(F.size("items") < F.size("tokens")).selectExpr("tokens AS items")
-    return write_scratch(sound.join(redundant, "items", "anti"), "url-rules")
+    rare = counted.filter(~is_supported).select(
+        F.array("token").alias("items"),
+        F.col("token").alias("anchor"),
+        "support",
+        confidence.alias("confidence"),
+    )
+    return write_scratch(sound.join(redundant, "items", "anti").unionByName(rare), "url-rules")
 
 
 def _listed(urls: DataFrame, listed: DataFrame) -> DataFrame:

@@ -109,6 +109,16 @@ def test_a_rule_is_found_among_hundreds_of_more_telling_tokens(spark):
     assert ["query:big", "query:now", "query:win"] in [row.items for row in rules]
 
 
+def test_a_small_bad_host_keeps_its_rule_beside_a_large_one(spark):
+    bad = {"large": 2_000, "small": 3, "tiny": 2, "mixed": 4}
+    rows = [(f"http://{host}.test/{n}", True) for host, size in bad.items() for n in range(size)]
+    rows += [(f"http://mixed.test/{n}", False) for n in range(4, 1_000)]
+
+    rules = mine_block_rules(labelled(spark, rows))
+
+    assert_same_rows(rules.drop("anchor"), [(["host:large"], 2_000, 1.0), (["host:small"], 3, 1.0)])
+
+
 def test_empty_tables(spark):
     rules = mine_block_rules(labelled(spark, []))
     assert rules.isEmpty() and judge_urls(labelled(spark, []), listed(spark), rules).isEmpty()
