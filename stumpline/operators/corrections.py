@@ -1,13 +1,20 @@
 """Which of the scorers' corrections count. Shared by the batch merge and the stream."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.cricket import POSITION
 from stumpline.functions.nulls import all_present
 from stumpline.operators.skew import salted_join
+from stumpline.session import fits_broadcast
 from stumpline.sources.workspace import write_scratch
 
+# The most 64-bit words in a Bloom filter of positions, which bounds its broadcast. An overfull
+# filter only sends more deliveries on to the exact join.
+_FILTER_WORDS = 2**19
+
 
 def is_upsert() -> Column:
     """The correction puts a delivery at its position, instead of only clearing it."""
@@ -42,10 +49,38 @@ def unusable_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.filter(~is_usable()).distinct().withColumn("reason", reason)
 
 
+def _filter_entry() -> tuple[Column, Column]:
+    """The word of the Bloom filter that a row's position falls in, and its three bits there."""
+    # Equal values of different types hash differently, hence the cast.
+    code = F.xxhash64(*(F.col(name).try_cast("bigint") for name in POSITION))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return F.pmod(code, _FILTER_WORDS), reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+
+def untouched_deliveries(deliveries: DataFrame, winners: DataFrame) -> DataFrame:
+    """The deliveries at positions that none of the stored ``winners`` names.
+
+    If the positions are too many to broadcast, a Bloom filter of them is broadcast instead. The
+    deliveries that it rules out stay where they are; only the others are shuffled and compared.
+    """
+    positions = winners.select(*POSITION)
+    if fits_broadcast(positions):
+        return salted_join(deliveries, positions, POSITION, "anti")
+    word, bits = _filter_entry()
+    words = positions.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    bloom = F.broadcast(write_scratch(words, "position-filter"))
+    probed = deliveries.join(bloom, word == F.col("_word"), "left")
+    may_be_named = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    ruled_out = probed.filter(~may_be_named).drop(*words.columns)
+    doubtful = probed.filter(may_be_named).drop(*words.columns)
+    return salted_join(doubtful, positions, POSITION, "anti").unionByName(ruled_out)
+
+
 def apply_corrections(deliveries: DataFrame, corrections: DataFrame) -> DataFrame:
     """The deliveries once each winning correction has cleared or refilled its position."""
     # Once written, their true size is known, and a few winners spare the deliveries their shuffle.
     winners = write_scratch(winning_corrections(corrections), "winners")
-    untouched = salted_join(deliveries, winners.select(*POSITION), POSITION, "anti")
+    untouched = untouched_deliveries(deliveries, winners)
     corrected = untouched.unionByName(winners.filter(is_upsert()), allowMissingColumns=True)
     return corrected.select(*deliveries.columns)

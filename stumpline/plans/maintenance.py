@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.cricket import POSITION, SCORING_COLUMNS, bat_runs
 from stumpline.functions.numeric import clamp
-from stumpline.operators.corrections import is_upsert, is_usable, winning_corrections
+from stumpline.operators.corrections import (
+    is_upsert,
+    is_usable,
+    untouched_deliveries,
+    winning_corrections,
+)
 from stumpline.operators.matches import in_match_range, match_seasons
 from stumpline.operators.prepare import prepare_deliveries
-from stumpline.operators.skew import join_summary, salted_join
+from stumpline.operators.skew import join_summary
 from stumpline.plans.analyses import at_venues, match_runs, summarize_venues
 from stumpline.sources import landed, schemas
 from stumpline.sources.archive import Archive
@@ -100,7 +105,7 @@ class CorrectedDeliveries:
         earlier = stored.filter(~is_original).select(*usable.columns)
         # Once written, their true size is known, and a few winners spare the table its shuffle.
         winners = write_scratch(winning_corrections(usable.union(earlier)), "winners")
-        untouched = salted_join(stored.filter(is_original), winners, POSITION, "anti")
+        untouched = untouched_deliveries(stored.filter(is_original), winners)
         self._table.replace_parts(untouched.unionByName(winners, allowMissingColumns=True))
 
     def read(self) -> DataFrame:

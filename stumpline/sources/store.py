@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stumpline.session import settings
 from stumpline.sources.schemas import no_rows
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -25,6 +26,11 @@ _MARKER = "_COMMITTED"
 _LABEL = r"[\w.-]*"
 _FOLDER_NAME = re.compile(rf"(?P<number>\d+)-(?P<since>\d+)-(?P<label>{_LABEL})")
 
+# With a file open for each part, a task writes its rows as they come instead of sorting them all by
+# part first. Each open file buffers one row group. Only a task with more parts sorts what is left.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def latest_by(*keys: str) -> Fold:
     """A fold that keeps each key's row from the newest write."""
@@ -240,7 +246,9 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, replacing: Sequence[_Version], parts: Iterable[int]) -> None:
         path = self._folders.next_path(replacing)
         # No shuffle by the partition column: a large part is written by every task that holds it.
-        rows.to(self._schema).write.partitionBy(self._column).parquet(path)
+        writer = rows.to(self._schema).write.partitionBy(self._column)
+        with settings(rows.sparkSession, _OPEN_FILES):
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
         for part in parts:
             self._folders.make_folder(f"{path}/{self._column}={part}")
         self._folders.commit(path)

@@ -1,7 +1,10 @@
 """Helpers for building small tables and for comparing results with DuckDB."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -123,3 +126,41 @@ def scans_of(table: str, rows: DataFrame) -> int:
     rows.collect()
     final_plan = physical_plan(rows).partition("== Initial Plan ==")[0]
     return final_plan.count(f"{table}.parquet")
+
+
+@dataclass
+class Cost:
+    """What some tasks used: the memory of the largest, and otherwise their sums."""
+
+    task_memory: int = 0
+    shuffled_rows: int = 0
+    disk_bytes: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession, folder: Path) -> Iterator[Cost]:
+    """The cost of a block's tasks, filled in at its end from an event log in a new ``folder``."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    conf = context.getConf()
+    conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    cost = Cost()
+    try:
+        yield cost
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "events").read_bytes().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            shuffle = task["Shuffle Write Metrics"]
+            cost.task_memory = max(cost.task_memory, task["Peak Execution Memory"])
+            cost.shuffled_rows += shuffle["Shuffle Records Written"]
+            cost.disk_bytes += shuffle["Shuffle Bytes Written"] + task["Disk Bytes Spilled"]
+            cost.disk_bytes += task["Output Metrics"]["Bytes Written"]

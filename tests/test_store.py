@@ -7,16 +7,25 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stumpline.catalog import plain_sql
+from stumpline.operators import corrections
 from stumpline.plans import curation, maintenance, refresh
+from stumpline.session import settings
 from stumpline.sources import schemas
 from stumpline.sources.archive import Archive
-from stumpline.sources.store import IncrementalTable, latest_by, replaced_data, summed_by
+from stumpline.sources.store import (
+    IncrementalTable,
+    PartitionedTable,
+    latest_by,
+    replaced_data,
+    summed_by,
+)
 from tests.messy_archive import messy_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     ball,
     frame,
+    measured,
     records,
     run_sql,
     tuples,
@@ -24,6 +33,7 @@ from tests.support import (
 )
 
 PAIR = "key string, value bigint"
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def pairs(spark, *rows):
@@ -152,6 +162,42 @@ def test_a_merge_rewrites_only_the_bands_it_touches(spark, tmp_path, spacing):
     assert_same_rows(table.read().select("match_id"), [(m,) for m in match_ids if m not in recent])
 
 
+def test_parts_are_written_without_sorting_the_rows_in_memory(spark, tmp_path):
+    rows = spark.range(5_000, numPartitions=2).selectExpr("id", "int(id % 9) AS part")
+    table = PartitionedTable(spark, str(tmp_path / "table"), rows.schema, "part")
+
+    with measured(spark, tmp_path / "log") as cost:
+        table.replace_all(rows)
+
+    assert cost.disk_bytes > 0 and cost.task_memory == 0
+    assert_same_rows(table.read(), tuples(rows))
+
+
+def test_a_large_merge_leaves_most_deliveries_unshuffled(spark, tmp_path):
+    table = maintenance.CorrectedDeliveries(spark, str(tmp_path / "table"))
+    table.initialize(frame(spark, schemas.DELIVERY, [ball(match_id=n) for n in range(5_000)]))
+    deletes = [ball(match_id=n, correction_id=n, change_type="delete") for n in range(50)]
+
+    with settings(spark, NO_BROADCASTS), measured(spark, tmp_path / "log") as cost:
+        table.merge(frame(spark, schemas.CORRECTION, deletes))
+
+    assert 0 < cost.shuffled_rows < 1_000
+    assert_same_rows(table.read().select("match_id"), [(n,) for n in range(50, 5_000)])
+
+
+def test_an_overfull_position_filter_loses_no_delivery(spark, monkeypatch):
+    monkeypatch.setattr(corrections, "_FILTER_WORDS", 2)
+    match_ids = [*range(200), None] * 2
+    deliveries = frame(spark, schemas.DELIVERY, [ball(match_id=n) for n in match_ids])
+    # The winners store their match ids in a narrower type.
+    position = "match_id int, innings_no int, over_id int, ball_id int"
+    winners = frame(spark, position, [ball(match_id=n) for n in range(80)])
+
+    with settings(spark, NO_BROADCASTS):
+        kept = corrections.untouched_deliveries(deliveries, winners).select("match_id")
+        assert_same_rows(kept, [(n,) for n in match_ids if n not in range(80)])
+
+
 def test_corrections_need_a_table_to_be_merged_into(spark, tmp_path):
     with pytest.raises(ValueError, match="Initialize"):
         maintenance.CorrectedDeliveries(spark, str(tmp_path)).merge(
