@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.functions.cricket import INNINGS, OVER, OVERS_PER_INNINGS
+from stumpline.functions.cricket import INNINGS, OVERS_PER_INNINGS
 from stumpline.functions.nulls import all_present
 from stumpline.functions.text import loosely_spelt
 from stumpline.operators.skew import join_summary
@@ -29,14 +29,25 @@ def delivery_gaps(deliveries: DataFrame) -> DataFrame:
     A loss at the very end of an over or an innings leaves no hole and cannot be seen.
     """
     is_numbered = F.col("over_id").between(1, OVERS_PER_INNINGS) & (F.col("ball_id") >= 1)
-    return (
+    # The overs in which a ball number occurs are the bits of one value. Repeats set the same bit,
+    # so no task has to remember single deliveries in order to count each once.
+    overs_by_ball = (
         deliveries.filter(all_present(*INNINGS) & is_numbered)
-        .groupBy(*OVER)
-        .agg((F.max("ball_id") - F.count_distinct("ball_id")).alias("holes"))
-        .groupBy(*INNINGS)
+        .groupBy(*INNINGS, "ball_id")
+        .agg(
+            F.bit_or(F.expr("shiftleft(1L, over_id)")).alias("overs"),
+            F.max("over_id").cast("bigint").alias("last_over"),
+        )
+    )
+    last_balls = (
+        F.max(F.col("ball_id").cast("bigint") * F.getbit("overs", F.lit(over)))
+        for over in range(1, OVERS_PER_INNINGS + 1)
+    )
+    return (
+        overs_by_ball.groupBy(*INNINGS)
         .agg(
-            (F.max("over_id") - F.count("*")).alias("missing_overs"),
-            F.sum("holes").alias("missing_balls"),
+            (F.max("last_over") - F.bit_count(F.bit_or("overs"))).alias("missing_overs"),
+            (sum(last_balls) - F.sum(F.bit_count("overs"))).alias("missing_balls"),
         )
         .filter(F.col("missing_overs") + F.col("missing_balls") > 0)
     )

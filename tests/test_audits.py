@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from stumpline import catalog
-from tests.support import assert_same_rows, ball, records, tuples, write_archive
+from tests.support import assert_same_rows, ball, measured, records, tuples, write_archive
 
 QUERIES = catalog.queries()
 NOON = datetime(2024, 5, 31, 12)
@@ -118,6 +118,25 @@ def test_query_gives_the_rows_worked_out_by_hand(run, name):
     assert_same_rows(run(name), EXPECTED[name])
 
 
+def test_gaps_are_found_without_shuffling_single_deliveries(spark, tmp_path):
+    whole = [(over, number) for over in range(1, 21) for number in range(1, 7)]
+    positions = dict.fromkeys(range(50), whole)
+    positions[1] = [at for at in whole if at[0] != 7 and at not in ((1, 1), (20, 5), (3, 6))] * 2
+    positions[2] = [(2, 2**31 - 1), (20, 2**31 - 1), (20, 65), (21, 3), (5, 0), (None, 9)]
+    deliveries = [
+        ball(match_id=match_id, over_id=over, ball_id=number)
+        for match_id, bowled in positions.items()
+        for over, number in bowled
+    ]
+    folder = write_archive(tmp_path, {"ball_by_ball": deliveries})
+
+    with measured(spark, tmp_path / "log") as cost:
+        gaps = tuples(QUERIES["delivery_gaps"](spark, folder))
+
+    assert_same_rows(gaps, [(1, 1, 1, 2), (2, 1, 18, 2**32 - 5)])
+    assert 0 < cost.shuffled_rows < len(deliveries) / 10
+
+
 def test_lbw_goes_by_the_flag_and_includes_wides(run):
     assert tuples(run("lbw_deliveries").select("ball_id", "wides", "out_type")) == [(4, 1, "n/a")]
 
