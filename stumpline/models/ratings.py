@@ -208,7 +208,8 @@ def opponent_adjusted_ratings(
             is_settled=F.abs(F.col("proposal") - F.col("value")) <= allowed_step,
             weight=evidence,
         )
-        strikers = fit_strikers(bowlers).withColumn("role", F.lit("striker"))
+        # Computed now, while the edges are still in place.
+        strikers = checkpoint(fit_strikers(bowlers)).withColumn("role", F.lit("striker"))
     return strikers.union(bowlers.withColumn("role", F.lit("bowler"))).select(
         "role",
         F.col("node").alias("player_id"),

@@ -7,6 +7,7 @@ tightly. Values and their history stay in Spark; only a few inner products leave
 """
 
 import logging
+import math
 import sys
 from collections.abc import Callable
 
@@ -19,11 +20,23 @@ from stumpline.sources.workspace import LoopState
 
 _log = logging.getLogger(__name__)
 
+_EDGES_PER_TASK = 2_000_000
+
 
 class NotConverged(RuntimeError):
     """The values were still moving after the allowed number of steps."""
 
 
+def _partitions_for(edges: DataFrame) -> int:
+    """As few partitions as keep the cores busy and the tasks small.
+
+    A task sums its messages per node before it sends them. Spread thinly, the edges leave nothing
+    to sum, and every step shuffles about as many messages as there are edges.
+    """
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, edges.rdd.getNumPartitions()), math.ceil(edges.count() / _EDGES_PER_TASK))
+
+
 class PlacedEdges:
     """Edges that are shuffled and sorted by one end once, with hubs salted, and then stay in place.
 
@@ -36,9 +49,11 @@ class PlacedEdges:
         self._hubs = Salting.measure(edges, [end])
         keys = self._hubs.salted_keys
         placed = self._hubs.scatter(edges)
+        self._partitions = _partitions_for(edges)
         # A graph that fits one partition gains nothing from being spread over a fixed number.
-        if edges.rdd.getNumPartitions() > 1:
-            placed = placed.repartition(*keys).sortWithinPartitions(*keys).hint("merge")
+        if self._partitions > 1:
+            placed = placed.repartition(self._partitions, *keys)
+            placed = placed.sortWithinPartitions(*keys).hint("merge")
         self._edges = placed.persist()
         # Spark relies on a cached table's layout only once the cache is filled.
         self._edges.count()
@@ -46,7 +61,11 @@ class PlacedEdges:
     def with_values(self, nodes: DataFrame) -> DataFrame:
         """The edges with ``<end>_value``, the ``value`` of the ``node`` at their placed end."""
         values = nodes.selectExpr(f"node AS {self._end}", f"value AS {self._end}_value")
-        return self._edges.join(self._hubs.replicate(values), self._hubs.salted_keys)
+        values, keys = self._hubs.replicate(values), self._hubs.salted_keys
+        # Left in more partitions than the edges, the values would make the edges move to them.
+        if self._partitions > 1:
+            values = values.repartition(self._partitions, *keys)
+        return self._edges.join(values, keys)
 
     def __enter__(self) -> "PlacedEdges":
         return self

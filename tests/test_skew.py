@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stumpline.operators import components
+from stumpline.operators import components, fixed_point
 from stumpline.operators.fixed_point import PlacedEdges
 from stumpline.operators.ordered import (
     BLOCK,
@@ -25,7 +25,7 @@ from stumpline.operators.skew import (
 )
 from stumpline.session import settings
 from stumpline.sources.workspace import checkpoint
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, measured, physical_plan, tuples
 
 ROWS = 6_000
 
@@ -139,6 +139,26 @@ def test_placed_edges_are_not_shuffled_again(spark, skewed, end):
     assert cached and "Exchange" not in above_edges
 
 
+def test_a_step_over_placed_edges_shuffles_sums_and_no_edges(spark, tmp_path):
+    pairs = spark.range(40_000, numPartitions=4).selectExpr("id % 200 AS a", "id DIV 200 AS b")
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        nodes = spark.range(200).groupBy((F.col("id") % 200).alias("node"))
+        values = nodes.agg(F.count("*").alias("value"))
+        with PlacedEdges(checkpoint(pairs), "a") as edges:
+            with measured(spark, tmp_path / "log") as cost:
+                sums = tuples(edges.with_values(values).groupBy("b").sum("a_value"))
+
+    assert_same_rows(sums, [(node, 200) for node in range(200)])
+    assert 0 < cost.shuffled_rows < 4_000
+
+
+def test_a_larger_graph_is_placed_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(fixed_point, "_EDGES_PER_TASK", ROWS // 40)
+    nodes = spark.range(ROWS).selectExpr("id AS node", "1.0D AS value")
+    with PlacedEdges(checkpoint(spark.range(ROWS, numPartitions=1)), "id") as edges:
+        assert largest_share(edges.with_values(nodes), F.spark_partition_id()) < 0.05
+
+
 def test_blocks_split_a_hot_group(skewed):
     blocked, _ = cut_into_blocks(skewed, ["key"], ["id"])
     assert largest_share(blocked, BLOCK) < 0.08
