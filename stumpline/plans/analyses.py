@@ -3,8 +3,13 @@
 They count legal deliveries only and group players by normalised name, so namesakes merge. Rows
 without a partner in a joined table are dropped, and repeated rows count in every combination;
 ``quality`` measures how much either matters. Raw and prepared tables give the same results.
+
+A job that runs several analyses can compute the sums they have in common once, with
+``store_scoring`` and ``store_batting``. An analysis that is given its sums reads no delivery.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from stumpline.operators.prepare import legal_deliveries, normalize_names, power
 from stumpline.operators.skew import sort_evenly
 from stumpline.operators.tally import Tally
 from stumpline.sources.archive import Archive
+from stumpline.sources.workspace import write_scratch
 
 APPEARANCE_KEY = ("match_id", "player_id")
 
@@ -25,6 +31,41 @@ def tally_by_appearance(deliveries: DataFrame, role: str, **measures: Column) ->
     return Tally.of(legal_deliveries(deliveries), keys, **measures)
 
 
+def _scoring() -> dict[str, Column]:
+    return {
+        "runs": F.sum("runs_scored"),
+        "scored_balls": F.count("runs_scored"),
+        "balls": F.count("*"),
+    }
+
+
+def _scoring_by(deliveries: DataFrame, keys: Sequence[str]) -> Tally:
+    return Tally.of(legal_deliveries(deliveries), keys, **_scoring())
+
+
+def _batting(deliveries: DataFrame, appearances: DataFrame, bring: Sequence[str] = ()) -> Tally:
+    batters = tally_by_appearance(deliveries, "striker", **_scoring())
+    return batters.join(appearances, on=APPEARANCE_KEY, bring=bring)
+
+
+def store_scoring(deliveries: DataFrame, keys: Sequence[str]) -> tuple[Tally, Tally]:
+    """The runs and legal balls by ``keys`` and by ``out_type``, summed now in a single pass."""
+    measures = _scoring()
+    sums = [total.alias(name) for name, total in measures.items()]
+    both = legal_deliveries(deliveries).groupingSets([keys, ["out_type"]], *keys, "out_type")
+    is_by_type = (F.grouping("out_type") == 0).alias("is_by_type")
+    stored = write_scratch(both.agg(is_by_type, *sums), "scoring")
+    by_keys = stored.filter(~F.col("is_by_type")).select(*keys, *measures)
+    by_type = stored.filter(F.col("is_by_type")).select("out_type", *measures)
+    return Tally(by_keys, tuple(measures)), Tally(by_type, tuple(measures))
+
+
+def store_batting(deliveries: DataFrame, appearances: DataFrame) -> Tally:
+    """The runs and legal balls of each batter's appearances, with their team, summed now."""
+    batting = _batting(deliveries, appearances, bring=["player_team"])
+    return Tally(write_scratch(batting.rows, "batting"), batting.measures)
+
+
 def _by_name(tally: Tally, players: DataFrame, *keys: str) -> DataFrame:
     # Summing per id first leaves even the busiest player a single row per key in the join.
     named = tally.by("player_id", *keys).join(
@@ -33,24 +74,27 @@ def _by_name(tally: Tally, players: DataFrame, *keys: str) -> DataFrame:
     return named.by("player_name", *keys).rows
 
 
-def innings_totals(deliveries: DataFrame) -> DataFrame:
+def innings_totals(deliveries: DataFrame, *, by_innings: Tally | None = None) -> DataFrame:
     """Total runs off the bat in each innings, and their mean per delivery."""
-    innings = legal_deliveries(deliveries).groupBy(*INNINGS)
-    return innings.agg(
-        F.sum("runs_scored").alias("total_runs"), F.avg("runs_scored").alias("average_runs")
-    )
+    by_innings = by_innings or _scoring_by(deliveries, INNINGS)
+    mean = ratio("runs", "scored_balls").alias("average_runs")
+    return by_innings.rows.select(*INNINGS, F.col("runs").alias("total_runs"), mean)
 
 
 def season_runs(
-    deliveries: DataFrame, matches: DataFrame, appearances: DataFrame, players: DataFrame
+    deliveries: DataFrame,
+    matches: DataFrame,
+    appearances: DataFrame,
+    players: DataFrame,
+    *,
+    batting: Tally | None = None,
 ) -> DataFrame:
     """Every batter's runs in every season, in no order."""
-    runs = (
-        tally_by_appearance(deliveries, "striker", total_runs=F.sum("runs_scored"))
-        .join(appearances, on=APPEARANCE_KEY)
-        .join(matches, on=["match_id"], bring=["season_year"])
+    batting = batting or _batting(deliveries, appearances)
+    in_season = batting.join(matches, on=["match_id"], bring=["season_year"])
+    return _by_name(in_season, players, "season_year").select(
+        "player_name", "season_year", F.col("runs").alias("total_runs")
     )
-    return _by_name(runs, players, "season_year")
 
 
 def _season_order() -> list[Column]:
@@ -58,10 +102,16 @@ def _season_order() -> list[Column]:
 
 
 def season_run_scorers(
-    deliveries: DataFrame, matches: DataFrame, appearances: DataFrame, players: DataFrame
+    deliveries: DataFrame,
+    matches: DataFrame,
+    appearances: DataFrame,
+    players: DataFrame,
+    *,
+    batting: Tally | None = None,
 ) -> DataFrame:
     """Every batter's runs in every season, season by season and highest first."""
-    return season_runs(deliveries, matches, appearances, players).orderBy(*_season_order())
+    runs = season_runs(deliveries, matches, appearances, players, batting=batting)
+    return runs.orderBy(*_season_order())
 
 
 def season_scorers_preview(scorers: DataFrame, count: int = 30) -> DataFrame:
@@ -134,28 +184,23 @@ def toss_outcome_counts(matches: DataFrame) -> DataFrame:
 
 
 def runs_in_wins(
-    deliveries: DataFrame, matches: DataFrame, appearances: DataFrame, players: DataFrame
+    deliveries: DataFrame,
+    matches: DataFrame,
+    appearances: DataFrame,
+    players: DataFrame,
+    *,
+    batting: Tally | None = None,
 ) -> DataFrame:
     """Each batter's mean runs per ball in the matches their team won, lowest first.
 
     Despite its name, ``innings_played`` counts deliveries.
     """
-    batting = (
-        tally_by_appearance(
-            deliveries,
-            "striker",
-            runs=F.sum("runs_scored"),
-            scored_balls=F.count("runs_scored"),
-            innings_played=F.count("*"),
-        )
-        .join(appearances, on=APPEARANCE_KEY, bring=["player_team"])
-        .join(
-            matches.withColumnRenamed("match_winner", "player_team"),
-            on=["match_id", "player_team"],
-        )
-    )
+    batting = batting or _batting(deliveries, appearances, bring=["player_team"])
+    winners = matches.withColumnRenamed("match_winner", "player_team")
+    in_wins = batting.join(winners, on=["match_id", "player_team"])
     mean = ratio("runs", "scored_balls").alias("avg_runs_in_wins")
-    means = _by_name(batting, players).select("player_name", mean, "innings_played")
+    faced = F.col("balls").alias("innings_played")
+    means = _by_name(in_wins, players).select("player_name", mean, faced)
     return means.orderBy("avg_runs_in_wins", "player_name")
 
 
@@ -164,9 +209,13 @@ def top_scorers_in_wins(means: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(means, count, [F.desc("avg_runs_in_wins"), F.asc_nulls_last("player_name")])
 
 
-def match_runs(deliveries: DataFrame) -> DataFrame:
-    """``match_id, score``: the runs off the bat in all innings of each match."""
-    return legal_deliveries(deliveries).groupBy("match_id").agg(F.sum("runs_scored").alias("score"))
+def match_runs(deliveries: DataFrame, *, scoring: Tally | None = None) -> DataFrame:
+    """``match_id, score``: the runs off the bat in all innings of each match.
+
+    Stored ``scoring`` may be by match or by anything finer.
+    """
+    by_match = scoring.by("match_id") if scoring else _scoring_by(deliveries, ["match_id"])
+    return by_match.rows.select("match_id", F.col("runs").alias("score"))
 
 
 def at_venues(runs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -184,19 +233,21 @@ def summarize_venues(scores: DataFrame) -> DataFrame:
     )
 
 
-def venue_scores(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+def venue_scores(
+    deliveries: DataFrame, matches: DataFrame, *, scoring: Tally | None = None
+) -> DataFrame:
     """The mean and highest match score at each venue, highest mean first."""
-    venues = summarize_venues(at_venues(match_runs(deliveries), matches)).drop("matches")
+    runs = match_runs(deliveries, scoring=scoring)
+    venues = summarize_venues(at_venues(runs, matches)).drop("matches")
     return venues.orderBy(F.desc("average_score"), "venue_name")
 
 
-def dismissal_types(deliveries: DataFrame) -> DataFrame:
+def dismissal_types(deliveries: DataFrame, *, by_out_type: Tally | None = None) -> DataFrame:
     """How often each ``out_type`` occurs, commonest first. Placeholder text is a type too."""
+    by_out_type = by_out_type or _scoring_by(deliveries, ["out_type"])
     return (
-        legal_deliveries(deliveries)
-        .filter(F.col("out_type").isNotNull())
-        .groupBy("out_type")
-        .agg(F.count("*").alias("frequency"))
+        by_out_type.rows.filter(F.col("out_type").isNotNull())
+        .select("out_type", F.col("balls").alias("frequency"))
         .orderBy(F.desc("frequency"), "out_type")
     )
 

@@ -1,19 +1,20 @@
 """The whole job in one call: five CSV exports in; an archive, views and finished reports out."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stumpline.functions.cricket import INNINGS
 from stumpline.operators.prepare import prepare_tables
 from stumpline.plans import analyses
 from stumpline.plans.importing import CsvExports, import_exports
 from stumpline.plans.views import register_views
 from stumpline.session import side_by_side
 from stumpline.sources.archive import Tables
-from stumpline.sources.folders import write_once
+from stumpline.sources.folders import exists, write_once
 
 _DIGEST_TYPES = {"label": "string", "detail": "string", "value1": "double", "value2": "double"}
 # The columns of each report that fill those of the digest.
@@ -26,20 +27,34 @@ _DIGEST_COLUMNS = {
     "dismissal_types": ("out_type", None, "frequency", None),
     "team_toss_performance": ("team1", None, "matches_played", "wins_after_toss"),
 }
+# The reports that can start from the same stored sums.
+_SCORING_REPORTS = {"innings_totals", "venue_scores", "dismissal_types"}
+_BATTING_REPORTS = {"season_run_scorers", "runs_in_wins"}
 
 
-def standard_reports(tables: Tables) -> dict[str, DataFrame]:
-    """The innings totals and the seven analyses by name, each with its own columns and order."""
+def standard_reports(tables: Tables, due: Collection[str] = ()) -> dict[str, DataFrame]:
+    """The innings totals and the seven analyses by name, each with its own columns and order.
+
+    ``due`` names reports that are about to be run. Sums that several of them need are computed
+    now and stored, so that they do not each read the deliveries.
+    """
     deliveries, matches = tables.deliveries, tables.matches
     people = (tables.appearances, tables.players)
+    by_innings = by_out_type = batting = None
+    if len(_SCORING_REPORTS.intersection(due)) > 1:
+        by_innings, by_out_type = analyses.store_scoring(deliveries, INNINGS)
+    if len(_BATTING_REPORTS.intersection(due)) > 1:
+        batting = analyses.store_batting(deliveries, tables.appearances)
     return {
-        "innings_totals": analyses.innings_totals(deliveries),
-        "season_run_scorers": analyses.season_run_scorers(deliveries, matches, *people),
+        "innings_totals": analyses.innings_totals(deliveries, by_innings=by_innings),
+        "season_run_scorers": analyses.season_run_scorers(
+            deliveries, matches, *people, batting=batting
+        ),
         "powerplay_economy": analyses.powerplay_economy(deliveries, *people),
         "toss_impact": analyses.toss_impact(matches),
-        "runs_in_wins": analyses.runs_in_wins(deliveries, matches, *people),
-        "venue_scores": analyses.venue_scores(deliveries, matches),
-        "dismissal_types": analyses.dismissal_types(deliveries),
+        "runs_in_wins": analyses.runs_in_wins(deliveries, matches, *people, batting=batting),
+        "venue_scores": analyses.venue_scores(deliveries, matches, scoring=by_innings),
+        "dismissal_types": analyses.dismissal_types(deliveries, by_out_type=by_out_type),
         "team_toss_performance": analyses.team_toss_performance(matches),
     }
 
@@ -59,7 +74,9 @@ def run_analysis(
     """
     loaded = import_exports(spark, exports, f"{output_dir}/archive", options)
     register_views(prepare_tables(loaded, as_of))
-    reports = standard_reports(loaded)
+    sharing = _SCORING_REPORTS | _BATTING_REPORTS
+    missing = [name for name in sharing if not exists(spark, f"{output_dir}/{name}")]
+    reports = standard_reports(loaded, due=missing)
 
     def deliver(name: str) -> DataFrame:
         return write_once(spark, f"{output_dir}/{name}", lambda: reports[name])

@@ -18,6 +18,12 @@ def _locate(spark: SparkSession, path: str) -> tuple:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    files, located = _locate(spark, path)
+    return files.exists(located)
+
+
 def total_bytes(spark: SparkSession, pattern: str) -> int:
     """The size of all files and folders that match a path or pattern."""
     files, located = _locate(spark, pattern)

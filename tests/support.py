@@ -133,6 +133,7 @@ class Cost:
     """What some tasks used: the memory of the largest, and otherwise their sums."""
 
     task_memory: int = 0
+    rows_read: int = 0
     shuffled_rows: int = 0
     disk_bytes: int = 0
 
@@ -161,6 +162,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Cost]:
         if task := json.loads(line).get("Task Metrics"):
             shuffle = task["Shuffle Write Metrics"]
             cost.task_memory = max(cost.task_memory, task["Peak Execution Memory"])
+            cost.rows_read += task["Input Metrics"]["Records Read"]
             cost.shuffled_rows += shuffle["Shuffle Records Written"]
             cost.disk_bytes += shuffle["Shuffle Bytes Written"] + task["Disk Bytes Spilled"]
             cost.disk_bytes += task["Output Metrics"]["Bytes Written"]
