@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.operators.ordered import RunningSum, with_running
+from stumpline.operators.tally import Tally
 from stumpline.plans import analyses
 from stumpline.sources.archive import Archive, Tables
 from stumpline.sources.export import MAX_LOCAL_ROWS
@@ -45,20 +46,26 @@ def _as_bars(chart: str, result: DataFrame) -> DataFrame:
 
 
 def chart_bars(
-    deliveries: DataFrame, matches: DataFrame, appearances: DataFrame, players: DataFrame
+    deliveries: DataFrame,
+    matches: DataFrame,
+    appearances: DataFrame,
+    players: DataFrame,
+    scoring: tuple[Tally, Tally] | None = None,
 ) -> DataFrame:
     """``chart, position, label, series, value`` for every bar, numbered from the best.
 
-    A row without a label or a value gets no bar.
+    A row without a label or a value gets no bar. ``scoring``, the result of
+    ``analyses.store_scoring`` by match, spares two of the charts a pass over the deliveries.
     """
+    by_match, by_out_type = scoring or (None, None)
     economy = analyses.powerplay_economy(deliveries, appearances, players)
     means_in_wins = analyses.runs_in_wins(deliveries, matches, appearances, players)
     results = {
         "most_economical_bowlers": analyses.most_economical_bowlers(economy),
         "toss_outcome_counts": analyses.toss_outcome_counts(matches),
         "top_scorers_in_wins": analyses.top_scorers_in_wins(means_in_wins),
-        "venue_scores": analyses.venue_scores(deliveries, matches),
-        "dismissal_types": analyses.dismissal_types(deliveries),
+        "venue_scores": analyses.venue_scores(deliveries, matches, scoring=by_match),
+        "dismissal_types": analyses.dismissal_types(deliveries, by_out_type=by_out_type),
         "team_toss_performance": analyses.team_toss_performance(matches),
     }
     bars = reduce(DataFrame.union, (_as_bars(chart, rows) for chart, rows in results.items()))
@@ -93,9 +100,12 @@ def log_bars(chart: str, bars: pd.DataFrame) -> None:
     _log.info("%s\n%s", chart, bars)
 
 
-def deliver_charts(tables: Tables, receive: Receiver = log_bars) -> DataFrame:
+def deliver_charts(
+    tables: Tables, receive: Receiver = log_bars, scoring: tuple[Tally, Tally] | None = None
+) -> DataFrame:
     """Call ``receive`` with each frame of ``export_charts``, and return the bars it was given."""
-    bars = chart_bars(tables.deliveries, tables.matches, tables.appearances, tables.players)
+    people = (tables.appearances, tables.players)
+    bars = chart_bars(tables.deliveries, tables.matches, *people, scoring)
     bars = write_scratch(bars, "chart-bars")
     for chart, local in export_charts(bars):
         receive(chart, local)

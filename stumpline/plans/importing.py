@@ -8,6 +8,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stumpline.functions.numeric import or_zero
+from stumpline.plans.analyses import store_scoring
 from stumpline.plans.charts import Receiver, deliver_charts, log_bars
 from stumpline.plans.views import publish_archive
 from stumpline.session import side_by_side
@@ -67,20 +69,24 @@ def archive_overview(
     """
     archive = Archive(spark, archive_dir)
     views = publish_archive(spark, archive_dir, as_of)
+    # One pass over the largest view serves two of the charts and also counts its rows.
+    by_match, by_out_type = store_scoring(spark.table("ball_by_ball"), ["match_id"])
+    other_views = [view for view in views if view != "ball_by_ball"]
 
-    def size(section: str, name: str, rows: DataFrame) -> DataFrame:
-        return rows.agg(F.lit(section), F.lit(name), F.lit(None), F.count("*"))
+    def size(section: str, name: str, rows: DataFrame, count: Column) -> DataFrame:
+        return rows.agg(F.lit(section), F.lit(name), F.lit(None), count)
 
     def sizes_by(section: str, label: Column, view: str) -> DataFrame:
         counts = spark.table(view).groupBy(label.cast("string").alias("label")).count()
         return counts.select(F.lit(section), "label", F.lit(None), "count")
 
     month = F.when(F.col("year").isNotNull(), F.format_string("%04d-%02d", "year", "month"))
-    bars = deliver_charts(archive.tables, receive)
+    bars = deliver_charts(archive.tables, receive, (by_match, by_out_type))
     sections = [
         bars.drop("position").withColumnRenamed("chart", "section"),
-        *(size("stored", table, archive.read(table)) for table in CORE_TABLES),
-        *(size("view", view, spark.table(view)) for view in views),
+        *(size("stored", table, archive.read(table), F.count("*")) for table in CORE_TABLES),
+        size("view", "ball_by_ball", by_out_type.rows, or_zero(F.sum("balls"))),
+        *(size("view", view, spark.table(view), F.count("*")) for view in other_views),
         sizes_by("match_month", month, "match"),
         sizes_by("years_since_debut", F.col("years_since_debut"), "player_match"),
     ]

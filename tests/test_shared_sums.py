@@ -4,7 +4,7 @@ import pytest
 
 from stumpline import catalog
 from stumpline.plans.full_run import run_analysis, standard_reports
-from stumpline.plans.importing import CsvExports, import_exports
+from stumpline.plans.importing import CsvExports, archive_overview, import_exports
 from stumpline.sources.archive import Archive
 from stumpline.sources.csv_files import write_csv
 from tests.support import (
@@ -90,3 +90,25 @@ def test_reports_from_stored_sums_match_their_sql(spark, request, archive):
     reports = standard_reports(Archive(spark, folder).tables, SHARING)
     for name in SHARING:
         assert_matches_sql(reports[name], catalog.plain_sql(QUERIES[name]), folder)
+
+
+def test_the_overview_shares_a_pass_between_charts_and_counts(spark, long_match_dir, tmp_path):
+    with measured(spark, tmp_path / "log") as cost:
+        overview = tuples(archive_overview(spark, long_match_dir))
+    assert ("view", "ball_by_ball", None, DELIVERIES / 2) in overview
+    assert cost.rows_read // DELIVERIES == 4
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_overview_counts_null_keys_repeats_and_an_empty_view(spark, tmp_path, copies):
+    legal = [ball(runs_scored=4), ball(match_id=None, runs_scored=None, out_type="lbw")] * copies
+    deliveries = [*legal, ball(noballs=None, runs_scored=6, out_type="run out")]
+    folder = write_archive(tmp_path, {**ONE_MATCH, "ball_by_ball": deliveries})
+
+    values = {row[:2]: row[3] for row in tuples(archive_overview(spark, folder))}
+
+    assert values["stored", "ball_by_ball"] == len(deliveries)
+    assert values["view", "ball_by_ball"] == spark.table("ball_by_ball").count() == len(legal)
+    assert values.get(("venue_scores", "N"), 0) == 4 * copies
+    assert values.get(("dismissal_types", "lbw"), 0) == copies
+    assert ("dismissal_types", "run out") not in values
