Shuffle deliveries once, by innings, in prepare_deliveries

Symptom: prepare_deliveries wrote and read 307 MB of shuffle for 0.09 GB of input.
Evidence: The rows went out by over with a second copy of their key (247 MB), and the totals of every over took four more shuffles (60 MB) and two more scans before they were joined back.
Fix: The rows are shuffled by innings and a window sums them there. Only a hot innings is spread over tasks and has its over totals sent along in the same shuffle. The only broadcast is still the bounded list of hot hash slots.
Effect: at 1 GB of input CPU 874 -> 509 s, shuffle 3.34 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.93 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 216 -> 109 MB; at 6 GB of input CPU 3534 -> 1820 s, shuffle 20.02 -> 12.44 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 5.60 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 713 -> 537 MB; with hot keys, at 1 GB of input CPU 822 -> 577 s, shuffle 3.40 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.95 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 216 -> 109 MB.

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions import cricket
-from stumpline.functions.planning import computed_once
 from stumpline.functions.text import normalized_name
-from stumpline.operators.skew import attach_per_key
+from stumpline.operators.skew import PIECES, attach_per_key, with_pieces
 from stumpline.sources.archive import Tables
 
 Step = Callable[[DataFrame], DataFrame]
@@ -43,35 +42,40 @@ def powerplay_deliveries(
     return deliveries.filter(cricket.is_powerplay(last_over))
 
 
-def running_total(deliveries: DataFrame, enrich_overs: Step = _unchanged) -> DataFrame:
+def running_total(
+    deliveries: DataFrame, enrich_overs: Step = _unchanged, *, keep_partitions: bool = False
+) -> DataFrame:
     """Add ``running_total_runs``, the innings' runs off the bat at the end of the row's over.
 
-    A null match or innings groups like any other value, and a null over comes first. The window
-    sees one row per over, and its totals are joined back. The plan is lazy and the same at any
-    size.
+    A null match or innings groups like any other value, and a null over comes first. An ordinary
+    innings is summed in the one task that its rows go to. A hot one is spread over tasks, each of
+    which is sent the totals of its overs. The plan is lazy and the same at any size.
 
-    ``enrich_overs`` may add columns to the table of overs; they reach the rows in the same join.
+    ``enrich_overs`` may add columns to the table of overs; they reach the rows in the same shuffle.
+    ``keep_partitions`` is for callers that always use the total; see ``attach_per_key``.
     """
     through_this_over = (
         Window.partitionBy(*cricket.INNINGS)
         .orderBy("over_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # Unlike separate columns, a struct compares nulls as equal.
-    over = F.struct(*cricket.OVER)
-    overs = (
-        deliveries.groupBy(*cricket.OVER)
-        .agg(F.sum("runs_scored").alias("runs"), F.count("*").alias("balls"))
-        .select(*cricket.OVER, computed_once(runs=F.col("runs"), balls=F.col("balls")))
-    )
-    totals = (
-        enrich_overs(overs)
-        .withColumns({"running_total_runs": F.sum("runs").over(through_this_over), "_over": over})
-        .drop("runs", *cricket.OVER)
+    runs = F.sum("runs_scored")
+    rows = with_pieces(deliveries.drop("running_total_runs"), cricket.INNINGS)
+    overs = rows.groupBy(*cricket.OVER, PIECES).agg(runs.alias("runs"), F.count("*").alias("balls"))
+    enriched = enrich_overs(overs)
+    if enriched.columns == overs.columns:
+        # With nothing added, the overs of an ordinary innings tell its rows nothing new.
+        enriched = enriched.filter(F.col(PIECES) > 1)
+    totals = enriched.withColumn("running_total_runs", F.sum("runs").over(through_this_over))
+    totalled = attach_per_key(
+        rows,
+        totals.drop("runs", "balls"),
+        group=cricket.INNINGS,
+        key="over_id",
+        telling=[name for name in _TELLING_COLUMNS if name in deliveries.columns],
+        running={"running_total_runs": runs},
+        keep_partitions=keep_partitions,
     )
-    rows = deliveries.drop("running_total_runs").withColumn("_over", over)
-    telling = [name for name in _TELLING_COLUMNS if name in deliveries.columns]
-    totalled = attach_per_key(rows, totals, "_over", "balls", telling).drop("_over")
     return totalled.select(*dict.fromkeys([*deliveries.columns, *totalled.columns]))
 
 
@@ -136,9 +140,12 @@ def years_since_season(appearances: DataFrame, as_of: date | None = None) -> Dat
     return appearances.withColumn("years_since_debut", F.try_subtract(F.year(day), "season_year"))
 
 
-def prepare_deliveries(deliveries: DataFrame, enrich_overs: Step = _unchanged) -> DataFrame:
+def prepare_deliveries(
+    deliveries: DataFrame, enrich_overs: Step = _unchanged, *, keep_partitions: bool = False
+) -> DataFrame:
     """The legal deliveries with their ``running_total`` and high-impact flag."""
-    return flag_high_impact(running_total(legal_deliveries(deliveries), enrich_overs))
+    legal = legal_deliveries(deliveries)
+    return flag_high_impact(running_total(legal, enrich_overs, keep_partitions=keep_partitions))
 
 
 def prepare_matches(matches: DataFrame) -> DataFrame:

@@ -13,17 +13,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, StringType, TimestampNTZType
 
+from stumpline.functions.planning import computed_once
 from stumpline.session import SHUFFLE_PARTITIONS, fits_broadcast
 from stumpline.sources.workspace import write_scratch
 
 HOT_KEY_ROWS_SETTING = "spark.stumpline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
+PIECES = "_stumpline_pieces"
 # Hot keys are recorded by hash slot, which bounds the record however many of them there are. An
 # ordinary key that shares a slot with a hot one is cut up too, which does no harm.
 _SLOTS = 2**16
 # Pieces fall into partitions by hash, so it takes several each to fill them evenly.
 _PIECES_PER_PARTITION = 4
+# A window holds a whole piece at once, so its pieces are this much smaller than a hot key.
+_WINDOW_PIECES_PER_HOT_KEY = 10
 _SALT = "_stumpline_salt"
+_SUMMARY = "_stumpline_summary"
 _EXACT_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
@@ -146,37 +151,69 @@ def salted_join(
     return Salting.measure(rows, keys).join(rows, lookup, how)
 
 
+def with_pieces(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``PIECES``, the number of pieces to cut the row's group into: 1 unless it is hot.
+
+    Unlike ``Salting`` this starts no job and stores nothing, so it can stand behind a view. The
+    plan itself counts the groups and broadcasts the hot ones' slots, of which there is a fixed
+    number at most. The planner removes all that from a query that does not need the column.
+    """
+    is_hot = F.col("count") > _hot_key_rows(rows)
+    wanted = F.ceil(_WINDOW_PIECES_PER_HOT_KEY * F.col("count") / _hot_key_rows(rows))
+    pieces = F.least(wanted, F.lit(_PIECES_PER_PARTITION * _partitions(rows))).cast("int")
+    # Ordinary groups share a slot that no row looks up. Were the lookup empty, the executed plan
+    # would no longer show the scan that counted them.
+    slot = F.when(is_hot, _slot(*group)).otherwise(-1)
+    hot_slots = (
+        rows.groupBy(*group)
+        .count()
+        .select(computed_once(_slot=slot, _pieces=F.when(is_hot, pieces)))
+        .groupBy("_slot")
+        .agg(F.max("_pieces").alias(PIECES))
+    )
+    looked_up = rows.join(F.broadcast(hot_slots), _slot(*group) == F.col("_slot"), "left")
+    return looked_up.withColumn(PIECES, F.coalesce(PIECES, F.lit(1))).drop("_slot")
+
+
 def attach_per_key(
-    rows: DataFrame, summary: DataFrame, key: str, size: str, telling: Sequence[str]
+    rows: DataFrame,
+    summary: DataFrame,
+    group: Sequence[str],
+    key: str,
+    telling: Sequence[str],
+    running: Mapping[str, Column],
+    *,
+    keep_partitions: bool = False,
 ) -> DataFrame:
-    """Give each row the other columns of ``summary``, which has one row for every ``key``.
+    """Give each row the other columns of ``summary``, which has one row per ``group`` and ``key``.
+
+    Both tables have the column of ``with_pieces``. The summary may leave out whole groups that stay
+    in one piece: where it has no value, the ``running`` aggregate of that name is taken over the
+    group's rows up to and including their key. Null groups and keys count like any other value.
 
-    Unlike ``salted_join`` this starts no job and stores nothing, so it can stand behind a view. The
-    plan itself finds the hot keys, from the summary's count of rows in ``size``, and broadcasts
-    their slots. It deals their rows out by the ``telling`` columns. Both joins are on keys that the
-    planner knows to be unique, so it removes them from any query that uses no attached column.
+    The rows are shuffled once, by group, and a hot group is dealt out by the ``telling`` columns.
+    A copy of its summary goes to each piece in the same shuffle. The planner drops that shuffle
+    from a query that uses no attached column, and may merge its partitions into fewer and larger
+    sorts. With ``keep_partitions`` it does neither.
     """
-    wanted = F.ceil(F.max(size) / _hot_key_rows(rows)).cast("int")
-    hot_slots = F.broadcast(
-        summary.filter(F.col(size) > _hot_key_rows(rows))
-        .groupBy(_slot(key).alias("_slot"))
-        .agg(F.least(wanted, F.lit(_PIECES_PER_PARTITION * _partitions(rows))).alias("_pieces"))
-    )
-    in_slot, pieces = _slot(key) == F.col("_slot"), F.coalesce("_pieces", F.lit(1))
-    attached = [name for name in summary.columns if name not in (key, size)]
-    copies = (
-        summary.join(hot_slots, in_slot, "left")
-        .withColumn(_SALT, _every_piece(pieces))
-        .repartition(_partitions(rows), key, _SALT)
-        .groupBy(key, _SALT)
-        .agg(*(F.first(name).alias(name) for name in attached))
-    )
-    return (
-        rows.join(hot_slots, in_slot, "left")
-        .withColumn(_SALT, _piece_of_row(rows.select(*telling), pieces))
-        .join(copies, [key, _SALT], "left")
-        .select(*rows.columns, *attached)
+    attached = [name for name in summary.columns if name not in (*group, key, PIECES)]
+    piece = _piece_of_row(rows.select(key, *telling), F.col(PIECES))
+    salted = rows.withColumn(_SALT, piece).drop(PIECES)
+    copies = summary.select(
+        *group, key, _every_piece(F.col(PIECES)).alias(_SALT), F.struct(*attached).alias(_SUMMARY)
     )
+    if keep_partitions:
+        both = salted.unionByName(copies, allowMissingColumns=True)
+        both = both.repartition(_partitions(rows), *group, _SALT)
+    else:
+        # Spark would leave a union of two single partitions in one task, however hot the group.
+        both = salted.unionByName(copies.hint("rebalance"), allowMissingColumns=True)
+    through_this_key = Window.partitionBy(*group, _SALT).orderBy(key)
+    latest = F.last(_SUMMARY, ignorenulls=True).over(through_this_key)
+    values = {name: latest[name] for name in attached}
+    for name, aggregate in running.items():
+        values[name] = F.coalesce(values[name], aggregate.over(through_this_key))
+    return both.withColumns(values).filter(F.col(_SUMMARY).isNull()).drop(_SALT, _SUMMARY)
 
 
 def join_summary(

@@ -26,7 +26,7 @@ from stumpline.sources.workspace import new_folder, write_scratch
 
 def _prepared_with_season(deliveries: DataFrame, seasons: DataFrame) -> DataFrame:
     add_season = partial(join_summary, summary=seasons, keys=["match_id"], how="left")
-    return prepare_deliveries(deliveries, add_season)
+    return prepare_deliveries(deliveries, add_season, keep_partitions=True)
 
 
 class SeasonDeliveries:

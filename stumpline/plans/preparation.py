@@ -54,7 +54,7 @@ def delivery_context_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_deliveries_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legal deliveries with their running total and high-impact flag."""
-    return prepare.prepare_deliveries(Archive(spark, data_dir).deliveries)
+    return prepare.prepare_deliveries(Archive(spark, data_dir).deliveries, keep_partitions=True)
 
 
 def prepare_matches_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def powerplay_deliveries_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_total_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each legal delivery's runs beside the innings' total at the end of its over."""
     runs = legal_deliveries_query(spark, data_dir).select(*POSITION, "runs_scored")
-    return prepare.running_total(runs)
+    return prepare.running_total(runs, keep_partitions=True)
 
 
 def flag_high_impact_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,20 @@ from pyspark.sql import functions as F
 from stumpline.operators.prepare import prepare_tables, running_total
 from stumpline.operators.skew import HOT_KEY_ROWS_SETTING
 from stumpline.plans.full_run import standard_reports
+from stumpline.plans.preparation import prepare_deliveries_query
 from stumpline.plans.views import publish_archive
 from stumpline.session import SHUFFLE_PARTITIONS, settings
 from stumpline.sources.archive import CORE_TABLES, Archive
-from tests.support import assert_same_rows, ball, physical_plan, tuples, write_archive
+from tests.support import (
+    assert_same_rows,
+    ball,
+    frame,
+    measured,
+    physical_plan,
+    records,
+    tuples,
+    write_archive,
+)
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -55,3 +65,50 @@ def test_an_over_with_a_third_of_the_rows_is_spread_over_tasks(spark, files, bal
         tasks = tuples(by_task.agg(F.count("*"), F.count_if(F.col("running_total_runs") == 2_000)))
     _, sizes, in_hot_over = zip(*tasks)
     assert (sum(sizes), sum(in_hot_over)) == (6_000, 2_000) and max(sizes) < 0.12 * 6_000
+
+
+def test_ordinary_innings_shuffle_their_rows_once_and_no_overs(spark, tmp_path):
+    deliveries = [ball(match_id=n // 40, over_id=n % 20, runs_scored=1) for n in range(2_000)]
+    archive = write_archive(tmp_path, {"ball_by_ball": deliveries})
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "50"}), measured(spark, tmp_path / "log") as cost:
+        prepared = prepare_deliveries_query(spark, archive)
+        totals = tuples(prepared.select("over_id", "running_total_runs"))
+    assert_same_rows(totals, [(over, 2 * (over + 1)) for over in range(20)] * 100)
+    assert cost.shuffled_rows < 1.1 * len(deliveries) and cost.rows_read == 2 * len(deliveries)
+
+
+def test_the_prepared_table_is_not_sorted_in_fewer_and_larger_tasks(spark, messy_dir):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        partitions = prepare_deliveries_query(spark, messy_dir).rdd.getNumPartitions()
+    assert partitions == int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@pytest.mark.parametrize("hot_key_rows", ["1", "4", "100"])
+def test_null_keys_unknown_runs_and_repeats_count_alike_hot_or_not(spark, hot_key_rows):
+    expected = [
+        (1, 1, None, None, None),
+        (1, 1, 1, None, None),
+        *[(1, 1, 2, 4, 8)] * 2,
+        (1, 1, 3, None, 8),
+        (1, 1, 60, -9, -1),
+        (None, 1, None, 2, 2),
+        (None, 1, 0, 1, 3),
+        (None, None, 1, 6, 6),
+        (1, None, 1, 5, 5),
+        (0, 0, 1, None, None),
+    ]
+    deliveries = frame(
+        spark,
+        "match_id bigint, innings_no int, over_id int, runs_scored int",
+        records("match_id innings_no over_id runs_scored", *(row[:4] for row in expected)),
+    )
+
+    def mark_second(overs):
+        return overs.withColumn("mark", F.when(F.col("over_id") == 2, F.col("balls")))
+
+    with settings(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        assert_same_rows(running_total(deliveries), expected)
+        assert_same_rows(running_total(running_total(deliveries)), expected)
+        assert_same_rows(running_total(deliveries.limit(0)), [])
+        marked = [(*row[:4], 2 if row[2] == 2 else None, row[4]) for row in expected]
+        assert_same_rows(running_total(deliveries, mark_second), marked)
