@@ -6,6 +6,7 @@ without a partner in a joined table are dropped, and repeated rows count in ever
 
 A job that runs several analyses can compute the sums they have in common once, with
 ``store_scoring`` and ``store_batting``. An analysis that is given its sums reads no delivery.
+Where a caller sorts the rows its own way, ``ordered=False`` leaves out the report's sort.
 """
 
 from collections.abc import Sequence
@@ -234,38 +235,38 @@ def summarize_venues(scores: DataFrame) -> DataFrame:
 
 
 def venue_scores(
-    deliveries: DataFrame, matches: DataFrame, *, scoring: Tally | None = None
+    deliveries: DataFrame, matches: DataFrame, *, scoring: Tally | None = None, ordered: bool = True
 ) -> DataFrame:
     """The mean and highest match score at each venue, highest mean first."""
     runs = match_runs(deliveries, scoring=scoring)
     venues = summarize_venues(at_venues(runs, matches)).drop("matches")
-    return venues.orderBy(F.desc("average_score"), "venue_name")
+    return venues.orderBy(F.desc("average_score"), "venue_name") if ordered else venues
 
 
-def dismissal_types(deliveries: DataFrame, *, by_out_type: Tally | None = None) -> DataFrame:
+def dismissal_types(
+    deliveries: DataFrame, *, by_out_type: Tally | None = None, ordered: bool = True
+) -> DataFrame:
     """How often each ``out_type`` occurs, commonest first. Placeholder text is a type too."""
     by_out_type = by_out_type or _scoring_by(deliveries, ["out_type"])
-    return (
-        by_out_type.rows.filter(F.col("out_type").isNotNull())
-        .select("out_type", F.col("balls").alias("frequency"))
-        .orderBy(F.desc("frequency"), "out_type")
-    )
+    recorded = by_out_type.rows.filter(F.col("out_type").isNotNull())
+    types = recorded.select("out_type", F.col("balls").alias("frequency"))
+    return types.orderBy(F.desc("frequency"), "out_type") if ordered else types
 
 
-def team_toss_performance(matches: DataFrame) -> DataFrame:
+def team_toss_performance(matches: DataFrame, *, ordered: bool = True) -> DataFrame:
     """How often each home team won after winning the toss, most wins first.
 
     ``matches_played`` counts only the home matches in which the team won the toss.
     """
-    return (
+    teams = (
         matches.filter(F.col("toss_winner") == F.col("team1"))
         .groupBy("team1")
         .agg(
             F.count("*").alias("matches_played"),
             F.count_if(toss_winner_won()).alias("wins_after_toss"),
         )
-        .orderBy(F.desc("wins_after_toss"), "team1")
     )
+    return teams.orderBy(F.desc("wins_after_toss"), "team1") if ordered else teams
 
 
 def innings_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:

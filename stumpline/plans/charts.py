@@ -60,13 +60,16 @@ def chart_bars(
     by_match, by_out_type = scoring or (None, None)
     economy = analyses.powerplay_economy(deliveries, appearances, players)
     means_in_wins = analyses.runs_in_wins(deliveries, matches, appearances, players)
+    # The bars are sorted together below, and Spark would not drop a sort beneath their union.
+    venues = analyses.venue_scores(deliveries, matches, scoring=by_match, ordered=False)
+    dismissals = analyses.dismissal_types(deliveries, by_out_type=by_out_type, ordered=False)
     results = {
         "most_economical_bowlers": analyses.most_economical_bowlers(economy),
         "toss_outcome_counts": analyses.toss_outcome_counts(matches),
         "top_scorers_in_wins": analyses.top_scorers_in_wins(means_in_wins),
-        "venue_scores": analyses.venue_scores(deliveries, matches, scoring=by_match),
-        "dismissal_types": analyses.dismissal_types(deliveries, by_out_type=by_out_type),
-        "team_toss_performance": analyses.team_toss_performance(matches),
+        "venue_scores": venues,
+        "dismissal_types": dismissals,
+        "team_toss_performance": analyses.team_toss_performance(matches, ordered=False),
     }
     bars = reduce(DataFrame.union, (_as_bars(chart, rows) for chart, rows in results.items()))
     best_first = F.when(F.col("chart") == _LOWEST_FIRST, F.col("value")).otherwise(-F.col("value"))

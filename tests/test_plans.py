@@ -5,6 +5,8 @@ import re
 import pytest
 
 from stumpline import catalog
+from stumpline.operators.ordered import with_running
+from stumpline.plans import charts
 from stumpline.plans.maintenance import SeasonDeliveries
 from stumpline.plans.views import sql_over_views_query
 from stumpline.session import settings
@@ -106,6 +108,18 @@ def test_a_lookup_is_counted_and_joined_in_one_shuffle(plan_of, name, shuffles):
     assert plan_of(name).count("Exchange") == shuffles
 
 
+def test_chart_rows_are_not_sorted_before_they_are_numbered(spark, messy_dir, monkeypatch):
+    plans = []
+
+    def recorded(rows, **arguments):
+        plans.append(physical_plan(rows))
+        return with_running(rows, **arguments)
+
+    monkeypatch.setattr(charts, "with_running", recorded)
+    charts.chart_data_export_query(spark, messy_dir)
+    assert len(plans) == 1 and "rangepartitioning" not in plans[0]
+
+
 def test_leader_boards_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("season_leaders"))
 
